@@ -14,10 +14,12 @@ from poolgauge.functions import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
 
+# Text in the form `yyyy-MM-dd HH:mm:ss`. Whether its day exists is left to the calendar.
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
 _EPOCH = datetime(1970, 1, 1)
 _FIRST_DAY_NUMBER = (date.min - _EPOCH.date()).days
 _LAST_DAY_NUMBER = (date.max - _EPOCH.date()).days
-_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -48,7 +50,7 @@ def day_text(time: ColumnOrName) -> Column:
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read exactly `yyyy-MM-dd HH:mm:ss`; other text and impossible dates give null."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
 
 
 def to_utc(time: ColumnOrName, zone: str) -> Column:

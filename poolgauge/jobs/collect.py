@@ -30,7 +30,6 @@ def take_snapshot(history: History, live: LiveSources, at: datetime | None = Non
 def take_snapshots(history: History, live: LiveSources, times: Sequence[datetime]) -> list[int]:
     """Record one state of the sources as a run at each of `times`, resolving the paths once."""
     files = checked_file_rows(live)
-    history.create()
     snap_ids = []
     for at in times:
         snap_id = next_snapshot_id(history.snapshots.read())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolgauge.functions.times import whole_seconds
+from poolgauge.functions.times import epoch_seconds
 from poolgauge.operators.report_lines import rejected_lines, skip_preamble, valid_readings
 from poolgauge.operators.skew import first_per_key
 from poolgauge.schemas import POOL_HISTORY, TEXT, schema_of
@@ -35,8 +35,8 @@ def backfill(lines: DataFrame, table: Table) -> None:
     disagree, the last line of the last report wins. If the table has an `origin` column, new rows
     get `csv`.
     """
-    key = ["name", "snap_timestamp"]
-    candidates = valid_readings(lines).dropna(subset=key)
+    key, second = ["second", "name"], epoch_seconds("snap_timestamp").alias("second")
+    candidates = valid_readings(lines, complete=True).select("*", second)
     winners = first_per_key(candidates, key, F.desc("report_id"), F.desc("line_no"))
-    known = table.read().select("name", whole_seconds("snap_timestamp").alias("snap_timestamp"))
+    known = table.read().select("name", second)
     table.append(winners.join(known, key, "left_anti").withColumn("origin", F.lit("csv")))

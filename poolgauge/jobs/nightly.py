@@ -79,5 +79,5 @@ def _snapshot_once(history: History, live: LiveSources, output_folder: str, at:
         return taken
     coming = claim((highest or 0) + 1)
     if not coming.exists():
-        coming.make_marker()
+        coming.create()
     return take_snapshot(history, live, at)

@@ -49,6 +49,6 @@ def compact_history(history: History) -> list[str]:
     running have ended.
     """
     for table in history.tables.values():
-        if len(table.folder.current()) > 1:
+        if len(table.current()) > 1:
             table.overwrite(table.read())
-    return [path for table in history.tables.values() for path in table.folder.superseded()]
+    return [path for table in history.tables.values() for path in table.superseded()]

@@ -1,12 +1,13 @@
 """Straight-line projections of used space, and the day on which a pool fills.
 
-`history` is any flat series with `name`, `snap_timestamp`, `total_mb` and `usable_file_mb`, such as
-`readings.pool_history` or loaded report files.
+`pools` has `name`, `total_mb` and `usable_file_mb`. Its rows get their time from the headers in
+`snapshots`. Without headers it is a flat history, such as loaded report files or the feed, whose
+rows carry their own `snap_timestamp`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolgauge.functions.regression import fit_line, line_at
@@ -24,7 +25,7 @@ from poolgauge.functions.times import (
     to_utc,
     whole_seconds,
 )
-from poolgauge.operators.readings import complete_readings, endpoint_readings, sort_series
+from poolgauge.operators.readings import complete_readings, endpoint_readings, pool_history
 
 HORIZON_MONTHS = (3, 6, 12)
 
@@ -32,27 +33,27 @@ HORIZON_MONTHS = (3, 6, 12)
 _NEGLIGIBLE_MB = 0.001
 
 
-def usage_line(zone: str = "UTC") -> Column:
-    """The aggregate `line`: used space fitted on whole epoch seconds."""
-    return fit_line(space_used(), epoch_seconds("snap_timestamp", zone)).alias("line")
+def usage_lines(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Each pool's `line`: its used space fitted on whole epoch seconds. Also runs on a stream."""
+    history = pool_history(pools, snapshots, second=epoch_seconds("snap_timestamp"))
+    return history.groupBy("name").agg(_usage_line())
 
 
-def linear_trend(history: DataFrame) -> DataFrame:
+def linear_trend(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Each pool's growth in MB a day and its line's value in 1970. Also runs on a stream."""
-    return (
-        history.groupBy("name")
-        .agg(usage_line())
-        .select(
-            "name",
-            F.col("line.points").alias("readings"),
-            (F.col("line.slope") * SECONDS_PER_DAY).alias("slope_mb_per_day"),
-            line_at("line", F.lit(0)).alias("intercept_mb"),
-        )
+    return usage_lines(pools, snapshots).select(
+        "name",
+        F.col("line.points").alias("readings"),
+        (F.col("line.slope") * SECONDS_PER_DAY).alias("slope_mb_per_day"),
+        line_at("line", F.lit(0)).alias("intercept_mb"),
     )
 
 
 def horizon_forecast(
-    history: DataFrame, months: Sequence[int] = HORIZON_MONTHS, zone: str = "UTC"
+    pools: DataFrame,
+    snapshots: DataFrame | None = None,
+    months: Sequence[int] = HORIZON_MONTHS,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Project each pool's used space to each horizon, in one pass over its readings.
 
@@ -61,66 +62,74 @@ def horizon_forecast(
     history's clock: `forecast_timestamp` is shifted on that clock, while the line is fitted and
     read (at `target_epoch`) in UTC, where daylight saving does not bend it.
     """
-    utc_time = to_utc("snap_timestamp", zone)
+    clocks = {"local": F.col("snap_timestamp"), "utc": to_utc("snap_timestamp", zone)}
+    shifted = {
+        f"{clock}_{ahead}": add_months_sticky(time, ahead)
+        for clock, time in clocks.items()
+        for ahead in months
+    }
     horizons = [
         F.struct(
             F.lit(ahead).alias("months"),
-            F.max(add_months_sticky("snap_timestamp", ahead)).alias("local_time"),
-            F.max(add_months_sticky(utc_time, ahead)).alias("utc_time"),
+            whole_seconds(F.max(f"local_{ahead}")).alias("forecast_timestamp"),
+            epoch_seconds(F.max(f"utc_{ahead}")).alias("target_epoch"),
         )
         for ahead in months
     ]
-    target = epoch_seconds("utc_time")
     return (
-        history.groupBy("name")
-        .agg(usage_line(zone), F.array(horizons).alias("horizons"))
-        .select("name", "line", F.inline("horizons"))
-        .select(
-            "name",
-            "months",
-            whole_seconds("local_time").alias("forecast_timestamp"),
-            target.alias("target_epoch"),
-            line_at("line", target).alias("forecasted_space"),
-        )
+        pool_history(pools, snapshots, second=epoch_seconds(clocks["utc"]), **shifted)
+        .groupBy("name")
+        .agg(_usage_line(), F.array(horizons).alias("horizons"))
+        .select("name", F.inline("horizons"), "line")
+        .withColumn("forecasted_space", line_at("line", "target_epoch"))
+        .drop("line")
     )
 
 
-def one_year_forecast(history: DataFrame) -> DataFrame:
+def one_year_forecast(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Project every pool a calendar year past its own last reading; `rows` counts its input."""
-    target = epoch_seconds(F.max(add_years("snap_timestamp")))
+    time = F.col("snap_timestamp")
+    seconds = {"second": epoch_seconds(time), "year_later": epoch_seconds(add_years(time))}
     return (
-        history.groupBy("name")
+        pool_history(pools, snapshots, **seconds)
+        .groupBy("name")
         .agg(
             F.count("*").alias("rows"),
-            add_years(F.max("snap_timestamp")).alias("forecast_year"),
-            usage_line(),
-            target.alias("target"),
+            add_years(F.max(time)).alias("forecast_year"),
+            line_at(_usage_line(), F.max("year_later")).alias("forecasted_space"),
         )
-        .select("name", "rows", "forecast_year", line_at("line", "target").alias("forecasted_space"))
     )
 
 
-def endpoint_growth(history: DataFrame) -> DataFrame:
+def endpoint_growth(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Pair each pool's readings at the history's first and last time, as `opening` and `closing`.
 
     The two times are those of the whole history, so a pool that started late or retired has no
     row. Runs that share one of the times each give a pairing.
     """
-    first, last = endpoint_readings(history)
-    reading = F.struct("*", space_used().alias("used"))
+    history = pool_history(pools, snapshots)
+    reading = F.struct(*history.columns, space_used().alias("used"))
     days = days_between("closing.snap_timestamp", "opening.snap_timestamp")
     return (
-        first.select("name", reading.alias("opening"))
-        .join(last.select("name", reading.alias("closing")), "name")
+        endpoint_readings(history)
+        .where(F.isnotnull("name"))
+        .groupBy("name")
+        # A list has one entry for each run that began in that very microsecond.
+        .agg(
+            F.collect_list(F.when(F.col("is_first"), reading)).alias("opening"),
+            F.collect_list(F.when(F.col("is_last"), reading)).alias("closing"),
+        )
+        .withColumn("opening", F.explode("opening"))
+        .withColumn("closing", F.explode("closing"))
         .withColumns(
             {"days_measured": days, "growth_mb": F.col("closing.used") - F.col("opening.used")}
         )
     )
 
 
-def growth_rate(history: DataFrame) -> DataFrame:
-    """Each pool's average growth per day between the endpoints. `history` needs `snap_id`."""
-    return endpoint_growth(history).select(
+def growth_rate(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each pool's average growth per day between the endpoints, with the runs that were used."""
+    return endpoint_growth(pools, snapshots).select(
         "name",
         F.col("opening.snap_id").alias("first_snap_id"),
         F.col("closing.snap_id").alias("last_snap_id"),
@@ -130,14 +139,16 @@ def growth_rate(history: DataFrame) -> DataFrame:
     )
 
 
-def fill_date(history: DataFrame, rate_offsets: Sequence[int] = (1,)) -> DataFrame:
+def fill_date(
+    pools: DataFrame, snapshots: DataFrame | None = None, rate_offsets: Sequence[int] = (1,)
+) -> DataFrame:
     """The day each pool fills if it keeps its average growth between the endpoints.
 
     Each offset, in MB a day, is added to that growth; 1 gives even a flat pool a date. A shrinking
     pool's date lies in the past. A date that cannot be computed is null and stops no other pool.
     """
     return (
-        endpoint_growth(history)
+        endpoint_growth(pools, snapshots)
         .withColumn("rate_offset", F.explode(F.lit(list(rate_offsets))))
         .select(
             "name",
@@ -150,27 +161,42 @@ def fill_date(history: DataFrame, rate_offsets: Sequence[int] = (1,)) -> DataFra
 
 
 def usage_timeline(
-    history: DataFrame, months: Sequence[int] = HORIZON_MONTHS, zone: str = "UTC"
+    pools: DataFrame,
+    snapshots: DataFrame | None = None,
+    months: Sequence[int] = HORIZON_MONTHS,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Each pool's readings followed by its projections, in whole MB."""
-    actual = history.select("name", "snap_timestamp", space_used().alias("space_used"))
-    projected = horizon_forecast(history, months, zone).select(
-        "name",
-        F.col("forecast_timestamp").alias("snap_timestamp"),
-        truncate_number("forecasted_space").alias("space_used"),
+    actual = pool_history(pools, snapshots).select("name", "snap_timestamp", space_used())
+    projected = horizon_forecast(pools, snapshots, months, zone).select(
+        "name", "forecast_timestamp", truncate_number("forecasted_space")
     )
-    return actual.unionByName(projected)
+    return actual.union(projected).toDF("name", "snap_timestamp", "space_used")
 
 
 def timeline_by_day(timeline: DataFrame) -> DataFrame:
-    """Cut a timeline to days. A day keeps one row for each different use that was read."""
-    days = timeline.select("name", day_of("snap_timestamp").alias("snap_day"), "space_used")
-    # Partitioning by name alone lets a following join on the name share this shuffle.
-    return days.repartition("name").distinct()
+    """Cut a timeline to days, in order of name and day, keeping each different use of a day once.
+
+    A pool's rows stay in one partition, so a window by name needs no further shuffle or sort.
+    Other columns are kept, and rows that differ in them stay apart.
+    """
+    days = timeline.withColumn("snap_day", day_of("snap_timestamp"))
+    values = [column for column in timeline.columns if column not in ("name", "snap_timestamp")]
+    order = [F.asc_nulls_last("snap_day"), *values]
+    in_order = Window.partitionBy("name").orderBy(order)
+    return (
+        days.select("name", "snap_day", *values)
+        .repartitionByRange("name")
+        .withColumn("is_new", F.rank().over(in_order) == F.row_number().over(in_order))
+        .where("is_new")
+        .drop("is_new")
+        .sortWithinPartitions("name", *order)
+    )
 
 
 def capacity_forecast(
-    history: DataFrame,
+    pools: DataFrame,
+    snapshots: DataFrame | None = None,
     months: Sequence[int] = HORIZON_MONTHS,
     zone: str = "UTC",
     rate_offset: int = 1,
@@ -183,45 +209,50 @@ def capacity_forecast(
     # Every reported pool is read at both ends and shifting never reorders days, so the report's
     # range follows from the endpoints without another pass over the timeline.
     last_horizon = add_months_to_day(day_of("closing.snap_timestamp"), max(months))
-    outlook = (
-        endpoint_growth(history)
+    outlook = F.struct(
+        day_text("opening.snap_timestamp").alias("min_timestamp"),
+        day_text(last_horizon).alias("max_timestamp"),
+        F.col("closing.total_mb").alias("max_total_mb"),
+        day_text(_filled_date(F.lit(rate_offset))).alias("filled_date"),
+    )
+    outlooks = endpoint_growth(pools, snapshots).select("name", outlook.alias("outlook"))
+
+    # The outlooks travel with the timeline through its one shuffle, which saves a join.
+    timeline = usage_timeline(pools, snapshots, months, zone)
+    return (
+        timeline_by_day(timeline.unionByName(outlooks, allowMissingColumns=True))
+        .withColumn("outlooks", F.collect_list("outlook").over(Window.partitionBy("name")))
+        .where(F.isnull("outlook"))
+        .sortWithinPartitions("name", F.asc_nulls_last("snap_day"))
+        .select("name", "snap_day", "space_used", F.inline("outlooks"))
         .select(
             "name",
-            day_text("opening.snap_timestamp").alias("min_timestamp"),
-            day_text(last_horizon).alias("max_timestamp"),
-            F.col("closing.total_mb").alias("max_total_mb"),
-            day_text(_filled_date(F.lit(rate_offset))).alias("filled_date"),
+            day_text("snap_day").alias("s_timestamp"),
+            "min_timestamp",
+            "max_timestamp",
+            "max_total_mb",
+            space_available("max_total_mb", "space_used").alias("space_avail"),
+            "space_used",
+            "filled_date",
         )
-        .distinct()
-    )
-    report = timeline_by_day(usage_timeline(history, months, zone)).join(outlook, "name")
-    return sort_series(report, "snap_day").select(
-        "name",
-        day_text("snap_day").alias("s_timestamp"),
-        "min_timestamp",
-        "max_timestamp",
-        "max_total_mb",
-        space_available("max_total_mb", "space_used").alias("space_avail"),
-        "space_used",
-        "filled_date",
     )
 
 
-def trend_capacity_plan(history: DataFrame, days_ahead: int = 365) -> DataFrame:
+def trend_capacity_plan(pools: DataFrame, snapshots: DataFrame, days_ahead: int = 365) -> DataFrame:
     """How soon each pool's fitted line reaches its size, and what is missing `days_ahead` on.
 
-    Offline readings are left out of the fit. `history` needs `snap_id`.
+    Offline readings are left out of the fit.
     """
     now = epoch_seconds("as_of")
     mb_per_day = F.col("line.slope") * SECONDS_PER_DAY
     room = F.greatest(F.col("total_mb") - line_at("line", now), F.lit(0.0))
     shortfall = line_at("line", now + days_ahead * SECONDS_PER_DAY) - F.col("total_mb")
     return (
-        complete_readings(history)
+        complete_readings(pool_history(pools, snapshots, second=epoch_seconds("snap_timestamp")))
         .where(is_online())
         .groupBy("name")
         .agg(
-            usage_line(),
+            _usage_line(),
             whole_seconds(F.max_by("snap_timestamp", "snap_id")).alias("as_of"),
             F.max_by("total_mb", "snap_id").alias("total_mb"),
         )
@@ -236,6 +267,10 @@ def trend_capacity_plan(history: DataFrame, days_ahead: int = 365) -> DataFrame:
     )
 
 
+def _usage_line() -> Column:
+    return fit_line(space_used(), "second").alias("line")
+
+
 def _filled_date(rate_offset: Column) -> Column:
     # Scaling the offset up, rather than the growth down, keeps a zero divisor exactly zero.
     days = F.nullif("days_measured", F.lit(0)).cast("long")

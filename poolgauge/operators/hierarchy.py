@@ -18,8 +18,10 @@ TOP_MODULUS = 2**24
 
 MAX_DEPTH = 32
 
-# Levels joined in one plan before the result is written and checked.
-_LEVELS_PER_PASS = 6
+# Levels joined in one plan before the result is written and checked. Finished walks stay in their
+# pass's shuffles, so the first pass ends at the third level, above which nearly all folders lie.
+_FIRST_PASS_LEVELS = 2
+_LATER_PASS_LEVELS = 10
 
 
 class CatalogTooDeepError(ValueError):
@@ -105,33 +107,51 @@ def _with_children(aliases: DataFrame) -> DataFrame:
 
 
 def _walk_folders(folders: DataFrame, max_depth: int) -> DataFrame:
-    """Every walk to a folder: its `levels`, and the `parent_index` that its children carry."""
-    frontier = folders.where(is_top()).select(
-        F.col("reference_index").alias("parent_index"),
+    """Every walk to a folder: the `parent_index` that its children carry, and its `levels`."""
+    walks = folders.where(is_top()).select(
+        F.col("reference_index").alias("folder"),
         F.array("name").alias("levels"),
-        F.array("reference_index").alias("visited"),
+        F.array().cast("array<long>").alias("ancestors"),
     )
-    one_level_down = [
-        F.col("reference_index").alias("parent_index"),
-        F.array_append("levels", F.col("name")).alias("levels"),
-        F.array_append("visited", F.col("reference_index")).alias("visited"),
-    ]
     deepest = F.coalesce(F.max(F.size("levels")), F.lit(0))
-    # A loop that branches multiplies its walks at each level, so it is caught when it closes.
-    looped = F.bool_or(F.array_position("visited", F.col("parent_index")) < F.size("visited"))
-
-    passes, levels, depth = [], [frontier], 1
+    passes: list[DataFrame] = []
+    depth = 1
     while True:
-        for _ in range(_LEVELS_PER_PASS):
-            frontier = frontier.join(folders, "parent_index").select(one_level_down)
-            levels.append(frontier)
-        depth += _LEVELS_PER_PASS
-        walked = stage(reduce(DataFrame.union, levels), deepest=deepest, looped=looped)
+        for step in range(_LATER_PASS_LEVELS if passes else _FIRST_PASS_LEVELS):
+            already_stored = bool(passes) and step == 0
+            walks = _one_level_down(walks, folders, depth, keep=not already_stored)
+            depth += 1
+        walked = stage(walks, deepest=deepest, looped=F.bool_or(_has_looped()))
         # Each of these folders has a child, which lies one level further down.
         if walked.metrics["looped"] or walked.metrics["deepest"] >= max_depth:
             problem = "a loop" if walked.metrics["looped"] else f"a path of over {max_depth} levels"
             raise CatalogTooDeepError(f"the name catalog has {problem}")
-        passes.append(walked.rows.drop("visited"))
+        passes.append(walked.rows.select(F.col("folder").alias("parent_index"), "levels"))
         if walked.metrics["deepest"] < depth:
             return reduce(DataFrame.union, passes)
-        frontier, levels = walked.rows.where(F.size("levels") == depth), []
+        walks = walked.rows
+
+
+def _one_level_down(walks: DataFrame, folders: DataFrame, depth: int, keep: bool) -> DataFrame:
+    """Extend the walks of `depth` levels into each subfolder. With `keep`, `walks` stay as well."""
+    # A loop that branches would multiply its walks at each level, so it stops when it closes.
+    is_open = (F.size("levels") == depth) & ~_has_looped()
+    descends = F.col("descends")
+    if keep:
+        roles = F.when(is_open, F.lit([False, True])).otherwise(F.lit([False]))
+        walks = walks.withColumn("descends", F.explode(roles))
+    else:
+        walks = walks.where(is_open).withColumn("descends", F.lit(True))
+    return (
+        walks.join(folders, descends & (F.col("folder") == F.col("parent_index")), "left")
+        .where("NOT descends OR reference_index IS NOT NULL")
+        .selectExpr(
+            "if(descends, reference_index, folder) AS folder",
+            "if(descends, array_append(levels, name), levels) AS levels",
+            "if(descends, array_append(ancestors, folder), ancestors) AS ancestors",
+        )
+    )
+
+
+def _has_looped() -> Column:
+    return F.array_contains("ancestors", F.col("folder"))

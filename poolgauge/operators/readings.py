@@ -4,30 +4,33 @@ A pool's series goes by its name. A name occurs once per run, so a series is as
 runs and does not grow with the estate. That is what makes a window per name safe at any scale.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
+from poolgauge.operators.skew import first_per_key
 
 
-def pool_history(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
+def pool_history(pools: DataFrame, snapshots: DataFrame | None, **of_time: Column) -> DataFrame:
     """Pool rows with their run's time. Rows without a header are left out.
 
-    Spark broadcasts the headers while their size allows, and shuffles them beyond that.
+    `of_time` adds columns computed from `snap_timestamp`. Calendar arithmetic costs more than the
+    rest of most queries, so it is done once per run, before the join. Without `snapshots` the rows
+    carry their own time. Spark broadcasts the headers only while their size allows.
     """
-    return pools.join(snapshots, "snap_id")
+    if snapshots is None:
+        return pools.withColumns(of_time)
+    return pools.join(snapshots.withColumns(of_time), "snap_id")
 
 
 def daily_runs(snapshots: DataFrame) -> DataFrame:
-    """The run that stands for each calendar day: `snap_day`, `snap_id` and `snap_timestamp`.
+    """The header of the run that stands for each calendar day, with that `snap_day`.
 
     It is the day's highest id, not its latest time. Runs without a time form one day.
     """
-    return snapshots.groupBy(day_of("snap_timestamp").alias("snap_day")).agg(
-        F.max("snap_id").alias("snap_id"),
-        F.max_by("snap_timestamp", "snap_id").alias("snap_timestamp"),
-    )
+    dated = snapshots.withColumn("snap_day", day_of("snap_timestamp"))
+    return first_per_key(dated, ["snap_day"], F.desc("snap_id"))
 
 
 def dated_daily_runs(snapshots: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def dated_daily_runs(snapshots: DataFrame) -> DataFrame:
 def at_daily_runs(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """The fact rows of `runs`, with the runs' columns.
 
-    `runs` must have at most one row per calendar day, which bounds the broadcast.
+    `runs` must have at most one row per calendar day, which bounds the broadcast. If the facts are
+    stored by run, as in a `History`, Spark reads only the folders of these runs.
     """
     return facts.join(F.broadcast(runs), "snap_id")
 
@@ -73,12 +77,18 @@ def with_time_bounds(history: DataFrame) -> DataFrame:
     return history.withColumns({bound: bounds.select(bound).scalar() for bound in bounds.columns})
 
 
-def endpoint_readings(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings at the overall first time, and those at the overall last time."""
-    bounded = with_time_bounds(history)
-    first = bounded.where("snap_timestamp = min_timestamp")
-    last = bounded.where("snap_timestamp = max_timestamp")
-    return first.select(history.columns), last.select(history.columns)
+def endpoint_readings(history: DataFrame) -> DataFrame:
+    """The readings at the overall first or last time, marked `is_first` and `is_last`."""
+    time = F.col("snap_timestamp")
+    return (
+        with_time_bounds(history)
+        .select(
+            *history.columns,
+            (time == F.col("min_timestamp")).alias("is_first"),
+            (time == F.col("max_timestamp")).alias("is_last"),
+        )
+        .where("is_first OR is_last")
+    )
 
 
 def filter_pool(history: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poolgauge.functions.sizes import is_low_on_space, is_online
 from poolgauge.functions.times import day_of
-from poolgauge.operators.readings import complete_readings
+from poolgauge.operators.readings import complete_readings, pool_history
 
 
 def pool_daily_series(readings: DataFrame) -> DataFrame:
@@ -36,13 +36,14 @@ def pool_daily_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_pool_summary(history: DataFrame) -> DataFrame:
+def monthly_pool_summary(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each pool's opening, closing and peak use per month, and its growth on the month before."""
     # The least of these structs has the greatest use and, among equals, the earliest time.
     peak = F.struct(F.bitwise_not("space_used"), "snap_timestamp")
+    history = pool_history(pools, snapshots, month_start=F.trunc(day_of("snap_timestamp"), "month"))
     months = (
         complete_readings(history)
-        .groupBy("name", F.trunc(day_of("snap_timestamp"), "month").alias("month_start"))
+        .groupBy("name", "month_start")
         .agg(
             F.count("*").alias("readings"),
             F.min_by("space_used", "snap_id").alias("open_mb"),

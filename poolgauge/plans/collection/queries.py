@@ -1,4 +1,4 @@
-"""Collection runs on a working copy of the history, showing what they would store."""
+"""Collection runs that add to the history in scratch space and show what they stored."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolgauge.jobs import collect
 from poolgauge.jobs.nightly import run_nightly
 from poolgauge.operators.quality import column_profile
-from poolgauge.plans.inputs import DEFAULT_AS_OF, empty_history, working_copy
+from poolgauge.plans.inputs import DEFAULT_AS_OF, empty_history, working_history
 from poolgauge.sources.scratch import scratch_folder
 from poolgauge.sources.tables import Tables
 
@@ -22,9 +22,8 @@ def create_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_snapshot(spark: SparkSession, data_dir: str, at: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Record the live sources as a new run, and return its stored file rows."""
-    tables = Tables(spark, data_dir)
-    history = working_copy(tables)
-    snap_id = collect.take_snapshot(history, tables.live, at)
+    history = working_history(spark, data_dir)
+    snap_id = collect.take_snapshot(history, Tables(spark, data_dir).live, at)
     return history.snapshots.read().join(history.file_snapshots.read([snap_id]), "snap_id")
 
 
@@ -32,7 +31,7 @@ def scheduled_snapshots(
     spark: SparkSession, data_dir: str, set_up_at: datetime = DEFAULT_AS_OF, runs: int = 3
 ) -> DataFrame:
     """Collect the first runs of the daily schedule into an empty history; return its pool rows."""
-    history = empty_history(spark)
+    history = empty_history(spark).create()
     times = collect.scheduled_times(set_up_at, runs)
     collect.take_snapshots(history, Tables(spark, data_dir).live, times)
     return history.snapshots.read().join(history.pool_snapshots.read(), "snap_id")
@@ -42,5 +41,5 @@ def nightly_capacity_run(
     spark: SparkSession, data_dir: str, at: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Take a snapshot, publish the reports and the forecast, and return the run's digest."""
-    tables = Tables(spark, data_dir)
-    return run_nightly(tables.live, working_copy(tables).folder, scratch_folder(spark, "nightly"), at)
+    history, output = working_history(spark, data_dir), scratch_folder(spark, "nightly")
+    return run_nightly(Tables(spark, data_dir).live, history.folder, output, at)

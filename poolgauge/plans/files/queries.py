@@ -3,57 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge.operators import databases, file_history
+from poolgauge.plans.inputs import files_and_headers
 from poolgauge.sources.outputs import publish
 from poolgauge.sources.scratch import scratch_folder
-from poolgauge.sources.tables import Tables
 
 
 def growth_by_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily space per database for the five file types that drive growth."""
-    return databases.growth_by_file_type(*_files_and_headers(spark, data_dir))
+    return databases.growth_by_file_type(*files_and_headers(spark, data_dir))
 
 
 def database_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database's space 3, 6 and 12 months ahead."""
-    return databases.database_forecast(*_files_and_headers(spark, data_dir))
+    return databases.database_forecast(*files_and_headers(spark, data_dir))
 
 
 def database_pool_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The databases in each pool, ranked by the space they take now."""
-    return databases.database_pool_shares(*_files_and_headers(spark, data_dir))
+    return databases.database_pool_shares(*files_and_headers(spark, data_dir))
 
 
 def database_byte_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-weighted space that each database held per month."""
-    return databases.database_byte_days(*_files_and_headers(spark, data_dir))
+    return databases.database_byte_days(*files_and_headers(spark, data_dir))
 
 
 def shared_pool_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pools that databases tie together."""
-    return databases.shared_pool_groups(*_files_and_headers(spark, data_dir))
+    return databases.shared_pool_groups(*files_and_headers(spark, data_dir))
 
 
 def file_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's change between file days, by files created, dropped, grown and shrunk."""
-    return file_history.file_churn(*_files_and_headers(spark, data_dir))
+    return file_history.file_churn(*files_and_headers(spark, data_dir))
 
 
 def file_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each file was first and last seen, when it was gone and how large it became."""
-    return file_history.file_lifetimes(*_files_and_headers(spark, data_dir))
+    return file_history.file_lifetimes(*files_and_headers(spark, data_dir))
 
 
 def file_size_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The periods in which each file kept its size, stored and read back."""
-    periods = file_history.file_size_periods(*_files_and_headers(spark, data_dir))
+    periods = file_history.file_size_periods(*files_and_headers(spark, data_dir))
     return publish(periods, output or scratch_folder(spark, "periods"))
 
 
 def top_growing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten files that grew most in each pool."""
-    return file_history.top_growing_files(*_files_and_headers(spark, data_dir))
-
-
-def _files_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
-    return tables.file_snapshots, tables.snapshots
+    return file_history.top_growing_files(*files_and_headers(spark, data_dir))

@@ -4,50 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge.jobs.exports import export_forecast
 from poolgauge.operators import forecast
-from poolgauge.plans.inputs import read_history
+from poolgauge.plans.inputs import pools_and_headers
 from poolgauge.sources.scratch import scratch_folder
-from poolgauge.sources.tables import Tables
 
 
 def capacity_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each pool's actual and projected use, space left and fill date, stored and read back."""
-    tables = Tables(spark, data_dir)
     output = output or scratch_folder(spark, "forecast")
-    return export_forecast(tables.pool_snapshots, tables.snapshots, output)
+    return export_forecast(*pools_and_headers(spark, data_dir), output)
 
 
 def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's used space 3, 6 and 12 months ahead, late and retired pools included."""
-    return forecast.horizon_forecast(read_history(spark, data_dir)).drop("target_epoch")
+    return forecast.horizon_forecast(*pools_and_headers(spark, data_dir)).drop("target_epoch")
 
 
 def horizon_forecast_local_zone(
     spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin"
 ) -> DataFrame:
     """The same projections for a history whose clock follows daylight saving."""
-    return forecast.horizon_forecast(read_history(spark, data_dir), zone=zone)
+    return forecast.horizon_forecast(*pools_and_headers(spark, data_dir), zone=zone)
 
 
 def one_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's used space one year past its last reading."""
-    return forecast.one_year_forecast(read_history(spark, data_dir)).drop("rows")
+    return forecast.one_year_forecast(*pools_and_headers(spark, data_dir)).drop("rows")
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's straight-line growth over all its snapshots."""
-    return forecast.linear_trend(read_history(spark, data_dir))
+    return forecast.linear_trend(*pools_and_headers(spark, data_dir))
 
 
 def fill_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day each pool fills, with and without an extra MB of growth a day."""
-    return forecast.fill_date(read_history(spark, data_dir), rate_offsets=(1, 0))
+    return forecast.fill_date(*pools_and_headers(spark, data_dir), rate_offsets=(1, 0))
 
 
 def growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's average growth per day between the history's endpoints."""
-    return forecast.growth_rate(read_history(spark, data_dir))
+    return forecast.growth_rate(*pools_and_headers(spark, data_dir))
 
 
 def trend_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each pool's trend fills it, and how much space to add for the next year."""
-    return forecast.trend_capacity_plan(read_history(spark, data_dir))
+    return forecast.trend_capacity_plan(*pools_and_headers(spark, data_dir))

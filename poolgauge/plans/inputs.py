@@ -14,16 +14,26 @@ from poolgauge.sources.tables import Tables
 DEFAULT_AS_OF = datetime(2024, 3, 15)
 
 
+def pools_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored pool rows and the runs' headers."""
+    tables = Tables(spark, data_dir)
+    return tables.pool_snapshots, tables.snapshots
+
+
+def files_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored file rows and the runs' headers."""
+    tables = Tables(spark, data_dir)
+    return tables.file_snapshots, tables.snapshots
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool row with its run's time."""
-    tables = Tables(spark, data_dir)
-    return pool_history(tables.pool_snapshots, tables.snapshots)
+    return pool_history(*pools_and_headers(spark, data_dir))
 
 
 def read_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named pool's known use at each day's last snapshot."""
-    tables = Tables(spark, data_dir)
-    return daily_readings(tables.pool_snapshots, tables.snapshots)
+    return daily_readings(*pools_and_headers(spark, data_dir))
 
 
 def empty_history(spark: SparkSession) -> History:
@@ -31,7 +41,6 @@ def empty_history(spark: SparkSession) -> History:
     return History(spark, scratch_folder(spark, "history"))
 
 
-def working_copy(tables: Tables) -> History:
-    """A copy of the stored history that a query may add to, since its input is read-only."""
-    history = empty_history(tables.spark)
-    return history.load(tables.snapshots, tables.pool_snapshots, tables.file_snapshots)
+def working_history(spark: SparkSession, data_dir: str) -> History:
+    """The stored history, continued in scratch space so that the input stays as it is."""
+    return empty_history(spark).continue_from(data_dir)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolgauge.operators import reports
+from poolgauge.plans.inputs import files_and_headers, pools_and_headers
 from poolgauge.sources.tables import Tables
 
 
 def daily_pool_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's sizes at each day's last snapshot."""
-    tables = Tables(spark, data_dir)
-    return reports.daily_pool_report(tables.pool_snapshots, tables.snapshots)
+    return reports.daily_pool_report(*pools_and_headers(spark, data_dir))
 
 
 def daily_pool_report_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +20,12 @@ def daily_pool_report_formatted(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file name's sizes at each day's last snapshot."""
-    tables = Tables(spark, data_dir)
-    return reports.daily_file_report(tables.file_snapshots, tables.snapshots)
+    return reports.daily_file_report(*files_and_headers(spark, data_dir))
 
 
 def capped_file_report(spark: SparkSession, data_dir: str, days: int = 100) -> DataFrame:
     """The daily file report over only the first daily snapshots."""
-    tables = Tables(spark, data_dir)
-    first_runs = reports.first_daily_runs(tables.snapshots, days)
-    return reports.daily_file_report(tables.file_snapshots, first_runs)
+    return reports.capped_file_report(*files_and_headers(spark, data_dir), days)
 
 
 def daily_report_template(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge.operators import coverage, series
-from poolgauge.plans.inputs import read_daily_readings, read_history
-from poolgauge.sources.tables import Tables
+from poolgauge.plans.inputs import pools_and_headers, read_daily_readings, read_history
 
 
 def pool_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +13,7 @@ def pool_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_pool_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's opening, closing and peak use per month."""
-    return series.monthly_pool_summary(read_history(spark, data_dir))
+    return series.monthly_pool_summary(*pools_and_headers(spark, data_dir))
 
 
 def fleet_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +43,9 @@ def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, whether collection ran and how many pools the daily report shows."""
-    tables = Tables(spark, data_dir)
-    return coverage.snapshot_coverage(tables.pool_snapshots, tables.snapshots)
+    return coverage.snapshot_coverage(*pools_and_headers(spark, data_dir))
 
 
 def pool_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a pool missed its daily snapshot."""
-    tables = Tables(spark, data_dir)
-    return coverage.pool_reading_gaps(tables.pool_snapshots, tables.snapshots)
+    return coverage.pool_reading_gaps(*pools_and_headers(spark, data_dir))

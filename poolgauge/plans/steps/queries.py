@@ -7,7 +7,7 @@ from poolgauge.functions import paths, times
 from poolgauge.functions.sizes import space_used
 from poolgauge.operators import forecast, hierarchy, inventory, readings
 from poolgauge.operators.file_states import of_growth_types
-from poolgauge.plans.inputs import read_history
+from poolgauge.plans.inputs import pools_and_headers, read_history
 from poolgauge.schemas import FILE_KEY, POOL_HISTORY
 from poolgauge.sources.tables import Tables
 
@@ -84,15 +84,15 @@ def history_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings at the history's two ends. A pool needs both to get a fill date."""
-    first, last = readings.endpoint_readings(read_history(spark, data_dir).select(POOL_HISTORY.names))
-    return first.withColumn("endpoint", F.lit("first")).union(
-        last.withColumn("endpoint", F.lit("last"))
+    ends = F.array(F.when(F.col("is_first"), "first"), F.when(F.col("is_last"), "last"))
+    return readings.endpoint_readings(read_history(spark, data_dir)).select(
+        *POOL_HISTORY.names, F.explode(F.array_compact(ends)).alias("endpoint")
     )
 
 
 def join_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures from which each pool's fill date is computed."""
-    return forecast.endpoint_growth(read_history(spark, data_dir)).select(
+    return forecast.endpoint_growth(*pools_and_headers(spark, data_dir)).select(
         "name",
         F.col("opening.used").alias("first_used"),
         F.col("closing.used").alias("last_used"),
@@ -105,21 +105,21 @@ def join_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_times(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Each reading's time in the forms that reports and forecasts use."""
     time = F.col("snap_timestamp")
-    return read_history(spark, data_dir).select(
-        "name",
-        "snap_id",
-        times.day_of(time).alias("snap_day"),
-        times.timestamp_text(time).alias("snaptime"),
-        times.epoch_seconds(time, zone).alias("epoch_second"),
-        times.epoch_from_parts(time, zone).alias("local_day_epoch"),
-        times.add_months_sticky(time, 12).alias("twelve_months_later"),
-        times.add_years(time).alias("one_year_later"),
-    )
+    forms = {
+        "snap_day": times.day_of(time),
+        "snaptime": times.timestamp_text(time),
+        "epoch_second": times.epoch_seconds(time, zone),
+        "local_day_epoch": times.epoch_from_parts(time, zone),
+        "twelve_months_later": times.add_months_sticky(time, 12),
+        "one_year_later": times.add_years(time),
+    }
+    history = readings.pool_history(*pools_and_headers(spark, data_dir), **forms)
+    return history.select("name", "snap_id", *forms)
 
 
 def union_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's readings and projections as one series."""
-    return forecast.usage_timeline(read_history(spark, data_dir))
+    return forecast.usage_timeline(*pools_and_headers(spark, data_dir))
 
 
 def timeline_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Times are wall-clock values without a zone. An MB is 1,048,576 bytes.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -28,6 +29,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, found by name and cast. A missing column is an error."""
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names)).to(schema)
+
+
 # Raw size, raw free space, the reserve for rebuilding copies, and the room left for files.
 POOL_SIZES = dict(total_mb=LONG, free_mb=LONG, required_mirror_free_mb=LONG, usable_file_mb=LONG)
 

@@ -4,6 +4,8 @@ They go through the session's Hadoop file system, so a path means the same here
 `spark.read`, whether it is local, on HDFS or in an object store.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,12 +20,12 @@ class Location:
         """Whether anything lies at the path."""
         return self.file_system.exists(self.hadoop_path)
 
-    def children(self) -> list[str]:
-        """The names inside the folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it and sorted."""
+        found = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}")) or []
+        levels = pattern.count("/") + 1
+        paths = (found[index].getPath().toString() for index in range(len(found)))
+        return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -33,6 +35,12 @@ class Location:
         """Create the folder and its parents, unless it exists."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def make_marker(self) -> None:
-        """Create an empty file, failing if there is one already."""
-        self.file_system.create(self.hadoop_path, False).close()
+    def create(self, text: str = "") -> None:
+        """Create a small file, failing if there is one already."""
+        with closing(self.file_system.create(self.hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return stream.readAllBytes().decode()

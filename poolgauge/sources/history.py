@@ -52,8 +52,7 @@ class History:
         self, snapshots: DataFrame, pools: DataFrame, files: DataFrame | None = None
     ) -> "History":
         """Fill a history that has no runs yet. All the given runs become visible at once."""
-        if self.snapshots.exists() and not self.snapshots.read().isEmpty():
-            raise FileExistsError(f"the history at {self.folder} already holds runs")
+        self._require_no_runs()
         writes = [partial(self.pool_snapshots.overwrite, pools)]
         if files is not None:
             writes.append(partial(self.file_snapshots.overwrite, files))
@@ -61,6 +60,16 @@ class History:
         self.snapshots.overwrite(snapshots)
         return self
 
+    def continue_from(self, archive: str) -> "History":
+        """Start a history that has no runs yet from the three Parquet tables under `archive`.
+
+        They are read where they lie and never changed, so even a huge archive costs no copy.
+        """
+        self._require_no_runs()
+        for name in ("pool_snapshots", "file_snapshots", "snapshots"):
+            self.tables[name].link(f"{archive}/{name}.parquet")
+        return self
+
     def pools(self) -> DataFrame:
         """The pool rows of the finished runs."""
         return self._of_finished_runs(self.pool_snapshots)
@@ -69,6 +78,10 @@ class History:
         """The file rows of the finished runs."""
         return self._of_finished_runs(self.file_snapshots)
 
+    def _require_no_runs(self) -> None:
+        if self.snapshots.exists() and not self.snapshots.read().isEmpty():
+            raise FileExistsError(f"the history at {self.folder} already holds runs")
+
     def _of_finished_runs(self, facts: Table) -> DataFrame:
         # Listing the headers first means that a run finishing meanwhile is left out as a whole.
         headers = self.snapshots.read()

@@ -1,20 +1,21 @@
 """All-or-nothing writes on plain files.
 
 Spark's overwrite mode removes the old data before the new is safe, so a failed job leaves neither
-and a table cannot be rewritten from itself. Here every write goes to a new numbered folder, and an
+and a table cannot be rewritten from itself. Here every write goes to folders of its own, and an
 empty marker file, made last, tells readers that it counts:
 
     pool_snapshots/
-        write=00000001-full/part-*.parquet
-        write=00000002-replace/snap_id=472/part-*.parquet
-        _done-00000001-full
-        _done-00000002-replace
+        write=00000001-full-5c1f09ab/part-*.parquet
+        snap_id=472/write=00000002-replace-e2d47b30/part-*.parquet
+        _done/00000001-full-5c1f09ab
+        _done/00000002-replace-e2d47b30
 
 Nothing is changed or removed in place, so a DataFrame that was read before a write stays valid
 after it. A folder must have one writer at a time.
 """
 
-from collections import defaultdict
+import logging
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -25,22 +26,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from poolgauge.schemas import conformed
 from poolgauge.sources.filesystem import Location
 
-FULL, APPEND, REPLACE = "full", "append", "replace"
+log = logging.getLogger(__name__)
 
-_FOLDER_PREFIX = "write="
-_MARKER_PREFIX = "_done-"
+FULL, LINK, APPEND, REPLACE = "full", "link", "append", "replace"
 
 Partition = int | date
 
 
 class Write(NamedTuple):
-    """A finished write: where it lies, its kind and the tag that its writer gave it."""
+    """One write. `attempt` keeps a retry apart from what the failed try left behind."""
 
-    path: str
+    number: str
     kind: str
-    tag: str | None = None
+    attempt: str
+    tag: str = ""
+
+    @property
+    def name(self) -> str:
+        """The name of its marker and its folders."""
+        return "-".join(filter(None, self))
+
+    @classmethod
+    def of(cls, path: str) -> "Write":
+        """The write that a marker or a data folder belongs to."""
+        return cls(*path.rpartition("/")[2].removeprefix("write=").split("-", 3))
 
 
 class OutputFolder:
@@ -49,132 +61,147 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.location = Location(spark, self.path)
 
     @contextmanager
-    def new_write(self, kind: str = FULL, tag: str | None = None) -> Iterator[str]:
-        """Yield an unused path to write to, and publish it if the block ends without error."""
-        numbers = [int(name.split("-")[0]) for name in self._names(_FOLDER_PREFIX)]
-        name = f"{max(numbers, default=0) + 1:08d}-{kind}" + (f"-{tag}" if tag else "")
-        yield self._folder(name)
-        Location(self.spark, f"{self.path}/{_MARKER_PREFIX}{name}").make_marker()
+    def new_write(self, kind: str = FULL, tag: str = "") -> Iterator[Write]:
+        """Yield the next write, and publish it if the block ends without error."""
+        number = max((int(write.number) for write in self.finished()), default=0) + 1
+        write = Write(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
+        yield write
+        Location(self.spark, f"{self.path}/_done/{write.name}").create()
+        log.info("published %s in %s", write.name, self.path)
+
+    def folder_of(self, write: Write) -> str:
+        """Where the files of a write without partitions lie."""
+        return f"{self.path}/write={write.name}"
 
     def finished(self) -> list[Write]:
         """Every published write, oldest first."""
-        names = self._names(_MARKER_PREFIX)
-        return [Write(self._folder(name), *name.split("-", 2)[1:]) for name in names]
+        return [Write.of(marker) for marker in self.location.find("_done/*")]
 
     def current(self) -> list[Write]:
-        """The latest full write and those after it, which together hold the content."""
+        """The latest write of the whole content, and the changes after it."""
         writes = self.finished()
-        start = max((i for i, write in enumerate(writes) if write.kind == FULL), default=0)
-        return writes[start:]
+        starts = [index for index, write in enumerate(writes) if write.kind in (FULL, LINK)]
+        return writes[max(starts, default=0) :]
 
     def superseded(self) -> list[str]:
-        """The folders from before the latest full write, which housekeeping may delete."""
-        oldest_needed = min((write.path for write in self.current()), default="")
-        folders = map(self._folder, self._names(_FOLDER_PREFIX))
-        return [folder for folder in folders if folder < oldest_needed]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{name}"
+        """The folders of overwritten and of failed writes, which housekeeping may delete."""
+        current = set(self.current())
+        latest = max((write.number for write in current), default="")
+        return [
+            f"{self.path}/{folder}"
+            for folder in self.location.find("write=*") + self.location.find("*=*/write=*")
+            if Write.of(folder) not in current and Write.of(folder).number <= latest
+        ]
 
-    def _names(self, prefix: str) -> list[str]:
-        children = Location(self.spark, self.path).children()
-        return [child.removeprefix(prefix) for child in children if child.startswith(prefix)]
 
-
-class Table:
+class Table(OutputFolder):
     """Typed Parquet rows in an `OutputFolder`.
 
     `partition_by` names a whole-number or date column without nulls. Appends and replacements are
-    laid out by it, so changing a run or a day costs as much as that run or day.
+    laid out by it, so reading or changing a run or a day costs as much as that run or day.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
     ):
-        self.spark = spark
-        self.folder = OutputFolder(spark, path)
+        super().__init__(spark, path)
         self.schema = schema
         self.partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.folder.finished())
+        return bool(self.finished())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`. An unwritten table has none."""
-        whole: list[str] = []
-        parts: dict[str, list[str]] = defaultdict(list)
-        replaced: set[str] = set()
-        for write in self.folder.current():
-            if write.kind == FULL or not self.partition_by:
-                whole.append(write.path)
-                continue
-            for value in self._partitions_of(write, partitions):
-                if write.kind == REPLACE:
-                    replaced.add(value)
-                    parts[value].clear()
-                parts[value].append(f"{write.path}/{self.partition_by}={value}")
-
-        scans = []
+        writes = self.current()
+        pieces, replaced = self._pieces(set(writes), partitions)
+        scans = [self._scan(pieces, basePath=self.path)] if pieces else []
+        whole = [w for w in writes if w.kind in (FULL, LINK) or not self.partition_by]
         if whole:
-            scans.append(self._narrow(self._scan(whole), partitions, replaced))
-        if parts:
-            scans.append(self._scan([path for paths in parts.values() for path in paths]))
+            rows = self._scan([self._source_of(write) for write in whole])
+            if partitions is not None:
+                rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
+            if replaced:
+                rows = rows.where(~F.col(self.partition_by).isin(sorted(replaced)))
+            scans.append(rows)
         return reduce(DataFrame.union, scans) if scans else self._no_rows()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from this table."""
-        with self.folder.new_write(FULL) as path:
-            rows.to(self.schema).write.parquet(path)
+        with self.new_write(FULL) as write:
+            conformed(rows, self.schema).write.parquet(self.folder_of(write))
 
     def clear(self) -> None:
         """Leave an empty table with its column types."""
         self.overwrite(self._no_rows())
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
+    def link(self, parquet_path: str) -> None:
+        """Make existing Parquet data the whole content. It is neither copied nor ever changed."""
+        source = Location(self.spark, parquet_path)
+        absolute = source.file_system.resolvePath(source.hadoop_path).toString()
+        with self.new_write(LINK) as write:
+            Location(self.spark, f"{self.folder_of(write)}/source").create(absolute)
+
+    def append(self, rows: DataFrame, once: str = "") -> None:
         """Add `rows`. Of several appends with the same `once` tag only the first takes effect."""
-        if once and any(write.tag == once for write in self.folder.finished()):
+        if once and any(write.tag == once for write in self.finished()):
             return
-        with self.folder.new_write(APPEND, once) as path:
-            rows.to(self.schema).write.parquet(path, partitionBy=self.partition_by)
+        with self.new_write(APPEND, once) as write:
+            self._write_change(rows, write)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows` the whole content of `partitions`, emptying those that they lack."""
         if not self.partition_by:
-            raise ValueError(f"{self.folder.path} has no partitions to replace")
+            raise ValueError(f"{self.path} has no partitions to replace")
         if not partitions:
             return
-        with self.folder.new_write(REPLACE) as path:
-            rows.to(self.schema).write.parquet(path, partitionBy=self.partition_by)
-            written = self._partitions_of(Write(path, REPLACE), partitions)
-            for value in set(map(str, partitions)) - written:
-                Location(self.spark, f"{path}/{self.partition_by}={value}").make_folder()
+        with self.new_write(REPLACE) as write:
+            self._write_change(rows, write)
+            for value in partitions:
+                piece = f"{self.path}/{self.partition_by}={value}/write={write.name}"
+                Location(self.spark, piece).make_folder()
 
     def partitions_in(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to: one value per run or day, however many rows."""
-        return rows.agg(F.sort_array(F.collect_set(self.partition_by))).first()[0]
-
-    def _partitions_of(self, write: Write, wanted: Collection[Partition] | None) -> set[str]:
-        prefix = f"{self.partition_by}="
-        children = Location(self.spark, write.path).children()
-        values = {child.removeprefix(prefix) for child in children if child.startswith(prefix)}
-        return values if wanted is None else values & set(map(str, wanted))
-
-    def _narrow(
-        self, rows: DataFrame, wanted: Collection[Partition] | None, replaced: set[str]
-    ) -> DataFrame:
-        if wanted is not None:
-            rows = rows.where(F.col(self.partition_by).isin(list(wanted)))
-        if replaced:
-            key = self.schema[self.partition_by]
-            gone = [F.lit(value).cast(key.dataType) for value in sorted(replaced)]
-            rows = rows.where(~F.col(key.name).isin(gone))
-        return rows
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
+
+    def _write_change(self, rows: DataFrame, write: Write) -> None:
+        rows = conformed(rows, self.schema)
+        if self.partition_by:
+            writer = rows.withColumn("write", F.lit(write.name)).write
+            writer.parquet(self.path, mode="append", partitionBy=[self.partition_by, "write"])
+        else:
+            rows.write.parquet(self.folder_of(write))
+
+    def _pieces(
+        self, writes: set[Write], wanted: Collection[Partition] | None
+    ) -> tuple[list[str], set[str]]:
+        """The partitions' folders that count, and the partitions that were replaced."""
+        if not self.partition_by or (wanted is not None and not wanted):
+            return [], set()
+        values = "*" if wanted is None else "{" + ",".join(map(str, set(wanted))) + "}"
+        pieces: dict[str, list[str]] = {}
+        replaced = set()
+        for folder in self.location.find(f"{self.partition_by}={values}/write=*"):
+            value, write = folder.split("/")[0].partition("=")[2], Write.of(folder)
+            if write not in writes:
+                continue
+            if write.kind == REPLACE:
+                replaced.add(value)
+                pieces[value] = []
+            pieces.setdefault(value, []).append(f"{self.path}/{folder}")
+        return [path for paths in pieces.values() for path in paths], replaced
+
+    def _source_of(self, write: Write) -> str:
+        folder = self.folder_of(write)
+        return Location(self.spark, f"{folder}/source").read_text() if write.kind == LINK else folder
+
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(*paths).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
@@ -188,14 +215,18 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that `publish` last wrote to `path`."""
-    return spark.read.parquet(latest_write(spark, path))
+def publish_files(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
+    """Replace the output at `path` with `rows` in any of Spark's formats; return its folder."""
+    output = OutputFolder(rows.sparkSession, path)
+    with output.new_write() as write:
+        rows.write.save(output.folder_of(write), file_format, **options)
+    return output.folder_of(write)
 
 
 def latest_write(spark: SparkSession, path: str) -> str:
     """The folder with the current files of an output that is always replaced as a whole."""
-    writes = OutputFolder(spark, path).current()
+    output = OutputFolder(spark, path)
+    writes = output.current()
     if not writes:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return writes[-1].path
+    return output.folder_of(writes[-1])

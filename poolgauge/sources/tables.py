@@ -1,7 +1,5 @@
 """Typed access to a folder of input tables."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,13 +7,16 @@ from poolgauge import schemas
 from poolgauge.sources.outputs import Table
 
 
-@dataclass(frozen=True)
 class LiveSources:
-    """The storage system as it is now: its pools, its files and its name catalog."""
+    """The storage system as it is now: its pools, its files and its name catalog.
+
+    The three may come from any source, such as JDBC, and are cast to the library's schemas.
+    """
 
-    pools: DataFrame
-    files: DataFrame
-    aliases: DataFrame
+    def __init__(self, pools: DataFrame, files: DataFrame, aliases: DataFrame):
+        self.pools = schemas.conformed(pools, schemas.SRC_POOL)
+        self.files = schemas.conformed(files, schemas.SRC_FILE)
+        self.aliases = schemas.conformed(aliases, schemas.SRC_ALIAS)
 
 
 class Tables:

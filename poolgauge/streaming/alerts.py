@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from poolgauge.functions.regression import line_at
 from poolgauge.functions.sizes import is_low_on_space, is_online, space_used
 from poolgauge.functions.times import day_of, epoch_seconds
-from poolgauge.operators.forecast import usage_line
 from poolgauge.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from poolgauge.sources.outputs import Partition, Table
 from poolgauge.streaming.job import StreamJob
@@ -60,17 +59,15 @@ class LowSpaceAlerts(StreamJob):
 class ForecastDeviations(StreamJob):
     """Flags the readings that stray from their pool's trend by over `tolerance` of its size.
 
-    The trends are fitted on the flat series `history` at the first start and then stored, so every
-    batch and every restart is judged against the same lines.
+    `lines` comes from `forecast.usage_lines`. It is stored at the first start, so every batch and
+    every restart is judged against the same lines.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame, tolerance: float = 0.05
-    ):
+    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame, tolerance: float = 0.05):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.fitted = history.groupBy("name").agg(usage_line())
-        self.lines = self._table("lines", self.fitted.schema.toNullable())
+        self.fitted = lines
+        self.lines = self._table("lines", lines.schema.toNullable())
         flagged = schema_of(
             feed_id=LONG,
             name=TEXT,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from poolgauge.operators.feed import first_arrivals, placeable, unplaceable
 from poolgauge.operators.report_lines import rejected_lines, report_summary, valid_readings
@@ -46,7 +47,7 @@ class FeedIngest(StreamJob):
 
 
 class ReportFileLoader(StreamJob):
-    """Loads each report file from `watch_report_files` into a history's flat table, once.
+    """Loads each report file of a watched folder into a history's flat table, once.
 
     Bad lines go to `quarantine`. The result lists every file seen, under its path as `report_id`,
     with what it contributed.
@@ -77,7 +78,5 @@ class ReportFileLoader(StreamJob):
     def result(self) -> DataFrame:
         return self.reports.read()
 
-
-def watch_report_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the report files that appear anywhere under `inbox`, as a stream."""
-    return with_origin(spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True))
+    def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return with_origin(reader.text(inbox, lineSep="\n"))

@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from poolgauge.schemas import POOL_FEED
 from poolgauge.sources.outputs import Table
 
 
@@ -24,6 +25,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The job's input from the files that appear anywhere under `inbox`, as a stream.
+
+        Any other stream with the same columns, such as one parsed from Kafka, serves as well.
+        """
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._read(reader, inbox)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return stream
@@ -52,6 +63,9 @@ class StreamJob(ABC):
         """Process what has arrived since the last start, then stop."""
         self.start(stream).awaitTermination()
 
+    def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.schema(POOL_FEED).parquet(inbox)
+
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
@@ -59,8 +73,3 @@ class StreamJob(ABC):
         # The query's id survives restarts but not a new checkpoint, whose batches count from 0.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         return f"{query_id}-{batch_id}"
-
-
-def watch_parquet(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under `inbox`, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)

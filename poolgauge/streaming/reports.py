@@ -4,13 +4,24 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
 from poolgauge.operators.feed import ARRIVAL_ORDER, newest_readings, placeable
 from poolgauge.operators.file_states import identified, of_growth_types, pool_file_totals
 from poolgauge.operators.forecast import linear_trend
-from poolgauge.schemas import DATE, DOUBLE, FILE_KEY, LONG, POOL_SIZES, TEXT, TIME, schema_of
+from poolgauge.schemas import (
+    DATE,
+    DOUBLE,
+    FILE_KEY,
+    FILE_SNAPSHOTS,
+    LONG,
+    POOL_SIZES,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from poolgauge.streaming.job import StreamJob
 
 
@@ -154,11 +165,12 @@ class FileGrowth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         runs = self.sizes.partitions_in(batch)
-        greatest = F.max("space_allocated").alias("space_allocated")
-        sizes = batch.groupBy("snap_id", *FILE_KEY).agg(greatest)
-        self.sizes.append(sizes.hint("rebalance", "snap_id"), once=self._batch_tag(batch_id))
+        self.sizes.append(batch, once=self._batch_tag(batch_id))
         totals = pool_file_totals(self.sizes.read(runs)).join(self.snapshots, "snap_id")
         self.totals.replace(totals.hint("rebalance", "snap_id"), runs)
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+    def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.schema(FILE_SNAPSHOTS).parquet(inbox)
