@@ -4,12 +4,11 @@ A pool's series goes by its name. A name occurs once per run, so a series is as
 runs and does not grow with the estate. That is what makes a window per name safe at any scale.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
-from poolgauge.operators.skew import first_per_key
 
 
 def pool_history(pools: DataFrame, snapshots: DataFrame | None, **of_time: Column) -> DataFrame:
@@ -29,8 +28,13 @@ def daily_runs(snapshots: DataFrame) -> DataFrame:
 
     It is the day's highest id, not its latest time. Runs without a time form one day.
     """
-    dated = snapshots.withColumn("snap_day", day_of("snap_timestamp"))
-    return first_per_key(dated, ["snap_day"], F.desc("snap_id"))
+    # Spark prunes a joined table's partitions by a filter like this, but not by an aggregate.
+    return (
+        snapshots.withColumn("snap_day", day_of("snap_timestamp"))
+        .withColumn("highest", F.max("snap_id").over(Window.partitionBy("snap_day")))
+        .where("snap_id = highest")
+        .drop("highest")
+    )
 
 
 def dated_daily_runs(snapshots: DataFrame) -> DataFrame:

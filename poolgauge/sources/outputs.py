@@ -16,10 +16,11 @@ after it. A folder must have one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,15 +87,25 @@ class OutputFolder:
         starts = [index for index, write in enumerate(writes) if write.kind in (FULL, LINK)]
         return writes[max(starts, default=0) :]
 
+    def partition_folders(self, writes: Collection[Write], pattern: str = "*=*") -> dict[str, list[str]]:
+        """For each partition that matches `pattern`, its folders since it was last replaced."""
+        published = set(writes)
+        folders: dict[str, list[str]] = {}
+        for folder in self.location.find(f"{pattern}/write=*"):
+            value, write = folder.split("/")[0].split("=")[1], Write.of(folder)
+            if write in published:
+                earlier = [] if write.kind == REPLACE else folders.get(value, [])
+                folders[value] = [*earlier, f"{self.path}/{folder}"]
+        return folders
+
     def superseded(self) -> list[str]:
-        """The folders of overwritten and of failed writes, which housekeeping may delete."""
-        current = set(self.current())
-        latest = max((write.number for write in current), default="")
-        return [
-            f"{self.path}/{folder}"
-            for folder in self.location.find("write=*") + self.location.find("*=*/write=*")
-            if Write.of(folder) not in current and Write.of(folder).number <= latest
-        ]
+        """The folders of overwritten, replaced and failed writes, which housekeeping may delete."""
+        writes = self.current()
+        latest = max((write.number for write in writes), default="")
+        needed = set(chain(map(self.folder_of, writes), *self.partition_folders(writes).values()))
+        found = self.location.find("write=*") + self.location.find("*=*/write=*")
+        settled = [f"{self.path}/{folder}" for folder in found if Write.of(folder).number <= latest]
+        return [folder for folder in settled if folder not in needed]
 
 
 class Table(OutputFolder):
@@ -117,16 +128,21 @@ class Table(OutputFolder):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`. An unwritten table has none."""
+        if partitions is not None and not partitions:
+            return self._no_rows()
+        values = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
         writes = self.current()
-        pieces, replaced = self._pieces(set(writes), partitions)
-        scans = [self._scan(pieces, basePath=self.path)] if pieces else []
-        whole = [w for w in writes if w.kind in (FULL, LINK) or not self.partition_by]
+        parts = self.partition_folders(writes, f"{self.partition_by}={values}")
+        scans = [self._scan(chain(*parts.values()), basePath=self.path)] if parts else []
+
+        whole = [write for write in writes if write.kind in (FULL, LINK) or not self.partition_by]
         if whole:
-            rows = self._scan([self._source_of(write) for write in whole])
-            if partitions is not None:
-                rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
+            rows = self._scan(map(self._source_of, whole))
+            replaced = [value for value in parts if Write.of(parts[value][0]).kind == REPLACE]
             if replaced:
-                rows = rows.where(~F.col(self.partition_by).isin(sorted(replaced)))
+                rows = rows.where(~F.col(self.partition_by).isin(replaced))
+            if partitions:
+                rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
             scans.append(rows)
         return reduce(DataFrame.union, scans) if scans else self._no_rows()
 
@@ -177,30 +193,11 @@ class Table(OutputFolder):
         else:
             rows.write.parquet(self.folder_of(write))
 
-    def _pieces(
-        self, writes: set[Write], wanted: Collection[Partition] | None
-    ) -> tuple[list[str], set[str]]:
-        """The partitions' folders that count, and the partitions that were replaced."""
-        if not self.partition_by or (wanted is not None and not wanted):
-            return [], set()
-        values = "*" if wanted is None else "{" + ",".join(map(str, set(wanted))) + "}"
-        pieces: dict[str, list[str]] = {}
-        replaced = set()
-        for folder in self.location.find(f"{self.partition_by}={values}/write=*"):
-            value, write = folder.split("/")[0].partition("=")[2], Write.of(folder)
-            if write not in writes:
-                continue
-            if write.kind == REPLACE:
-                replaced.add(value)
-                pieces[value] = []
-            pieces.setdefault(value, []).append(f"{self.path}/{folder}")
-        return [path for paths in pieces.values() for path in paths], replaced
-
     def _source_of(self, write: Write) -> str:
         folder = self.folder_of(write)
         return Location(self.spark, f"{folder}/source").read_text() if write.kind == LINK else folder
 
-    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+    def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(*paths).select(self.schema.names)
 

@@ -30,6 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def small_estate() -> str:
     """Sample tables with a handful of pools."""

@@ -1,7 +1,7 @@
 """Short ways to write down small tables, and to look at results."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -115,3 +115,34 @@ def live_sources(spark: SparkSession, pools=None, files=None, aliases=None) -> L
         frame(spark, schemas.SRC_FILE, usual_files if files is None else files),
         frame(spark, schemas.SRC_ALIAS, usual_aliases if aliases is None else aliases),
     )
+
+
+def five_pools(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Pool rows and headers: one pool each that grows, stays flat, shrinks, starts late, retires."""
+    times = ["2023-01-29 06:00", "2023-02-08 06:00", "2023-02-08 18:00", "2023-02-28 06:00"]
+    total_and_usable = {
+        "DATA": [(10000, 9000), (10000, 8900), (10000, 8890), (12000, 10700)],
+        "FRA": [(5000, 1000)] * 4,
+        "RECO": [(2000, 1400), (2000, 1500), (2000, 1510), (2000, 1700)],
+        "ARCH": [None, None, None, (500, 400)],
+        "OLD": [(100, 50), (100, 40), None, None],
+    }
+    rows = [
+        pool(name, run, *sizes, number=number)
+        for number, (name, series) in enumerate(total_and_usable.items(), start=1)
+        for run, sizes in enumerate(series, start=1)
+        if sizes
+    ]
+    return pool_rows(spark, *rows), headers(spark, dict(enumerate(times, start=1)))
+
+
+def daily_use(spark: SparkSession, **use_by_day) -> DataFrame:
+    """Daily readings of pools of 10,000 MB from 2023-01-01 on. None is a day without a reading."""
+    rows = [
+        (name, date(2023, 1, 1) + timedelta(day), used, 10_000, 10_000 - used)
+        for name, series in use_by_day.items()
+        for day, used in enumerate(series)
+        if used is not None
+    ]
+    schema = "name string, snap_day date, space_used long, total_mb long, usable_file_mb long"
+    return frame(spark, schema, rows)
