@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolgauge.functions.times import wall_clock
-from poolgauge.operators.inventory import reachable_names, resolve_files
+from poolgauge.operators.inventory import resolve_files
 from poolgauge.operators.quality import dangling_rows, key_violations
+from poolgauge.schemas import FILE_SNAPSHOTS
 from poolgauge.session import run_together
 from poolgauge.sources.history import History
+from poolgauge.sources.scratch import Staged, stage
 from poolgauge.sources.tables import LiveSources
 
+_RECORDED_FILE_COLUMNS = [name for name in FILE_SNAPSHOTS.names if name != "snap_id"]
+
 
 class InvalidSourcesError(ValueError):
     """The live sources cannot be recorded as they are."""
@@ -33,9 +37,10 @@ def take_snapshots(history: History, live: LiveSources, times: Sequence[datetime
     snap_ids = []
     for at in times:
         snap_id = next_snapshot_id(history.snapshots.read())
-        write_run_rows(history, snap_id, live.pools, files)
+        write_run_rows(history, snap_id, live.pools, files.rows)
         history.snapshots.append(run_header(history.spark, snap_id, at))
         snap_ids.append(snap_id)
+    files.release()
     return snap_ids
 
 
@@ -66,16 +71,17 @@ def run_header(spark: SparkSession, snap_id: int, at: datetime) -> DataFrame:
     )
 
 
-def checked_file_rows(live: LiveSources) -> DataFrame:
+def checked_file_rows(live: LiveSources) -> Staged:
     """Validate the sources and return the file rows to record. The history is not touched."""
-    _, _, names = run_together(
+    _, _, files = run_together(
         live.pools.sparkSession,
         lambda: _check_pools(live.pools),
         lambda: _require_rows(live.files, "the file list is empty"),
-        lambda: reachable_names(live),
+        lambda: stage(resolve_files(live).select(_RECORDED_FILE_COLUMNS)),
     )
-    _require_rows(names, "no file name can be reached from the top of a pool")
-    return resolve_files(names, live.files)
+    if not files.count:
+        raise InvalidSourcesError("no file name can be reached from the top of a pool")
+    return files
 
 
 def write_run_rows(history: History, snap_id: int, pools: DataFrame, files: DataFrame) -> None:

@@ -20,9 +20,11 @@ MAX_DEPTH = 32
 
 # Levels joined in one plan before the result is written and checked. Finished walks stay in their
 # pass's shuffles, so the first pass ends at the third level, above which nearly all folders lie.
-_FIRST_PASS_LEVELS = 2
+_FIRST_PASS_LEVELS = 3
 _LATER_PASS_LEVELS = 10
 
+_HAS_LOOPED = "array_contains(ancestors, parent_index)"
+
 
 class CatalogTooDeepError(ValueError):
     """A path from the top of a pool is longer than allowed, or runs in a loop."""
@@ -38,28 +40,56 @@ def is_file_name() -> Column:
     return F.col("alias_directory") != "Y"
 
 
-def resolve_paths(
+def resolve_paths(aliases: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per walk from the top of a pool to an entry, with the columns of `with_paths`."""
+    return with_paths(aliases, folder_walks(aliases, max_depth))
+
+
+def with_paths(entries: DataFrame, walks: DataFrame) -> DataFrame:
+    """Give catalog entries `levels`, `depth` and `path`, once for each of their `folder_walks`.
+
+    `levels` are the names on the way, a null name being empty. Unreachable entries are left out.
+    """
+    return (
+        entries.join(walks, "parent_index")
+        .withColumn("levels", F.array_append("levels", _level_name()))
+        .withColumns({"depth": F.size("levels"), "path": F.concat_ws("/", F.lit(""), "levels")})
+    )
+
+
+def folder_walks(
     aliases: DataFrame, max_depth: int = MAX_DEPTH, repeat_folders: bool = True
 ) -> DataFrame:
-    """One row per walk from the top of a pool to an entry: the entry, `levels`, `depth`, `path`.
+    """Every walk to a place with entries in it: their `parent_index`, and the `levels` above them.
 
-    `levels` are the names on the way, a null name being empty. A repeated folder repeats all rows
-    below it, unless `repeat_folders` is off. Only entries with children take part in the walk;
-    all others meet their folder's path in one final join.
-
-    Raises `CatalogTooDeepError` if a walk is longer than `max_depth`.
+    Only entries with children take part, so the files, which are most of a catalog, are never
+    shuffled level by level. A repeated folder repeats all walks through it, unless
+    `repeat_folders` is off. Raises `CatalogTooDeepError` if an entry lies below `max_depth`.
     """
-    name = F.coalesce("name", F.lit(""))
-    folders = _with_children(aliases).select("parent_index", "reference_index", name.alias("name"))
-    staged = stage(folders if repeat_folders else folders.distinct())
-    walks = _walk_folders(staged.rows, max_depth)
-    staged.release()
-
-    tops = aliases.where(is_top()).withColumn("levels", F.array(name))
-    below = aliases.join(walks, "parent_index").withColumn("levels", F.array_append("levels", name))
-    return tops.unionByName(below).withColumns(
-        {"depth": F.size("levels"), "path": F.concat_ws("/", F.lit(""), "levels")}
+    steps = stage(_steps(aliases, repeat_folders))
+    walks = steps.rows.where(is_top() & ~F.col("descends")).select(
+        "parent_index",
+        F.array().cast("array<string>").alias("levels"),
+        F.array().cast("array<long>").alias("ancestors"),
     )
+    deepest = F.coalesce(F.max(F.size("levels")), F.lit(0))
+    passes: list[DataFrame] = []
+    depth = 0
+    while True:
+        for level in range(_LATER_PASS_LEVELS if passes else _FIRST_PASS_LEVELS):
+            already_stored = bool(passes) and level == 0
+            walks = _one_level_down(walks, steps.rows, depth, keep=not already_stored)
+            depth += 1
+        walked = stage(walks, deepest=deepest, looped=F.bool_or(F.expr(_HAS_LOOPED)))
+        # Each of these walks ends above an entry, which lies one level further down.
+        if walked.metrics["looped"] or walked.metrics["deepest"] >= max_depth:
+            problem = "a loop" if walked.metrics["looped"] else f"a path of over {max_depth} levels"
+            raise CatalogTooDeepError(f"the name catalog has {problem}")
+        passes.append(walked.rows.drop("ancestors"))
+        if walked.metrics["deepest"] < depth:
+            steps.release()
+            return reduce(DataFrame.union, passes)
+        walks = walked.rows
 
 
 def unreachable_aliases(aliases: DataFrame) -> DataFrame:
@@ -101,57 +131,41 @@ def unreachable_aliases(aliases: DataFrame) -> DataFrame:
     )
 
 
+def _level_name() -> Column:
+    return F.coalesce("name", F.lit("")).alias("name")
+
+
+def _parent_indexes(aliases: DataFrame) -> DataFrame:
+    return as_lookup(aliases.select("parent_index").where(F.isnotnull("parent_index")).distinct())
+
+
 def _with_children(aliases: DataFrame) -> DataFrame:
-    parents = aliases.select(F.col("parent_index").alias("reference_index")).distinct()
-    return aliases.join(as_lookup(parents), "reference_index", "left_semi")
+    return aliases.join(_parent_indexes(aliases).toDF("reference_index"), "reference_index", "semi")
 
 
-def _walk_folders(folders: DataFrame, max_depth: int) -> DataFrame:
-    """Every walk to a folder: the `parent_index` that its children carry, and its `levels`."""
-    walks = folders.where(is_top()).select(
-        F.col("reference_index").alias("folder"),
-        F.array("name").alias("levels"),
-        F.array().cast("array<long>").alias("ancestors"),
+def _steps(aliases: DataFrame, repeat_folders: bool) -> DataFrame:
+    """What a walk can do at a `parent_index`: descend into a subfolder, or stay.
+
+    Listing both makes each level an inner join, in which Spark can split either side's hot keys.
+    """
+    down = _with_children(aliases).select(
+        "parent_index", F.lit(True).alias("descends"), "reference_index", _level_name()
     )
-    deepest = F.coalesce(F.max(F.size("levels")), F.lit(0))
-    passes: list[DataFrame] = []
-    depth = 1
-    while True:
-        for step in range(_LATER_PASS_LEVELS if passes else _FIRST_PASS_LEVELS):
-            already_stored = bool(passes) and step == 0
-            walks = _one_level_down(walks, folders, depth, keep=not already_stored)
-            depth += 1
-        walked = stage(walks, deepest=deepest, looped=F.bool_or(_has_looped()))
-        # Each of these folders has a child, which lies one level further down.
-        if walked.metrics["looped"] or walked.metrics["deepest"] >= max_depth:
-            problem = "a loop" if walked.metrics["looped"] else f"a path of over {max_depth} levels"
-            raise CatalogTooDeepError(f"the name catalog has {problem}")
-        passes.append(walked.rows.select(F.col("folder").alias("parent_index"), "levels"))
-        if walked.metrics["deepest"] < depth:
-            return reduce(DataFrame.union, passes)
-        walks = walked.rows
+    stay = _parent_indexes(aliases).selectExpr("parent_index", "false", "parent_index", "NULL")
+    return (down if repeat_folders else down.distinct()).union(stay)
 
 
-def _one_level_down(walks: DataFrame, folders: DataFrame, depth: int, keep: bool) -> DataFrame:
+def _one_level_down(walks: DataFrame, steps: DataFrame, depth: int, keep: bool) -> DataFrame:
     """Extend the walks of `depth` levels into each subfolder. With `keep`, `walks` stay as well."""
     # A loop that branches would multiply its walks at each level, so it stops when it closes.
-    is_open = (F.size("levels") == depth) & ~_has_looped()
-    descends = F.col("descends")
+    is_open = f"size(levels) = {depth} AND NOT {_HAS_LOOPED}"
     if keep:
-        roles = F.when(is_open, F.lit([False, True])).otherwise(F.lit([False]))
-        walks = walks.withColumn("descends", F.explode(roles))
+        choices = f"if({is_open}, array(false, true), array(false))"
+        walks = walks.selectExpr("*", f"explode({choices}) AS descends")
     else:
-        walks = walks.where(is_open).withColumn("descends", F.lit(True))
-    return (
-        walks.join(folders, descends & (F.col("folder") == F.col("parent_index")), "left")
-        .where("NOT descends OR reference_index IS NOT NULL")
-        .selectExpr(
-            "if(descends, reference_index, folder) AS folder",
-            "if(descends, array_append(levels, name), levels) AS levels",
-            "if(descends, array_append(ancestors, folder), ancestors) AS ancestors",
-        )
+        walks = walks.where(is_open).selectExpr("*", "true AS descends")
+    return walks.join(steps, ["parent_index", "descends"]).selectExpr(
+        "reference_index AS parent_index",
+        "if(descends, array_append(levels, name), levels) AS levels",
+        "if(descends, array_append(ancestors, parent_index), ancestors) AS ancestors",
     )
-
-
-def _has_looped() -> Column:
-    return F.array_contains("ancestors", F.col("folder"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poolgauge.functions.paths import full_path, path_db_name, path_pool_name
 from poolgauge.functions.times import days_between, timestamp_text
-from poolgauge.operators.hierarchy import is_file_name, resolve_paths
+from poolgauge.operators.hierarchy import folder_walks, is_file_name, with_paths
 from poolgauge.operators.skew import as_lookup, first_per_key, listed_by
 from poolgauge.schemas import FILE_KEY
 from poolgauge.sources.tables import LiveSources
@@ -32,29 +32,40 @@ def with_named_file(names: DataFrame, files: DataFrame) -> DataFrame:
 
     The name of a dropped file stays, with every file column null, the pool number too.
     """
-    keys = {"group_number": "_pool", "file_number": "_file", "file_incarnation": "_incarnation"}
-    same_file = [F.col(named) == F.col(key) for named, key in zip(keys.values(), FILE_KEY)]
-    matched = names.withColumnsRenamed(keys).join(current_files(files), same_file, "left")
-    return matched.drop(*keys.values())
-
+    key = ["_pool", "_file", "_incarnation"]
+    named_file = ["group_number", "file_number", "file_incarnation"]
+    names = names.withColumnsRenamed(dict(zip(named_file, key)))
+    files = current_files(files).withColumns(dict(zip(key, map(F.col, FILE_KEY))))
+    # Spark cannot split a much-repeated file in a left join. An empty row for each dropped file
+    # makes it an inner join, in which it can.
+    dropped = (
+        files.select(*key, F.lit(True).alias("exists"))
+        .union(names.select(*key, F.lit(False)))
+        .groupBy(key)
+        .agg(F.bool_or("exists").alias("exists"))
+        .where(~F.col("exists"))
+    )
+    targets = files.unionByName(dropped.select(key), allowMissingColumns=True).alias("file")
+    same_file = [F.col(f"entry.{part}").eqNullSafe(F.col(f"file.{part}")) for part in key]
+    return names.alias("entry").join(targets, same_file).drop(*key)
 
-def reachable_names(live: LiveSources, repeat_folders: bool = True) -> DataFrame:
-    """The file names to which a path through known pools leads, with `pool_name` and `path`."""
-    known = live.aliases.join(live.pools, "group_number", "left_semi")
-    names = resolve_paths(known, repeat_folders=repeat_folders).where(is_file_name())
-    return with_pool_name(names, live.pools)
 
+def resolve_files(live: LiveSources) -> DataFrame:
+    """Each file name that a path through known pools leads to, with its file's columns.
 
-def resolve_files(names: DataFrame, files: DataFrame) -> DataFrame:
-    """Give `reachable_names` their `full_path`, their `db_name` and their file's columns."""
-    path = full_path("pool_name", "path")
-    located = names.withColumns({"full_path": path, "db_name": path_db_name(path)})
-    return with_named_file(located, files)
+    Among the columns are `full_path` and `db_name`, so these are the rows that a snapshot records.
+    """
+    named_files = with_named_file(_file_names(live), live.files)
+    return (
+        with_paths(named_files, folder_walks(_of_known_pools(live)))
+        .withColumn("full_path", full_path("pool_name", "path"))
+        .withColumn("db_name", path_db_name("full_path"))
+    )
 
 
 def file_inventory(live: LiveSources) -> DataFrame:
     """Every current file name with its path, pool, database and sizes, oldest file first."""
-    return listed_by(resolve_files(reachable_names(live), live.files), "creation_date").select(
+    return listed_by(resolve_files(live), "creation_date").select(
         path_pool_name("full_path").alias("dg_name"),
         "db_name",
         *FILE_KEY,
@@ -71,13 +82,13 @@ def file_inventory(live: LiveSources) -> DataFrame:
 def directory_usage(live: LiveSources) -> DataFrame:
     """The files and space below every pool and folder. A file with several names counts once."""
     sizes = live.files.groupBy(FILE_KEY).agg(F.coalesce(F.max("space"), F.lit(0)).alias("space"))
+    names = _file_names(live).withColumnRenamed("file_incarnation", "incarnation")
+    walks = folder_walks(_of_known_pools(live), repeat_folders=False)
     folder = F.concat_ws(
         "/", F.concat(F.lit("+"), "pool_name"), F.slice("levels", 1, F.col("depth"))
     )
     return (
-        reachable_names(live, repeat_folders=False)
-        .withColumnRenamed("file_incarnation", "incarnation")
-        .join(as_lookup(sizes), FILE_KEY)
+        with_paths(names.join(as_lookup(sizes), FILE_KEY), walks)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
         .select(folder.alias("dir_path"), "depth", *FILE_KEY, "space")
         .distinct()
@@ -146,3 +157,11 @@ def file_age_profile(files: DataFrame, pools: DataFrame, today: date) -> DataFra
         "space_allocated",
         "overhead_bytes",
     )
+
+
+def _of_known_pools(live: LiveSources) -> DataFrame:
+    return live.aliases.join(live.pools, "group_number", "left_semi")
+
+
+def _file_names(live: LiveSources) -> DataFrame:
+    return with_pool_name(live.aliases.where(is_file_name()), live.pools)

@@ -122,13 +122,15 @@ def multi_name_files(files: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     ).rows
+    # Grouping by the join's own columns would reuse its partitions, and stop Spark from splitting
+    # the one that holds a much-repeated file.
     return (
-        files.join(repeated, key)
-        .groupBy(repeated.columns)
-        .agg(
-            F.count_distinct("full_path").alias("path_count"),
-            F.min("full_path").alias("first_path"),
-        )
+        files.join(repeated.withColumn("file", F.struct("*")), key)
+        .select("file", "full_path")
+        .distinct()
+        .groupBy("file")
+        .agg(F.count("full_path").alias("path_count"), F.min("full_path").alias("first_path"))
+        .select("file.*", "path_count", "first_path")
         .select(*key, "row_count", "path_count", "first_path", "overcounted_bytes")
     )
 
