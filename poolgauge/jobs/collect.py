@@ -33,14 +33,13 @@ def take_snapshot(history: History, live: LiveSources, at: datetime | None = Non
 
 def take_snapshots(history: History, live: LiveSources, times: Sequence[datetime]) -> list[int]:
     """Record one state of the sources as a run at each of `times`, resolving the paths once."""
-    files = checked_file_rows(live)
     snap_ids = []
-    for at in times:
-        snap_id = next_snapshot_id(history.snapshots.read())
-        write_run_rows(history, snap_id, live.pools, files.rows)
-        history.snapshots.append(run_header(history.spark, snap_id, at))
-        snap_ids.append(snap_id)
-    files.release()
+    with checked_file_rows(live) as files:
+        for at in times:
+            snap_id = next_snapshot_id(history.snapshots.read())
+            write_run_rows(history, snap_id, live.pools, files)
+            history.snapshots.append(run_header(history.spark, snap_id, at))
+            snap_ids.append(snap_id)
     return snap_ids
 
 

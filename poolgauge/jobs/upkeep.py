@@ -43,12 +43,13 @@ def thin_history(
 
 
 def compact_history(history: History) -> list[str]:
-    """Fold each table's many small writes into one, keeping every row.
+    """Fold the many small writes of the headers and the pool tables into one, keeping every row.
 
+    The file rows stay stored by run: a run's are large, and reports skip the runs they do not show.
     Returns the folders that are no longer read. They may be deleted once the queries that were
     running have ended.
     """
-    for table in history.tables.values():
+    for table in (history.snapshots, history.pool_snapshots, history.pool_history):
         if len(table.current()) > 1:
             table.overwrite(table.read())
     return [path for table in history.tables.values() for path in table.superseded()]

@@ -4,48 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge.jobs import exports
 from poolgauge.operators.forecast import one_year_forecast
+from poolgauge.operators.report_lines import POOL_REPORT_HEADER
+from poolgauge.plans.inputs import files_and_headers, pools_and_headers
 from poolgauge.sources.csv_files import read_csv_records
 from poolgauge.sources.outputs import publish
 from poolgauge.sources.scratch import scratch_folder
-from poolgauge.sources.tables import Tables
 
 
-def export_daily_pool_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_daily_pool_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The daily pool report as CSV that the history loader can read."""
-    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
-    exports.export_daily_pool_csv(tables.pool_snapshots, tables.snapshots, output)
-    return read_csv_records(spark, output)
+    output = output or scratch_folder(spark, "export")
+    exports.export_daily_pool_csv(*pools_and_headers(spark, data_dir), output)
+    return read_csv_records(spark, output, POOL_REPORT_HEADER)
 
 
-def export_daily_file_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_daily_file_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The daily file report as CSV that spreadsheets accept."""
-    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
-    exports.export_daily_file_csv(tables.file_snapshots, tables.snapshots, output)
-    return read_csv_records(spark, output)
+    output = output or scratch_folder(spark, "export")
+    exports.export_daily_file_csv(*files_and_headers(spark, data_dir), output)
+    return read_csv_records(spark, output, exports.FILE_REPORT_HEADER)
 
 
-def export_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_history_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every snapshot of every pool, with its redundancy and used space, as CSV."""
-    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
-    exports.export_history_csv(tables.pool_snapshots, tables.snapshots, output)
-    return read_csv_records(spark, output)
+    output = output or scratch_folder(spark, "export")
+    exports.export_history_csv(*pools_and_headers(spark, data_dir), output)
+    return read_csv_records(spark, output, exports.HISTORY_HEADER)
 
 
 def export_series_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, pool: str = "DATA"
+    spark: SparkSession, data_dir: str, output: str = "", pool: str = "DATA"
 ) -> DataFrame:
     """One pool's used-space series as CSV for plotting."""
-    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
-    exports.export_series_csv(tables.pool_snapshots, tables.snapshots, output, pool)
-    return read_csv_records(spark, output, header=False)
+    output = output or scratch_folder(spark, "export")
+    exports.export_series_csv(*pools_and_headers(spark, data_dir), output, pool)
+    return read_csv_records(spark, output)
 
 
-def export_reload_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def export_reload_forecast(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """A one-year forecast made only from the exported daily pool report, as another site would."""
-    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
+    output = output or scratch_folder(spark, "export")
     report = f"{output}/daily_pool_report"
-    exports.export_daily_pool_csv(tables.pool_snapshots, tables.snapshots, report)
+    exports.export_daily_pool_csv(*pools_and_headers(spark, data_dir), report)
     loaded = publish(exports.read_daily_pool_csv(spark, report), f"{output}/pool_history")
     return one_year_forecast(loaded).withColumnRenamed("rows", "loaded_rows")

@@ -43,7 +43,7 @@ def file_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_history.file_lifetimes(*files_and_headers(spark, data_dir))
 
 
-def file_size_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_size_periods(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The periods in which each file kept its size, stored and read back."""
     periods = file_history.file_size_periods(*files_and_headers(spark, data_dir))
     return publish(periods, output or scratch_folder(spark, "periods"))

@@ -8,7 +8,7 @@ from poolgauge.plans.inputs import pools_and_headers
 from poolgauge.sources.scratch import scratch_folder
 
 
-def capacity_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def capacity_forecast(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Each pool's actual and projected use, space left and fill date, stored and read back."""
     output = output or scratch_folder(spark, "forecast")
     return export_forecast(*pools_and_headers(spark, data_dir), output)

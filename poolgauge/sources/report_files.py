@@ -4,15 +4,20 @@ Old report files mix CSV records with banners, footers and damaged lines, so the
 and each line is judged on its own by `operators.report_lines`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from poolgauge.sources.scratch import Staged, stage
+
 _SPLIT = ["report_id", "split_start"]
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path`: `report_id` (its file), `line_no` and `line_text`."""
-    return number_lines(with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return number_lines(with_origin(text)).rows
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -24,13 +29,14 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame) -> Staged:
     """Number the lines from `with_origin` within their files, from 1.
 
     Spark reads a long file in several splits. Each split counts its own lines and only the counts
-    meet, so no file is sorted or gathered in one task.
+    meet, so no file is sorted or gathered in one task. The files are read just once, since another
+    read could split them differently.
     """
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    staged = stage(lines.withColumn("position", F.monotonically_increasing_id()))
     earlier_splits = (
         Window.partitionBy("report_id")
         .orderBy("split_start")
@@ -38,10 +44,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
     offsets = (
-        lines.groupBy(_SPLIT)
+        staged.rows.groupBy(_SPLIT)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
         .select(*_SPLIT, (lines_before + 1 - F.col("first_position")).alias("offset"))
     )
-    return lines.join(offsets, _SPLIT, "left").select(
+    numbered = staged.rows.join(offsets, _SPLIT, "left").select(
         "report_id", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
+    return replace(staged, rows=numbered)

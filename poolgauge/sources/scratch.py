@@ -40,7 +40,10 @@ def release_scratch(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class Staged:
-    """An intermediate result in scratch space, with what was measured while writing it."""
+    """An intermediate result in scratch space, with what was measured while writing it.
+
+    In a `with` block it gives its rows, and is released at the end.
+    """
 
     rows: DataFrame
     count: int
@@ -51,6 +54,12 @@ class Staged:
         """Free the space. `rows` cannot be read afterwards."""
         _release(self.rows.sparkSession, self.folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Write `rows` to scratch space, counting them and computing `metrics` on the way."""

@@ -66,14 +66,13 @@ class ReportFileLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self._batch_tag(batch_id)
-        # Only the quarantine shows line numbers, so only its pass pays for them.
-        lines = batch.withColumn("line_no", F.lit(None))
-        run_together(
-            self.spark,
-            lambda: self.history.pool_history.append(valid_readings(lines), once=tag),
-            lambda: self.quarantine.append(rejected_lines(number_lines(batch)), once=tag),
-            lambda: self.reports.append(report_summary(lines), once=tag),
-        )
+        with number_lines(batch) as lines:
+            run_together(
+                self.spark,
+                lambda: self.history.pool_history.append(valid_readings(lines), once=tag),
+                lambda: self.quarantine.append(rejected_lines(lines), once=tag),
+                lambda: self.reports.append(report_summary(lines), once=tag),
+            )
 
     def result(self) -> DataFrame:
         return self.reports.read()

@@ -14,7 +14,17 @@ from poolgauge.sources.history import History
 from poolgauge.sources.outputs import latest_write
 from poolgauge.sources.tables import LiveSources, Tables
 from tests.faults import stopping_before
-from tests.rows import at, bag, file_rows, five_pools, listed, live_sources, pool, stored_file
+from tests.rows import (
+    at,
+    bag,
+    file_rows,
+    five_pools,
+    listed,
+    live_sources,
+    pool,
+    pool_rows,
+    stored_file,
+)
 
 NIGHT = at("2023-03-12 02:30")
 
@@ -147,8 +157,8 @@ def test_thinning_keeps_the_daily_reports_and_appears_all_at_once(spark, history
 
 
 def test_compaction_keeps_every_row_and_deletes_nothing(spark, history):
-    history.file_snapshots.append(file_rows(spark, stored_file(3)))
-    before = bag(history.file_snapshots.read())
+    history.pool_snapshots.append(pool_rows(spark, pool("LATE", 3, number=9)))
+    before = bag(history.pool_snapshots.read())
     unused = upkeep.compact_history(history)
     assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
-    assert bag(history.file_snapshots.read()) == before
+    assert bag(history.pool_snapshots.read()) == before
