@@ -4,6 +4,7 @@ Settings such as the master and `spark.checkpoint.dir` come from `spark-submit`
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -45,6 +46,7 @@ _FEED_STREAMS = {
     "trends": reports.PoolTrends,
     "latest-state": reports.LatestPoolState,
     "low-space": alerts.LowSpaceAlerts,
+    "silent-pools": alerts.SilentPools,
 }
 _HISTORY_STREAMS = ("ingest", "deviations", "file-growth", "report-files")
 
@@ -101,7 +103,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add the readings from report files that the flat pool history lacks."""
-    loads.backfill(read_report_files(spark, args.reports), History(spark, args.history).pool_history)
+    table = History(spark, args.history).pool_history
+    loads.backfill(read_report_files(spark, args.reports), table)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -112,8 +115,8 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 def thin(spark: SparkSession, args: Arguments) -> None:
     """Write a new history with only each day's last run, and count the runs by outcome."""
-    tables, target = Tables(spark, args.data), History(spark, args.output)
-    runs = upkeep.thin_history(tables.snapshots, tables.pool_snapshots, tables.file_snapshots, target)
+    old, target = Tables(spark, args.data), History(spark, args.output)
+    runs = upkeep.thin_history(old.snapshots, old.pool_snapshots, old.file_snapshots, target)
     runs.groupBy("outcome").count().orderBy("outcome").show()
 
 
@@ -147,7 +150,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and publish its rows or show the first of them."""
-    rows = named_queries()[args.name](spark, args.data)
+    named = named_queries()[args.name]
+    needs_time = "at" in inspect.signature(named).parameters
+    rows = named(spark, args.data, at=args.at) if needs_time else named(spark, args.data)
     if args.output:
         options = {"header": "true", "escape": '"'} if args.format == "csv" else {}
         print(publish_files(rows, args.output, args.format, **options))
@@ -159,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `run` to its function."""
     parser = argparse.ArgumentParser(prog="poolgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    time = datetime.fromisoformat
 
     def command(run: Callable[[SparkSession, Arguments], None], *folders: str):
         options = commands.add_parser(
@@ -177,12 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--reset", action="store_true", help="empty the tables that exist")
 
     options = command(snapshot, "--sources", "--history")
-    options.add_argument("--at", type=datetime.fromisoformat, help="the run's time (default: now)")
+    options.add_argument("--at", type=time, help="the run's time (default: now)")
 
     options = command(nightly, "--sources", "--history", "--output")
-    options.add_argument(
-        "--at", type=datetime.fromisoformat, required=True, help="the run's time; a retry repeats it"
-    )
+    options.add_argument("--at", type=time, required=True, help="the run's time, also on a retry")
 
     options = command(forecast, "--data", "--output")
     options.add_argument("--months", type=int, nargs="+", default=HORIZON_MONTHS, help="horizons")
@@ -210,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = named_queries()
     options = command(query, "--data")
     options.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    options.add_argument("--at", type=time, default=datetime.now(), help="the time of the sources")
     options.add_argument("--output", help=_FOLDERS["--output"])
     options.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     options.epilog = "\n".join(f"{name:29}{queries[name].__doc__}" for name in sorted(queries))

@@ -40,13 +40,14 @@ def spreadsheet_safe_path(path: ColumnOrName) -> Column:
 def convention_breach(path: ColumnOrName, file_type: ColumnOrName) -> Column:
     """The first way in which a path departs from pool/database/type/name; null if in none."""
     path, file_type = as_column(path), as_column(file_type)
-    type_folder = F.substring_index(F.substring_index(path, "/", 3), "/", -1)
+    to_pool, to_database, to_type = (F.substring_index(path, "/", pieces) for pieces in (1, 2, 3))
+    type_folder = F.substring_index(to_type, "/", -1)
     wrong_type = (type_folder != file_type) & (_ascii_upper(type_folder) != _ascii_upper(file_type))
     return (
-        F.when(path.rlike(r"^\+[^/]+/[^/]+/[^/]*/"), F.when(wrong_type, "wrong_type_folder"))
-        .when(path.rlike(r"^\+[^/]+/[^/]+/"), "no_type_folder")
-        .when(path.rlike(r"^\+[^/]"), "no_database")
-        .when(path.isNotNull(), "no_pool")
+        F.when(~path.startswith("+") | (to_pool == "+"), "no_pool")
+        .when((to_database == path) | to_database.endswith("/"), "no_database")
+        .when(to_type == path, "no_type_folder")
+        .when(wrong_type, "wrong_type_folder")
     )
 
 

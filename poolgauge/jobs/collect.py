@@ -84,7 +84,7 @@ def checked_file_rows(live: LiveSources) -> Staged:
 
 
 def write_run_rows(history: History, snap_id: int, pools: DataFrame, files: DataFrame) -> None:
-    """Store a run's pool and file rows in place of any leftovers. They count once it has a header."""
+    """Store a run's pools and files in place of any leftovers. They count once it has a header."""
     run = [snap_id]
     run_together(
         history.spark,

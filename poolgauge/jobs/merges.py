@@ -33,14 +33,14 @@ def merge_pool_feed(history: History, feed: DataFrame, quarantine_path: str) ->
     unknown_runs = winners.join(history.snapshots.read(), "snap_id", "left_anti")
     history.snapshots.append(newest_readings(unknown_runs, ["snap_id"]))
 
-    stored_keys = before.select(*READING_KEY, F.lit("replaced").alias("outcome")).distinct()
-    outcomes = winners.select(READING_KEY).join(stored_keys, READING_KEY, "left").fillna("inserted")
+    replacements = winners.select(*READING_KEY, F.lit("replaced").alias("outcome"))
+    known = before.select(READING_KEY).distinct().join(replacements, READING_KEY, "left")
     after, touched = pools.read(), F.col("snap_id").isin(runs)
     return (
         after.where(touched)
-        .join(outcomes, READING_KEY, "left")
-        .unionByName(after.where(~touched), allowMissingColumns=True)
-        .fillna({"outcome": "kept"})
+        .join(known.fillna({"outcome": "kept"}), READING_KEY, "left")
+        .fillna({"outcome": "inserted"})
+        .unionByName(after.where(~touched).withColumn("outcome", F.lit("kept")))
     )
 
 
@@ -79,11 +79,8 @@ class FileRegister:
         """Start from the files of the last finished run that recorded any."""
         latest = identified(at_latest_file_run(files, snapshots)).groupBy(FILE_KEY)
         space = F.max("space_allocated")
-        self.table.overwrite(
-            latest.agg(
-                space.alias("old_space"), space.alias("new_space"), F.lit("unchanged").alias("state")
-            )
-        )
+        known = latest.agg(space.alias("old_space"), space.alias("new_space"))
+        self.table.overwrite(known.withColumn("state", F.lit("unchanged")))
 
     def merge(self, live_files: DataFrame) -> None:
         """Mark each file `created`, `dropped`, `resized` or `unchanged`. Dropped files stay."""

@@ -26,9 +26,8 @@ def growth_by_file_type(
     files: DataFrame, snapshots: DataFrame, types: Sequence[str] = GROWTH_FILE_TYPES
 ) -> DataFrame:
     """Daily files and space per database for the types that drive growth, each file once."""
-    rows = at_daily_runs(of_growth_types(files, types), dated_daily_runs(snapshots))
     return (
-        one_row_per_file(rows)
+        _daily_files(of_growth_types(files, types), snapshots)
         .groupBy("snap_day", _database(), "file_type")
         .agg(
             F.count("*").alias("files"),
@@ -44,9 +43,8 @@ def database_forecast(
     """Project the space of each database's growth file types past its last day."""
     forecast_day = add_months_to_day("last_day", F.col("months"))
     return (
-        growth_by_file_type(files, snapshots)
-        .repartition("db_name")
-        .groupBy("db_name", "snap_day")
+        _daily_files(of_growth_types(files), snapshots)
+        .groupBy(_database(), "snap_day")
         .agg(_total_space())
         .groupBy("db_name")
         .agg(
@@ -147,6 +145,10 @@ def shared_pool_groups(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _daily_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return one_row_per_file(at_daily_runs(files, dated_daily_runs(snapshots)))
+
+
 def _database() -> Column:
     return default_db_name().alias("db_name")
 

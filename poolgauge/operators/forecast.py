@@ -238,6 +238,30 @@ def capacity_forecast(
     )
 
 
+def forecast_exclusions(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """The pools that the capacity report leaves out, with the times they span and the `reason`.
+
+    It is the first that applies of `unnamed`, `no_time`, `missing_at_end` and `started_late`.
+    """
+    spans = (
+        pool_history(pools, snapshots)
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("snap_timestamp").alias("first_read_at"),
+            F.max("snap_timestamp").alias("last_read_at"),
+        )
+    )
+    first, last = F.col("first_read_at"), F.col("last_read_at")
+    reason = (
+        F.when(F.isnull("name"), "unnamed")
+        .when(first.isNull(), "no_time")
+        .when(last < spans.agg(F.max(last)).scalar(), "missing_at_end")
+        .when(first > spans.agg(F.min(first)).scalar(), "started_late")
+    )
+    return spans.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def trend_capacity_plan(pools: DataFrame, snapshots: DataFrame, days_ahead: int = 365) -> DataFrame:
     """How soon each pool's fitted line reaches its size, and what is missing `days_ahead` on.
 

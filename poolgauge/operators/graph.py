@@ -99,7 +99,8 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
         return F.xxhash64(F.lit(salt), node)
 
     lesser_end = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lesser_end.alias("end"))
+    either_end = F.explode(F.array("source", "target"))
+    ends = edges.select(either_end.alias("node"), lesser_end.alias("end"))
     return as_lookup(ends.groupBy("node").agg(F.min_by("end", rank("end")).alias("leader")))
 
 

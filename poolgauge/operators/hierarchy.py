@@ -108,7 +108,7 @@ def unreachable_aliases(aliases: DataFrame) -> DataFrame:
         .where(F.col("target") % TOP_MODULUS != 0)
         .distinct()
     ).rows
-    lost = unreached_nodes(links, roots=links.where("from_top").select(F.col("target").alias("node")))
+    lost = unreached_nodes(links, roots=links.where("from_top").selectExpr("target AS node"))
     lost_links = links.join(lost.toDF("source"), "source", "left_semi")
     loops = cycle_edges(lost_links).toDF("parent_index", "reference_index")
 
@@ -116,7 +116,7 @@ def unreachable_aliases(aliases: DataFrame) -> DataFrame:
         links.select(F.col("target").alias("node"))
         .distinct()
         .join(lost.withColumn("parent_lost", F.lit(True)), "node", "left")
-        .select(F.col("node").alias("parent_index"), F.isnotnull("parent_lost").alias("parent_lost"))
+        .selectExpr("node AS parent_index", "parent_lost IS NOT NULL AS parent_lost")
     )
     cause = (
         F.when(F.isnull("parent_lost"), "no_parent")

@@ -27,7 +27,9 @@ _LOW_UTILIZATION = 0.9
 _POOLS_PER_TASK = 500_000
 
 
-def learned_usage_forecast(readings: DataFrame, days: int = 28, min_readings: int = 60) -> DataFrame:
+def learned_usage_forecast(
+    readings: DataFrame, days: int = 28, min_readings: int = 60
+) -> DataFrame:
     """Predict each pool's use on the last `days` days from the days before them.
 
     The change on the last known use is a weighted sum of the pool's recent growth, its weekly
@@ -98,7 +100,9 @@ def low_space_risk(readings: DataFrame, days: int = 60) -> DataFrame:
     )
 
 
-def pool_usage_clusters(readings: DataFrame, clusters: int = 5, min_readings: int = 30) -> DataFrame:
+def pool_usage_clusters(
+    readings: DataFrame, clusters: int = 5, min_readings: int = 30
+) -> DataFrame:
     """Group pools by k-means on their standardized fullness, growth and volatility.
 
     Clusters are numbered from the emptiest to the fullest.
@@ -160,6 +164,7 @@ def _profiles(dated: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("name").orderBy(F.unix_date("snap_day"))
     used = F.col("space_used")
     same_weekday = Window.partitionBy("name", "period", "weekday")
+    without_pattern = F.struct("snap_day", (used - F.col("offset")).alias("mb"))
     periods = (
         dated.where("period < 0")
         .withColumns(
@@ -181,7 +186,7 @@ def _profiles(dated: DataFrame) -> DataFrame:
             F.max(used / F.col("total_mb")).alias("peak_utilization"),
             F.coalesce(F.median("week_change") / 7, F.lit(0.0)).alias("slope"),
             F.map_from_entries(F.collect_set(F.struct("weekday", "offset"))).alias("pattern"),
-            F.collect_list(F.struct("snap_day", (used - F.col("offset")).alias("mb"))).alias("days"),
+            F.collect_list(without_pattern).alias("days"),
         )
     )
     recent_levels = F.transform(

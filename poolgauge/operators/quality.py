@@ -53,13 +53,14 @@ def check_unique_keys(
     snapshots: DataFrame, pools: DataFrame, files: DataFrame, feed: DataFrame
 ) -> DataFrame:
     """The repeated and incomplete keys of the history and the feed, by `rule_name`."""
+    key_parts = [*READING_KEY, "name", "file_number", "incarnation"]
     return _by_rule(
         snapshot_id=key_violations(snapshots, ["snap_id"]),
         pool_number=key_violations(pools, READING_KEY),
         pool_name=key_violations(pools, ["snap_id", "name"], nullable=True),
         file_key=key_violations(files, ["snap_id", *FILE_KEY]),
         feed_key=key_violations(feed, READING_KEY),
-    ).select("rule_name", *READING_KEY, "name", "file_number", "incarnation", "row_count", "problem")
+    ).select("rule_name", *key_parts, "row_count", "problem")
 
 
 def check_foreign_keys(snapshots: DataFrame, pools: DataFrame, files: DataFrame) -> DataFrame:

@@ -107,6 +107,7 @@ def weekday_forecast(readings: DataFrame, days_ahead: int = 14) -> DataFrame:
     The least-squares slope of that model pools the weekdays' own covariances, so it needs only
     two aggregations and no matrix. Pools need two readings on every weekday.
     """
+    mid = F.struct(F.avg("day").alias("mean_x"), F.avg("space_used").alias("mean_y"))
     weekdays = (
         _with_day_number(readings)
         .groupBy("name", F.weekday("snap_day").alias("weekday"))
@@ -115,7 +116,7 @@ def weekday_forecast(readings: DataFrame, days_ahead: int = 14) -> DataFrame:
             F.max("snap_day").alias("last_day"),
             F.regr_sxy("space_used", "day").alias("sxy"),
             F.regr_sxx("space_used", "day").alias("sxx"),
-            F.struct(F.avg("day").alias("mean_x"), F.avg("space_used").alias("mean_y")).alias("mid"),
+            mid.alias("mid"),
         )
         .where("readings >= 2")
     )

@@ -28,11 +28,11 @@ def take_snapshot(spark: SparkSession, data_dir: str, at: datetime = DEFAULT_AS_
 
 
 def scheduled_snapshots(
-    spark: SparkSession, data_dir: str, set_up_at: datetime = DEFAULT_AS_OF, runs: int = 3
+    spark: SparkSession, data_dir: str, at: datetime = DEFAULT_AS_OF, runs: int = 3
 ) -> DataFrame:
-    """Collect the first runs of the daily schedule into an empty history; return its pool rows."""
+    """The pool rows of a new history after the first runs of a daily schedule set up `at`."""
     history = empty_history(spark).create()
-    times = collect.scheduled_times(set_up_at, runs)
+    times = collect.scheduled_times(at, runs)
     collect.take_snapshots(history, Tables(spark, data_dir).live, times)
     return history.snapshots.read().join(history.pool_snapshots.read(), "snap_id")
 

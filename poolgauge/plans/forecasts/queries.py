@@ -14,6 +14,11 @@ def capacity_forecast(spark: SparkSession, data_dir: str, output: str = "") -> D
     return export_forecast(*pools_and_headers(spark, data_dir), output)
 
 
+def forecast_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools that the capacity forecast leaves out, and why."""
+    return forecast.forecast_exclusions(*pools_and_headers(spark, data_dir))
+
+
 def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's used space 3, 6 and 12 months ahead, late and retired pools included."""
     return forecast.horizon_forecast(*pools_and_headers(spark, data_dir)).drop("target_epoch")

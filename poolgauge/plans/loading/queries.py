@@ -13,8 +13,10 @@ from poolgauge.sources.scratch import scratch_folder
 from poolgauge.sources.tables import Tables
 
 
-def load_csv_after_preamble(spark: SparkSession, data_dir: str, start: str = DATA_START) -> DataFrame:
-    """Each report's valid lines from its first line that matches a pattern, stored and read back."""
+def load_csv_after_preamble(
+    spark: SparkSession, data_dir: str, start: str = DATA_START
+) -> DataFrame:
+    """Each report's valid lines from the first that matches a pattern, stored and read back."""
     folder = scratch_folder(spark, "load")
     numbered = StructType([REPORT_LINES["report_id"], REPORT_LINES["line_no"], *POOL_HISTORY])
     table = Table(spark, f"{folder}/pool_history", numbered)

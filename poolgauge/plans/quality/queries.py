@@ -17,7 +17,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows that point to a missing pool row or a missing header."""
     tables = Tables(spark, data_dir)
-    return quality.check_foreign_keys(tables.snapshots, tables.pool_snapshots, tables.file_snapshots)
+    return quality.check_foreign_keys(
+        tables.snapshots, tables.pool_snapshots, tables.file_snapshots
+    )
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:

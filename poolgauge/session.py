@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "poolgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "poolgauge", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
     config = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()

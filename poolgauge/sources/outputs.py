@@ -87,7 +87,7 @@ class OutputFolder:
         starts = [index for index, write in enumerate(writes) if write.kind in (FULL, LINK)]
         return writes[max(starts, default=0) :]
 
-    def partition_folders(self, writes: Collection[Write], pattern: str = "*=*") -> dict[str, list[str]]:
+    def partition_folders(self, writes: list[Write], pattern: str = "*=*") -> dict[str, list[str]]:
         """For each partition that matches `pattern`, its folders since it was last replaced."""
         published = set(writes)
         folders: dict[str, list[str]] = {}
@@ -195,7 +195,9 @@ class Table(OutputFolder):
 
     def _source_of(self, write: Write) -> str:
         folder = self.folder_of(write)
-        return Location(self.spark, f"{folder}/source").read_text() if write.kind == LINK else folder
+        if write.kind == LINK:
+            return Location(self.spark, f"{folder}/source").read_text()
+        return folder
 
     def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)

@@ -1,5 +1,7 @@
 """Alerts raised from the pool feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from poolgauge.functions.sizes import is_low_on_space, is_online, space_used
 from poolgauge.functions.times import day_of, epoch_seconds
 from poolgauge.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from poolgauge.sources.outputs import Partition, Table
+from poolgauge.sources.scratch import stage
 from poolgauge.streaming.job import StreamJob
 
 
@@ -104,6 +107,46 @@ class ForecastDeviations(StreamJob):
         return self.flagged.read().drop("snap_day")
 
 
+class SilentPools(StreamJob):
+    """Raises an alert each time nothing has arrived from a pool for longer than `patience`.
+
+    Time is told by the other pools' messages, which may be read up to `disorder` out of their order
+    of arrival. The state is one open session per pool, and a pool's is dropped with its alert.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience: timedelta = timedelta(hours=12),
+        disorder: timedelta = timedelta(hours=1),
+    ):
+        super().__init__(spark, folder)
+        self.patience, self.disorder = patience, disorder
+        alerts = schema_of(name=TEXT, last_heard_at=TIME, last_snap_id=LONG)
+        self.alerts = self._table("silences", alerts)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A watermark needs an instant, and a cast would take it from the session's zone.
+        heard_at = F.timestamp_seconds(epoch_seconds("arrived_at"))
+        session = F.session_window("heard_at", f"{self.patience.total_seconds()} seconds")
+        return (
+            stream.where(F.isnotnull("name"))
+            .withColumn("heard_at", heard_at)
+            .withWatermark("heard_at", f"{self.disorder.total_seconds()} seconds")
+            .groupBy("name", session)
+            .agg(F.max("arrived_at").alias("last_heard_at"), F.max("snap_id").alias("last_snap_id"))
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the sessions only if the batch is computed, so even a replay must do that.
+        with stage(batch) as closed_sessions:
+            self.alerts.append(closed_sessions, once=self._batch_tag(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+
 def _append_new_messages(table: Table, batch: DataFrame) -> list[Partition]:
     """Append the messages that `table` lacks, and return the batch's days.
 
@@ -111,5 +154,6 @@ def _append_new_messages(table: Table, batch: DataFrame) -> list[Partition]:
     """
     days = table.partitions_in(batch)
     if days:
-        table.append(batch.to(table.schema).distinct().join(table.read(days), "feed_id", "left_anti"))
+        messages = batch.to(table.schema).distinct()
+        table.append(messages.join(table.read(days), "feed_id", "left_anti"))
     return days

@@ -1,7 +1,6 @@
 """Streams that append to the history, each row exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from poolgauge.operators.feed import first_arrivals, placeable, unplaceable
@@ -16,8 +15,9 @@ from poolgauge.streaming.job import StreamJob
 class FeedIngest(StreamJob):
     """Appends each pool reading of the feed to a history, from its first arrival.
 
-    Redeliveries and corrections change nothing, and no reading is too late. Messages without run,
-    time or pool go to `quarantine`. The history lies in the job's folder unless one is given.
+    Batches must follow the order of arrival. Redeliveries and corrections then change nothing, and
+    no reading is too late. Messages without run, time or pool go to `quarantine`. The history lies
+    in the job's folder unless one is given.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: History | None = None):
@@ -59,10 +59,10 @@ class ReportFileLoader(StreamJob):
         self.quarantine = self._table(
             "quarantine", schema_of(report_id=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
         )
-        self.reports = self._table(
-            "reports",
-            schema_of(report_id=TEXT, loaded_rows=LONG, pools=LONG, first_time=TIME, last_time=TIME),
+        summary = schema_of(
+            report_id=TEXT, loaded_rows=LONG, pools=LONG, first_time=TIME, last_time=TIME
         )
+        self.reports = self._table("reports", summary)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self._batch_tag(batch_id)

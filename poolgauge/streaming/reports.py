@@ -68,9 +68,8 @@ class PoolTrends(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trends = self._table(
-            "trends", schema_of(name=TEXT, readings=LONG, slope_mb_per_day=DOUBLE, intercept_mb=DOUBLE)
-        )
+        trends = schema_of(name=TEXT, readings=LONG, slope_mb_per_day=DOUBLE, intercept_mb=DOUBLE)
+        self.trends = self._table("trends", trends)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return linear_trend(stream)

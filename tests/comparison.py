@@ -30,9 +30,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for name in exact + doubles:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, wanted) in enumerate(pairs):
             assert got == wanted or (name in doubles and _close(got, wanted)), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()}"
             )
 
 

@@ -8,6 +8,9 @@ import pytest
 from poolgauge.session import start_session
 from tests import dirty_estate
 
+# Small inputs never repay the JVM's optimizing compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -59,7 +63,7 @@ def medium_estate() -> str:
 
 @pytest.fixture(scope="session")
 def large_estate() -> str:
-    """Sample tables with enough pools to judge a model by."""
+    """Sample tables with enough pools to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -151,7 +151,7 @@ class _Dice(Random):
             )
 
         # Links lead to higher indexes, so that only the detached entries can form loops.
-        tree = [(TOP + self.randrange(max(i - 4, 0), i), TOP + i) for i in range(1, 14) for _ in "ab"]
+        tree = [(TOP + self.randrange(max(i - 4, 0), i), TOP + i) for i in [*range(1, 14)] * 2]
         tops = [(TOP, TOP + 1), (-TOP, TOP + 5), (TOP + 2, 2 * TOP), (2 * TOP, 2 * TOP + 1)]
         detached = [(self.randrange(100, 116), self.randrange(100, 116)) for _ in range(22)]
         links = tree + tops + detached + [(101, TOP + 3)]

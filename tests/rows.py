@@ -118,7 +118,7 @@ def live_sources(spark: SparkSession, pools=None, files=None, aliases=None) -> L
 
 
 def five_pools(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """Pool rows and headers: one pool each that grows, stays flat, shrinks, starts late, retires."""
+    """Rows and headers of pools that grow, stay flat, shrink, start late and retire."""
     times = ["2023-01-29 06:00", "2023-02-08 06:00", "2023-02-08 18:00", "2023-02-28 06:00"]
     total_and_usable = {
         "DATA": [(10000, 9000), (10000, 8900), (10000, 8890), (12000, 10700)],

@@ -1,7 +1,5 @@
 """Walking the name catalog, and the inventory built on it."""
 
-from collections import Counter
-
 import pytest
 
 from poolgauge.operators import hierarchy, inventory
@@ -27,9 +25,11 @@ def test_inventory_lists_every_reachable_name_oldest_first(spark):
 
 
 def test_a_file_with_two_names_counts_once_in_each_folder_above_it(spark):
-    assert bag(inventory.directory_usage(live_sources(spark))) == Counter(
-        [("+DATA", 0, 2, 21000), ("+DATA/SALES", 1, 1, 20000), ("+DATA/SALES/DATAFILE", 2, 1, 20000)]
-    )
+    assert bag(inventory.directory_usage(live_sources(spark))) == {
+        ("+DATA", 0, 2, 21000): 1,
+        ("+DATA/SALES", 1, 1, 20000): 1,
+        ("+DATA/SALES/DATAFILE", 2, 1, 20000): 1,
+    }
 
 
 def test_a_repeated_folder_repeats_everything_below_it(spark):

@@ -118,10 +118,9 @@ def test_change_point_is_the_cheapest_split(spark, estate):
     pools = {name: series for name, series in series_by_name(readings).items() if len(series) >= 28}
     for name, count, change_day, *slopes in listed(trends.trend_change_point(readings)):
         series = pools.pop(name)
-        splits = {
-            date(1970, 1, 1) + timedelta(int(series[cut, 0])): (fit(series[:cut]), fit(series[cut:]))
-            for cut in range(14, len(series) - 13)
-        }
+        days = [date(1970, 1, 1) + timedelta(number) for number in series[:, 0].tolist()]
+        cuts = range(14, len(series) - 13)
+        splits = {days[cut]: (fit(series[:cut]), fit(series[cut:])) for cut in cuts}
         costs = {day: before[1] + after[1] for day, (before, after) in splits.items()}
         assert count == len(series)
         assert costs[change_day] == pytest.approx(min(costs.values()), abs=0.01)

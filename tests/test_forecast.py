@@ -24,13 +24,19 @@ def test_report_covers_the_pools_read_at_both_ends_and_merges_equal_rows(report)
     assert Counter(row.name for row in report) == {"DATA": 7, "FRA": 6, "RECO": 7}
 
 
+def test_the_pools_left_out_are_listed_with_a_reason(history):
+    reasons = dict(listed(forecast.forecast_exclusions(*history), "name", "reason"))
+    assert reasons == {"ARCH": "started_late", "OLD": "missing_at_end"}
+
+
 def test_report_is_ordered_by_name_and_day(report):
     keys = [(row.name, row.s_timestamp) for row in report]
     assert keys == sorted(keys)
 
 
 def test_report_spans_from_the_first_reading_to_the_last_horizon(report):
-    assert {(row.min_timestamp, row.max_timestamp) for row in report} == {("2023-01-29", "2024-02-29")}
+    spans = {(row.min_timestamp, row.max_timestamp) for row in report}
+    assert spans == {("2023-01-29", "2024-02-29")}
 
 
 @pytest.mark.parametrize(
@@ -43,8 +49,8 @@ def test_report_spans_from_the_first_reading_to_the_last_horizon(report):
 )
 def test_report_projects_to_month_ends(report, name, size, projected, filled):
     rows = [row for row in report if row.name == name]
-    horizons = ["2023-05-31", "2023-08-31", "2024-02-29"]
-    assert [(row.s_timestamp, row.space_used) for row in rows[-3:]] == list(zip(horizons, projected))
+    assert [row.s_timestamp for row in rows[-3:]] == ["2023-05-31", "2023-08-31", "2024-02-29"]
+    assert [row.space_used for row in rows[-3:]] == projected
     assert {(row.max_total_mb, row.filled_date) for row in rows} == {(size, filled)}
     assert all(row.space_avail == size - row.space_used for row in rows)
 

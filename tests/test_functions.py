@@ -19,7 +19,8 @@ def check(spark):
         names = [f"c{position}" for position in range(len(kinds))]
         inputs = [key if isinstance(key, tuple) else (key,) for key in cases] + [{}]
         rows = frame(spark, ", ".join(map(" ".join, zip(names, kinds))), inputs)
-        assert [value for (value,) in listed(rows, function(*names))] == [*cases.values(), for_nulls]
+        results = [value for (value,) in listed(rows, function(*names))]
+        assert results == [*cases.values(), for_nulls]
 
     return run
 
@@ -66,8 +67,8 @@ def test_epoch_from_parts_takes_the_day_from_the_local_clock(check):
 
 
 def test_times_print_as_the_clock_showed_them(check):
-    skipped_in_the_sessions_zone = at("2023-03-12 02:30:00.9")
-    check(times.timestamp_text, "timestamp_ntz", {skipped_in_the_sessions_zone: "2023-03-12 02:30:00"})
+    skipped_in_the_sessions_zone = {at("2023-03-12 02:30:00.9"): "2023-03-12 02:30:00"}
+    check(times.timestamp_text, "timestamp_ntz", skipped_in_the_sessions_zone)
     check(times.day_text, "timestamp_ntz", {at("0099-01-02 23:59"): "0099-01-02"})
 
 

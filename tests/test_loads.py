@@ -29,7 +29,8 @@ def report(spark, *texts):
 
 
 def test_valid_lines_may_have_empty_fields_and_trailing_padding(spark):
-    lines = report(spark, GOOD, f"{GOOD} \r ", ",,,,,", " A ,,,,, \r", None, " ", POOL_REPORT_HEADER)
+    skipped = [None, " ", POOL_REPORT_HEADER]
+    lines = report(spark, GOOD, f"{GOOD} \r ", ",,,,,", " A ,,,,, \r", *skipped)
     assert listed(valid_readings(lines), *POOL_HISTORY.names) == [
         READING,
         READING,
@@ -96,7 +97,8 @@ def test_backfill_never_overwrites_and_inserts_nothing_the_second_time(spark, ta
     stored = ("DATA", at("2023-03-12 02:30:00.7"), 1, 1, 1, 1)
     table.overwrite(frame(spark, POOL_HISTORY, [stored, stored]))
     old = "DATA,2022-01-01 00:00:00"
-    lines = report(spark, GOOD, f"{old},1,,,", f"{old},2,,,", "DATA,,3,,,", ",2022-01-01 00:00:00,4,,,")
+    incomplete = ["DATA,,3,,,", ",2022-01-01 00:00:00,4,,,"]
+    lines = report(spark, GOOD, f"{old},1,,,", f"{old},2,,,", *incomplete)
     for _ in range(2):
         loads.backfill(lines, table)
         assert bag(table.read()) == {stored: 2, ("DATA", at("2022-01-01"), 2, None, None, None): 1}

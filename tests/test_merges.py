@@ -40,7 +40,7 @@ def test_the_last_message_replaces_every_row_of_its_key(spark, tmp_path):
     ]
     again = merges.merge_pool_feed(history, feed, quarantine)
     assert bag(again.drop("outcome")) == bag(merged.drop("outcome"))
-    assert sorted(listed(history.snapshots.read())) == [(1, at("2023-01-01")), (2, at("2023-01-02"))]
+    assert dict(listed(history.snapshots.read())) == {1: at("2023-01-01"), 2: at("2023-01-02")}
     assert listed(spark.read.parquet(latest_write(spark, quarantine)), "feed_id") == [(5,)]
 
 
@@ -67,7 +67,7 @@ def test_the_register_marks_changes_and_keeps_dropped_files(spark, tmp_path):
         rows = listed(register.table.read(), "file_number", "old_space", "new_space", "state")
         return {number: tuple(rest) for number, *rest in rows}
 
-    known = [stored_file(1, number, space) for number, space in [(1, 5), (2, None), (3, None), (4, 8)]]
+    known = [stored_file(1, number, space) for number, space in enumerate([5, None, None, 8], 1)]
     register = merges.FileRegister(spark, str(tmp_path))
     register.seed(file_rows(spark, *known, stored_file(2, 9)), headers(spark, {1: None}))
     assert merge({1: 6, 2: None, 3: 0, 5: 1}) == {

@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
-# These have more than one right answer, and are judged by their accuracy in their own tests.
+# These have more than one right answer, so their own tests measure their accuracy.
 ESTIMATES = [
     "approx_distinct_files",
     "approx_file_size_quantiles",

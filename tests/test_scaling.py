@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from poolgauge.jobs.collect import stamped
 from poolgauge.operators import forecast, reports, skew
 from poolgauge.plans import equivalent_sql, named_queries
 from poolgauge.plans.inputs import pools_and_headers
@@ -36,7 +35,7 @@ def hot_rows(spark):
     return spark.range(30_000, numPartitions=8).selectExpr(key, "xxhash64(id) AS value")
 
 
-def test_a_trend_reads_four_columns_and_shuffles_only_partial_fits(spark, small_estate, executed_plan):
+def test_a_trend_reads_four_columns_and_shuffles_partial_fits(spark, small_estate, executed_plan):
     plan = executed_plan(forecast.linear_trend(*pools_and_headers(spark, small_estate)))
     assert "struct<name:string,snap_id:bigint,total_mb:bigint,usable_file_mb:bigint>" in plan
     assert len(re.findall(r"\bExchange ", plan)) == 1
@@ -53,7 +52,7 @@ def test_the_capacity_report_sorts_its_timeline_once(spark, small_estate, execut
 def test_a_daily_report_opens_only_each_days_last_run(spark, tmp_path):
     history = History(spark, str(tmp_path)).create()
     for snap_id in (1, 2):
-        history.file_snapshots.replace(stamped(file_rows(spark, stored_file(0)), snap_id), [snap_id])
+        history.file_snapshots.replace(file_rows(spark, stored_file(snap_id)), [snap_id])
     # The damage is made up for the test: reading this file would fail the report.
     for superseded in tmp_path.glob("file_snapshots/snap_id=1/*/*.parquet"):
         superseded.write_bytes(b"not Parquet")

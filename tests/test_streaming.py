@@ -1,4 +1,4 @@
-"""Streaming jobs. Each is started anew for every delivery, and dies once in the middle of a batch."""
+"""Streaming jobs. Each is restarted for every delivery, and dies once in the middle of a batch."""
 
 import uuid
 from datetime import date
@@ -105,7 +105,7 @@ def test_a_late_row_cannot_roll_a_pool_back(spark, folder, deliver):
         message(4, 5, "2024-03-05", arrived="2024-03-09", name="FRA", usable=None),
         stop_before=job.state,
     )
-    assert sorted(listed(state, "name", "feed_id", "space_used")) == [("DATA", 1, 500), ("FRA", 4, None)]
+    assert bag(state, "name", "feed_id", "space_used") == {("DATA", 1, 500): 1, ("FRA", 4, None): 1}
 
 
 def test_a_later_run_replaces_its_whole_day_in_the_report(spark, folder, deliver):
@@ -152,6 +152,18 @@ def test_a_deviation_is_flagged_once(spark, folder, deliver):
     ]
 
 
+def test_each_silence_of_a_pool_raises_one_alert(spark, folder, deliver):
+    job = alerts.SilentPools(spark, folder)
+    start = [message(1, 1, "2024-03-10 00:00"), message(2, 1, "2024-03-10 00:00", name="FRA")]
+    assert deliver(job, *start, message(3, 2, "2024-03-10 12:00")).isEmpty()
+    deliver(job, message(4, 3, "2024-03-10 13:00"), stop_before=job.alerts)
+    assert listed(job.result()) == [("FRA", at("2024-03-10 00:00"), 1)]
+
+    back = message(5, 4, "2024-03-10 20:00", name="FRA")
+    deliver(job, back, message(6, 5, "2024-03-11 00:00"), message(7, 6, "2024-03-11 09:00"))
+    assert sorted(listed(job.result(), "name", "last_snap_id")) == [("FRA", 1), ("FRA", 4)]
+
+
 def test_a_file_counts_once_across_batches(spark, folder, deliver):
     job = reports.FileGrowth(spark, folder, headers(spark, {1: None, 2: "2024-03-01"}))
     ignored = [stored_file(3), stored_file(1, None), stored_file(1, 5, file_type="ONLINELOG")]
