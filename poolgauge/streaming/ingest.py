@@ -1,13 +1,16 @@
 """Streams that append to the history, each row exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from poolgauge.operators.feed import first_arrivals, placeable, unplaceable
+from poolgauge.operators.feed import ARRIVAL_ORDER, first_arrivals, placeable, unplaceable
 from poolgauge.operators.report_lines import rejected_lines, report_summary, valid_readings
 from poolgauge.schemas import LONG, POOL_FEED, READING_KEY, SRC_POOL, TEXT, TIME, schema_of
 from poolgauge.session import run_together
 from poolgauge.sources.history import History
+from poolgauge.sources.outputs import Table
 from poolgauge.sources.report_files import number_lines, with_origin
 from poolgauge.streaming.job import StreamJob
 
@@ -15,15 +18,18 @@ from poolgauge.streaming.job import StreamJob
 class FeedIngest(StreamJob):
     """Appends each pool reading of the feed to a history, from its first arrival.
 
-    Batches must follow the order of arrival. Redeliveries and corrections then change nothing, and
-    no reading is too late. Messages without run, time or pool go to `quarantine`. The history lies
-    in the job's folder unless one is given.
+    Redeliveries and corrections change nothing, and no reading is too late. Messages without run,
+    time or pool go to `quarantine`. The history lies in the job's folder unless one is given.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: History | None = None):
         super().__init__(spark, folder)
         self.history = history or History(spark, folder)
         self.quarantine = self._table("quarantine", POOL_FEED)
+        # The job's rows also say when they arrived. Other readers do not see those columns.
+        pools = self.history.pool_snapshots
+        with_arrival = StructType([*pools.schema, *(POOL_FEED[name] for name in ARRIVAL_ORDER)])
+        self.readings = Table(spark, pools.path, with_arrival, pools.partition_by)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = self._batch_tag(batch_id)
@@ -37,13 +43,23 @@ class FeedIngest(StreamJob):
         return self.history.pools().select("snap_id", *SRC_POOL.names)
 
     def _store(self, messages: DataFrame) -> None:
-        pools, headers = self.history.pool_snapshots, self.history.snapshots
-        stored = pools.read(pools.partitions_in(messages))
+        stored = self.readings.read(self.readings.partitions_in(messages))
+        self._restore_arrival_order(messages, stored)
         fresh = first_arrivals(messages).join(stored, READING_KEY, "left_anti")
-        pools.append(fresh.hint("rebalance", "snap_id"))
+        self.readings.append(fresh.hint("rebalance", "snap_id"))
         # Headers come from all messages, so a replay repairs a stop between the two writes.
-        unknown_runs = messages.join(headers.read(), "snap_id", "left_anti")
-        headers.append(first_arrivals(unknown_runs, ["snap_id"]))
+        unknown_runs = messages.join(self.history.snapshots.read(), "snap_id", "left_anti")
+        self.history.snapshots.append(first_arrivals(unknown_runs, ["snap_id"]))
+
+    def _restore_arrival_order(self, messages: DataFrame, stored: DataFrame) -> None:
+        """Where a correction was read in an earlier batch than its original, store the original."""
+        arrival = F.struct(*ARRIVAL_ORDER)
+        known = stored.where(F.isnotnull("feed_id")).select(*READING_KEY, arrival.alias("known"))
+        earlier = messages.join(known, READING_KEY).where(arrival < F.col("known"))
+        if runs := self.readings.partitions_in(earlier):
+            originals = first_arrivals(earlier).select(stored.columns)
+            others = self.readings.read(runs).join(originals, READING_KEY, "left_anti")
+            self.readings.replace(others.unionByName(originals), runs)
 
 
 class ReportFileLoader(StreamJob):

@@ -18,6 +18,7 @@ from poolgauge.schemas import (
     FILE_SNAPSHOTS,
     LONG,
     POOL_SIZES,
+    READING_KEY,
     TEXT,
     TIME,
     schema_of,
@@ -145,31 +146,31 @@ class DailyPoolReport(StreamJob):
 class FileGrowth(StreamJob):
     """Keeps the files and space of the growth file types per run and pool, as file rows arrive.
 
-    Only runs with a header in `snapshots` count. The sizes seen so far are kept per run, so a file
-    counts once even if its rows come in different batches.
+    The sizes seen so far are kept per run, so a file counts once even if its rows come in different
+    batches. A run's rows may come before its header, so all runs are totalled, and the result shows
+    those in `snapshots`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, snapshots: DataFrame):
         super().__init__(spark, folder)
         self.snapshots = snapshots
         sizes = schema_of(snap_id=LONG, **dict.fromkeys(FILE_KEY, LONG), space_allocated=LONG)
-        totals = schema_of(
-            snap_id=LONG, group_number=LONG, snap_timestamp=TIME, files=LONG, space_allocated=LONG
-        )
+        totals = schema_of(snap_id=LONG, group_number=LONG, files=LONG, space_allocated=LONG)
         self.sizes = self._table("sizes", sizes, partition_by="snap_id")
         self.totals = self._table("totals", totals, partition_by="snap_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(of_growth_types(stream)).join(self.snapshots, "snap_id", "left_semi")
+        return identified(of_growth_types(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         runs = self.sizes.partitions_in(batch)
         self.sizes.append(batch, once=self._batch_tag(batch_id))
-        totals = pool_file_totals(self.sizes.read(runs)).join(self.snapshots, "snap_id")
+        totals = pool_file_totals(self.sizes.read(runs))
         self.totals.replace(totals.hint("rebalance", "snap_id"), runs)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        finished = self.totals.read().join(self.snapshots, "snap_id")
+        return finished.select(*READING_KEY, "snap_timestamp", "files", "space_allocated")
 
     def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return reader.schema(FILE_SNAPSHOTS).parquet(inbox)

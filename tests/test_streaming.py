@@ -9,6 +9,7 @@ import pytest
 from poolgauge.operators.forecast import usage_lines
 from poolgauge.operators.report_lines import POOL_REPORT_HEADER
 from poolgauge.schemas import FILE_SNAPSHOTS, POOL_FEED
+from poolgauge.sources.history import History
 from poolgauge.streaming import alerts, ingest, reports
 from tests.faults import stopping_before
 from tests.rows import arrow_table, at, bag, five_pools, headers, listed, message, stored_file
@@ -63,6 +64,19 @@ def test_ingest_stores_each_reading_once_from_its_first_arrival(spark, folder, d
     assert listed(job.quarantine.read(), "feed_id") == [(5,)]
 
 
+def test_the_first_arrival_wins_even_if_it_is_read_last(spark, folder, deliver):
+    pools, runs = five_pools(spark)
+    job = ingest.FeedIngest(spark, folder, History(spark, f"{folder}/history").load(runs, pools))
+    neighbour = message(3, 7, "2024-03-01", name="FRA", number=2)
+    deliver(job, message(2, 7, "2024-03-01", usable=2), neighbour)
+
+    original, collected_already = message(1, 7, "2024-03-01", usable=1), message(0, 4, "2023-01-01")
+    stored = deliver(job, original, collected_already, stop_before=job.history.snapshots)
+    fed = stored.where("snap_id = 7")
+    assert sorted(listed(fed, "name", "usable_file_mb")) == [("DATA", 1), ("FRA", 500)]
+    assert bag(stored.where("snap_id < 7"), *pools.columns) == bag(pools)
+
+
 def test_ingest_shows_no_header_before_its_rows(spark, folder, deliver):
     job = ingest.FeedIngest(spark, folder)
     with stopping_before(job.history.pool_snapshots.path):
@@ -172,6 +186,9 @@ def test_a_file_counts_once_across_batches(spark, folder, deliver):
     totals = deliver(job, *later, schema=FILE_SNAPSHOTS, stop_before=job.totals)
     assert sorted(listed(totals)) == [(1, 1, None, 2, 17), (2, 1, at("2024-03-01"), 1, 0)]
 
+    after_its_header = reports.FileGrowth(spark, folder, headers(spark, {3: None}))
+    assert listed(after_its_header.result()) == [(3, 1, None, 1, 10)]
+
 
 def test_no_report_file_is_loaded_twice(spark, folder, inbox, deliver):
     job, line = ingest.ReportFileLoader(spark, folder), "DATA,2023-01-01 06:00:00,1,2,3,4\r\n"
