@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolgauge.operators.file_states import file_days, file_sizes, identified, with_file_rows
+from poolgauge.operators.file_states import file_days, file_runs, file_sizes, identified
 from poolgauge.operators.readings import at_daily_runs
 from poolgauge.schemas import FILE_KEY
 
@@ -16,9 +16,8 @@ def file_churn(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     Every row is offered to two comparisons, as the later side of its own day and the earlier side
     of the next, so one aggregation does the work of a full outer self-join.
     """
-    sides = at_daily_runs(identified(files), file_days(files, snapshots)).selectExpr(
-        *FILE_KEY,
-        "space_allocated",
+    sides = file_days(files, snapshots).selectExpr(
+        "snap_id",
         "stack(2, previous_day, snap_day, true, snap_day, next_day, false)"
         " AS (previous_day, snap_day, is_later)",
     )
@@ -36,7 +35,7 @@ def file_churn(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     delta = F.coalesce(later, F.lit(0)) - F.coalesce(earlier, F.lit(0))
     return (
-        sides.where("previous_day IS NOT NULL AND snap_day IS NOT NULL")
+        at_daily_runs(identified(files), sides.dropna())
         .groupBy(*FILE_KEY, "previous_day", "snap_day")
         .agg(size(~F.col("is_later")).alias("earlier"), size(F.col("is_later")).alias("later"))
         .where(~earlier.eqNullSafe(later))
@@ -84,7 +83,7 @@ def file_size_periods(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     # Only headers pass through this window, one per run that recorded files.
     in_order = Window.orderBy("snap_id")
-    runs = with_file_rows(snapshots, files).select(
+    runs = file_runs(files, snapshots).select(
         "snap_id",
         F.row_number().over(in_order).alias("run_no"),
         F.lead("snap_id").over(in_order).alias("next_snap_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolgauge.operators.readings import dated_daily_runs
-from poolgauge.operators.skew import as_lookup, first_per_key
+from poolgauge.operators.skew import first_per_key
 from poolgauge.schemas import FILE_KEY
 
 # The file types whose space grows with a database's use.
@@ -57,16 +57,16 @@ def one_row_per_file(files: DataFrame) -> DataFrame:
     return first_per_key(identified(files), key, *map(F.asc_nulls_last, _ROW_PREFERENCE))
 
 
-def with_file_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Those `rows` whose run recorded files."""
-    return rows.join(as_lookup(files.select("snap_id").distinct()), "snap_id", "left_semi")
+def file_runs(files: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The headers of the runs that recorded files."""
+    return snapshots.join(files.select("snap_id").distinct(), "snap_id")
 
 
 def file_days(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The daily runs that recorded files, each with the `previous_day` and `next_day` that did."""
     # One row per calendar day, so a single window holds them all.
     calendar = Window.orderBy("snap_day")
-    return with_file_rows(dated_daily_runs(snapshots), files).select(
+    return file_runs(files, dated_daily_runs(snapshots)).select(
         "snap_id",
         "snap_day",
         F.lag("snap_day").over(calendar).alias("previous_day"),
@@ -76,5 +76,5 @@ def file_days(files: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def at_latest_file_run(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The rows of the last finished run that recorded files."""
-    latest = with_file_rows(snapshots, files).agg(F.max("snap_id")).scalar()
+    latest = file_runs(files, snapshots).agg(F.max("snap_id")).scalar()
     return files.where(F.col("snap_id") == latest)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from poolgauge.functions.paths import convention_breach
 from poolgauge.functions.sizes import BYTES_PER_MB
-from poolgauge.operators.file_states import identified, pool_file_totals, with_file_rows
+from poolgauge.operators.file_states import identified, pool_file_totals
 from poolgauge.schemas import FILE_KEY, READING_KEY
 from poolgauge.sources.scratch import stage
 
@@ -140,8 +140,10 @@ def pool_file_reconciliation(pools: DataFrame, files: DataFrame) -> DataFrame:
     """The raw space that each pool reports as taken, against the sum of its files."""
     file_bytes = F.coalesce("space_allocated", F.lit(0))
     taken_bytes = (F.col("total_mb") - F.col("free_mb")) * BYTES_PER_MB
+    # Once Spark knows how few runs recorded files, it drops the others' pools before any shuffle.
+    runs = stage(files.select("snap_id").distinct()).rows
     return (
-        with_file_rows(pools, files)
+        pools.join(runs, "snap_id", "left_semi")
         .join(pool_file_totals(files), READING_KEY, "left")
         .select(
             *READING_KEY,

@@ -45,7 +45,7 @@ def dated_daily_runs(snapshots: DataFrame) -> DataFrame:
 def at_daily_runs(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """The fact rows of `runs`, with the runs' columns.
 
-    `runs` must have at most one row per calendar day, which bounds the broadcast. If the facts are
+    `runs` may have a row or two per calendar day, which bounds the broadcast. If the facts are
     stored by run, as in a `History`, Spark reads only the folders of these runs.
     """
     return facts.join(F.broadcast(runs), "snap_id")
