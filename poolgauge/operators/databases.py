@@ -18,7 +18,7 @@ from poolgauge.operators.file_states import (
 from poolgauge.operators.forecast import HORIZON_MONTHS
 from poolgauge.operators.graph import connected_groups
 from poolgauge.operators.readings import at_daily_runs, dated_daily_runs
-from poolgauge.operators.skew import as_lookup, rank_descending
+from poolgauge.operators.skew import rank_descending, reshuffled
 from poolgauge.sources.scratch import stage
 
 
@@ -73,7 +73,7 @@ def database_pool_shares(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     pools = databases.groupBy("group_number").agg(F.sum("space_allocated").alias("pool_space"))
     return (
         rank_descending(databases, "group_number", "space_allocated", "space_rank")
-        .join(as_lookup(pools), "group_number")
+        .join(reshuffled(pools), "group_number")
         .select(
             *databases.columns,
             F.try_divide("space_allocated", "pool_space").alias("pool_share"),
@@ -124,7 +124,7 @@ def shared_pool_groups(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).rows
     # Linking a database's pools to its lowest one connects them without listing their pairs.
     homes = members.dropna().groupBy("db_name").agg(F.min("node").alias("home"))
-    links = members.join(as_lookup(homes), "db_name").select("node", "home")
+    links = members.join(reshuffled(homes), "db_name").select("node", "home")
     leaders = connected_groups(links.toDF("source", "target"))
 
     hosted = homes.groupBy(F.col("home").alias("node")).agg(F.count("*").alias("databases"))
@@ -140,7 +140,7 @@ def shared_pool_groups(files: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("pool_count"),
         F.coalesce(F.sum("databases"), F.lit(0)).alias("database_count"),
     )
-    return pools.join(as_lookup(groups), "leader").select(
+    return pools.join(reshuffled(groups), "leader").select(
         F.col("node").alias("group_number"), "component_id", "pool_count", "database_count"
     )
 

@@ -101,23 +101,26 @@ def one_year_forecast(pools: DataFrame, snapshots: DataFrame | None = None) -> D
     )
 
 
-def endpoint_growth(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def endpoint_growth(
+    pools: DataFrame, snapshots: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Pair each pool's readings at the history's first and last time, as `opening` and `closing`.
 
     The two times are those of the whole history, so a pool that started late or retired has no
-    row. Runs that share one of the times each give a pairing.
+    row. Readings that share one of the times each give a pairing, if they differ in their sizes or
+    in the columns to `keep`.
     """
-    history = pool_history(pools, snapshots)
-    reading = F.struct(*history.columns, space_used().alias("used"))
+    sizes = ["total_mb", "usable_file_mb", space_used().alias("used")]
+    reading = F.struct("snap_timestamp", *sizes, *keep)
     days = days_between("closing.snap_timestamp", "opening.snap_timestamp")
     return (
-        endpoint_readings(history)
+        endpoint_readings(pool_history(pools, snapshots))
         .where(F.isnotnull("name"))
         .groupBy("name")
-        # A list has one entry for each run that began in that very microsecond.
+        # A set has at most one entry for each run that began in that very microsecond.
         .agg(
-            F.collect_list(F.when(F.col("is_first"), reading)).alias("opening"),
-            F.collect_list(F.when(F.col("is_last"), reading)).alias("closing"),
+            F.collect_set(F.when(F.col("is_first"), reading)).alias("opening"),
+            F.collect_set(F.when(F.col("is_last"), reading)).alias("closing"),
         )
         .withColumn("opening", F.explode("opening"))
         .withColumn("closing", F.explode("closing"))
@@ -129,7 +132,7 @@ def endpoint_growth(pools: DataFrame, snapshots: DataFrame | None = None) -> Dat
 
 def growth_rate(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each pool's average growth per day between the endpoints, with the runs that were used."""
-    return endpoint_growth(pools, snapshots).select(
+    return endpoint_growth(pools, snapshots, keep=["snap_id"]).select(
         "name",
         F.col("opening.snap_id").alias("first_snap_id"),
         F.col("closing.snap_id").alias("last_snap_id"),
@@ -218,7 +221,7 @@ def capacity_forecast(
     outlooks = endpoint_growth(pools, snapshots).select("name", outlook.alias("outlook"))
 
     # The outlooks travel with the timeline through its one shuffle, which saves a join.
-    timeline = usage_timeline(pools, snapshots, months, zone)
+    timeline = usage_timeline(pools.where(F.isnotnull("name")), snapshots, months, zone)
     return (
         timeline_by_day(timeline.unionByName(outlooks, allowMissingColumns=True))
         .withColumn("outlooks", F.collect_list("outlook").over(Window.partitionBy("name")))

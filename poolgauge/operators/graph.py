@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolgauge.operators.skew import as_lookup
+from poolgauge.operators.skew import reshuffled
 from poolgauge.sources.scratch import Staged, stage
 
 
@@ -46,7 +46,7 @@ def unreached_nodes(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     Roots must be targets themselves. A null source, or one that is no target, leads nowhere.
     """
-    targets = as_lookup(edges.select(F.col("target").alias("parent")).distinct())
+    targets = reshuffled(edges.select(F.col("target").alias("parent")).distinct())
     pending = stage(
         edges.join(targets, F.col("source") == F.col("parent"), "left")
         .select(F.col("target").alias("node"), "parent")
@@ -57,7 +57,7 @@ def unreached_nodes(edges: DataFrame, roots: DataFrame) -> DataFrame:
         # for the parent instead. A parent that is no longer pending has been reached.
         sole_parent = F.when(F.min("parent") == F.max("parent"), F.min("parent"))
         hops = pending.rows.groupBy("node").agg(F.coalesce(sole_parent, "node"))
-        moved = pending.rows.join(as_lookup(hops.toDF("parent", "hop")), "parent", "left")
+        moved = pending.rows.join(reshuffled(hops.toDF("parent", "hop")), "parent", "left")
         reached = moved.where("parent IS NOT NULL AND hop IS NULL").select("node")
         left = stage(
             moved.select("node", F.col("hop").alias("parent")).join(reached, "node", "left_anti")
@@ -101,7 +101,7 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     lesser_end = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
     either_end = F.explode(F.array("source", "target"))
     ends = edges.select(either_end.alias("node"), lesser_end.alias("end"))
-    return as_lookup(ends.groupBy("node").agg(F.min_by("end", rank("end")).alias("leader")))
+    return reshuffled(ends.groupBy("node").agg(F.min_by("end", rank("end")).alias("leader")))
 
 
 def _least_relatives(edges: DataFrame, size: int) -> Staged:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolgauge.operators.graph import cycle_edges, unreached_nodes
-from poolgauge.operators.skew import as_lookup
+from poolgauge.operators.skew import reshuffled
 from poolgauge.sources.scratch import stage
 
 # An entry whose parent index is a multiple of this lies at the top of a pool.
@@ -99,14 +99,13 @@ def unreachable_aliases(aliases: DataFrame) -> DataFrame:
     """
     inner = aliases.where(is_top().eqNullSafe(False) | F.col("parent_index").isNull())
     links = stage(
-        _with_children(aliases)
+        _with_children(aliases.select("parent_index", "reference_index").distinct())
         .select(
             F.col("parent_index").alias("source"),
             F.col("reference_index").alias("target"),
             is_top().alias("from_top"),
         )
         .where(F.col("target") % TOP_MODULUS != 0)
-        .distinct()
     ).rows
     lost = unreached_nodes(links, roots=links.where("from_top").selectExpr("target AS node"))
     lost_links = links.join(lost.toDF("source"), "source", "left_semi")
@@ -124,7 +123,7 @@ def unreachable_aliases(aliases: DataFrame) -> DataFrame:
         .otherwise("cut_off")
     )
     return (
-        inner.join(as_lookup(parents), "parent_index", "left")
+        inner.join(reshuffled(parents), "parent_index", "left")
         .where("parent_lost IS NOT FALSE")
         .join(loops.withColumn("in_loop", F.lit(True)), loops.columns, "left")
         .select(*aliases.columns, cause.alias("cause"))
@@ -136,7 +135,7 @@ def _level_name() -> Column:
 
 
 def _parent_indexes(aliases: DataFrame) -> DataFrame:
-    return as_lookup(aliases.select("parent_index").where(F.isnotnull("parent_index")).distinct())
+    return reshuffled(aliases.select("parent_index").where(F.isnotnull("parent_index")).distinct())
 
 
 def _with_children(aliases: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def _steps(aliases: DataFrame, repeat_folders: bool) -> DataFrame:
         "parent_index", F.lit(True).alias("descends"), "reference_index", _level_name()
     )
     stay = _parent_indexes(aliases).selectExpr("parent_index", "false", "parent_index", "NULL")
-    return (down if repeat_folders else down.distinct()).union(stay)
+    return (down if repeat_folders else reshuffled(down).distinct()).union(stay)
 
 
 def _one_level_down(walks: DataFrame, steps: DataFrame, depth: int, keep: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poolgauge.functions.paths import full_path, path_db_name, path_pool_name
 from poolgauge.functions.times import days_between, timestamp_text
 from poolgauge.operators.hierarchy import folder_walks, is_file_name, with_paths
-from poolgauge.operators.skew import as_lookup, first_per_key, listed_by
+from poolgauge.operators.skew import first_per_key, listed_by, reshuffled
 from poolgauge.schemas import FILE_KEY
 from poolgauge.sources.tables import LiveSources
 
@@ -88,7 +88,7 @@ def directory_usage(live: LiveSources) -> DataFrame:
         "/", F.concat(F.lit("+"), "pool_name"), F.slice("levels", 1, F.col("depth"))
     )
     return (
-        with_paths(names.join(as_lookup(sizes), FILE_KEY), walks)
+        with_paths(names.join(reshuffled(sizes), FILE_KEY), walks)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
         .select(folder.alias("dir_path"), "depth", *FILE_KEY, "space")
         .distinct()
@@ -120,7 +120,7 @@ def catalog_file_mismatches(aliases: DataFrame, files: DataFrame) -> DataFrame:
         .where("file_rows IN (0, row_count)")
     )
     number = ["group_number", "file_number"]
-    in_use = as_lookup(files.select(*number, F.lit(True).alias("number_in_use")).distinct())
+    in_use = reshuffled(files.select(*number, F.lit(True).alias("number_in_use")).distinct())
     problem = (
         F.when(F.col("file_rows") > 0, "unnamed")
         .when(F.col("number_in_use"), "reused")

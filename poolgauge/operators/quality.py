@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from poolgauge.functions.paths import convention_breach
 from poolgauge.functions.sizes import BYTES_PER_MB
 from poolgauge.operators.file_states import identified, pool_file_totals
+from poolgauge.operators.skew import reshuffled
 from poolgauge.schemas import FILE_KEY, READING_KEY
 from poolgauge.sources.scratch import stage
 
@@ -144,7 +145,7 @@ def pool_file_reconciliation(pools: DataFrame, files: DataFrame) -> DataFrame:
     runs = stage(files.select("snap_id").distinct()).rows
     return (
         pools.join(runs, "snap_id", "left_semi")
-        .join(pool_file_totals(files), READING_KEY, "left")
+        .join(reshuffled(pool_file_totals(files)), READING_KEY, "left")
         .select(
             *READING_KEY,
             "name",

@@ -24,13 +24,13 @@ def listed_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for joining, on its grouping key, to rows with hot keys.
+def reshuffled(rows: DataFrame) -> DataFrame:
+    """Put a shuffle between an aggregate and a join that have the same key.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. An aggregate does not, so it is shuffled once more, which is cheap for a summary.
+    Adaptive execution splits a join's hot partition only if no aggregate before or after it shares
+    its partitions. Apply this to the smaller data: a summary to be joined, or a selective join.
     """
-    return summary.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:

@@ -92,7 +92,7 @@ def endpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures from which each pool's fill date is computed."""
-    return forecast.endpoint_growth(*pools_and_headers(spark, data_dir)).select(
+    return forecast.endpoint_growth(*pools_and_headers(spark, data_dir), keep=["snap_id"]).select(
         "name",
         F.col("opening.used").alias("first_used"),
         F.col("closing.used").alias("last_used"),

@@ -1,7 +1,8 @@
 """Report files as numbered lines.
 
 Old report files mix CSV records with banners, footers and damaged lines, so they are read as text
-and each line is judged on its own by `operators.report_lines`.
+and each line is judged on its own by `operators.report_lines`. A report is one file or, as in the
+library's own exports, a folder of `part-*` files taken in name order.
 """
 
 from dataclasses import replace
@@ -11,26 +12,29 @@ from pyspark.sql import functions as F
 
 from poolgauge.sources.scratch import Staged, stage
 
-_SPLIT = ["report_id", "split_start"]
+_SPLIT = ["report_id", "file_name", "split_start"]
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path`: `report_id` (its file), `line_no` and `line_text`."""
+    """Every line of the reports under `path`: `report_id` (a path), `line_no` and `line_text`."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     return number_lines(with_origin(text)).rows
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Give the rows of a batch or streaming text source their file and their split of it."""
+    """Give the rows of a batch or streaming text source their report and their split of it."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
     return text.select(
-        F.col("_metadata.file_path").alias("report_id"),
+        F.when(name.startswith("part-"), folder).otherwise(path).alias("report_id"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
 def number_lines(lines: DataFrame) -> Staged:
-    """Number the lines from `with_origin` within their files, from 1.
+    """Number the lines from `with_origin` within their reports, from 1.
 
     Spark reads a long file in several splits. Each split counts its own lines and only the counts
     meet, so no file is sorted or gathered in one task. The files are read just once, since another
@@ -39,7 +43,7 @@ def number_lines(lines: DataFrame) -> Staged:
     staged = stage(lines.withColumn("position", F.monotonically_increasing_id()))
     earlier_splits = (
         Window.partitionBy("report_id")
-        .orderBy("split_start")
+        .orderBy("file_name", "split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))

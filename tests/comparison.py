@@ -1,11 +1,24 @@
 """Comparing a query's result with that of its equivalent SQL."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from poolgauge.plans import Query, equivalent_sql
+from poolgauge.session import run_together
+
+
+def assert_query_matches_its_sql(spark: SparkSession, query: Query, *data_dirs: str) -> None:
+    """Compare the two on each folder of tables, side by side to save time."""
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -20,8 +33,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows, in any order. Only doubles may differ slightly."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _types(actual) == _types(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _types(actual) == _types(expected), f"{actual.schema}\nshould be\n{expected.schema}"
+    assert len(actual) == len(expected), f"{data_dir}: {len(actual)} rows, not {len(expected)}"
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
@@ -33,7 +46,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
         for row, (got, wanted) in enumerate(pairs):
             assert got == wanted or (name in doubles and _close(got, wanted)), (
-                f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()}"
+                f"{data_dir}: {name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()}"
             )
 
 

@@ -68,6 +68,15 @@ def test_lines_are_numbered_across_the_splits_of_a_long_file(spark, settings, tm
     assert listed(lines, "line_no", "line_text") == [*enumerate(texts, 1), (1, "only\rline")]
 
 
+def test_a_folder_of_part_files_is_one_report(spark, tmp_path):
+    (tmp_path / "März 2023").mkdir()
+    (tmp_path / "März 2023/part-00000.txt").write_text("a\n")
+    (tmp_path / "März 2023/part-00001 ü.txt").write_text("b\nc\n")
+    lines = read_report_files(spark, str(tmp_path))
+    assert sorted(listed(lines, "line_no", "line_text")) == list(enumerate("abc", 1))
+    assert len(bag(lines, "report_id")) == 1
+
+
 def test_an_export_loads_whole_unless_the_start_pattern_is_asked_for(spark, table, tmp_path):
     export = exports.export_daily_pool_csv(*five_pools(spark), f"{tmp_path}/export")
     lines, quarantine = read_report_files(spark, export), f"{tmp_path}/quarantine"

@@ -4,7 +4,7 @@ import pytest
 
 from poolgauge.jobs.collect import InvalidSourcesError
 from poolgauge.plans import equivalent_sql, named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_query_matches_its_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -43,17 +43,14 @@ def test_only_the_estimates_lack_sql():
     assert sorted(set(QUERIES) - set(WITH_SQL)) == ESTIMATES
 
 
-@pytest.mark.parametrize("estate", ["small_estate", "odd_estate"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, estate):
-    query, folder = QUERIES[name], request.getfixturevalue(estate)
-    assert_matches_sql(query(spark, folder), equivalent_sql(query), folder)
+def test_query_matches_its_sql(spark, small_estate, odd_estate, name):
+    assert_query_matches_its_sql(spark, QUERIES[name], small_estate, odd_estate)
 
 
 @pytest.mark.parametrize("name", MULTI_STEP)
 def test_query_matches_its_sql_without_input(spark, empty_estate, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, empty_estate), equivalent_sql(query), empty_estate)
+    assert_query_matches_its_sql(spark, QUERIES[name], empty_estate)
 
 
 @pytest.mark.parametrize("name", ESTIMATES)

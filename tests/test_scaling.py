@@ -7,10 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from poolgauge.operators import forecast, reports, skew
-from poolgauge.plans import equivalent_sql, named_queries
+from poolgauge.plans import named_queries
 from poolgauge.plans.inputs import pools_and_headers
 from poolgauge.sources.history import History
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_query_matches_its_sql
 from tests.rows import bag, file_rows, headers, stored_file
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -64,8 +64,7 @@ def test_a_daily_report_opens_only_each_days_last_run(spark, tmp_path):
 @pytest.mark.parametrize("name", ["capacity_forecast", "file_inventory", "check_foreign_keys"])
 def test_results_hold_when_no_table_is_small_enough_to_broadcast(spark, odd_estate, settings, name):
     settings(NO_BROADCASTS)
-    query = named_queries()[name]
-    assert_matches_sql(query(spark, odd_estate), equivalent_sql(query), odd_estate)
+    assert_query_matches_its_sql(spark, named_queries()[name], odd_estate)
 
 
 def test_a_sort_spreads_equal_keys_over_tasks(hot_rows, settings):
@@ -89,7 +88,7 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(hot_rows, settings, execute
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         }
     )
-    summary = skew.as_lookup(hot_rows.groupBy("key").count())
+    summary = skew.reshuffled(hot_rows.groupBy("key").count())
     assert "skew=true" in executed_plan(hot_rows.join(summary, "key"))
 
 
