@@ -38,5 +38,6 @@ def backfill(lines: DataFrame, table: Table) -> None:
     key, second = ["second", "name"], epoch_seconds("snap_timestamp").alias("second")
     candidates = valid_readings(lines, complete=True).select("*", second)
     winners = first_per_key(candidates, key, F.desc("report_id"), F.desc("line_no"))
-    known = table.read().select("name", second)
+    # A history compresses so well that Spark would take it for small enough to broadcast.
+    known = table.read().select("name", second).hint("merge")
     table.append(winners.join(known, key, "left_anti").withColumn("origin", F.lit("csv")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poolgauge.functions.paths import full_path, path_db_name, path_pool_name
 from poolgauge.functions.times import days_between, timestamp_text
 from poolgauge.operators.hierarchy import folder_walks, is_file_name, with_paths
-from poolgauge.operators.skew import first_per_key, listed_by, reshuffled
+from poolgauge.operators.skew import first_per_key, listed_by, missing_keys, reshuffled
 from poolgauge.schemas import FILE_KEY
 from poolgauge.sources.tables import LiveSources
 
@@ -38,14 +38,8 @@ def with_named_file(names: DataFrame, files: DataFrame) -> DataFrame:
     files = current_files(files).withColumns(dict(zip(key, map(F.col, FILE_KEY))))
     # Spark cannot split a much-repeated file in a left join. An empty row for each dropped file
     # makes it an inner join, in which it can.
-    dropped = (
-        files.select(*key, F.lit(True).alias("exists"))
-        .union(names.select(*key, F.lit(False)))
-        .groupBy(key)
-        .agg(F.bool_or("exists").alias("exists"))
-        .where(~F.col("exists"))
-    )
-    targets = files.unionByName(dropped.select(key), allowMissingColumns=True).alias("file")
+    dropped = missing_keys(names, files, key)
+    targets = files.unionByName(dropped, allowMissingColumns=True).alias("file")
     same_file = [F.col(f"entry.{part}").eqNullSafe(F.col(f"file.{part}")) for part in key]
     return names.alias("entry").join(targets, same_file).drop(*key)
 

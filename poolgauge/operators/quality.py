@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from poolgauge.functions.paths import convention_breach
 from poolgauge.functions.sizes import BYTES_PER_MB
 from poolgauge.operators.file_states import identified, pool_file_totals
-from poolgauge.operators.skew import reshuffled
+from poolgauge.operators.skew import missing_keys, reshuffled
 from poolgauge.schemas import FILE_KEY, READING_KEY
 from poolgauge.sources.scratch import stage
 
@@ -68,8 +68,11 @@ def check_foreign_keys(snapshots: DataFrame, pools: DataFrame, files: DataFrame)
     """The history rows that point to a missing pool row or a missing header, by `rule_name`."""
     files = files.select(*READING_KEY, F.col("full_path").alias("object_name"))
     pools = pools.select(*READING_KEY, F.col("name").alias("object_name"))
+    # The pool rows are too many to broadcast. Finding the few missing keys first spares the file
+    # rows a shuffle.
+    without_pool = stage(missing_keys(files, pools, READING_KEY)).rows
     return _by_rule(
-        file_pool=dangling_rows(files, pools, READING_KEY),
+        file_pool=files.join(without_pool, READING_KEY, "left_semi"),
         file_snapshot=dangling_rows(files, snapshots, ["snap_id"]),
         pool_snapshot=dangling_rows(pools, snapshots, ["snap_id"]),
     ).select("rule_name", *READING_KEY, "object_name")
@@ -115,25 +118,19 @@ def multi_name_files(files: DataFrame) -> DataFrame:
     """
     key = ["snap_id", *FILE_KEY]
     space = F.coalesce("space_allocated", F.lit(0))
-    repeated = stage(
-        identified(files)
+    repeated = stage(key_violations(identified(files), key).select(FILE_KEY).distinct()).rows
+    return (
+        reshuffled(files.join(repeated, FILE_KEY, "left_semi"))
+        .groupBy(*key, "full_path")
+        .agg(F.count("*").alias("copies"), F.sum(space).alias("total"), F.max(space).alias("most"))
         .groupBy(key)
         .agg(
-            F.count("*").alias("row_count"),
-            (F.sum(space) - F.max(space)).alias("overcounted_bytes"),
+            F.sum("copies").alias("row_count"),
+            F.count("full_path").alias("path_count"),
+            F.min("full_path").alias("first_path"),
+            (F.sum("total") - F.max("most")).alias("overcounted_bytes"),
         )
         .where("row_count > 1")
-    ).rows
-    # Grouping by the join's own columns would reuse its partitions, and stop Spark from splitting
-    # the one that holds a much-repeated file.
-    return (
-        files.join(repeated.withColumn("file", F.struct("*")), key)
-        .select("file", "full_path")
-        .distinct()
-        .groupBy("file")
-        .agg(F.count("full_path").alias("path_count"), F.min("full_path").alias("first_path"))
-        .select("file.*", "path_count", "first_path")
-        .select(*key, "row_count", "path_count", "first_path", "overcounted_bytes")
     )
 
 

@@ -33,6 +33,21 @@ def reshuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def missing_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The different values of `key` that `rows` have and `known` lacks. Null equals null.
+
+    Both sides are reduced to their keys before one shared shuffle, and neither is broadcast.
+    """
+    return (
+        known.select(*key, F.lit(True).alias("_known"))
+        .union(rows.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(F.bool_or("_known").alias("_known"))
+        .where("NOT _known")
+        .drop("_known")
+    )
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     """Each key's first row in `order`.
 

@@ -7,11 +7,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The jobs rely on adaptive execution to split hot join keys and to size their output files.
 RECOMMENDED_SETTINGS = {
+    # The jobs rely on adaptive execution to split hot join keys and to size their output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Histories compress very well, so their size on disk says too little about a broadcast's size.
+    "spark.sql.sources.fileCompressionFactor": "5",
     "spark.ui.enabled": "false",
 }
 
