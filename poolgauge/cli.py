@@ -16,6 +16,7 @@ from poolgauge.jobs import collect, exports, loads, merges, upkeep
 from poolgauge.jobs.nightly import run_nightly
 from poolgauge.operators.forecast import HORIZON_MONTHS, usage_lines
 from poolgauge.plans import named_queries
+from poolgauge.plans.inputs import pools_and_headers
 from poolgauge.session import start_session
 from poolgauge.sources.history import History
 from poolgauge.sources.outputs import OutputFolder, latest_write, publish_files
@@ -72,10 +73,11 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
 
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Publish the capacity forecast, and print its folder."""
-    tables = Tables(spark, args.data)
-    exports.export_forecast(
-        tables.pool_snapshots, tables.snapshots, args.output, args.months, args.zone
-    )
+    if args.flat:
+        pools, headers = History(spark, args.data).pool_history.read(), None
+    else:
+        pools, headers = pools_and_headers(spark, args.data)
+    exports.export_forecast(pools, headers, args.output, args.months, args.zone)
     print(latest_write(spark, args.output))
 
 
@@ -191,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(forecast, "--data", "--output")
     options.add_argument("--months", type=int, nargs="+", default=HORIZON_MONTHS, help="horizons")
     options.add_argument("--zone", default="UTC", help="time zone of the history's clock")
+    options.add_argument("--flat", action="store_true", help="use the flat history that was loaded")
 
     options = command(export, "--data", "--output")
     options.add_argument("layout", choices=_CSV_EXPORTS)

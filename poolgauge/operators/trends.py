@@ -22,7 +22,7 @@ def rolling_trend(readings: DataFrame, days: int = 30) -> DataFrame:
     """For every reading, the pool's growth in MB a day over the `days` days that end with it."""
     period = Window.partitionBy("name").orderBy("day").rangeBetween(1 - days, Window.currentRow)
     return (
-        _with_day_number(readings)
+        _by_pool(readings)
         .select(
             "name",
             "snap_day",
@@ -44,7 +44,7 @@ def forecast_backtest(readings: DataFrame, test_days: int = 90) -> DataFrame:
         return zero_if_under(F.avg(value), 1e-3)
 
     return (
-        _with_day_number(readings)
+        _by_pool(readings)
         .withColumn("is_training", F.col("snap_day") <= cutoff)
         .withColumns(
             {
@@ -72,7 +72,7 @@ def forecast_intervals(
     # large pool that lies close to its line.
     residual = F.col("space_used") - line_at("line", "day")
     fits = (
-        _with_day_number(readings)
+        _by_pool(readings)
         .withColumn("line", fit_line("space_used", "day", over=Window.partitionBy("name")))
         .where("line.points >= 3")
         .groupBy("name")
@@ -147,7 +147,7 @@ def trend_change_point(readings: DataFrame, min_side: int = 14) -> DataFrame:
     after = pool.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Taking the overall line off first changes no split's cost, and keeps the sums small.
     splits = (
-        _with_day_number(readings)
+        _by_pool(readings)
         .withColumn("line", fit_line("space_used", "day", over=pool))
         .withColumn("rest", F.col("space_used") - line_at("line", "day"))
         .withColumns({"before": _running_fit(before), "after": _running_fit(after)})
@@ -171,8 +171,7 @@ def robust_trend(readings: DataFrame, tolerance: float = 0.02) -> DataFrame:
     to be within `tolerance` of the middle, although the pairs are never listed.
     """
     return (
-        _with_day_number(readings)
-        .repartition("name")
+        _by_pool(readings)
         .groupBy("name")
         .agg(
             F.count("*").alias("readings"),
@@ -191,6 +190,11 @@ def _with_day_number(readings: DataFrame) -> DataFrame:
     return readings.select("name", "snap_day", F.unix_date("snap_day").alias("day"), "space_used")
 
 
+def _by_pool(readings: DataFrame) -> DataFrame:
+    # Shuffling first keeps every derived column out of the shuffle.
+    return _with_day_number(readings.repartition("name"))
+
+
 def _running_fit(side: WindowSpec) -> Column:
     points = F.count("*").over(side)
     covariance = F.covar_pop("rest", "day").over(side)

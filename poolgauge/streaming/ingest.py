@@ -65,8 +65,8 @@ class FeedIngest(StreamJob):
 class ReportFileLoader(StreamJob):
     """Loads each report file of a watched folder into a history's flat table, once.
 
-    Bad lines go to `quarantine`. The result lists every file seen, under its path as `report_id`,
-    with what it contributed.
+    Bad lines go to `quarantine`. The result lists every report seen, under its path as
+    `report_id`, with what it contributed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: History | None = None):

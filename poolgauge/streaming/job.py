@@ -30,7 +30,8 @@ class StreamJob(ABC):
 
         Any other stream with the same columns, such as one parsed from Kafka, serves as well.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark skips a file that is dated over a week before the newest one.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._read(reader, inbox)

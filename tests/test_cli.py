@@ -34,8 +34,9 @@ def test_continuing_an_archive_from_snapshot_to_reloaded_export(spark, run, smal
     new_readings = history.pool_history.read().where("year(snap_timestamp) = 2030")
     assert new_readings.count() == Tables(spark, small_estate).src_pool.count()
 
-    report = run(f"forecast --data {history.folder} --output {tmp_path}/forecast --months 1 2")
-    assert spark.read.parquet(report).first().max_timestamp == "2030-03-01"
+    line = f"forecast --data {history.folder} --output {tmp_path}/forecast --months 1 2"
+    for report in (run(line), run(f"{line} --flat")):
+        assert spark.read.parquet(report).first().max_timestamp == "2030-03-01"
 
 
 def test_a_query_is_published_in_the_chosen_format(run, small_estate, tmp_path):

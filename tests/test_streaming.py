@@ -1,5 +1,6 @@
 """Streaming jobs. Each is restarted for every delivery, and dies once in the middle of a batch."""
 
+import os
 import uuid
 from datetime import date
 
@@ -202,3 +203,12 @@ def test_no_report_file_is_loaded_twice(spark, folder, inbox, deliver):
     assert listed(summary, "loaded_rows", "pools") == [(2, 1), (1, 1), (0, 0)]
     assert bag(job.history.pool_history.read(), "usable_file_mb") == {(4,): 3}
     assert listed(job.quarantine.read(), "line_no", "reason") == [(2, "field_count")]
+
+
+def test_a_file_that_keeps_its_old_date_is_still_loaded(spark, folder, inbox, deliver):
+    job = ingest.ReportFileLoader(spark, folder)
+    (inbox / "new.csv").write_text("NEW,,,,,\n")
+    deliver(job)
+    (inbox / "old.csv").write_text("OLD,,,,,\n")
+    os.utime(inbox / "old.csv", (86_400, 86_400))
+    assert deliver(job).count() == 2
