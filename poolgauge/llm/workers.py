@@ -1,7 +1,7 @@
 """Running this package's array code in Spark's Python workers."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ def map_column(
     column: ColumnOrName, function: Callable[[pa.Array], Iterable[pa.Array]], result_type: str
 ) -> Column:
     """Apply `function` to Arrow batches of `column`. It may return a batch's results in parts."""
-    expose_library(SparkSession.active())
+    _expose_library(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -28,17 +28,40 @@ def map_column(
     return F.arrow_udf(apply, result_type)(column)
 
 
+def map_column_whole(
+    column: ColumnOrName, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """Like `map_column` with one result per batch. Several of these can share a Python worker."""
+    _expose_library(SparkSession.active())
+    return F.arrow_udf(function, result_type)(column)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """Apply `function` to the Arrow batches of each partition."""
-    expose_library(rows.sparkSession)
+    _expose_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
-def expose_library(spark: SparkSession) -> None:
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to each group, which the caller has bounded, as an Arrow table."""
+    _expose_library(rows.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def _expose_library(spark: SparkSession) -> None:
     """Let workers on this machine import the library from where it lies, installed or not.
 
     Workers on other machines get it from `--py-files` or from their own installation.
