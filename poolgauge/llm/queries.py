@@ -1,19 +1,51 @@
-"""Named queries on a corpus. Each takes a session and a folder of tables, and reads them whole."""
+"""Named queries on a corpus. Each takes a session and a folder of tables, and reads them whole.
+
+Beside this file lies `<query>.sql` for each query whose result SQL can state.
+"""
+
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolgauge.llm.byte_bpe import ByteBpe
-from poolgauge.llm.corpus import read_documents, tokenizer_file
+from poolgauge.llm.corpus import read_documents, read_labels, read_pages, tokenizer_file
 from poolgauge.llm.expressions import text_or_empty
+from poolgauge.llm.jaccard_join import similar_groups
+from poolgauge.llm.line_dedup import drop_repeated_lines
+from poolgauge.llm.mixing import Source, mix_sources
+from poolgauge.llm.quality import judge_quality
 from poolgauge.llm.token_counts import TokenCounter
+from poolgauge.llm.token_shards import read_token_shards, write_token_shards
+from poolgauge.llm.toxicity import train_toxicity
+from poolgauge.llm.warc import index_pages, read_warc, write_warc
+from poolgauge.sources.scratch import scratch_folder
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 
+# The mix has one and a half times the words of the corpus, and no document more than twice.
+MIX_BUDGET = 1.5
+MIX_MAX_COPIES = 2
+MIX_WEIGHTS = (5, 2, 1)
+
+# One document in so many is held out from learning.
+FOLDS = 5
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and its group under links of 75% Jaccard similarity."""
+    return similar_groups(read_documents(spark, folder))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are 75% similar to an earlier line of the corpus."""
+    return drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids and the bytes they decode to, as digests."""
-    bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    bpe = ByteBpe(spark, tokenizer_file(RANK_FILE))
     encoded = read_documents(spark, folder).select("doc_id", bpe.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
@@ -23,6 +55,27 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as WARC archives with revisit records, and list what is read back."""
+    archives = scratch_folder(spark, "warc")
+    write_warc(read_pages(spark, folder), archives)
+    return index_pages(read_warc(spark, archives))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the standard mix takes."""
+    mixed = standard_mix(read_documents(spark, folder))
+    figures = ["size", "source_size", "target", "taken", "source", "rate", "copies"]
+    return mixed.select("doc_id", *figures)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality counts, and whether the rules of its language and source keep it."""
+    verdicts = judge_quality(read_documents(spark, folder))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 2048 tokens."""
     counter = TokenCounter(spark, tokenizer_file("word_bpe_49k.json"))
@@ -32,3 +85,32 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
         counter.count("text").alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    documents = read_documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    model = train_toxicity(documents, read_labels(spark, folder).where(~held_out))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as shards of token ids, and list the documents that are read back."""
+    shards = scratch_folder(spark, "tokens")
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    write_token_shards(read_documents(spark, folder), shards, tokenizer, end_id=0)
+    return read_token_shards(spark, shards).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")
+    )
+
+
+def standard_mix(documents: DataFrame) -> DataFrame:
+    """Mix with the sources, in order of their names, weighing 5, 2, 1, 5, 2, 1 and so on."""
+
+    def in_turn(sources: list[Source]) -> dict[Source, float]:
+        return dict(zip(sources, cycle(MIX_WEIGHTS)))
+
+    return mix_sources(documents, in_turn, MIX_BUDGET, MIX_MAX_COPIES)
