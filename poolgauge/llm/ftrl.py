@@ -13,7 +13,7 @@ class Ftrl:
     that only one or two examples have never enters the model.
     """
 
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.1

@@ -34,37 +34,48 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def word_hashes(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Ragged:
-    """Each text's words in order, hashed after lower-casing A to Z."""
-    text = Ragged.of_bytes(texts)
-    inside = translate(text.values, word_bytes, bool)
-    continues = np.zeros(len(inside) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text.offsets] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    stops = np.flatnonzero(inside & ~continues[1:]) + 1
-
-    # A word is read as limbs of eight bytes, each salted with the number of bytes left in the word.
-    padded = text.values.tobytes().lower() + bytes(8)
-    eight_bytes_at = np.ndarray(len(inside) + 1, "<u8", padded, strides=1)
-    limbs = spans(np.zeros_like(starts), (stops - starts + 7) >> 3)
-    word = limbs.row_numbers
-    places = starts[word] + 8 * limbs.values
-    left = stops[word] - places
-    content = eight_bytes_at[places] & _LOW_BYTES[np.minimum(left, 8)]
-    salted = scramble(scramble(content) + left.view(np.uint64) * GOLDEN)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(salted)])
-    return Ragged(np.diff(sums[limbs.offsets]), np.searchsorted(starts, text.offsets))
+class Words:
+    """The words of some texts, with A to Z lower-cased. `offsets` tells where each text's begin."""
+
+    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_SPACE):
+        text = Ragged.of_bytes(texts)
+        inside = translate(text.values, word_bytes, bool)
+        continues = np.zeros(len(inside) + 1, bool)
+        continues[1:-1] = inside[1:] & inside[:-1]
+        continues[text.offsets] = False
+        self._starts = np.flatnonzero(inside & ~continues[:-1])
+        self._lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - self._starts
+        padded = text.values.tobytes().lower() + bytes(8)
+        self._eight_bytes_at = np.ndarray(len(inside) + 1, "<u8", padded, strides=1)
+        self.offsets = np.searchsorted(self._starts, text.offsets)
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each whole word: the sum over its limbs of eight bytes."""
+        hashes = self._limb_hashes(self._starts, self._lengths)
+        long = np.flatnonzero(self._lengths > 8)
+        limbs = spans(np.ones_like(long), (self._lengths[long] - 1) >> 3)
+        word, skipped = long[limbs.row_numbers], 8 * limbs.values
+        later = self._limb_hashes(self._starts[word] + skipped, self._lengths[word] - skipped)
+        hashes[long] += np.add.reduceat(later, limbs.offsets[:-1])
+        return hashes
+
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """A hash of the first `size` bytes, at most eight, of each word."""
+        return self._limb_hashes(self._starts, np.minimum(self._lengths, size))
+
+    def _limb_hashes(self, places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        content = self._eight_bytes_at[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
+        return scramble(scramble(content) + bytes_left.view(np.uint64) * GOLDEN)
 
 
 def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
     """Each text's runs of `width` words. A shorter text is one run; one without words has none."""
-    words = word_hashes(texts)
-    counts = words.lengths
+    words = Words(texts)
+    counts = np.diff(words.offsets)
     # Zeros after every text keep its last windows from reaching into the next.
     starts = offsets_of(counts + width - 1)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[spans(starts[:-1], counts).values] = words.values
+    padded[spans(starts[:-1], counts).values] = words.hashes()
     windows = np.zeros(starts[-1], np.uint64)
     for shift in range(width):
         windows = windows * GOLDEN + padded[shift : shift + len(windows)]

@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from poolgauge.functions import ColumnOrName
 from poolgauge.llm.arrays import Ragged, slices
 from poolgauge.llm.ftrl import Ftrl, sigmoid
-from poolgauge.llm.shingles import GOLDEN, SLICE_BYTES, word_hashes
+from poolgauge.llm.shingles import GOLDEN, SLICE_BYTES, Words
 from poolgauge.llm.steps import join_side, step
 from poolgauge.llm.workers import map_column_whole, map_groups
 
-# The distances of a feature's later words from its first: words, bigrams and two skip-grams.
-GRAMS = ((), (1,), (2,), (3,))
+# The features are single words, pairs of words this far apart (bigrams and skip-grams), and words
+# cut to these lengths, which lets the inflected forms of a word share what is learned.
+PAIR_DISTANCES = (1, 2, 3)
+STEM_BYTES = (4, 5, 6)
 
-# Each kind of gram has 2^28 slots of its own, and the intercept has the slot after them.
+# Each kind of feature has 2^28 slots of its own, and the intercept has the slot after them.
 _SLOT_BITS = 28
-_INTERCEPT = len(GRAMS) << _SLOT_BITS
+_INTERCEPT = (1 + len(PAIR_DISTANCES) + len(STEM_BYTES)) << _SLOT_BITS
 
 MAX_EXAMPLES = 200_000
 MAX_WEIGHTS = 200_000
@@ -120,19 +122,20 @@ def train_toxicity(
 
 
 def hashed_features(texts: pa.Array) -> Ragged:
-    """The slots of each text's grams, with repeats."""
-    words = word_hashes(pc.utf8_lower(texts), _WORD_BYTES)
-    words_after = np.repeat(words.offsets[1:], words.lengths) - np.arange(1, len(words.values) + 1)
-    slots = np.empty((len(words.values), len(GRAMS)), np.int32)
-    for kind, distances in enumerate(GRAMS):
-        hashes = words.values
-        for distance in distances:
-            hashes = hashes * GOLDEN + np.roll(words.values, -distance)
-        slots[:, kind] = hashes >> 64 - _SLOT_BITS | kind << _SLOT_BITS
-        # A gram that would run past the end of its text repeats its first word instead.
-        cut_short = np.flatnonzero(words_after < max(distances, default=0))
-        slots[cut_short, kind] = slots[cut_short, 0]
-    return Ragged(slots.ravel(), words.offsets * len(GRAMS))
+    """The slots of each text's grams and stems, with repeats."""
+    words = Words(pc.utf8_lower(texts), _WORD_BYTES)
+    hashes = words.hashes()
+    words_after = np.repeat(words.offsets[1:] - 1, np.diff(words.offsets)) - np.arange(len(hashes))
+
+    def pairs(distance: int) -> np.ndarray:
+        # A pair that would run past the end of its text is its first word alone.
+        return hashes * GOLDEN + np.roll(hashes, -distance) * (words_after >= distance)
+
+    kinds = [hashes, *map(pairs, PAIR_DISTANCES), *map(words.stem_hashes, STEM_BYTES)]
+    slots = np.empty((len(hashes), len(kinds)), np.int32)
+    for kind, features in enumerate(kinds):
+        slots[:, kind] = kind << _SLOT_BITS | features >> (64 - _SLOT_BITS)
+    return Ragged(slots.ravel(), words.offsets * len(kinds))
 
 
 def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
