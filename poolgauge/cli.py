@@ -10,16 +10,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from poolgauge import schemas
 from poolgauge.jobs import collect, exports, loads, merges, upkeep
 from poolgauge.jobs.nightly import run_nightly
 from poolgauge.operators.forecast import HORIZON_MONTHS, usage_lines
+from poolgauge.operators.readings import pool_history
 from poolgauge.plans import named_queries
 from poolgauge.plans.inputs import pools_and_headers
 from poolgauge.session import start_session
 from poolgauge.sources.history import History
-from poolgauge.sources.outputs import OutputFolder, latest_write, publish_files
+from poolgauge.sources.outputs import Table
+from poolgauge.sources.publishing import publish_files, superseded_outputs
 from poolgauge.sources.report_files import read_report_files
 from poolgauge.sources.scratch import release_scratch
 from poolgauge.sources.tables import Tables
@@ -35,7 +38,7 @@ _FOLDERS = {
     "--reports": "folder of daily pool report files",
     "--feed": "Parquet file or folder of pool readings",
     "--inbox": "folder in which new files appear",
-    "--table": "folder of one table or export",
+    "--job": "the --output folder of a silent-pools stream",
 }
 
 _CSV_EXPORTS = ("daily-pools", "daily-files", "history", "series")
@@ -66,9 +69,10 @@ def snapshot(spark: SparkSession, args: Arguments) -> None:
 
 
 def nightly(spark: SparkSession, args: Arguments) -> None:
-    """Take a snapshot, then publish the reports and the forecast. Safe to run again."""
+    """Take a snapshot, then publish the reports and print their folders. Safe to run again."""
     digest = run_nightly(Tables(spark, args.sources).live, args.history, args.output, args.at)
-    print(publish_files(digest, f"{args.output}/digest", "parquet"))
+    digest_path = publish_files(digest, f"{args.output}/digest", "parquet")
+    print(*exports.report_paths(args.output).values(), digest_path, sep="\n")
 
 
 def forecast(spark: SparkSession, args: Arguments) -> None:
@@ -77,8 +81,7 @@ def forecast(spark: SparkSession, args: Arguments) -> None:
         pools, headers = History(spark, args.data).pool_history.read(), None
     else:
         pools, headers = pools_and_headers(spark, args.data)
-    exports.export_forecast(pools, headers, args.output, args.months, args.zone)
-    print(latest_write(spark, args.output))
+    print(exports.export_forecast(pools, headers, args.output, args.months, args.zone))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -96,17 +99,31 @@ def export(spark: SparkSession, args: Arguments) -> None:
             print(exports.export_series_csv(tables.pool_snapshots, headers, args.output, args.pool))
 
 
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Publish your own daily report as CSV with your own header, and print its folder."""
+    tables = Tables(spark, args.data)
+    titled = (column.partition("=") for column in args.columns)
+    columns = {title: F.expr(value or title) for title, _, value in titled}
+    facts = getattr(tables, args.facts)
+    print(exports.export_daily_report(facts, tables.snapshots, columns, args.output))
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Replace the flat pool history by the valid lines of report files."""
+    """Replace the flat pool history by the valid lines of report files, or append them to it."""
     table = History(spark, args.history).pool_history
     lines = read_report_files(spark, args.reports)
-    loads.load_reports(lines, table, f"{args.history}/rejected_lines", args.start)
+    if args.append:
+        quarantine = Table(spark, f"{args.history}/rejected_appends", loads.REJECTED_LINES)
+        loads.append_reports(lines, table, quarantine, args.start)
+    else:
+        loads.load_reports(lines, table, f"{args.history}/rejected_lines", args.start)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Add the readings from report files that the flat pool history lacks."""
-    table = History(spark, args.history).pool_history
-    loads.backfill(read_report_files(spark, args.reports), table)
+    """Add the collected readings, then those from report files, that the flat history lacks."""
+    history = History(spark, args.history)
+    collected = pool_history(history.pool_snapshots.read(), history.snapshots.read())
+    loads.backfill(read_report_files(spark, args.reports), history.pool_history, collected)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -128,8 +145,14 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders of a table or export that are no longer read. Nothing is deleted."""
-    print(*OutputFolder(spark, args.table).superseded(), sep="\n")
+    """Print the hidden earlier editions of the outputs in a folder. Nothing is deleted."""
+    print(*superseded_outputs(spark, args.output), sep="\n")
+
+
+def silences(spark: SparkSession, args: Arguments) -> None:
+    """Show the latest silences that a silent-pools stream has seen, even if its feed has stopped."""
+    raised = alerts.SilentPools(spark, args.job).result(args.at)
+    raised.orderBy(F.desc("last_heard_at"), "name").show(truncate=False)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -199,14 +222,22 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("layout", choices=_CSV_EXPORTS)
     options.add_argument("--pool", default="DATA", help="the pool whose series is exported")
 
+    options = command(report, "--data", "--output")
+    options.add_argument("facts", choices=["pool_snapshots", "file_snapshots"])
+    options.add_argument("columns", nargs="+", metavar="TITLE=SQL", help="such as Pool=name")
+
     options = command(load, "--reports", "--history")
     options.add_argument("--start", help="skip each file's lines before the first matching this")
+    options.add_argument("--append", action="store_true", help="keep the rows loaded before")
 
     command(backfill, "--reports", "--history")
     command(merge, "--feed", "--history")
     command(thin, "--data", "--output")
     command(compact, "--history")
-    command(superseded, "--table")
+    command(superseded, "--output")
+
+    options = command(silences, "--job")
+    options.add_argument("--at", type=time, help="the time at which to judge (default: now)")
 
     options = command(stream, "--inbox", "--output")
     options.add_argument("job", choices=[*_FEED_STREAMS, *_HISTORY_STREAMS])

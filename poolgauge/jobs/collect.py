@@ -1,6 +1,5 @@
 """Recording the live sources in the history, all or nothing."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +27,12 @@ def take_snapshot(history: History, live: LiveSources, at: datetime | None = Non
     Returns the run's id. If the job stops, readers see nothing of it, and the next attempt takes
     the same id and replaces what was left there.
     """
-    return take_snapshots(history, live, [at or datetime.now()])[0]
-
-
-def take_snapshots(history: History, live: LiveSources, times: Sequence[datetime]) -> list[int]:
-    """Record one state of the sources as a run at each of `times`, resolving the paths once."""
-    snap_ids = []
+    at = at or datetime.now()
     with checked_file_rows(live) as files:
-        for at in times:
-            snap_id = next_snapshot_id(history.snapshots.read())
-            write_run_rows(history, snap_id, live.pools, files)
-            history.snapshots.append(run_header(history.spark, snap_id, at))
-            snap_ids.append(snap_id)
-    return snap_ids
+        snap_id = next_snapshot_id(history.snapshots.read())
+        write_run_rows(history, snap_id, live.pools, files)
+    history.snapshots.append(run_header(history.spark, snap_id, at))
+    return snap_id
 
 
 def scheduled_times(

@@ -7,12 +7,16 @@ from pyspark.sql.types import StructType
 from poolgauge.functions.times import epoch_seconds
 from poolgauge.operators.report_lines import rejected_lines, skip_preamble, valid_readings
 from poolgauge.operators.skew import first_per_key
-from poolgauge.schemas import POOL_HISTORY, TEXT, schema_of
-from poolgauge.sources.outputs import Table, publish
+from poolgauge.schemas import LONG, POOL_HISTORY, TEXT, schema_of
+from poolgauge.sources.outputs import Delivery, Table
+from poolgauge.sources.publishing import publish
 
 # A flat history that tells stored readings from those that came from report files.
 TRACED_HISTORY = StructType([*POOL_HISTORY, *schema_of(origin=TEXT)])
 
+# The bad lines of report files, whose ids are their paths.
+REJECTED_LINES = schema_of(report_id=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
+
 
 def load_reports(
     lines: DataFrame, table: Table, quarantine_path: str, start: str | None = None
@@ -28,13 +32,35 @@ def load_reports(
     table.overwrite(valid_readings(lines))
 
 
-def backfill(lines: DataFrame, table: Table) -> None:
+def append_reports(
+    lines: DataFrame, table: Table, quarantine: Table, start: str | None = None
+) -> None:
+    """Add the valid `lines` to `table` and the bad ones to `quarantine`, leaving earlier rows alone.
+
+    Every valid line is added, even if it repeats a stored row. A load is known by a checksum of its
+    paths and lines, so retrying it after a stop, or running it twice, adds each line once.
+    """
+    checksum = F.hex(F.bit_xor(F.xxhash64("report_id", "line_no", "line_text")))
+    delivery = Delivery(f"load-{lines.agg(checksum).first()[0]}")
+    if start is not None:
+        lines = skip_preamble(lines, start)
+    quarantine.append(rejected_lines(lines), once=delivery)
+    table.append(valid_readings(lines), once=delivery)
+
+
+def backfill(lines: DataFrame, table: Table, collected: DataFrame | None = None) -> None:
     """Append the readings from report `lines` that the flat history `table` does not have yet.
 
-    Reports show whole seconds, so stored times are compared without their fractions. Where reports
+    The `collected` readings that it lacks are added first, so they win over the reports. Reports
+    show whole seconds, so stored times are compared without their fractions. Where reports
     disagree, the last line of the last report wins. If the table has an `origin` column, new rows
-    get `csv`.
+    get `stored` or `csv`.
     """
+    if collected is not None:
+        missing = collected.select(POOL_HISTORY.names)
+        if table.exists():
+            missing = missing.exceptAll(table.read().select(POOL_HISTORY.names))
+        table.append(missing.withColumn("origin", F.lit("stored")))
     key, second = ["second", "name"], epoch_seconds("snap_timestamp").alias("second")
     candidates = valid_readings(lines, complete=True).select("*", second)
     winners = first_per_key(candidates, key, F.desc("report_id"), F.desc("line_no"))

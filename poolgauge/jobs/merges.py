@@ -10,7 +10,8 @@ from poolgauge.operators.readings import at_daily_runs, dated_daily_runs
 from poolgauge.schemas import DATE, FILE_KEY, LONG, POOL_SIZES, READING_KEY, TEXT, schema_of
 from poolgauge.session import run_together
 from poolgauge.sources.history import History
-from poolgauge.sources.outputs import Table, publish
+from poolgauge.sources.outputs import Table
+from poolgauge.sources.publishing import publish
 from poolgauge.sources.scratch import stage
 
 
@@ -48,23 +49,33 @@ class StoredDailyPoolReport:
     """The daily pool report as a table that is kept up to date one snapshot at a time."""
 
     SCHEMA = schema_of(snap_day=DATE, name=TEXT, snap_id=LONG, **POOL_SIZES)
+    RUNS = schema_of(snap_day=DATE, snap_id=LONG)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, self.SCHEMA, partition_by="snap_day")
+        self.table = Table(spark, f"{path}/rows", self.SCHEMA, partition_by="snap_day")
+        # A run without pools leaves no rows, so each day's run is recorded apart from them.
+        self.runs = Table(spark, f"{path}/runs", self.RUNS, partition_by="snap_day")
 
     def rebuild(self, pools: DataFrame, snapshots: DataFrame) -> None:
         """Write the whole report. Runs without a time are skipped."""
-        self.table.overwrite(at_daily_runs(pools, dated_daily_runs(snapshots)))
+        runs = dated_daily_runs(snapshots)
+        self.runs.overwrite(runs)
+        self.table.overwrite(at_daily_runs(pools, runs))
 
     def apply(self, pools: DataFrame, snapshots: DataFrame, snap_id: int) -> None:
-        """Let one run replace all rows of its day, unless the day already shows a later run."""
+        """Let one run replace all rows of its day, unless a later run of that day was applied.
+
+        After a stop, apply the same run again.
+        """
         this_run = F.col("snap_id") == snap_id
-        header = snapshots.where(this_run).select(day_of("snap_timestamp").alias("day")).first()
-        if header is None or header.day is None:
+        run = snapshots.where(this_run).withColumn("snap_day", day_of("snap_timestamp"))
+        header = run.first()
+        if header is None or header.snap_day is None:
             return
-        if self.table.read([header.day]).where(F.col("snap_id") > snap_id).isEmpty():
-            rows = pools.where(this_run).withColumn("snap_day", F.lit(header.day))
-            self.table.replace(rows, [header.day])
+        day = header.snap_day
+        if self.runs.read([day]).where(F.col("snap_id") > snap_id).isEmpty():
+            self.runs.replace(run, [day])
+            self.table.replace(pools.where(this_run).withColumn("snap_day", F.lit(day)), [day])
 
 
 class FileRegister:

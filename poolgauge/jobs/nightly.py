@@ -9,7 +9,6 @@ from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import wall_clock
 from poolgauge.jobs import exports
 from poolgauge.jobs.collect import take_snapshot
-from poolgauge.session import run_together
 from poolgauge.sources.filesystem import Location
 from poolgauge.sources.history import History
 from poolgauge.sources.tables import LiveSources
@@ -21,25 +20,15 @@ def run_nightly(
     """Take the snapshot for `at`, publish all outputs from the history, and return the digest.
 
     `at` identifies the run. Calling again with the same time and folders, after a stop at any
-    point, finishes the outputs and takes no second snapshot.
+    point, finishes the outputs and takes no second snapshot. `exports.report_paths` tells where
+    the outputs lie.
     """
     history = History(live.pools.sparkSession, history_folder)
     snap_id = _snapshot_once(history, live, output_folder, at)
-    publish_outputs(history, output_folder)
-    return run_digest(history.pools(), snap_id)
-
-
-def publish_outputs(history: History, folder: str) -> None:
-    """Replace the two daily reports, the full pool history and the forecast under `folder`."""
     snapshots = history.snapshots.read()
     pools, files = history.pool_snapshots.read(), history.file_snapshots.read()
-    run_together(
-        history.spark,
-        lambda: exports.export_daily_file_csv(files, snapshots, f"{folder}/daily_file_report"),
-        lambda: exports.export_daily_pool_csv(pools, snapshots, f"{folder}/daily_pool_report"),
-        lambda: exports.export_history_csv(pools, snapshots, f"{folder}/pool_history"),
-        lambda: exports.export_forecast(pools, snapshots, f"{folder}/capacity_forecast"),
-    )
+    exports.publish_reports(pools, files, snapshots, output_folder)
+    return run_digest(history.pools(), snap_id)
 
 
 def run_digest(pools: DataFrame, snap_id: int) -> DataFrame:

@@ -1,11 +1,14 @@
 """Looking after a long history: what it holds, and keeping it small and quick to read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolgauge.operators.quality import rows_per_run
 from poolgauge.operators.readings import at_daily_runs, daily_runs
 from poolgauge.sources.history import History
+from poolgauge.sources.outputs import RETAINED_COPIES
 
 
 def list_runs(history: History) -> DataFrame:
@@ -17,6 +20,20 @@ def list_runs(history: History) -> DataFrame:
     return headers.join(counts, "snap_id", "left").fillna(0)
 
 
+def run_totals(history: History) -> DataFrame:
+    """Every finished run with its rows and their summed sizes, for checking a copy or a rewrite."""
+
+    def totals(rows: DataFrame, count: str, size: str) -> DataFrame:
+        summed = F.sum(F.col(size).cast("decimal(38, 0)")).alias(size)
+        return rows.groupBy("snap_id").agg(F.count("*").alias(count), summed)
+
+    headers = history.snapshots.read()
+    pools = totals(history.pool_snapshots.read(), "pool_rows", "usable_file_mb")
+    files = totals(history.file_snapshots.read(), "file_rows", "bytes")
+    runs = headers.join(pools, "snap_id", "left").join(files, "snap_id", "left").fillna(0)
+    return runs.select(*headers.columns, "pool_rows", "file_rows", "usable_file_mb", "bytes")
+
+
 def thin_history(
     snapshots: DataFrame, pools: DataFrame, files: DataFrame, target: History
 ) -> DataFrame:
@@ -42,14 +59,13 @@ def thin_history(
     return per_run.select("snap_id", outcome.alias("outcome"), *counts)
 
 
-def compact_history(history: History) -> list[str]:
-    """Fold the many small writes of the headers and the pool tables into one, keeping every row.
+def compact_history(history: History, retain: int = RETAINED_COPIES) -> list[str]:
+    """Gather each table's many small writes into few files, clustered by run, keeping every row.
 
-    The file rows stay stored by run: a run's are large, and reports skip the runs they do not show.
-    Returns the folders that are no longer read. They may be deleted once the queries that were
-    running have ended.
+    Of the superseded copies that this process wrote, all but the newest `retain` are removed.
+    Returns the paths that are left and no longer read. They may be deleted once the queries that
+    were running have ended.
     """
-    for table in (history.snapshots, history.pool_snapshots, history.pool_history):
-        if len(table.current()) > 1:
-            table.overwrite(table.read())
-    return [path for table in history.tables.values() for path in table.superseded()]
+    tables = history.tables.values()
+    run_together(history.spark, *(partial(table.compact, retain) for table in tables))
+    return [path for table in tables for path in table.superseded()]

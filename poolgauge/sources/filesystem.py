@@ -8,11 +8,14 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0\0"
+
 
 class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,10 +25,14 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
-        found = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}")) or []
+        found = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}"))
+        if not found:
+            return []
+        # The paths cross from the JVM as one text, since a call for each would cost far more.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
         levels = pattern.count("/") + 1
-        paths = (found[index].getPath().toString() for index in range(len(found)))
-        return sorted("/".join(path.split("/")[-levels:]) for path in paths)
+        return sorted("/".join(path.split("/")[-levels:]) for path in text.split(_SEPARATOR))
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -40,6 +47,16 @@ class Location:
         with closing(self.file_system.create(self.hadoop_path, False)) as stream:
             stream.write(text.encode())
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to `target`, where nothing may lie yet."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self.hadoop_path} to {target.hadoop_path}")
+
+    def remove(self) -> None:
+        """Delete the file or folder. Callers do so only for what this process has made."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self.file_system.open(self.hadoop_path)) as stream:

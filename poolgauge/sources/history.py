@@ -60,6 +60,26 @@ class History:
         self.snapshots.overwrite(snapshots)
         return self
 
+    def append_runs(self, snapshots: DataFrame, pools: DataFrame, files: DataFrame) -> list[int]:
+        """Add the runs of `snapshots` that are not stored yet, all at once, and return their ids.
+
+        Rows without one of these headers are left out, so a repeated delivery adds nothing.
+        """
+        fresh = snapshots.join(self.snapshots.read(), "snap_id", "left_anti")
+
+        def store(table: Table, rows: DataFrame) -> None:
+            of_runs = rows.join(fresh, "snap_id", "left_semi")
+            table.replace(of_runs.hint("rebalance", "snap_id"), runs)
+
+        if runs := self.pool_snapshots.partitions_in(fresh):
+            run_together(
+                self.spark,
+                partial(store, self.pool_snapshots, pools),
+                partial(store, self.file_snapshots, files),
+            )
+            self.snapshots.append(fresh)
+        return runs
+
     def continue_from(self, archive: str) -> "History":
         """Start a history that has no runs yet from the three Parquet tables under `archive`.
 

@@ -1,19 +1,22 @@
-"""All-or-nothing writes on plain files.
+"""Tables on plain files that change all at once or not at all.
 
 Spark's overwrite mode removes the old data before the new is safe, so a failed job leaves neither
 and a table cannot be rewritten from itself. Here every write goes to folders of its own, and an
 empty marker file, made last, tells readers that it counts:
 
     pool_snapshots/
-        write=00000001-full-5c1f09ab/part-*.parquet
-        snap_id=472/write=00000002-replace-e2d47b30/part-*.parquet
         _done/00000001-full-5c1f09ab
-        _done/00000002-replace-e2d47b30
-
-Nothing is changed or removed in place, so a DataFrame that was read before a write stays valid
-after it. A folder must have one writer at a time.
+        00000001-full-5c1f09ab/
+            rows/part-*.parquet
+            changes/snap_id=472/write=00000001-replace-e2d47b30/part-*.parquet
+            _done/00000001-replace-e2d47b30
+
+Changes lie inside the full write that they follow, its *generation*. Only the newest generation is
+ever listed, so after a compaction a table is as quick as a new one. Nothing changes in place, so a
+DataFrame stays valid across the next write. A table must have one writer at a time.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Iterator
@@ -34,8 +37,22 @@ log = logging.getLogger(__name__)
 
 FULL, LINK, APPEND, REPLACE = "full", "link", "append", "replace"
 
+# So many superseded copies stay, for the readers that may still be using them.
+RETAINED_COPIES = 1
+
 Partition = int | date
 
+# The generation folders and the changes that this process made. Nothing else is ever removed.
+_own_generations: set[str] = set()
+_own_changes: set["Write"] = set()
+
+
+class Delivery(NamedTuple):
+    """Names an append so that it happens once. A source's deliveries come in rising `number`."""
+
+    source: str
+    number: int = 0
+
 
 class Write(NamedTuple):
     """One write. `attempt` keeps a retry apart from what the failed try left behind."""
@@ -55,89 +72,61 @@ class Write(NamedTuple):
         """The write that a marker or a data folder belongs to."""
         return cls(*path.rpartition("/")[2].removeprefix("write=").split("-", 3))
 
+    @classmethod
+    def after(cls, earlier: list["Write"], kind: str, tag: str = "") -> "Write":
+        """The write that follows the `earlier` ones."""
+        number = int(earlier[-1].number) + 1 if earlier else 1
+        return cls(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
 
-class OutputFolder:
-    """A folder of numbered writes, in any file format."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.location = Location(spark, self.path)
+# What the changes to a table follow before its first full write.
+_NOTHING = Write("00000000", "empty", "0")
 
-    @contextmanager
-    def new_write(self, kind: str = FULL, tag: str = "") -> Iterator[Write]:
-        """Yield the next write, and publish it if the block ends without error."""
-        number = max((int(write.number) for write in self.finished()), default=0) + 1
-        write = Write(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag)
-        yield write
-        Location(self.spark, f"{self.path}/_done/{write.name}").create()
-        log.info("published %s in %s", write.name, self.path)
 
-    def folder_of(self, write: Write) -> str:
-        """Where the files of a write without partitions lie."""
-        return f"{self.path}/write={write.name}"
-
-    def finished(self) -> list[Write]:
-        """Every published write, oldest first."""
-        return [Write.of(marker) for marker in self.location.find("_done/*")]
-
-    def current(self) -> list[Write]:
-        """The latest write of the whole content, and the changes after it."""
-        writes = self.finished()
-        starts = [index for index, write in enumerate(writes) if write.kind in (FULL, LINK)]
-        return writes[max(starts, default=0) :]
-
-    def partition_folders(self, writes: list[Write], pattern: str = "*=*") -> dict[str, list[str]]:
-        """For each partition that matches `pattern`, its folders since it was last replaced."""
-        published = set(writes)
-        folders: dict[str, list[str]] = {}
-        for folder in self.location.find(f"{pattern}/write=*"):
-            value, write = folder.split("/")[0].split("=")[1], Write.of(folder)
-            if write in published:
-                earlier = [] if write.kind == REPLACE else folders.get(value, [])
-                folders[value] = [*earlier, f"{self.path}/{folder}"]
-        return folders
+class _Generation(NamedTuple):
+    """A full write, its folder, and the published changes since, oldest first."""
 
-    def superseded(self) -> list[str]:
-        """The folders of overwritten, replaced and failed writes, which housekeeping may delete."""
-        writes = self.current()
-        latest = max((write.number for write in writes), default="")
-        needed = set(chain(map(self.folder_of, writes), *self.partition_folders(writes).values()))
-        found = self.location.find("write=*") + self.location.find("*=*/write=*")
-        settled = [f"{self.path}/{folder}" for folder in found if Write.of(folder).number <= latest]
-        return [folder for folder in settled if folder not in needed]
+    base: Write
+    folder: str
+    changes: list[Write]
 
 
-class Table(OutputFolder):
-    """Typed Parquet rows in an `OutputFolder`.
+class Table:
+    """Typed Parquet rows.
 
-    `partition_by` names a whole-number or date column without nulls. Appends and replacements are
-    laid out by it, so reading or changing a run or a day costs as much as that run or day.
+    `partition_by` names a whole-number or date column without nulls. Changes are laid out by it and
+    full writes are clustered by it, so reading or changing a run or a day costs about as much as
+    that run or day. With `max_changes`, the table compacts itself after so many changes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        max_changes: int | None = None,
     ):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.partition_by = partition_by
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.partition_by, self.max_changes = partition_by, max_changes
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.finished())
+        current = self._current()
+        return current.base != _NOTHING or bool(current.changes)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`. An unwritten table has none."""
         if partitions is not None and not partitions:
             return self._no_rows()
-        values = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
-        writes = self.current()
-        parts = self.partition_folders(writes, f"{self.partition_by}={values}")
-        scans = [self._scan(chain(*parts.values()), basePath=self.path)] if parts else []
-
-        whole = [write for write in writes if write.kind in (FULL, LINK) or not self.partition_by]
-        if whole:
-            rows = self._scan(map(self._source_of, whole))
+        current = self._current()
+        parts = self._change_folders(current, partitions)
+        parts = {value: _since_replacement(folders) for value, folders in parts.items()}
+        scans = []
+        if parts:
+            scans.append(self._scan(chain(*parts.values()), basePath=f"{current.folder}/changes"))
+        if current.base != _NOTHING:
+            rows = self._scan([self._source_of(current)])
             replaced = [value for value in parts if Write.of(parts[value][0]).kind == REPLACE]
             if replaced:
                 rows = rows.where(~F.col(self.partition_by).isin(replaced))
@@ -146,10 +135,13 @@ class Table(OutputFolder):
             scans.append(rows)
         return reduce(DataFrame.union, scans) if scans else self._no_rows()
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, retain: int = RETAINED_COPIES) -> None:
         """Make `rows` the whole content. They may be computed from this table."""
-        with self.new_write(FULL) as write:
-            conformed(rows, self.schema).write.parquet(self.folder_of(write))
+        rows = conformed(rows, self.schema)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by)
+        with self._new_generation(FULL, retain) as folder:
+            rows.write.parquet(f"{folder}/rows")
 
     def clear(self) -> None:
         """Leave an empty table with its column types."""
@@ -159,15 +151,15 @@ class Table(OutputFolder):
         """Make existing Parquet data the whole content. It is neither copied nor ever changed."""
         source = Location(self.spark, parquet_path)
         absolute = source.file_system.resolvePath(source.hadoop_path).toString()
-        with self.new_write(LINK) as write:
-            Location(self.spark, f"{self.folder_of(write)}/source").create(absolute)
+        with self._new_generation(LINK, RETAINED_COPIES) as folder:
+            Location(self.spark, f"{folder}/source").create(absolute)
 
-    def append(self, rows: DataFrame, once: str = "") -> None:
-        """Add `rows`. Of several appends with the same `once` tag only the first takes effect."""
-        if once and any(write.tag == once for write in self.finished()):
-            return
-        with self.new_write(APPEND, once) as write:
-            self._write_change(rows, write)
+    def append(self, rows: DataFrame, once: Delivery | None = None) -> None:
+        """Add `rows`, unless the delivery `once` has been added before."""
+        current = self._current()
+        if not once or once.number > self._deliveries(current).get(once.source, -1):
+            tag = f"{once.source}-{once.number}" if once else ""
+            self._change(current, Write.after(current.changes, APPEND, tag), rows)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows` the whole content of `partitions`, emptying those that they lack."""
@@ -175,29 +167,112 @@ class Table(OutputFolder):
             raise ValueError(f"{self.path} has no partitions to replace")
         if not partitions:
             return
-        with self.new_write(REPLACE) as write:
-            self._write_change(rows, write)
-            for value in partitions:
-                piece = f"{self.path}/{self.partition_by}={value}/write={write.name}"
-                Location(self.spark, piece).make_folder()
+        current = self._current()
+        self._change(current, Write.after(current.changes, REPLACE), rows, partitions)
+        for folders in self._change_folders(self._current(), partitions).values():
+            for folder in set(folders).difference(_since_replacement(folders, RETAINED_COPIES)):
+                if Write.of(folder) in _own_changes:
+                    Location(self.spark, folder).remove()
+
+    def compact(self, retain: int = RETAINED_COPIES) -> None:
+        """Fold all changes into a full write of few files, keeping `retain` superseded copies."""
+        if self._current().changes:
+            self.overwrite(self.read().hint("rebalance"), retain)
+
+    def superseded(self) -> list[str]:
+        """What is left of overwritten, replaced and failed writes, for housekeeping to delete."""
+        current, location = self._current(), Location(self.spark, self.path)
+        generations = location.find("[0-9]*-*-*") + location.find("_done/*")
+        found = [f"{self.path}/{path}" for path in generations if _lost_to(current.base, path)]
+        if current.changes:
+            needed = set(chain(*map(_since_replacement, self._change_folders(current).values())))
+            unread = (path for path in self._all_changes(current.folder) if path not in needed)
+            found += [path for path in unread if _lost_to(current.changes[-1], path)]
+        return found
 
     def partitions_in(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to: one value per run or day, however many rows."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
-    def _write_change(self, rows: DataFrame, write: Write) -> None:
-        rows = conformed(rows, self.schema)
+    def _current(self) -> _Generation:
+        base = max(self._published(self.path), default=_NOTHING)
+        folder = f"{self.path}/{base.name}"
+        return _Generation(base, folder, self._published(folder))
+
+    def _published(self, folder: str) -> list[Write]:
+        return list(map(Write.of, Location(self.spark, folder).find("_done/*")))
+
+    def _publish(self, folder: str, write: Write) -> None:
+        Location(self.spark, f"{folder}/_done/{write.name}").create()
+        log.info("published %s in %s", write.name, self.path)
+
+    def _deliveries(self, generation: _Generation) -> dict[str, int]:
+        """The last delivery of each source. A generation inherits those of the one before."""
+        inherited = Location(self.spark, f"{generation.folder}/deliveries.json")
+        tags = (write.tag.rsplit("-", 1) for write in generation.changes if write.tag)
+        own = {source: int(number) for source, number in tags}
+        return json.loads(inherited.read_text()) | own if inherited.exists() else own
+
+    @contextmanager
+    def _new_generation(self, kind: str, retain: int) -> Iterator[str]:
+        previous = self._current()
+        write = Write.after([previous.base], kind)
+        folder = f"{self.path}/{write.name}"
+        _own_generations.add(folder)
+        yield folder
+        if deliveries := self._deliveries(previous):
+            Location(self.spark, f"{folder}/deliveries.json").create(json.dumps(deliveries))
+        self._publish(self.path, write)
+        kept = [_NOTHING, *self._published(self.path)][-1 - retain :]
+        for name in Location(self.spark, self.path).find("[0-9]*-*-*"):
+            if Write.of(name) not in kept and self._is_wholly_own(f"{self.path}/{name}"):
+                Location(self.spark, f"{self.path}/{name}").remove()
+                Location(self.spark, f"{self.path}/_done/{name}").remove()
+
+    def _is_wholly_own(self, folder: str) -> bool:
+        return folder in _own_generations and _own_changes.issuperset(
+            map(Write.of, self._all_changes(folder))
+        )
+
+    def _change(
+        self, current: _Generation, write: Write, rows: DataFrame, emptied: Iterable[Partition] = ()
+    ) -> None:
+        if not Location(self.spark, current.folder).exists():
+            _own_generations.add(current.folder)
+        _own_changes.add(write)
+        rows, changes = conformed(rows, self.schema), f"{current.folder}/changes"
         if self.partition_by:
             writer = rows.withColumn("write", F.lit(write.name)).write
-            writer.parquet(self.path, mode="append", partitionBy=[self.partition_by, "write"])
+            writer.parquet(changes, mode="append", partitionBy=[self.partition_by, "write"])
         else:
-            rows.write.parquet(self.folder_of(write))
+            rows.write.parquet(f"{changes}/write={write.name}")
+        for value in emptied:
+            piece = f"{changes}/{self.partition_by}={value}/write={write.name}"
+            Location(self.spark, piece).make_folder()
+        self._publish(current.folder, write)
+        if self.max_changes and int(write.number) >= self.max_changes:
+            self.compact()
+
+    def _all_changes(self, folder: str, partitions: Collection[Partition] | None = None) -> list[str]:
+        values = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
+        level = f"{self.partition_by}={values}/" if self.partition_by else ""
+        found = Location(self.spark, folder).find(f"changes/{level}write=*")
+        return [f"{folder}/{path}" for path in found]
+
+    def _change_folders(
+        self, generation: _Generation, partitions: Collection[Partition] | None = None
+    ) -> dict[str, list[str]]:
+        """The folders of the published changes to each partition, oldest first."""
+        published, folders = set(generation.changes), {}
+        for folder in self._all_changes(generation.folder, partitions) if published else []:
+            if Write.of(folder) in published:
+                folders.setdefault(folder.split("/")[-2].partition("=")[2], []).append(folder)
+        return folders
 
-    def _source_of(self, write: Write) -> str:
-        folder = self.folder_of(write)
-        if write.kind == LINK:
-            return Location(self.spark, f"{folder}/source").read_text()
-        return folder
+    def _source_of(self, generation: _Generation) -> str:
+        if generation.base.kind == LINK:
+            return Location(self.spark, f"{generation.folder}/source").read_text()
+        return f"{generation.folder}/rows"
 
     def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)
@@ -207,25 +282,12 @@ class Table(OutputFolder):
         return self.spark.range(0).limit(0).select().to(self.schema)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with `rows`, all or nothing, and read it back."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable())
-    table.overwrite(rows)
-    return table.read()
-
-
-def publish_files(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
-    """Replace the output at `path` with `rows` in any of Spark's formats; return its folder."""
-    output = OutputFolder(rows.sparkSession, path)
-    with output.new_write() as write:
-        rows.write.save(output.folder_of(write), file_format, **options)
-    return output.folder_of(write)
+def _since_replacement(folders: list[str], earlier: int = 0) -> list[str]:
+    """A partition's folders from its last replacement on, or from so many `earlier` ones."""
+    starts = [place for place, folder in enumerate(folders) if Write.of(folder).kind == REPLACE]
+    return folders[starts[-1 - earlier] :] if len(starts) > earlier else folders
 
 
-def latest_write(spark: SparkSession, path: str) -> str:
-    """The folder with the current files of an output that is always replaced as a whole."""
-    output = OutputFolder(spark, path)
-    writes = output.current()
-    if not writes:
-        raise FileNotFoundError(f"nothing has been published at {path}")
-    return output.folder_of(writes[-1])
+def _lost_to(published: Write, path: str) -> bool:
+    """Whether `path` belongs to another write that cannot be under way any more."""
+    return Write.of(path) != published and Write.of(path).number <= published.number

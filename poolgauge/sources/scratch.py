@@ -76,8 +76,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
 def _release(spark: SparkSession, folder: str) -> None:
     if folder in _own_folders:
         _own_folders.remove(folder)
-        location = Location(spark, folder)
-        location.file_system.delete(location.hadoop_path, True)
+        Location(spark, folder).remove()
 
 
 def _scratch_root(spark: SparkSession) -> str:

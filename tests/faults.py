@@ -1,24 +1,40 @@
 """Stopping a job at its most awkward moment."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
+from poolgauge.sources import outputs, publishing
 from poolgauge.sources.filesystem import Location
 
 
 @contextmanager
-def stopping_before(table_path: str) -> Iterator[None]:
-    """Expect the block to die after writing files to a table and before publishing them."""
-    create = Location.create
+def stopping_before(path: str) -> Iterator[None]:
+    """Expect the block to die after writing files for a table or output, before they count."""
+    create, move_to = Location.create, Location.move_to
 
     def create_or_stop(location: Location, text: str = "") -> None:
-        if location.hadoop_path.toString().startswith(f"{table_path}/_done/"):
+        if re.match(rf"{re.escape(path)}/([^/]+/)?_done/", location.hadoop_path.toString()):
             raise OSError("stopped for the test")
         create(location, text)
 
-    with patch.object(Location, "create", create_or_stop):
-        with pytest.raises(Exception, match="stopped for the test"):
-            yield
+    def move_or_stop(location: Location, target: Location) -> None:
+        if target.hadoop_path.toString() == path and "/draft-" in location.hadoop_path.toString():
+            raise OSError("stopped for the test")
+        move_to(location, target)
+
+    with (
+        patch.object(Location, "create", create_or_stop),
+        patch.object(Location, "move_to", move_or_stop),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
+        yield
+
+
+def as_a_new_process() -> None:
+    """Forget which files this process has made."""
+    for made in (outputs._own_generations, outputs._own_changes, publishing._own_editions):
+        made.clear()

@@ -10,6 +10,8 @@ from poolgauge.cli import main
 from poolgauge.sources.history import History
 from poolgauge.sources.tables import Tables
 from poolgauge.streaming.reports import LatestPoolState
+from tests.faults import as_a_new_process
+from tests.rows import five_pools, listed
 
 
 @pytest.fixture
@@ -40,11 +42,33 @@ def test_continuing_an_archive_from_snapshot_to_reloaded_export(spark, run, smal
 
 
 def test_a_query_is_published_in_the_chosen_format(run, small_estate, tmp_path):
-    line = f"query growth_rate --data {small_estate} --output {tmp_path} --format csv"
-    earlier, latest = run(line), run(line)
-    (file,) = Path(latest).glob("*.csv")
+    line = f"query growth_rate --data {small_estate} --output {tmp_path}/rates --format csv"
+    run(line)
+    as_a_new_process()
+    (file,) = Path(run(line)).glob("*.csv")
     assert next(csv.DictReader(file.read_text().splitlines())).keys() >= {"name", "mb_per_day"}
-    assert run(f"superseded --table {tmp_path}") == earlier
+    assert Path(run(f"superseded --output {tmp_path}")).parent == tmp_path / "_rates"
+
+
+def test_a_flat_forecast_uses_collected_and_loaded_readings_together(spark, run, tmp_path):
+    pools, runs = five_pools(spark)
+    history = History(spark, f"{tmp_path}/history").load(runs, pools)
+    for year in (2021, 2022):
+        (tmp_path / f"{year}.csv").write_text(f"FRA,{year}-01-01 00:00:00,5000,0,0,2000\n")
+    run(f"load --append --reports {tmp_path}/2021.csv --history {history.folder}")
+    for _ in range(2):
+        run(f"backfill --reports {tmp_path}/2022.csv --history {history.folder}")
+    assert history.pool_history.read().count() == 15 + 2
+
+    report = spark.read.parquet(run(f"forecast --flat --data {history.folder} --output {tmp_path}/f"))
+    days = [day for (day,) in listed(report, "s_timestamp")]
+    assert days[:5] == ["2021-01-01", "2022-01-01", "2023-01-29", "2023-02-08", "2023-02-28"]
+
+
+def test_a_custom_report_has_the_callers_header(run, small_estate, tmp_path):
+    columns = "pool_snapshots Pool=name snaptime Spare,MB=free_mb-usable_file_mb"
+    folder = run(f"report {columns} --data {small_estate} --output {tmp_path}/spare.csv")
+    assert min(Path(folder).glob("*.csv")).read_text().startswith('Pool,snaptime,"Spare,MB"\n')
 
 
 def test_a_stream_catches_up_and_ends(spark, run, small_estate, tmp_path):

@@ -11,9 +11,8 @@ from poolgauge.jobs.nightly import run_nightly
 from poolgauge.operators.reports import daily_pool_report
 from poolgauge.sources.csv_files import read_csv_records
 from poolgauge.sources.history import History
-from poolgauge.sources.outputs import latest_write
 from poolgauge.sources.tables import LiveSources, Tables
-from tests.faults import stopping_before
+from tests.faults import as_a_new_process, stopping_before
 from tests.rows import (
     at,
     bag,
@@ -122,16 +121,16 @@ def test_the_schedule_starts_an_hour_after_it_is_set_up():
 
 def test_a_restarted_nightly_run_finishes_without_a_second_snapshot(spark, history, tmp_path):
     output = f"{tmp_path}/output"
-    with stopping_before(f"{output}/capacity_forecast"):
+    with stopping_before(f"{output}/capacity_forecast.csv"):
         run_nightly(live_sources(spark), history.folder, output, NIGHT)
     digest = run_nightly(live_sources(spark), history.folder, output, NIGHT)
 
     assert listed(digest) == [("DATA", 5, 1000, 500, 500, 4, -800)]
     assert sizes(history)[-1] == (5, 1, 4)
-    for export, rows in {"daily_pool_report": 1, "daily_file_report": 4, "pool_history": 1}.items():
-        records = read_csv_records(spark, f"{output}/{export}")
+    for export, rows in {"daily_pool": 1, "daily_file": 4, "pool_history": 1}.items():
+        records = read_csv_records(spark, f"{output}/{export}.csv")
         assert records.where(F.col("line").contains("2023-03-12 02:30:00")).count() == rows
-    forecast = spark.read.parquet(latest_write(spark, f"{output}/capacity_forecast"))
+    forecast = spark.read.csv(f"{output}/capacity_forecast.csv", header=True)
     assert bag(forecast, "name", "max_timestamp") == {("DATA", "2024-03-12"): 8}
 
 
@@ -156,9 +155,30 @@ def test_thinning_keeps_the_daily_reports_and_appears_all_at_once(spark, history
     assert sorted(Path(history.folder).rglob("*")) == files_before
 
 
-def test_compaction_keeps_every_row_and_deletes_nothing(spark, history):
+def test_compaction_keeps_every_row_and_deletes_nothing_of_an_earlier_process(spark, history):
     history.pool_snapshots.append(pool_rows(spark, pool("LATE", 3, number=9)))
-    before = bag(history.pool_snapshots.read())
-    unused = upkeep.compact_history(history)
-    assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
+    before, files = bag(history.pool_snapshots.read()), list(Path(history.folder).rglob("*"))
+    as_a_new_process()
+    unused = upkeep.compact_history(history, retain=0)
+    assert len(unused) == 2 and all(Path(path).exists() for path in [*unused, *files])
     assert bag(history.pool_snapshots.read()) == before
+
+
+def test_delivered_runs_survive_a_stopped_compaction_and_a_replay(spark, tmp_path):
+    history, (pools, runs) = History(spark, str(tmp_path)), five_pools(spark)
+    files = file_rows(spark, *(stored_file(run, bytes=2**62) for run in (1, 2, 2, 2, 9)))
+    for delivered in ("snap_id = 1", "snap_id IN (2, 3)"):
+        history.append_runs(runs.where(delivered), pools, files)
+    with stopping_before(history.pool_snapshots.path):
+        upkeep.compact_history(history, retain=0)
+    assert sizes(history) == [(1, 4, 1), (2, 4, 3), (3, 3, 0)]
+
+    assert upkeep.compact_history(history, retain=0) == []
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert history.append_runs(runs, pools, files) == [4]
+    assert sorted(listed(upkeep.run_totals(history).drop("snap_timestamp"))) == [
+        (1, 4, 1, 11_450, 2**62),
+        (2, 4, 3, 11_440, 3 * 2**62),
+        (3, 3, 0, 11_400, 0),
+        (4, 4, 0, 13_800, 0),
+    ]

@@ -10,7 +10,7 @@ from poolgauge.operators.report_lines import (
     valid_readings,
 )
 from poolgauge.schemas import POOL_HISTORY, REPORT_LINES
-from poolgauge.sources.outputs import Table, latest_write
+from poolgauge.sources.outputs import Table
 from poolgauge.sources.report_files import read_report_files
 from tests.faults import stopping_before
 from tests.rows import at, bag, five_pools, frame, listed
@@ -90,7 +90,7 @@ def test_an_export_loads_whole_unless_the_start_pattern_is_asked_for(spark, tabl
 def test_only_bad_lines_after_the_start_are_quarantined(spark, table, tmp_path):
     lines = report(spark, "banner", GOOD, "BEGIN", "", GOOD, "footer")
     loads.load_reports(lines, table, f"{tmp_path}/quarantine", start="^BEGIN")
-    quarantine = spark.read.parquet(latest_write(spark, f"{tmp_path}/quarantine"))
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert sorted(listed(quarantine, "line_no", "line_text")) == [(3, "BEGIN"), (6, "footer")]
     assert listed(table.read()) == [READING]
 
@@ -102,6 +102,22 @@ def test_a_stopped_load_leaves_the_earlier_table(spark, table, tmp_path):
     assert listed(table.read()) == [READING]
 
 
+def test_appended_loads_add_every_line_once_despite_a_stop(spark, table, tmp_path):
+    quarantine = Table(spark, f"{tmp_path}/quarantine", loads.REJECTED_LINES)
+    table.overwrite(frame(spark, POOL_HISTORY, [READING]))
+    stored_files = set(table.read().inputFiles())
+    first, second = report(spark, "banner", GOOD), report(spark, GOOD, GOOD, "footer")
+    loads.append_reports(first, table, quarantine)
+    with stopping_before(table.path):
+        loads.append_reports(second, table, quarantine)
+    assert bag(table.read()) == {READING: 2}
+
+    for lines in (second, first):
+        loads.append_reports(lines, table, quarantine)
+    assert bag(table.read()) == {READING: 4} and stored_files < set(table.read().inputFiles())
+    assert sorted(listed(quarantine.read(), "line_text")) == [("banner",), ("footer",)]
+
+
 def test_backfill_never_overwrites_and_inserts_nothing_the_second_time(spark, table):
     stored = ("DATA", at("2023-03-12 02:30:00.7"), 1, 1, 1, 1)
     table.overwrite(frame(spark, POOL_HISTORY, [stored, stored]))

@@ -3,7 +3,6 @@
 from poolgauge.jobs import merges
 from poolgauge.schemas import POOL_FEED, SRC_FILE
 from poolgauge.sources.history import History
-from poolgauge.sources.outputs import latest_write
 from tests.rows import (
     at,
     bag,
@@ -41,7 +40,7 @@ def test_the_last_message_replaces_every_row_of_its_key(spark, tmp_path):
     again = merges.merge_pool_feed(history, feed, quarantine)
     assert bag(again.drop("outcome")) == bag(merged.drop("outcome"))
     assert dict(listed(history.snapshots.read())) == {1: at("2023-01-01"), 2: at("2023-01-02")}
-    assert listed(spark.read.parquet(latest_write(spark, quarantine)), "feed_id") == [(5,)]
+    assert listed(spark.read.parquet(quarantine), "feed_id") == [(5,)]
 
 
 def test_a_refreshed_report_equals_a_rebuilt_one(spark, tmp_path):
@@ -60,6 +59,16 @@ def test_a_refreshed_report_equals_a_rebuilt_one(spark, tmp_path):
     assert bag(refreshed.table.read()) == bag(rebuilt.table.read())
 
 
+def test_a_run_without_pools_still_overtakes_the_earlier_run_of_its_day(spark, tmp_path):
+    pools = pool_rows(spark, pool("DATA", 1))
+    runs = headers(spark, {1: "2023-01-01 06:00", 2: "2023-01-01 18:00"})
+    report, rows = merges.StoredDailyPoolReport(spark, str(tmp_path)), []
+    for snap_id in (1, 2, 1):
+        report.apply(pools, runs, snap_id)
+        rows.append(report.table.read().count())
+    assert rows == [1, 0, 0]
+
+
 def test_the_register_marks_changes_and_keeps_dropped_files(spark, tmp_path):
     def merge(spaces: dict[int, int | None]) -> dict[int, tuple]:
         rows = [stored_file(None, number) | {"space": space} for number, space in spaces.items()]

@@ -1,4 +1,4 @@
-"""Tables that change all at once or not at all, and scratch space."""
+"""Tables and outputs that change all at once or not at all, and scratch space."""
 
 from datetime import date
 from pathlib import Path
@@ -9,8 +9,11 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from poolgauge.schemas import DATE, LONG, TEXT, schema_of
-from poolgauge.sources.outputs import Table, latest_write
+from poolgauge.sources.filesystem import Location
+from poolgauge.sources.outputs import Delivery, Table
+from poolgauge.sources.publishing import publish, publish_files, publishing, superseded_outputs
 from poolgauge.sources.scratch import release_scratch, scratch_folder, stage
+from tests.faults import as_a_new_process, stopping_before
 from tests.rows import frame, listed
 
 SCHEMA = schema_of(note=TEXT, run=LONG)
@@ -31,11 +34,9 @@ def content(rows) -> str:
     return " ".join(sorted(f"{note}{run}" for note, run in listed(rows)))
 
 
-def test_an_unwritten_table_is_empty_and_typed(spark, table):
+def test_an_unwritten_table_is_empty_and_typed(table):
     assert not table.exists()
     assert (table.read().schema, table.read().count()) == (SCHEMA, 0)
-    with pytest.raises(FileNotFoundError):
-        latest_write(spark, table.path)
 
 
 def test_changes_apply_in_order(table, notes):
@@ -76,10 +77,10 @@ def test_a_table_can_be_rewritten_from_itself_under_a_reader(table, notes):
 
 
 def test_a_tagged_append_happens_once_even_across_a_rewrite(table, notes):
-    table.append(notes(a=1), once="query-7")
+    table.append(notes(a=1), once=Delivery("some-query", 7))
     table.overwrite(table.read())
-    table.append(notes(a=1), once="query-7")
-    table.append(notes(a=1), once="query-70")
+    table.append(notes(a=1), once=Delivery("some-query", 7))
+    table.append(notes(a=1), once=Delivery("some-query", 70))
     assert content(table.read()) == "a1 a1"
 
 
@@ -97,15 +98,75 @@ def test_linked_data_is_neither_copied_nor_changed(spark, table, notes, tmp_path
     assert content(spark.read.parquet(f"{tmp_path}/archive")) == "a1 b2"
 
 
-def test_superseded_folders_are_exactly_those_no_longer_read(table, notes):
+def test_superseded_paths_hold_exactly_the_files_no_longer_read(table, notes):
     table.append(notes(a=1))
     table.overwrite(notes(b=1))
     table.append(notes(c=2, d=3))
     table.replace(notes(e=2), [2])
-    read = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}
-    on_disk = set(map(str, Path(table.path).rglob("write=*")))
+    read = {Path(file.removeprefix("file://")) for file in table.read().inputFiles()}
+    on_disk = set(Path(table.path).rglob("*.parquet"))
     assert (len(on_disk), len(read)) == (5, 3)
-    assert set(table.superseded()) == on_disk - read
+    listed_files = {file for path in table.superseded() for file in Path(path).rglob("*.parquet")}
+    assert listed_files == on_disk - read
+
+
+@pytest.mark.parametrize("rewrite", [Table.overwrite, lambda t, r: t.replace(r, [1])])
+def test_only_its_own_superseded_copies_are_removed_by_a_process(table, notes, rewrite):
+    rewrite(table, notes(earlier=1))
+    [of_earlier_process] = Path(table.path).rglob("*.parquet")
+    as_a_new_process()
+    for _ in range(4):
+        rewrite(table, notes(a=1))
+    assert of_earlier_process.exists() and len(list(Path(table.path).rglob("*.parquet"))) == 3
+
+
+def test_after_ten_thousand_writes_a_compacted_table_lists_as_little_as_a_new_one(
+    table, notes, monkeypatch
+):
+    table.append(notes(a=1), once=Delivery("stream", 0))
+    as_a_new_process()
+    # These markers are made up for the test. They stand for appends without rows.
+    [markers] = Path(table.path).glob("*/_done")
+    for number in range(2, 10_001):
+        (markers / f"{number:08}-append-00000000-stream-{number}").touch()
+    table.compact()
+
+    find, found = Location.find, []
+    monkeypatch.setattr(Location, "find", lambda *call: found.extend(find(*call)) or find(*call))
+    for number in (0, 10_000, 10_001):
+        table.append(notes(b=2), once=Delivery("stream", number))
+    assert content(table.read()) == "a1 b2"
+    assert len(found) < 10
+
+
+def test_a_table_can_compact_itself(spark, tmp_path, notes):
+    table = Table(spark, str(tmp_path), SCHEMA, max_changes=3)
+    for run in range(7):
+        table.append(notes(a=run))
+    assert (table.read().count(), len(table.read().inputFiles())) == (7, 2)
+
+
+def test_outputs_change_together_and_leave_other_files_alone(spark, notes, tmp_path):
+    def publish_both(**runs: int) -> None:
+        with publishing(spark) as together:
+            for name in ("one", "two"):
+                publish_files(notes(**runs), f"{tmp_path}/{name}", "parquet", together)
+
+    (tmp_path / "mine.txt").touch()
+    publish_both(a=1)
+    as_a_new_process()
+    publish_both(b=2)
+    publish_both(c=3)
+    with stopping_before(f"{tmp_path}/two"):
+        publish_both(d=4)
+
+    assert content(spark.read.parquet(f"{tmp_path}/one", f"{tmp_path}/two")) == "c3 c3"
+    assert content(spark.read.parquet(*superseded_outputs(spark, str(tmp_path)))) == "a1 a1"
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    for foreign in (tmp_path, tmp_path / "mine.txt"):
+        with pytest.raises(FileExistsError):
+            publish(notes(e=5), str(foreign))
+    assert (tmp_path / "mine.txt").exists()
 
 
 def test_steps_are_written_to_the_shared_folder_and_only_they_are_removed(spark):
