@@ -2,7 +2,8 @@
 
 `pools` has `name`, `total_mb` and `usable_file_mb`. Its rows get their time from the headers in
 `snapshots`. Without headers it is a flat history, such as loaded report files or the feed, whose
-rows carry their own `snap_timestamp`.
+rows carry their own `snap_timestamp`. Where `series` is an argument, those columns identify a pool
+in place of `name`, and `ends_per` names the columns of a site that has its own first and last time.
 """
 
 from collections.abc import Sequence
@@ -26,23 +27,29 @@ from poolgauge.functions.times import (
     whole_seconds,
 )
 from poolgauge.operators.readings import complete_readings, endpoint_readings, pool_history
+from poolgauge.sources.scratch import stage
 
 HORIZON_MONTHS = (3, 6, 12)
+BY_NAME = ("name",)
 
 # Growth in MB a day, and a shortfall in MB, below which planning treats them as none.
 _NEGLIGIBLE_MB = 0.001
 
 
-def usage_lines(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def usage_lines(
+    pools: DataFrame, snapshots: DataFrame | None = None, series: Sequence[str] = BY_NAME
+) -> DataFrame:
     """Each pool's `line`: its used space fitted on whole epoch seconds. Also runs on a stream."""
     history = pool_history(pools, snapshots, second=epoch_seconds("snap_timestamp"))
-    return history.groupBy("name").agg(_usage_line())
+    return history.groupBy(*series).agg(_usage_line())
 
 
-def linear_trend(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def linear_trend(
+    pools: DataFrame, snapshots: DataFrame | None = None, series: Sequence[str] = BY_NAME
+) -> DataFrame:
     """Each pool's growth in MB a day and its line's value in 1970. Also runs on a stream."""
-    return usage_lines(pools, snapshots).select(
-        "name",
+    return usage_lines(pools, snapshots, series).select(
+        *series,
         F.col("line.points").alias("readings"),
         (F.col("line.slope") * SECONDS_PER_DAY).alias("slope_mb_per_day"),
         line_at("line", F.lit(0)).alias("intercept_mb"),
@@ -54,6 +61,7 @@ def horizon_forecast(
     snapshots: DataFrame | None = None,
     months: Sequence[int] = HORIZON_MONTHS,
     zone: str = "UTC",
+    series: Sequence[str] = BY_NAME,
 ) -> DataFrame:
     """Project each pool's used space to each horizon, in one pass over its readings.
 
@@ -62,37 +70,18 @@ def horizon_forecast(
     history's clock: `forecast_timestamp` is shifted on that clock, while the line is fitted and
     read (at `target_epoch`) in UTC, where daylight saving does not bend it.
     """
-    clocks = {"local": F.col("snap_timestamp"), "utc": to_utc("snap_timestamp", zone)}
-    shifted = {
-        f"{clock}_{ahead}": add_months_sticky(time, ahead)
-        for clock, time in clocks.items()
-        for ahead in months
-    }
-    horizons = [
-        F.struct(
-            F.lit(ahead).alias("months"),
-            whole_seconds(F.max(f"local_{ahead}")).alias("forecast_timestamp"),
-            epoch_seconds(F.max(f"utc_{ahead}")).alias("target_epoch"),
-        )
-        for ahead in months
-    ]
-    return (
-        pool_history(pools, snapshots, second=epoch_seconds(clocks["utc"]), **shifted)
-        .groupBy("name")
-        .agg(_usage_line(), F.array(horizons).alias("horizons"))
-        .select("name", F.inline("horizons"), "line")
-        .withColumn("forecasted_space", line_at("line", "target_epoch"))
-        .drop("line")
-    )
+    return _projections(_fitted_series(pools, snapshots, months, zone, series), series)
 
 
-def one_year_forecast(pools: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def one_year_forecast(
+    pools: DataFrame, snapshots: DataFrame | None = None, series: Sequence[str] = BY_NAME
+) -> DataFrame:
     """Project every pool a calendar year past its own last reading; `rows` counts its input."""
     time = F.col("snap_timestamp")
     seconds = {"second": epoch_seconds(time), "year_later": epoch_seconds(add_years(time))}
     return (
         pool_history(pools, snapshots, **seconds)
-        .groupBy("name")
+        .groupBy(*series)
         .agg(
             F.count("*").alias("rows"),
             add_years(F.max(time)).alias("forecast_year"),
@@ -102,7 +91,11 @@ def one_year_forecast(pools: DataFrame, snapshots: DataFrame | None = None) -> D
 
 
 def endpoint_growth(
-    pools: DataFrame, snapshots: DataFrame | None = None, keep: Sequence[str] = ()
+    pools: DataFrame,
+    snapshots: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    series: Sequence[str] = BY_NAME,
+    ends_per: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each pool's readings at the history's first and last time, as `opening` and `closing`.
 
@@ -110,13 +103,12 @@ def endpoint_growth(
     row. Readings that share one of the times each give a pairing, if they differ in their sizes or
     in the columns to `keep`.
     """
-    sizes = ["total_mb", "usable_file_mb", space_used().alias("used")]
-    reading = F.struct("snap_timestamp", *sizes, *keep)
-    days = days_between("closing.snap_timestamp", "opening.snap_timestamp")
+    reading = _end_reading(*keep)
+    days, growth = _growth(F.col("opening"), F.col("closing"))
     return (
-        endpoint_readings(pool_history(pools, snapshots))
-        .where(F.isnotnull("name"))
-        .groupBy("name")
+        endpoint_readings(pool_history(pools, snapshots), ends_per)
+        .dropna(subset=list(series))
+        .groupBy(*series)
         # A set has at most one entry for each run that began in that very microsecond.
         .agg(
             F.collect_set(F.when(F.col("is_first"), reading)).alias("opening"),
@@ -124,9 +116,7 @@ def endpoint_growth(
         )
         .withColumn("opening", F.explode("opening"))
         .withColumn("closing", F.explode("closing"))
-        .withColumns(
-            {"days_measured": days, "growth_mb": F.col("closing.used") - F.col("opening.used")}
-        )
+        .withColumns({"days_measured": days, "growth_mb": growth})
     )
 
 
@@ -143,26 +133,58 @@ def growth_rate(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def fill_date(
-    pools: DataFrame, snapshots: DataFrame | None = None, rate_offsets: Sequence[int] = (1,)
+    pools: DataFrame,
+    snapshots: DataFrame | None = None,
+    rate_offsets: Sequence[int] = (1,),
+    series: Sequence[str] = BY_NAME,
+    ends_per: Sequence[str] = (),
 ) -> DataFrame:
     """The day each pool fills if it keeps its average growth between the endpoints.
 
     Each offset, in MB a day, is added to that growth; 1 gives even a flat pool a date. A shrinking
     pool's date lies in the past. A date that cannot be computed is null and stops no other pool.
     """
+    filled_date = _filled_date(F.col("opening"), F.col("closing"), F.col("rate_offset"))
     return (
-        endpoint_growth(pools, snapshots)
+        endpoint_growth(pools, snapshots, series=series, ends_per=ends_per)
         .withColumn("rate_offset", F.explode(F.lit(list(rate_offsets))))
         .select(
-            "name",
+            *series,
             "rate_offset",
             F.col("closing.total_mb").alias("max_total_mb"),
-            _filled_date(F.col("rate_offset")).alias("filled_date"),
+            filled_date.alias("filled_date"),
         )
         .distinct()
     )
 
 
+def fill_date_track_record(readings: DataFrame, rate_offset: int = 1) -> DataFrame:
+    """The fill date as it was predicted on each day, from that day's reading and the pool's first.
+
+    `moved_days` is its change since the reading before, and `error_days` how far it lies after the
+    `actual_full_day`: the next day on which no room was left. `readings` are daily readings, of
+    which the offline ones are skipped.
+    """
+    forwards = Window.partitionBy("name").orderBy("snap_day")
+    backwards = Window.partitionBy("name").orderBy(F.desc("snap_day"))
+    full_day = F.when(F.col("usable_file_mb") <= 0, F.col("snap_day"))
+    return (
+        readings.where(is_online())
+        .withColumn("actual_full_day", F.min(full_day).over(backwards))
+        .withColumn("opening", F.first(_end_reading()).over(forwards))
+        .where("snap_timestamp > opening.snap_timestamp")
+        .withColumn("filled_date", _filled_date(F.col("opening"), _end_reading(), rate_offset))
+        .select(
+            "name",
+            "snap_day",
+            "filled_date",
+            F.datediff("filled_date", F.lag("filled_date").over(forwards)).alias("moved_days"),
+            "actual_full_day",
+            F.datediff("filled_date", "actual_full_day").alias("error_days"),
+        )
+    )
+
+
 def usage_timeline(
     pools: DataFrame,
     snapshots: DataFrame | None = None,
@@ -208,26 +230,39 @@ def capacity_forecast(
 
     It covers the pools read at both ends of the history. Space left is measured against the
     pool's latest size. Dates are text, and rows are ordered by name and day.
+
+    The history is read three times: for the lines, to sample the sort, and for the timeline.
     """
-    # Every reported pool is read at both ends and shifting never reorders days, so the report's
-    # range follows from the endpoints without another pass over the timeline.
-    last_horizon = add_months_to_day(day_of("closing.snap_timestamp"), max(months))
-    outlook = F.struct(
-        day_text("opening.snap_timestamp").alias("min_timestamp"),
-        day_text(last_horizon).alias("max_timestamp"),
-        F.col("closing.total_mb").alias("max_total_mb"),
-        day_text(_filled_date(F.lit(rate_offset))).alias("filled_date"),
+    fitted = stage(_fitted_series(pools, snapshots, months, zone, BY_NAME)).rows
+    first = fitted.agg(F.min("first_read_at")).scalar()
+    last = fitted.agg(F.max("last_read_at")).scalar()
+    projected = _projections(fitted, BY_NAME).select(
+        "name",
+        F.col("forecast_timestamp").alias("snap_timestamp"),
+        truncate_number("forecasted_space").alias("space_used"),
     )
-    outlooks = endpoint_growth(pools, snapshots).select("name", outlook.alias("outlook"))
 
-    # The outlooks travel with the timeline through its one shuffle, which saves a join.
-    timeline = usage_timeline(pools.where(F.isnotnull("name")), snapshots, months, zone)
+    # A reading at either end gets a second row, which brings it through the timeline's one shuffle.
+    time = F.col("snap_timestamp")
+    is_first, is_last = (time == first).alias("is_first"), (time == last).alias("is_last")
+    also_as_end = F.array(F.lit(None), _end_reading(is_first, is_last))
+    roles = F.explode_outer(F.when((time == first) | (time == last), also_as_end))
+    actual = pool_history(pools, snapshots).select(
+        "name", time, space_used().alias("space_used"), roles.alias("end")
+    )
+    if snapshots is None:
+        # A flat history may repeat a line without limit, and a pool's rows meet in one task.
+        actual = actual.withColumn("snap_timestamp", day_of(time).cast("timestamp_ntz")).distinct()
+    timeline = actual.unionByName(projected, allowMissingColumns=True).where(F.isnotnull("name"))
+
+    of_pool, outlooks = Window.partitionBy("name"), _outlooks(max(months), rate_offset)
     return (
-        timeline_by_day(timeline.unionByName(outlooks, allowMissingColumns=True))
-        .withColumn("outlooks", F.collect_list("outlook").over(Window.partitionBy("name")))
-        .where(F.isnull("outlook"))
+        timeline_by_day(timeline)
+        .withColumn("openings", F.collect_list(F.expr("if(end.is_first, end, NULL)")).over(of_pool))
+        .withColumn("outlooks", F.collect_list(outlooks).over(of_pool))
+        .where(F.isnull("end"))
         .sortWithinPartitions("name", F.asc_nulls_last("snap_day"))
-        .select("name", "snap_day", "space_used", F.inline("outlooks"))
+        .select("name", "snap_day", "space_used", F.inline(F.array_distinct(F.flatten("outlooks"))))
         .select(
             "name",
             day_text("snap_day").alias("s_timestamp"),
@@ -298,11 +333,82 @@ def _usage_line() -> Column:
     return fit_line(space_used(), "second").alias("line")
 
 
-def _filled_date(rate_offset: Column) -> Column:
+def _fitted_series(
+    pools: DataFrame,
+    snapshots: DataFrame | None,
+    months: Sequence[int],
+    zone: str,
+    series: Sequence[str],
+) -> DataFrame:
+    """One row per pool from one pass: its line, its horizons and the times that it spans."""
+    clocks = {"local": F.col("snap_timestamp"), "utc": to_utc("snap_timestamp", zone)}
+    shifted = {
+        f"{clock}_{ahead}": add_months_sticky(time, ahead)
+        for clock, time in clocks.items()
+        for ahead in months
+    }
+    horizons = [
+        F.struct(
+            F.lit(ahead).alias("months"),
+            whole_seconds(F.max(f"local_{ahead}")).alias("forecast_timestamp"),
+            epoch_seconds(F.max(f"utc_{ahead}")).alias("target_epoch"),
+        )
+        for ahead in months
+    ]
+    return (
+        pool_history(pools, snapshots, second=epoch_seconds(clocks["utc"]), **shifted)
+        .groupBy(*series)
+        .agg(
+            _usage_line(),
+            F.array(horizons).alias("horizons"),
+            F.min("snap_timestamp").alias("first_read_at"),
+            F.max("snap_timestamp").alias("last_read_at"),
+        )
+    )
+
+
+def _projections(fitted: DataFrame, series: Sequence[str]) -> DataFrame:
+    return (
+        fitted.select(*series, F.inline("horizons"), "line")
+        .withColumn("forecasted_space", line_at("line", "target_epoch"))
+        .drop("line")
+    )
+
+
+def _outlooks(months_ahead: int, rate_offset: int) -> Column:
+    """For a closing `end`, what the report shows for its pairing with each of the `openings`."""
+    closing = F.col("end")
+
+    def outlook(opening: Column) -> Column:
+        # Every reported pool is read at both ends and shifting never reorders days, so the report's
+        # range follows from the ends without another pass over the timeline.
+        last_horizon = add_months_to_day(day_of(closing["snap_timestamp"]), months_ahead)
+        return F.struct(
+            day_text(opening["snap_timestamp"]).alias("min_timestamp"),
+            day_text(last_horizon).alias("max_timestamp"),
+            closing["total_mb"].alias("max_total_mb"),
+            day_text(_filled_date(opening, closing, rate_offset)).alias("filled_date"),
+        )
+
+    return F.when(closing["is_last"], F.transform("openings", outlook))
+
+
+def _end_reading(*more: Column | str) -> Column:
+    used = space_used().alias("used")
+    return F.struct("snap_timestamp", "total_mb", "usable_file_mb", used, *more)
+
+
+def _growth(opening: Column, closing: Column) -> tuple[Column, Column]:
+    """The calendar days and the MB between two end readings."""
+    days = days_between(closing["snap_timestamp"], opening["snap_timestamp"])
+    return days, closing["used"] - opening["used"]
+
+
+def _filled_date(opening: Column, closing: Column, rate_offset: Column | int) -> Column:
+    days, growth = _growth(opening, closing)
+    days = F.when(days != 0, days.cast("long"))
     # Scaling the offset up, rather than the growth down, keeps a zero divisor exactly zero.
-    days = F.nullif("days_measured", F.lit(0)).cast("long")
     days_left = F.try_divide(
-        F.col("closing.usable_file_mb").cast("double") * days,
-        F.col("growth_mb") + rate_offset * days,
+        closing["usable_file_mb"].cast("double") * days, growth + rate_offset * days
     )
-    return add_fractional_days(day_of("closing.snap_timestamp"), days_left)
+    return add_fractional_days(day_of(closing["snap_timestamp"]), days_left)

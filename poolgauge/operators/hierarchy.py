@@ -63,14 +63,16 @@ def folder_walks(
     """Every walk to a place with entries in it: their `parent_index`, and the `levels` above them.
 
     Only entries with children take part, so the files, which are most of a catalog, are never
-    shuffled level by level. A repeated folder repeats all walks through it, unless
-    `repeat_folders` is off. Raises `CatalogTooDeepError` if an entry lies below `max_depth`.
+    shuffled level by level, and later passes join only the folders that can still be reached. A
+    repeated folder repeats all walks through it, unless `repeat_folders` is off. Raises
+    `CatalogTooDeepError` if an entry lies below `max_depth`.
     """
     steps = stage(_steps(aliases, repeat_folders))
     walks = steps.rows.where(is_top() & ~F.col("descends")).select(
         "parent_index",
         F.array().cast("array<string>").alias("levels"),
         F.array().cast("array<long>").alias("ancestors"),
+        F.lit(False).alias("shared"),
     )
     deepest = F.coalesce(F.max(F.size("levels")), F.lit(0))
     passes: list[DataFrame] = []
@@ -85,11 +87,15 @@ def folder_walks(
         if walked.metrics["looped"] or walked.metrics["deepest"] >= max_depth:
             problem = "a loop" if walked.metrics["looped"] else f"a path of over {max_depth} levels"
             raise CatalogTooDeepError(f"the name catalog has {problem}")
-        passes.append(walked.rows.drop("ancestors"))
+        passes.append(walked.rows.select("parent_index", "levels"))
         if walked.metrics["deepest"] < depth:
             steps.release()
             return reduce(DataFrame.union, passes)
         walks = walked.rows
+        # No walk comes back to a place with only one way to it, so its steps are used up.
+        left_behind = walks.where((F.size("levels") < depth) & ~F.col("shared"))
+        with steps as earlier:
+            steps = stage(earlier.join(left_behind, "parent_index", "left_anti"))
 
 
 def unreachable_aliases(aliases: DataFrame) -> DataFrame:
@@ -146,11 +152,23 @@ def _steps(aliases: DataFrame, repeat_folders: bool) -> DataFrame:
     """What a walk can do at a `parent_index`: descend into a subfolder, or stay.
 
     Listing both makes each level an inner join, in which Spark can split either side's hot keys.
+    A step also tells whether the place that it leads to has `several_ways_in`.
     """
-    down = _with_children(aliases).select(
-        "parent_index", F.lit(True).alias("descends"), "reference_index", _level_name()
+    roles = "stack(2, parent_index, true, NULL, reference_index, false, parent_index)"
+    entered_top = (F.col("reference_index") % TOP_MODULUS == 0) & (F.count("parent") > 0)
+    several_ways_in = entered_top | ~F.min("parent").eqNullSafe(F.max("parent"))
+    places = reshuffled(
+        aliases.selectExpr(f"{roles} AS (reference_index, has_entries, parent)")
+        .where(F.isnotnull("reference_index"))
+        .groupBy("reference_index")
+        .agg(F.bool_or("has_entries").alias("has_entries"), several_ways_in.alias("several_ways_in"))
+        .where("has_entries")
+        .drop("has_entries")
     )
-    stay = _parent_indexes(aliases).selectExpr("parent_index", "false", "parent_index", "NULL")
+    down = aliases.join(places, "reference_index").select(
+        "parent_index", F.lit(True).alias("descends"), _level_name(), *places.columns
+    )
+    stay = places.selectExpr("reference_index", "false", "NULL", "*")
     return (down if repeat_folders else reshuffled(down).distinct()).union(stay)
 
 
@@ -167,4 +185,5 @@ def _one_level_down(walks: DataFrame, steps: DataFrame, depth: int, keep: bool)
         "reference_index AS parent_index",
         "if(descends, array_append(levels, name), levels) AS levels",
         "if(descends, array_append(ancestors, parent_index), ancestors) AS ancestors",
+        "shared OR several_ways_in AS shared",
     )

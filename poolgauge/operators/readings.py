@@ -4,11 +4,14 @@ A pool's series goes by its name. A name occurs once per run, so a series is as
 runs and does not grow with the estate. That is what makes a window per name safe at any scale.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
+from poolgauge.operators.skew import reshuffled
 
 
 def pool_history(pools: DataFrame, snapshots: DataFrame | None, **of_time: Column) -> DataFrame:
@@ -28,7 +31,6 @@ def daily_runs(snapshots: DataFrame) -> DataFrame:
 
     It is the day's highest id, not its latest time. Runs without a time form one day.
     """
-    # Spark prunes a joined table's partitions by a filter like this, but not by an aggregate.
     return (
         snapshots.withColumn("snap_day", day_of("snap_timestamp"))
         .withColumn("highest", F.max("snap_id").over(Window.partitionBy("snap_day")))
@@ -45,10 +47,13 @@ def dated_daily_runs(snapshots: DataFrame) -> DataFrame:
 def at_daily_runs(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """The fact rows of `runs`, with the runs' columns.
 
-    `runs` may have a row or two per calendar day, which bounds the broadcast. If the facts are
-    stored by run, as in a `History`, Spark reads only the folders of these runs.
+    `runs` may have a row or two per calendar day, which bounds what is fetched and broadcast. Their
+    ids reach the scan as a filter, so it skips the folders and row groups of all other runs.
     """
-    return facts.join(F.broadcast(runs), "snap_id")
+    chosen = runs.toArrow()
+    ids = ", ".join(f"{snap_id}L" for snap_id in chosen["snap_id"].to_pylist())
+    headers = F.broadcast(runs.sparkSession.createDataFrame(chosen, runs.schema))
+    return facts.where(f"snap_id IN ({ids or 'NULL'})").join(headers, "snap_id")
 
 
 def daily_readings(pools: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -67,25 +72,27 @@ def complete_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def history_bounds(history: DataFrame) -> DataFrame:
-    """One row with the earliest and the latest time over all pools."""
-    return history.agg(
+def history_bounds(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The earliest and the latest time over all pools, or for each value of the columns `per`."""
+    return history.groupBy(*per).agg(
         F.min("snap_timestamp").alias("min_timestamp"),
         F.max("snap_timestamp").alias("max_timestamp"),
     )
 
 
-def with_time_bounds(history: DataFrame) -> DataFrame:
-    """Put the overall `min_timestamp` and `max_timestamp` on every row, without a shuffle."""
-    bounds = history_bounds(history)
+def with_time_bounds(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Put the `history_bounds` on every row. The overall ones need no shuffle."""
+    bounds = history_bounds(history, per)
+    if per:
+        return history.join(reshuffled(bounds), list(per), "left")
     return history.withColumns({bound: bounds.select(bound).scalar() for bound in bounds.columns})
 
 
-def endpoint_readings(history: DataFrame) -> DataFrame:
-    """The readings at the overall first or last time, marked `is_first` and `is_last`."""
+def endpoint_readings(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The readings at one of their `history_bounds`, marked `is_first` and `is_last`."""
     time = F.col("snap_timestamp")
     return (
-        with_time_bounds(history)
+        with_time_bounds(history, per)
         .select(
             *history.columns,
             (time == F.col("min_timestamp")).alias("is_first"),

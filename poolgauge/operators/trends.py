@@ -3,7 +3,6 @@
 `readings` is `readings.daily_readings`, so a pool has at most one row per calendar day.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from itertools import count
 
@@ -209,18 +208,22 @@ def _median_slope(tolerance: float) -> Callable[..., Column]:
     Its helpers are nested so that they travel with it, and executors need not import the library.
     """
 
-    def larger_side(days: list[int], used: list[int], rise: int, run: int) -> int:
+    def larger_side(days: np.ndarray, used: np.ndarray, rise: int, run: int) -> int:
         # A pair is steeper than rise/run exactly when its later reading lies higher above a line
         # of that slope, so counting the steeper and the flatter pairs is counting inversions.
-        earlier: list[int] = []
-        steeper = flatter = 0
-        for day, value in zip(days, used):
-            height = value * run - day * rise
-            place = bisect_right(earlier, height)
-            steeper += bisect_left(earlier, height, hi=place)
-            flatter += len(earlier) - place
-            earlier.insert(place, height)
-        return max(steeper, flatter)
+        fits = np.abs(used.astype(float)).max() * run + np.abs(days).max() * abs(float(rise)) < 2**62
+        exact = np.int64 if fits else object
+        heights = used.astype(exact) * run - days.astype(exact) * rise
+        _, ranks, ties = np.unique(heights, return_inverse=True, return_counts=True)
+        size, places, steeper = len(ranks), np.arange(len(ranks)), 0
+        # As in a merge sort, a pair is counted in the block whose two halves part it.
+        for level in range((size - 1).bit_length()):
+            block, later = places >> level + 1, (places >> level) % 2 == 1
+            keys = block * size + ranks
+            lower = np.sort(keys[~later]).searchsorted(keys[later]) - (block[later] << level)
+            steeper += int(lower.sum())
+        unequal = (size * size - int((ties * ties).sum())) // 2
+        return max(steeper, unequal - steeper)
 
     def of_series(days: np.ndarray, used: np.ndarray) -> float:
         size = len(days)
@@ -233,7 +236,7 @@ def _median_slope(tolerance: float) -> Callable[..., Column]:
             rises, runs = used[end] - used[start], days[end] - days[start]
             middle = np.argpartition(rises / runs, len(one) // 2)[len(one) // 2]
             rise, run = int(rises[middle]), int(runs[middle])
-            if larger_side(days.tolist(), used.tolist(), rise, run) <= allowed:
+            if larger_side(days, used, rise, run) <= allowed:
                 return rise / run
 
     @F.pandas_udf("double")

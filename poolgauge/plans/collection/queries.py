@@ -32,8 +32,8 @@ def scheduled_snapshots(
 ) -> DataFrame:
     """The pool rows of a new history after the first runs of a daily schedule set up `at`."""
     history = empty_history(spark).create()
-    times = collect.scheduled_times(at, runs)
-    collect.take_snapshots(history, Tables(spark, data_dir).live, times)
+    for time in collect.scheduled_times(at, runs):
+        collect.take_snapshot(history, Tables(spark, data_dir).live, time)
     return history.snapshots.read().join(history.pool_snapshots.read(), "snap_id")
 
 

@@ -1,5 +1,5 @@
 SELECT concat(
-    if(regexp_matches(name, '[,"\r\n]'), '"' || replace(name, '"', '""') || '"', name), ',',
-    snaptime, ',', total_mb, ',', free_mb, ',', required_mirror_free_mb, ',', usable_file_mb
+    if(NOT loadable AND regexp_matches(name, '[,"\r\n]'), '"' || replace(name, '"', '""') || '"', name),
+    ',', snaptime, ',', total_mb, ',', free_mb, ',', required_mirror_free_mb, ',', usable_file_mb
 ) AS line
-FROM pool_snapshots JOIN daily_runs USING (snap_id)
+FROM daily_pool_rows

@@ -1,33 +1,37 @@
 """Each query writes its export to `output`, or to scratch space, and returns what it reads back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from poolgauge.functions.sizes import space_used
 from poolgauge.jobs import exports
 from poolgauge.operators.forecast import one_year_forecast
 from poolgauge.operators.report_lines import POOL_REPORT_HEADER
 from poolgauge.plans.inputs import files_and_headers, pools_and_headers
-from poolgauge.sources.csv_files import read_csv_records
-from poolgauge.sources.outputs import publish
+from poolgauge.sources.csv_files import read_csv_records, read_headed_records
+from poolgauge.sources.publishing import publish
 from poolgauge.sources.scratch import scratch_folder
+from poolgauge.sources.tables import Tables
 
 
 def export_daily_pool_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """The daily pool report as CSV that the history loader can read."""
-    output = output or scratch_folder(spark, "export")
+    """The daily pool report as CSV that the history loader can read, and the records set aside."""
+    output = output or f"{scratch_folder(spark, 'export')}/daily_pool.csv"
     exports.export_daily_pool_csv(*pools_and_headers(spark, data_dir), output)
-    return read_csv_records(spark, output, POOL_REPORT_HEADER)
+    set_aside = read_csv_records(spark, exports.set_aside_path(output), POOL_REPORT_HEADER)
+    return read_csv_records(spark, output, POOL_REPORT_HEADER).union(set_aside)
 
 
 def export_daily_file_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The daily file report as CSV that spreadsheets accept."""
-    output = output or scratch_folder(spark, "export")
+    output = output or f"{scratch_folder(spark, 'export')}/daily_file.csv"
     exports.export_daily_file_csv(*files_and_headers(spark, data_dir), output)
     return read_csv_records(spark, output, exports.FILE_REPORT_HEADER)
 
 
 def export_history_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every snapshot of every pool, with its redundancy and used space, as CSV."""
-    output = output or scratch_folder(spark, "export")
+    output = output or f"{scratch_folder(spark, 'export')}/pool_history.csv"
     exports.export_history_csv(*pools_and_headers(spark, data_dir), output)
     return read_csv_records(spark, output, exports.HISTORY_HEADER)
 
@@ -36,11 +40,31 @@ def export_series_csv(
     spark: SparkSession, data_dir: str, output: str = "", pool: str = "DATA"
 ) -> DataFrame:
     """One pool's used-space series as CSV for plotting."""
-    output = output or scratch_folder(spark, "export")
+    output = output or f"{scratch_folder(spark, 'export')}/series.csv"
     exports.export_series_csv(*pools_and_headers(spark, data_dir), output, pool)
     return read_csv_records(spark, output)
 
 
+def export_custom_report(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Two custom daily reports as CSV with their own headers: pool usage and file overhead."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "export")
+
+    def exported(name: str, facts: DataFrame, columns: dict) -> DataFrame:
+        path = exports.export_daily_report(facts, tables.snapshots, columns, f"{output}/{name}.csv")
+        return read_headed_records(spark, path).select(F.lit(name).alias("report"), "*")
+
+    usage = {"Pool": "name", "SnapTime": "snaptime", "Redundancy": "type", "Used, MB": space_used()}
+    overhead = {
+        "DB Name": "db_name",
+        "FullPath": "full_path",
+        "SnapTime": "snaptime",
+        "Overhead": F.col("space_allocated") - F.col("bytes"),
+    }
+    return exported("pool_usage", tables.pool_snapshots, usage).union(
+        exported("file_overhead", tables.file_snapshots, overhead)
+    )
+
+
 def export_reload_forecast(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """A one-year forecast made only from the exported daily pool report, as another site would."""
     output = output or scratch_folder(spark, "export")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge.jobs.exports import export_forecast
-from poolgauge.operators import forecast
-from poolgauge.plans.inputs import pools_and_headers
+from poolgauge.operators import forecast, renames
+from poolgauge.plans.inputs import pools_and_headers, read_daily_readings
 from poolgauge.sources.scratch import scratch_folder
 
 
 def capacity_forecast(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Each pool's actual and projected use, space left and fill date, stored and read back."""
-    output = output or scratch_folder(spark, "forecast")
-    return export_forecast(*pools_and_headers(spark, data_dir), output)
+    output = output or f"{scratch_folder(spark, 'forecast')}/capacity_forecast"
+    return spark.read.parquet(export_forecast(*pools_and_headers(spark, data_dir), output))
 
 
 def forecast_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,16 @@ def fill_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fill_date(*pools_and_headers(spark, data_dir), rate_offsets=(1, 0))
 
 
+def fill_date_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill date as predicted on every past day, how it moved, and how far it was off."""
+    return forecast.fill_date_track_record(read_daily_readings(spark, data_dir))
+
+
+def pool_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pool was renamed to, with a one-year forecast from its history under all names."""
+    return renames.forecast_across_renames(*pools_and_headers(spark, data_dir))
+
+
 def growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's average growth per day between the history's endpoints."""
     return forecast.growth_rate(*pools_and_headers(spark, data_dir))

@@ -1,14 +1,14 @@
 """Loading the table of old report lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolgauge.jobs import loads
 from poolgauge.operators.report_lines import DATA_START, rejected_lines
 from poolgauge.plans.inputs import read_history
 from poolgauge.schemas import POOL_HISTORY, REPORT_LINES
-from poolgauge.sources.outputs import Table, publish
+from poolgauge.sources.outputs import Table
+from poolgauge.sources.publishing import publish
 from poolgauge.sources.scratch import scratch_folder
 from poolgauge.sources.tables import Tables
 
@@ -27,12 +27,11 @@ def load_csv_after_preamble(
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of report lines that cannot be loaded, each with its reason."""
     rejects = rejected_lines(Tables(spark, data_dir).report_lines)
-    return publish(rejects, scratch_folder(spark, "quarantine"))
+    return publish(rejects, f"{scratch_folder(spark, 'load')}/quarantine")
 
 
 def backfill_history_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat pool history, extended backwards from old reports without overwriting anything."""
     table = Table(spark, scratch_folder(spark, "backfill"), loads.TRACED_HISTORY)
-    table.overwrite(read_history(spark, data_dir).withColumn("origin", F.lit("stored")))
-    loads.backfill(Tables(spark, data_dir).report_lines, table)
+    loads.backfill(Tables(spark, data_dir).report_lines, table, read_history(spark, data_dir))
     return table.read()

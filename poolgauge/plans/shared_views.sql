@@ -72,6 +72,14 @@ daily_readings AS (
     WHERE name IS NOT NULL AND snap_day IS NOT NULL AND used IS NOT NULL
 ),
 
+daily_pool_rows AS (
+    SELECT *, NOT coalesce(
+        regexp_matches(name, '[,\r\n]') OR regexp_matches(
+            concat_ws(' ', total_mb, free_mb, required_mirror_free_mb, usable_file_mb), '[0-9]{19}'),
+        false) AS loadable
+    FROM pool_snapshots JOIN daily_runs USING (snap_id)
+),
+
 file_rows AS (
     SELECT *, file_type IN ('ARCHIVELOG', 'BACKUPSET', 'DATAFILE', 'FLASHBACK', 'TEMPFILE') AS grows
     FROM file_snapshots

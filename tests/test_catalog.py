@@ -42,6 +42,13 @@ def test_a_repeated_folder_repeats_everything_below_it(spark):
     }
 
 
+def test_a_folder_near_the_top_may_also_be_reached_from_far_below(spark):
+    shortcut = [folder("near", TOP, 50), folder("inner", 50, 51), file_name("x", 51)]
+    catalog = frame(spark, SRC_ALIAS, [*chain(7), *shortcut, folder("far", TOP + 6, 50)])
+    paths = listed(hierarchy.resolve_paths(catalog).where("name = 'x'"), "path")
+    assert sorted(paths) == [("/d/d/d/d/d/d/far/inner/x",), ("/near/inner/x",)]
+
+
 def test_paths_may_have_32_levels(spark):
     paths = hierarchy.resolve_paths(frame(spark, SRC_ALIAS, chain(32)))
     assert sorted(listed(paths, "depth", "path")) == [

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from poolgauge.operators import forecast, reports, skew
 from poolgauge.plans import named_queries
-from poolgauge.plans.inputs import pools_and_headers
+from poolgauge.plans.inputs import files_and_headers, pools_and_headers
 from poolgauge.sources.history import History
 from tests.comparison import assert_query_matches_its_sql
-from tests.rows import bag, file_rows, headers, stored_file
+from tests.rows import bag, file_rows, headers, pool_rows, stored_file
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,13 +54,45 @@ def test_a_daily_report_opens_only_each_days_last_run(spark, tmp_path):
     for snap_id in (1, 2):
         history.file_snapshots.replace(file_rows(spark, stored_file(snap_id)), [snap_id])
     # The damage is made up for the test: reading this file would fail the report.
-    for superseded in tmp_path.glob("file_snapshots/snap_id=1/*/*.parquet"):
+    for superseded in tmp_path.glob("file_snapshots/**/snap_id=1/*/*.parquet"):
         superseded.write_bytes(b"not Parquet")
     history.snapshots.append(headers(spark, {1: "2023-01-01 06:00", 2: "2023-01-01 06:05"}))
     report = reports.daily_file_report(history.file_snapshots.read(), history.snapshots.read())
     assert len(report.collect()) == 1
 
 
+def test_a_daily_report_skips_superseded_runs_of_a_loaded_history(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxRecordsPerFile": "50"})
+    times = {run: f"2023-01-{1 + run // 3:02} 06:{run:02}" for run in range(45)}
+    files = file_rows(spark, *(stored_file(run, number) for number in range(50) for run in times))
+    history = History(spark, str(tmp_path)).load(headers(spark, times), pool_rows(spark), files)
+    report = reports.daily_report(history.file_snapshots.read(), headers(spark, times), ["bytes"])
+    assert len(report.collect()) == 15 * 50
+    plan = report._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 15 * 50
+
+
+def test_filters_on_the_daily_reports_reach_the_scan(spark, small_estate, settings, executed_plan):
+    settings({"spark.sql.maxMetadataStringLength": "100000"})
+    pools = reports.daily_pool_report(*pools_and_headers(spark, small_estate))
+    assert "EqualTo(name,DATA)" in executed_plan(pools.where("diskgroup = 'DATA'"))
+    files = reports.daily_file_report(*files_and_headers(spark, small_estate), "file_type = 'TEMPFILE'")
+    assert "EqualTo(file_type,TEMPFILE)" in executed_plan(files)
+
+
+def test_the_capacity_report_reads_the_history_three_times(spark, small_estate):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    pools, runs = pools_and_headers(spark, small_estate)
+    forecast.capacity_forecast(pools.mapInArrow(counted, pools.schema), runs).collect()
+    assert rows_read.value <= 3 * pools.count()
+
+
 @pytest.mark.parametrize("name", ["capacity_forecast", "file_inventory", "check_foreign_keys"])
 def test_results_hold_when_no_table_is_small_enough_to_broadcast(spark, odd_estate, settings, name):
     settings(NO_BROADCASTS)
