@@ -1,16 +1,16 @@
 """Alerts raised from the pool feed."""
 
-from datetime import timedelta
+import math
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolgauge.functions.regression import line_at
 from poolgauge.functions.sizes import is_low_on_space, is_online, space_used
-from poolgauge.functions.times import day_of, epoch_seconds
+from poolgauge.functions.times import day_of, epoch_seconds, wall_clock
 from poolgauge.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from poolgauge.sources.outputs import Partition, Table
-from poolgauge.sources.scratch import stage
 from poolgauge.streaming.job import StreamJob
 
 
@@ -108,43 +108,50 @@ class ForecastDeviations(StreamJob):
 
 
 class SilentPools(StreamJob):
-    """Raises an alert each time nothing has arrived from a pool for longer than `patience`.
+    """Shows an alert for each time that nothing arrived from a pool for longer than `patience`.
 
-    Time is told by the other pools' messages, which may be read up to `disorder` out of their order
-    of arrival. The state is one open session per pool, and a pool's is dropped with its alert.
+    Every message counts, in whatever order it is read, and one that fills a gap withdraws its
+    alert. A silence that still lasts is judged when the result is read, so pools are reported even
+    if the whole feed has stopped and no batch runs.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        patience: timedelta = timedelta(hours=12),
-        disorder: timedelta = timedelta(hours=1),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=12)):
         super().__init__(spark, folder)
-        self.patience, self.disorder = patience, disorder
-        alerts = schema_of(name=TEXT, last_heard_at=TIME, last_snap_id=LONG)
-        self.alerts = self._table("silences", alerts)
+        self.patience = patience
+        schema = schema_of(name=TEXT, last_heard_at=TIME, last_snap_id=LONG, day=DATE)
+        self.heard = self._table("heard", schema, partition_by="day")
+        self.unanswered = self._table("unanswered", schema, partition_by="day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs an instant, and a cast would take it from the session's zone.
-        heard_at = F.timestamp_seconds(epoch_seconds("arrived_at"))
-        session = F.session_window("heard_at", f"{self.patience.total_seconds()} seconds")
-        return (
-            stream.where(F.isnotnull("name"))
-            .withColumn("heard_at", heard_at)
-            .withWatermark("heard_at", f"{self.disorder.total_seconds()} seconds")
-            .groupBy("name", session)
-            .agg(F.max("arrived_at").alias("last_heard_at"), F.max("snap_id").alias("last_snap_id"))
+        named = stream.where(F.isnotnull("name"))
+        return named.select("name", "arrived_at", "snap_id", day_of("arrived_at")).toDF(
+            *self.heard.schema.names
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the sessions only if the batch is computed, so even a replay must do that.
-        with stage(batch) as closed_sessions:
-            self.alerts.append(closed_sessions, once=self._batch_tag(batch_id))
+        self.heard.append(_once_per_moment(batch), once=self._delivery(batch_id))
+        # A message matters only to those that came at most `patience` before it.
+        reach = [timedelta(days) for days in range(math.ceil(self.patience / timedelta(1)) + 1)]
+        changed = {day - step for day in self.heard.partitions_in(batch) for step in reach}
+        moments = _once_per_moment(self.heard.read({day + step for day in changed for step in reach}))
+        time = F.col("last_heard_at")
+        next_time = F.lead(time).over(Window.partitionBy("name").orderBy(time))
+        unanswered = (
+            moments.withColumn("answered", next_time <= time + self.patience)
+            .where("answered IS NOT TRUE")
+            .where(F.col("day").isin(changed))
+        )
+        self.unanswered.replace(unanswered, changed)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def result(self, as_of: datetime | None = None) -> DataFrame:
+        """The silences that had lasted too long at `as_of`, by default now."""
+        overdue = F.col("last_heard_at") + self.patience < wall_clock(as_of or datetime.now())
+        return self.unanswered.read().where(overdue).drop("day")
+
+
+def _once_per_moment(heard: DataFrame) -> DataFrame:
+    moments = heard.groupBy("name", "last_heard_at", "day")
+    return moments.agg(F.max("last_snap_id").alias("last_snap_id"))
 
 
 def _append_new_messages(table: Table, batch: DataFrame) -> list[Partition]:

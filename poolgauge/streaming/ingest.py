@@ -1,17 +1,23 @@
 """Streams that append to the history, each row exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from poolgauge.operators.feed import ARRIVAL_ORDER, first_arrivals, placeable, unplaceable
-from poolgauge.operators.report_lines import rejected_lines, report_summary, valid_readings
+from poolgauge.operators.report_lines import (
+    rejected_lines,
+    report_summary,
+    report_tallies,
+    valid_readings,
+)
 from poolgauge.schemas import LONG, POOL_FEED, READING_KEY, SRC_POOL, TEXT, TIME, schema_of
 from poolgauge.session import run_together
 from poolgauge.sources.history import History
 from poolgauge.sources.outputs import Table
 from poolgauge.sources.report_files import number_lines, with_origin
+from poolgauge.sources.scratch import stage
 from poolgauge.streaming.job import StreamJob
 
 
@@ -32,11 +38,11 @@ class FeedIngest(StreamJob):
         self.readings = Table(spark, pools.path, with_arrival, pools.partition_by)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tag = self._batch_tag(batch_id)
+        once = self._delivery(batch_id)
         run_together(
             self.spark,
             lambda: self._store(placeable(batch)),
-            lambda: self.quarantine.append(unplaceable(batch), once=tag),
+            lambda: self.quarantine.append(unplaceable(batch), once),
         )
 
     def result(self) -> DataFrame:
@@ -44,54 +50,68 @@ class FeedIngest(StreamJob):
 
     def _store(self, messages: DataFrame) -> None:
         stored = self.readings.read(self.readings.partitions_in(messages))
-        self._restore_arrival_order(messages, stored)
-        fresh = first_arrivals(messages).join(stored, READING_KEY, "left_anti")
-        self.readings.append(fresh.hint("rebalance", "snap_id"))
-        # Headers come from all messages, so a replay repairs a stop between the two writes.
-        unknown_runs = messages.join(self.history.snapshots.read(), "snap_id", "left_anti")
-        self.history.snapshots.append(first_arrivals(unknown_runs, ["snap_id"]))
-
-    def _restore_arrival_order(self, messages: DataFrame, stored: DataFrame) -> None:
-        """Where a correction was read in an earlier batch than its original, store the original."""
         arrival = F.struct(*ARRIVAL_ORDER)
-        known = stored.where(F.isnotnull("feed_id")).select(*READING_KEY, arrival.alias("known"))
-        earlier = messages.join(known, READING_KEY).where(arrival < F.col("known"))
-        if runs := self.readings.partitions_in(earlier):
-            originals = first_arrivals(earlier).select(stored.columns)
-            others = self.readings.read(runs).join(originals, READING_KEY, "left_anti")
-            self.readings.replace(others.unionByName(originals), runs)
+        known = stored.select(*READING_KEY, arrival.alias("known"))
+        is_new = F.isnull("known")
+        # A correction may have been read in an earlier batch than its original.
+        is_original = F.isnotnull("known.feed_id") & (arrival < F.col("known"))
+        changes = stage(
+            first_arrivals(messages).join(known, READING_KEY, "left").where(is_new | is_original),
+            corrected_runs=F.collect_set(F.when(is_original, F.col("snap_id"))),
+        )
+        with changes as rows:
+            if runs := changes.metrics["corrected_runs"]:
+                originals = rows.where(~is_new).select(stored.columns)
+                others = self.readings.read(runs).join(originals, READING_KEY, "left_anti")
+                self.readings.replace(others.unionByName(originals), runs)
+            self.readings.append(rows.where(is_new).hint("rebalance", "snap_id"))
+        # Headers come from all messages, so a replay repairs a stop between the two writes.
+        headers = first_arrivals(messages, ["snap_id"])
+        self.history.snapshots.append(headers.join(self.history.snapshots.read(), "snap_id", "anti"))
 
 
 class ReportFileLoader(StreamJob):
     """Loads each report file of a watched folder into a history's flat table, once.
 
-    Bad lines go to `quarantine`. The result lists every report seen, under its path as
-    `report_id`, with what it contributed.
+    The result lists every report seen, under its path as `report_id`, with what it contributed.
+    Counts and bad lines are stored per file and put together when they are read, so the parts of a
+    report may arrive in any order and in any batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: History | None = None):
         super().__init__(spark, folder)
         self.history = history or History(spark, folder)
-        self.quarantine = self._table(
-            "quarantine", schema_of(report_id=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
-        )
-        summary = schema_of(
-            report_id=TEXT, loaded_rows=LONG, pools=LONG, first_time=TIME, last_time=TIME
-        )
-        self.reports = self._table("reports", summary)
+        part = dict(report_id=TEXT, file_name=TEXT)
+        counts = dict(lines=LONG, loaded_rows=LONG, first_time=TIME, last_time=TIME)
+        rejects = schema_of(**part, line_no=LONG, line_text=TEXT, reason=TEXT)
+        self.tallies = self._table("tallies", schema_of(**part, name=TEXT, **counts))
+        self.quarantine = self._table("quarantine", rejects)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tag = self._batch_tag(batch_id)
-        with number_lines(batch) as lines:
+        def by_part(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("report_id", "part").select("*", "part.*")
+
+        once = self._delivery(batch_id)
+        parts = batch.withColumn("report_id", F.struct("report_id", "file_name"))
+        with number_lines(parts) as lines:
             run_together(
                 self.spark,
-                lambda: self.history.pool_history.append(valid_readings(lines), once=tag),
-                lambda: self.quarantine.append(rejected_lines(lines), once=tag),
-                lambda: self.reports.append(report_summary(lines), once=tag),
+                lambda: self.history.pool_history.append(valid_readings(lines), once),
+                lambda: self.quarantine.append(by_part(rejected_lines(lines)), once),
+                lambda: self.tallies.append(by_part(report_tallies(lines)), once),
             )
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        return report_summary(self.tallies.read())
+
+    def rejects(self) -> DataFrame:
+        """The bad lines, numbered within what has arrived of their reports."""
+        part = ["report_id", "file_name"]
+        through = F.sum("lines").over(Window.partitionBy("report_id").orderBy("file_name"))
+        sizes = self.tallies.read().groupBy(part).agg(F.sum("lines").alias("lines"))
+        offsets = sizes.select(*part, (through - F.col("lines")).alias("offset"))
+        rejects = self.quarantine.read().join(offsets, part)
+        return rejects.selectExpr("report_id", "offset + line_no AS line_no", "line_text", "reason")
 
     def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return with_origin(reader.text(inbox, lineSep="\n"))

@@ -1,13 +1,37 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from poolgauge.schemas import POOL_FEED
-from poolgauge.sources.outputs import Table
+from poolgauge.sources.outputs import Delivery, Partition, Table
+
+# After so many batches a job's tables are compacted, which also retires their superseded files.
+MAX_CHANGES = 100
+
+
+class FoldedTable(Table):
+    """A table to which a batch appends only its changes. `fold` merges them when it is read.
+
+    A compaction stores the merged rows, so the whole state is rewritten once in many batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, max_changes=MAX_CHANGES)
+        self._fold = fold
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return self._fold(super().read(partitions))
 
 
 class StreamJob(ABC):
@@ -55,7 +79,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_from_cache)
             .trigger(**trigger)
             .start()
         )
@@ -64,13 +88,25 @@ class StreamJob(ABC):
         """Process what has arrived since the last start, then stop."""
         self.start(stream).awaitTermination()
 
+    def _apply_from_cache(self, batch: DataFrame, batch_id: int) -> None:
+        """Read the source once, however often `apply` uses the batch."""
+        try:
+            if batch.persist().count():
+                self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return reader.schema(POOL_FEED).parquet(inbox)
 
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by, MAX_CHANGES)
+
+    def _folded_table(
+        self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]
+    ) -> Table:
+        return FoldedTable(self.spark, f"{self.folder}/{name}", schema, fold)
 
-    def _batch_tag(self, batch_id: int) -> str:
+    def _delivery(self, batch_id: int) -> Delivery:
         # The query's id survives restarts but not a new checkpoint, whose batches count from 0.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return f"{query_id}-{batch_id}"
+        return Delivery(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)

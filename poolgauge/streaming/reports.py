@@ -1,6 +1,8 @@
 """Reports that follow the pool feed and the arriving file rows."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
 from poolgauge.operators.feed import ARRIVAL_ORDER, newest_readings, placeable
-from poolgauge.operators.file_states import identified, of_growth_types, pool_file_totals
+from poolgauge.operators.file_states import file_sizes, identified, of_growth_types
 from poolgauge.operators.forecast import linear_trend
+from poolgauge.operators.skew import first_per_key
 from poolgauge.schemas import (
     DATE,
     DOUBLE,
@@ -23,6 +26,7 @@ from poolgauge.schemas import (
     TIME,
     schema_of,
 )
+from poolgauge.sources.scratch import stage
 from poolgauge.streaming.job import StreamJob
 
 
@@ -33,14 +37,13 @@ class DailySnapshots(StreamJob):
     watermark, so the result does not depend on batching. The state is one row per day.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self.grace = grace
-        self.days = self._table(
-            "days", schema_of(snap_day=DATE, snap_id=LONG, on_time_rows=LONG, late_rows=LONG)
-        )
+        days = schema_of(snap_day=DATE, snap_id=LONG, on_time_rows=LONG, late_rows=LONG)
+        self.days = self._folded_table("days", days, _fullest("snap_day", "on_time_rows + late_rows"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = day_of("snap_timestamp")
@@ -56,7 +59,7 @@ class DailySnapshots(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.overwrite(batch)
+        self.days.append(batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -65,18 +68,18 @@ class DailySnapshots(StreamJob):
 class PoolTrends(StreamJob):
     """Keeps each pool's straight-line trend over all delivered rows, in fixed state per pool."""
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         trends = schema_of(name=TEXT, readings=LONG, slope_mb_per_day=DOUBLE, intercept_mb=DOUBLE)
-        self.trends = self._table("trends", trends)
+        self.trends = self._folded_table("trends", trends, _fullest("name", "readings"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return linear_trend(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.trends.overwrite(batch)
+        self.trends.append(batch)
 
     def result(self) -> DataFrame:
         return self.trends.read()
@@ -87,7 +90,7 @@ class LatestPoolState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.state = self._table(
+        self.state = self._folded_table(
             "pools",
             schema_of(
                 name=TEXT,
@@ -98,13 +101,14 @@ class LatestPoolState(StreamJob):
                 total_mb=LONG,
                 usable_file_mb=LONG,
             ),
+            partial(newest_readings, key=["name"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("name IS NOT NULL AND snap_id IS NOT NULL").to(self.state.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.overwrite(newest_readings(self.state.read().union(batch), ["name"]))
+        self.state.append(newest_readings(batch, ["name"]))
 
     def result(self) -> DataFrame:
         return self.state.read().drop("arrived_at").withColumn("space_used", space_used())
@@ -147,8 +151,8 @@ class FileGrowth(StreamJob):
     """Keeps the files and space of the growth file types per run and pool, as file rows arrive.
 
     The sizes seen so far are kept per run, so a file counts once even if its rows come in different
-    batches. A run's rows may come before its header, so all runs are totalled, and the result shows
-    those in `snapshots`.
+    batches. A batch looks up its own files and stores only what it adds. A run's rows may come
+    before its header, so all runs are totalled, and the result shows those in `snapshots`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, snapshots: DataFrame):
@@ -157,16 +161,25 @@ class FileGrowth(StreamJob):
         sizes = schema_of(snap_id=LONG, **dict.fromkeys(FILE_KEY, LONG), space_allocated=LONG)
         totals = schema_of(snap_id=LONG, group_number=LONG, files=LONG, space_allocated=LONG)
         self.sizes = self._table("sizes", sizes, partition_by="snap_id")
-        self.totals = self._table("totals", totals, partition_by="snap_id")
+        self.totals = self._folded_table("totals", totals, _summed_per_pool)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(of_growth_types(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = self.sizes.partitions_in(batch)
-        self.sizes.append(batch, once=self._batch_tag(batch_id))
-        totals = pool_file_totals(self.sizes.read(runs))
-        self.totals.replace(totals.hint("rebalance", "snap_id"), runs)
+        key, pool, size = ["snap_id", *FILE_KEY], F.col("group_number"), F.col("space_allocated")
+        runs, lowest, highest = batch.agg(F.collect_set("snap_id"), F.min(pool), F.max(pool)).first()
+        stored = self.sizes.read(runs).where(pool.between(lowest, highest))
+        known = file_sizes(stored.join(batch, key, "left_semi")).select(*key, size.alias("known"))
+        changed = file_sizes(batch).join(known, key, "left")
+        with stage(changed.where(F.isnull("known") | (size > F.col("known")))) as grown:
+            added = {
+                "files": F.isnull("known").cast("long"),
+                "space_allocated": size - F.coalesce("known", F.lit(0)),
+            }
+            # The totals go first, so that a replay after a stop still finds the same changes.
+            self.totals.append(_summed_per_pool(grown.withColumns(added)), self._delivery(batch_id))
+            self.sizes.append(grown, self._delivery(batch_id))
 
     def result(self) -> DataFrame:
         finished = self.totals.read().join(self.snapshots, "snap_id")
@@ -174,3 +187,13 @@ class FileGrowth(StreamJob):
 
     def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return reader.schema(FILE_SNAPSHOTS).parquet(inbox)
+
+
+def _fullest(key: str, rows_counted: str) -> Callable[[DataFrame], DataFrame]:
+    """Of the versions of a running aggregate, the newest is the one that has counted most rows."""
+    return lambda versions: first_per_key(versions, [key], F.expr(rows_counted).desc())
+
+
+def _summed_per_pool(changes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("files", "space_allocated"))
+    return changes.groupBy(READING_KEY).agg(*sums)

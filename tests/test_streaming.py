@@ -170,13 +170,45 @@ def test_a_deviation_is_flagged_once(spark, folder, deliver):
 def test_each_silence_of_a_pool_raises_one_alert(spark, folder, deliver):
     job = alerts.SilentPools(spark, folder)
     start = [message(1, 1, "2024-03-10 00:00"), message(2, 1, "2024-03-10 00:00", name="FRA")]
-    assert deliver(job, *start, message(3, 2, "2024-03-10 12:00")).isEmpty()
-    deliver(job, message(4, 3, "2024-03-10 13:00"), stop_before=job.alerts)
-    assert listed(job.result()) == [("FRA", at("2024-03-10 00:00"), 1)]
+    deliver(job, *start, message(3, 2, "2024-03-10 12:00"))
+    assert job.result(as_of=at("2024-03-10 12:00")).isEmpty()
+    assert listed(job.result(as_of=at("2024-03-10 12:30"))) == [("FRA", at("2024-03-10 00:00"), 1)]
 
     back = message(5, 4, "2024-03-10 20:00", name="FRA")
-    deliver(job, back, message(6, 5, "2024-03-11 00:00"), message(7, 6, "2024-03-11 09:00"))
-    assert sorted(listed(job.result(), "name", "last_snap_id")) == [("FRA", 1), ("FRA", 4)]
+    later = [message(6, 5, "2024-03-11 00:00"), message(7, 6, "2024-03-11 09:00")]
+    after_the_feed_stopped = deliver(job, back, *later, stop_before=job.unanswered)
+    silences = [("DATA", 6), ("FRA", 1), ("FRA", 4)]
+    assert sorted(listed(job.result(at("2024-03-11 09:00")), "name", "last_snap_id")) == silences[1:]
+    assert sorted(listed(after_the_feed_stopped, "name", "last_snap_id")) == silences
+
+
+@pytest.mark.parametrize("order", [(0, 2, 3, 1), (3, 2, 1, 0)])
+def test_a_file_that_is_read_late_raises_no_false_alert(spark, folder, inbox, order):
+    for turn, day in enumerate(order):
+        rows = [message(8 * day + n, 1, f"2024-03-0{day + 1} {3 * n:02}:00") for n in range(8)]
+        pq.write_table(arrow_table(POOL_FEED, rows), inbox / f"{day}.parquet")
+        os.utime(inbox / f"{day}.parquet", (86_400 + turn,) * 2)
+    job = alerts.SilentPools(spark, folder)
+    job.catch_up(job.watch(str(inbox), files_per_batch=1))
+    assert job.result(as_of=at("2024-03-05 09:00")).isEmpty()
+
+
+@pytest.mark.parametrize("kind", [ingest.FeedIngest, reports.PoolTrends, reports.LatestPoolState])
+def test_a_batch_is_read_once(spark, folder, inbox, kind):
+    job, rows = kind(spark, folder), [message(n, 1, "2024-03-01", number=n) for n in range(5)]
+    pq.write_table(arrow_table(POOL_FEED, rows), inbox / "feed.parquet")
+    query = job.start(job.watch(str(inbox)))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(rows)
+
+
+@pytest.mark.parametrize("kind", [reports.PoolTrends, reports.LatestPoolState])
+def test_a_batch_writes_only_the_pools_that_it_touches(spark, folder, deliver, kind):
+    job = kind(spark, folder)
+    before = deliver(job, *(message(n, 1, "2024-03-01", name=f"P{n}") for n in range(9)))
+    after = deliver(job, message(9, 2, "2024-03-02", name="P0"))
+    written = set(after.inputFiles()).difference(before.inputFiles())
+    assert (after.count(), spark.read.parquet(*written).count()) == (9, 1)
 
 
 def test_a_file_counts_once_across_batches(spark, folder, deliver):
@@ -198,11 +230,21 @@ def test_no_report_file_is_loaded_twice(spark, folder, inbox, deliver):
     # The cut line is made up for the test.
     (inbox / "b.csv").write_text(f"{line}DATA,2023-01\n")
     (inbox / "c.csv").write_text(f"{POOL_REPORT_HEADER}\n")
-    summary = deliver(job, stop_before=job.reports).orderBy("report_id")
+    summary = deliver(job, stop_before=job.tallies).orderBy("report_id")
 
     assert listed(summary, "loaded_rows", "pools") == [(2, 1), (1, 1), (0, 0)]
     assert bag(job.history.pool_history.read(), "usable_file_mb") == {(4,): 3}
-    assert listed(job.quarantine.read(), "line_no", "reason") == [(2, "field_count")]
+    assert listed(job.rejects(), "line_no", "reason") == [(2, "field_count")]
+
+
+def test_the_parts_of_a_report_may_arrive_apart_and_out_of_order(spark, folder, inbox, deliver):
+    job = ingest.ReportFileLoader(spark, folder)
+    (inbox / "report").mkdir()
+    (inbox / "report/part-1.csv").write_text("footer\nDATA,,,,,\nFRA,,,,,\n")
+    deliver(job)
+    (inbox / "report/part-0.csv").write_text("banner\nDATA,,,,,\n")
+    assert listed(deliver(job), "loaded_rows", "pools") == [(3, 2)]
+    assert sorted(listed(job.rejects(), "line_no", "line_text")) == [(1, "banner"), (3, "footer")]
 
 
 def test_a_file_that_keeps_its_old_date_is_still_loaded(spark, folder, inbox, deliver):
