@@ -175,7 +175,7 @@ def _read_archives(
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for uri in (uri for batch in listing for uri in batch["path"].to_pylist()):
-        with io.BufferedReader(open_file(quote(uri, safe="%/:@")), 1 << 20) as file:
+        with io.BufferedReader(open_file(quote(uri, safe="/:@")), 1 << 20) as file:
             for entry in salvage(file, max_record_bytes):
                 row = {"file": uri, "offset": entry.offset, "length": entry.length}
                 if isinstance(entry, Gap):
