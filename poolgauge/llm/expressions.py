@@ -1,6 +1,8 @@
 """Column expressions on texts. All of them run in the JVM."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,12 +16,16 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
+def words(text: Column, lower: bool = False) -> Column:
+    """The runs of characters between ASCII white space, lower-cased if asked."""
     # Splitting at one fixed character needs no regular expression, which halves the cost.
-    for space in CONTROL_SPACES:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    has_rare_space = reduce(or_, map(text.contains, CONTROL_SPACES.replace("\n", "")))
+    spaced = (
+        F.when(has_rare_space, F.regexp_replace(text, f"[{CONTROL_SPACES}]", " "))
+        .when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" ")))
+        .otherwise(text)
+    )
+    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,7 +44,8 @@ def least_overlap(size: Column, percent: int) -> Column:
 
 def overlap_suffices(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether two sets that share `overlap` members have a Jaccard similarity of `percent`."""
-    return overlap.cast("long") * (100 + percent) >= (size.cast("long") + other_size) * percent
+    # Doubles are exact at these sizes, and spare a join's inner loop the checks for overflow.
+    return overlap.cast("double") * (100 + percent) >= (size.cast("double") + other_size) * percent
 
 
 def require_percent(percent: int) -> None:

@@ -5,13 +5,15 @@ A line's set is its different lower-cased words. The join follows PPJoin (Xiao,
 their short prefixes, be of similar length, and have enough words left after the shared one. Lines
 that pass are verified on their whole sets. Only DataFrame functions are used.
 
-No group of similar lines is expanded into its pairs. Equal sets are folded first. Then a semi join,
-which stops at the first hit, finds the lines that have any candidate. Those are tried against the
-earliest holders of their words, and only the few that remain are tried against all earlier lines.
+No group of similar lines is expanded into its pairs. Equal lines are folded first. Then a semi
+join, which stops at the first hit, finds the lines that have any candidate. Those are tried against
+the earliest holders of their words, and only the few that remain are tried against all earlier
+lines.
 """
 
+from collections.abc import Callable
 from functools import reduce
-from operator import add
+from operator import and_, eq, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +23,17 @@ from poolgauge.llm.steps import attach, join_side, release, step
 from poolgauge.operators.skew import first_per_key, reshuffled
 from poolgauge.sources.scratch import Staged
 
-# Words are counted in so many hashed slots of one byte. The counts affect speed, never the result.
-RARITY_SLOTS = 1 << 20
+# Words are counted in so many hashed slots, a power of two. This affects speed, not the result.
+RARITY_SLOTS = 1 << 18
 
 # A token is a word's level of frequency, followed by so many bits of its hash.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 2
+_HASH_BITS = 26
+_HIGHEST_LEVEL = 31
 
 _PLACE = ["doc_rank", "text_key", "line_no"]
 _PARITY = ["parity_0", "parity_1"]
-_SET = ["digest", *_PARITY]
-_POSTING = ["token", "line_id", "size", "rest", *_PARITY]
+_DIGEST = ["digest_high", "digest_low"]
+_POSTING = ["size", *_PARITY, "line_id", "position", "token"]
 
 
 def drop_repeated_lines(
@@ -44,9 +46,9 @@ def drop_repeated_lines(
     fewer than `min_words` different words stay. Adds `n_lines`, counted before the removal, and
     `removed_lines`, their ascending numbers from 0.
 
-    Every row is kept, and no rows give no rows. A null text stays null and has no lines; a text that
-    loses all its lines becomes empty. Null ids come last, and rows with one id are ordered by a
-    hash of their text. Rows equal in both count as one document. Lines may be of any length.
+    Every row is kept, and no rows give no rows. A null text stays null and has no lines; a text
+    that loses all its lines becomes empty. Null ids come last, and rows with one id are ordered by
+    a hash of their text. Rows equal in both count as one document. Lines may be of any length.
     """
     require_percent(percent)
     identity = {
@@ -69,140 +71,163 @@ def drop_repeated_lines(
 
 def _later_lines(texts: DataFrame, percent: int, min_words: int, rarity_slots: int) -> Staged:
     """The `numbers` of the lines to remove, for each document that has any."""
-    tokens = _tokens(F.col("line"), _word_levels(texts, rarity_slots)).alias("tokens")
     lines = texts.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    summaries = step(_summaries(lines.select(*_PLACE, tokens), percent))
+    with step(_hashed(_with_copies_marked(lines, min_words))) as hashed:
+        summaries = step(_with_prefixes(hashed, percent, rarity_slots))
 
-    compared = summaries.rows.where(F.col("size") >= min_words)
-    repeats = step(
-        compared.groupBy(*_SET)
-        .agg(F.min(F.struct(*_PLACE, "line_id")).alias("first"), F.count("*").alias("lines"))
-        .where("lines > 1")
-        .drop("lines")
-    )
-    folded = compared.join(join_side(repeats.rows, repeats.count), _SET, "left")
-    copies = folded.where(F.struct(*_PLACE) > F.col("first").dropFields("line_id"))
-    different = folded.where("first IS NULL OR line_id = first.line_id")
-
-    postings = step(_contested_postings(different, percent))
-    places = step(
-        summaries.rows.select("line_id", *_PLACE).join(
-            join_side(postings.rows.select("line_id").distinct(), postings.count), "line_id"
-        )
-    )
+    postings = step(_contested_postings(summaries.rows.where(F.col("size") >= min_words), percent))
+    contested = join_side(postings.rows.select("line_id").distinct(), postings.count)
+    places = step(summaries.rows.select("line_id", *_PLACE).join(contested, "line_id"))
     wanted = join_side(places.rows, places.count)
-    sets = step(lines.join(wanted, _PLACE).dropDuplicates(["line_id"]).select("line_id", tokens))
-    matched = _matched_lines(postings.rows.join(wanted, "line_id"), sets.rows, percent)
+    contents = first_per_key(lines.join(wanted, _PLACE), ["line_id"], F.col("line_no"))
+    contents = step(contents.select("line_id", "line"))
+    matched = _matched_lines(postings.rows.join(wanted, "line_id"), contents.rows, percent)
 
-    later = copies.select(_PLACE).union(places.rows.join(matched, "line_id").select(_PLACE))
+    copies = summaries.rows.where("is_copy").select(_PLACE)
+    later = copies.union(matched.join(wanted, "line_id").select(_PLACE))
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
     removed = step(later.groupBy(*_PLACE[:2]).agg(numbers), lines=F.sum(F.size("numbers")))
-    release(summaries, repeats, postings, places, sets)
+    release(summaries, postings, places, contents)
     return removed
 
 
-def _word_levels(texts: DataFrame, slots: int) -> bytes:
-    """For each slot, the logarithm of how often the corpus holds a word of that slot."""
-    used = texts.select(F.explode(words(F.lower("text"))).alias("word"))
-    used = used.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-    counts = used.union(texts.sparkSession.range(slots)).groupBy("slot").count()
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    in_order = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + level))
-    as_text = F.array_join(F.transform(in_order, lambda entry: F.char(entry % 256)), "")
-    return counts.agg(as_text).first()[0].encode("ascii")
-
+def _word_set(line: Column) -> Column:
+    return F.array_distinct(words(line, lower=True))
 
-def _tokens(line: Column, levels: bytes) -> Column:
-    """A line's set as ascending numbers, which puts its rarest words first."""
 
-    def token(word_hash: Column) -> Column:
-        slot = F.pmod(word_hash, F.lit(len(levels))).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
-
-    hashes = F.array_distinct(F.transform(words(F.lower(line)), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.transform(hashes, token))
-
-
-def _summaries(lines: DataFrame, percent: int) -> DataFrame:
-    """What the filters need to know of each line, which is about a tenth of its set."""
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - least_overlap(size, percent) + 1)
-    return lines.select(
-        *_PLACE,
-        F.monotonically_increasing_id().alias("line_id"),
-        size.alias("size"),
-        F.xxhash64("tokens").alias("digest"),
-        *(_parity(F.col("tokens"), part).alias(name) for part, name in enumerate(_PARITY)),
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+def _with_copies_marked(lines: DataFrame, min_words: int) -> DataFrame:
+    """Tell by a 128-bit hash whether a line that is long enough `is_copy` of an earlier one."""
+    line = F.col("line")
+    lines = lines.withColumns({half: F.xxhash64(F.lit(half), line) for half in _DIGEST})
+    repeats = step(
+        lines.groupBy(_DIGEST)
+        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"))
+        .where("lines > 1")
+        .drop("lines")
     )
+    long_enough = line.rlike(r"\S") if min_words == 1 else F.size(_word_set(line)) >= min_words
+    is_copy = F.when(F.struct(*_PLACE) > F.col("first"), long_enough).otherwise(False)
+    known = join_side(repeats.rows, repeats.count)
+    return lines.join(known, _DIGEST, "left").withColumn("is_copy", is_copy)
 
 
-def _parity(tokens: Column, part: int) -> Column:
-    """64 bits of a bitmap in which each token flips one bit."""
+def _hashed(lines: DataFrame) -> DataFrame:
+    """The `hashes` of each line's different words, and their bitmap. A copy needs none.
+
+    Words that collide in 32 bits both stay, so they can only let more lines through the filters.
+    """
+    different = _word_set(F.when(F.col("is_copy"), "").otherwise(F.col("line")))
+    # Negative hashes go to one half of the bitmap and the others to the other. Zero parts them.
+    ordered, zero = F.col("ordered"), F.array_position("ordered", 0).cast("int")
+    return (
+        lines.select(*_PLACE, "is_copy", different.alias("words"))
+        .select(
+            *_PLACE,
+            "is_copy",
+            F.size("words").alias("size"),
+            F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        )
+        .withColumn("ordered", F.sort_array(F.concat("hashes", F.lit([0]))))
+        .withColumns(
+            {
+                "parity_0": _parity(F.slice(ordered, 1, zero)),
+                "parity_1": _parity(F.slice(ordered, zero, F.size(ordered))),
+                "line_id": F.monotonically_increasing_id(),
+            }
+        )
+        .drop("ordered")
+    )
+
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (token % 64).cast("int"))
-        in_part = F.shiftright(token, 6) % len(_PARITY) == part
-        return F.when(in_part, bits.bitwiseXOR(bit)).otherwise(bits)
+def _with_prefixes(lines: DataFrame, percent: int, slots: int) -> DataFrame:
+    """Replace the `hashes` of each line by the `prefix` of its rarest ones."""
+    levels, size = _word_levels(lines, slots), F.col("size")
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    def token(word_hash: Column) -> Column:
+        # Spark sorts an array as plain numbers only if it knows that none is null.
+        level = F.coalesce(F.get(levels, word_hash.bitwiseAND(slots - 1)), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
+
+    rarest_first = F.sort_array(F.transform("hashes", token))
+    prefix = F.slice(rarest_first, 1, size - least_overlap(size, percent) + 1)
+    return lines.withColumn("prefix", prefix).drop("hashes")
+
+
+def _word_levels(lines: DataFrame, slots: int) -> Column:
+    """For each slot, the logarithm of the number of lines that hold a word of that slot."""
+    used = lines.select(F.explode("hashes").alias("word_hash"))
+    counts = used.groupBy(F.col("word_hash").bitwiseAND(slots - 1).alias("slot")).count()
+    level = F.least(F.floor(F.log2("count")), F.lit(_HIGHEST_LEVEL))
+    levels = bytearray(slots)
+    for entry in counts.agg(F.collect_list(level * slots + F.col("slot"))).first()[0]:
+        levels[entry % slots] = entry // slots
+    # A text is one literal, whereas an array would be sent to the JVM element by element.
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
+
+
+def _parity(tokens: Column) -> Column:
+    """A bitmap in which each token flips the bit that its low six bits name."""
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    return F.aggregate(
+        tokens, zero, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", one, token))
+    )
 
 
 def _contested_postings(lines: DataFrame, percent: int) -> DataFrame:
     """The prefix words at which a line passes the filters with some other line."""
-    postings = (
-        lines.select("*", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("rest", F.col("size") - F.col("position"))
-        .select(_POSTING)
-    )
-    another = F.col("line_id") != F.col("other_line_id")
-    return postings.join(_as_other(postings), _may_match(percent) & another, "left_semi")
+    postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).select(_POSTING)
+    # Both sides are the same plan, so they share one shuffle.
+    passes = _may_match(percent) & (F.col("own.line_id") != F.col("other.line_id"))
+    return postings.alias("own").join(postings.alias("other"), passes, "left_semi")
 
 
-def _matched_lines(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The `line_id` of each line that is verified to match an earlier one."""
     postings = postings.select(*_POSTING, F.struct(*_PLACE).alias("place"))
-    passes = _may_match(percent) & (F.col("other_place") < F.col("place"))
 
-    def with_earliest(*shape: str) -> DataFrame:
-        earliest = _as_other(reshuffled(first_per_key(postings, shape, F.col("place"))))
-        return postings.join(earliest, [passes, *(F.col(x) == F.col(f"other_{x}") for x in shape)])
+    def candidates(later: DataFrame, earlier: DataFrame, *alike: str) -> DataFrame:
+        conditions = [_may_match(percent), F.col("other.place") < F.col("own.place")]
+        conditions += [F.col(f"own.{name}") == F.col(f"other.{name}") for name in alike]
+        pairs = later.alias("own").join(earlier.alias("other"), conditions)
+        return pairs.select("own.line_id", F.col("other.line_id").alias("other_id"))
+
+    def with_earliest(*alike: str) -> DataFrame:
+        earliest = first_per_key(postings, ["token", *alike], F.col("place"))
+        return candidates(postings, reshuffled(earliest), *alike)
 
     def verified(pairs: DataFrame) -> Staged:
-        overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+        def similar(sets: Column) -> Column:
+            overlap = F.size(F.array_intersect(sets[0], sets[1]))
+            return overlap_suffices(overlap, F.size(sets[0]), F.size(sets[1]), percent)
+
         return step(
-            pairs.select("line_id", "other_line_id")
-            .distinct()
-            .join(_as_other(sets), "other_line_id")
-            .join(sets, "line_id")
-            .where(overlap_suffices(overlap, F.size("tokens"), F.size("other_tokens"), percent))
+            pairs.distinct()
+            .join(contents.toDF("other_id", "other_line"), "other_id")
+            .join(contents, "line_id")
+            .where(let(F.transform(F.array("line", "other_line"), _word_set), similar))
             .select("line_id")
             .distinct()
         )
 
-    most = verified(with_earliest("token").union(with_earliest("token", "size", "rest")))
+    most = verified(with_earliest().union(with_earliest("size", "position")))
     unmatched = postings.join(join_side(most.rows, most.count), "line_id", "left_anti")
-    return most.rows.union(verified(unmatched.join(_as_other(postings), passes)).rows)
+    return most.rows.union(verified(candidates(unmatched, postings)).rows)
 
 
 def _may_match(percent: int) -> Column:
-    """The prefix, length, positional and bitmap filters on two postings."""
-    size, other_size = F.col("size"), F.col("other_size")
-    differing = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITY)
-    by_length = F.least(size, other_size)
-    by_position = F.least("rest", "other_rest")
-    by_bitmap = F.shiftright(size + other_size - reduce(add, differing), 1)
-    return (
-        (F.col("token") == F.col("other_token"))
-        & overlap_suffices(by_length, size, other_size, percent)
-        & overlap_suffices(by_position, size, other_size, percent)
-        & overlap_suffices(by_bitmap, size, other_size, percent)
-    )
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+    """The prefix, bitmap, positional and length filters on the postings `own` and `other`."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"own.{name}"), F.col(f"other.{name}")
+
+    differing = (F.bit_count(own.bitwiseXOR(other)) for own, other in map(both, _PARITY))
+    most_shared = [
+        reduce(sub, differing, F.col("own.size").cast("double") + F.col("other.size")) * 0.5,
+        F.least(*map(sub, both("size"), both("position"))),
+        F.least(*both("size")),
+    ]
+    filters = (overlap_suffices(bound, *both("size"), percent) for bound in most_shared)
+    return reduce(and_, filters, eq(*both("token")))
 
 
 def _without(lines: Column, numbers: Column) -> Column:
