@@ -2,9 +2,9 @@
 
 Long words are normal in German and symbols are normal in code, so no fixed cutoff suits a whole
 corpus. Each measure is sketched per language and source instead, and a document is rejected if it
-lies far outside the quartiles of its own group. A fence of this kind rejects no fixed share: a group
-without outliers loses nothing. Only DataFrame functions are used, and texts are measured where they
-lie. A hot source is reduced to sketch buckets before any shuffle.
+lies far outside the quartiles of its own group. A fence of this kind rejects no fixed share: a
+group without outliers loses nothing. Only DataFrame functions are used, and texts are measured
+where they lie. A hot source is reduced to sketch buckets before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -57,6 +57,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", least_spread=0.02),
     Rule("capitals", "n_capitals", "word_chars", least_spread=0.04),
     Rule("letters", "n_letters", "word_chars", 0.07, rejects_low=True, rejects_high=False),
+    Rule("doubled_words", "n_doubled_words", "n_words", least_spread=0.05),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.07),
 )
 

@@ -17,8 +17,9 @@ def text_statistics(text: Column) -> Column:
     """A struct of counts over the whole of a text that is not null.
 
     `n_words`; `word_chars`, the code points in words; `n_symbols`, `n_capitals` and `n_letters`;
-    `n_lines` with a word, and `n_dup_lines` among them that equal an earlier line; and
-    `n_repeat_words`, the words inside any run of eight that occurs more than once.
+    `n_lines` with a word, and `n_dup_lines` among them that equal an earlier line;
+    `n_doubled_words` that equal the word before; and `n_repeat_words`, the words inside any run of
+    eight that occurs more than once.
     """
 
     def characters(pattern: str) -> Column:
@@ -34,6 +35,7 @@ def text_statistics(text: Column) -> Column:
             "n_letters": characters(_LETTERS),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_doubled_words": F.size(F.filter(found, lambda w, i: w == F.get(found, i - 1))),
             "n_repeat_words": let(_windows(found), _words_in_repeats),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
