@@ -62,14 +62,14 @@ def _ids_of(encodings: list) -> Ragged:
 
 def _is_plain_byte_level(tokenizer: dict) -> bool:
     """Whether it splits by the usual pattern alone, and spells each byte with one character."""
-    splitter = tokenizer["pre_tokenizer"] or {}
+    splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
     return (
         tokenizer["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(tokenizer["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
-        and all(byte in tokenizer["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(
             re.fullmatch("[!-~]+", added["content"])
             and not any(map(added.get, ("single_word", "lstrip", "rstrip")))

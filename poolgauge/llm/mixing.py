@@ -1,10 +1,10 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-The rates are those closest, in relative entropy, to taking every document once, among all rates that
-give each source its target of words and take no document more than `max_copies` times. They have
-the form min(max_copies, exp(tilt * size)), with one tilt per source that minimises the convex dual.
-Each Newton step on the dual is one aggregation on the cluster. Long documents move the totals most,
-so their rates move furthest from 1.
+The rates are those closest, in relative entropy, to taking every document once, among all rates
+that give each source its target of words and take no document more than `max_copies` times. They
+have the form min(max_copies, exp(tilt * size)), with one tilt per source that minimises the convex
+dual. Each Newton step on the dual is one aggregation on the cluster. Long documents move the totals
+most, so their rates move furthest from 1.
 
 Rates are then rounded into copies by Pareto order sampling (Rosén, 1997): documents queue for their
 fractional copy by a hashed priority, and are served until the source's target is met.
@@ -115,7 +115,8 @@ class _Sources:
         if not np.all(np.isfinite(weights) & (weights >= 0)):
             raise ValueError("weights must be finite and not negative")
         held = np.array(list(totals.values()), np.int64)
-        return cls(list(totals), held, share_budget(budget * held.sum(), weights, max_copies * held))
+        targets = share_budget(budget * held.sum(), weights, max_copies * held)
+        return cls(list(totals), held, targets)
 
     def table(self, beside: DataFrame, **columns: Sequence) -> DataFrame:
         """A broadcast row per source, with a value of each of `columns`."""
@@ -135,7 +136,7 @@ class _Sources:
 
     def gather(self, rows: DataFrame, *aggregates: Column) -> list[list]:
         """Each aggregate as a list over the sources, with None where `rows` has nothing."""
-        found = {number: rest for number, *rest in rows.groupBy("number").agg(*aggregates).collect()}
+        found = {row[0]: row[1:] for row in rows.groupBy("number").agg(*aggregates).collect()}
         values = [found.get(number, [None] * len(aggregates)) for number in range(len(self.names))]
         return [[row[column] for row in values] for column in range(len(aggregates))]
 

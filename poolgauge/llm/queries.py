@@ -1,6 +1,6 @@
 """Named queries on a corpus. Each takes a session and a folder of tables, and reads them whole.
 
-Beside this file lies `<query>.sql` for each query whose result SQL can state.
+The `.sql` files beside this one state, for DuckDB, the results that SQL can state.
 """
 
 from itertools import cycle
@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages as WARC archives with revisit records, and list what is read back."""
     archives = scratch_folder(spark, "warc")
     write_warc(read_pages(spark, folder), archives)
-    return index_pages(read_warc(spark, archives))
+    return index_pages(read_warc(spark, archives)).drop("url")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

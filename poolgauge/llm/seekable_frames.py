@@ -1,7 +1,7 @@
 """Files in the Zstandard seekable format: independent frames, then a table of their sizes.
 
-The table is a skippable frame, so any zstd tool decompresses the whole file. For each frame it holds
-the compressed size, the plain size, and the low 32 bits of the XXH64 of the plain bytes.
+The table is a skippable frame, so any zstd tool decompresses the whole file. For each frame it
+holds the compressed size, the plain size, and the low 32 bits of the XXH64 of the plain bytes.
 """
 
 import struct

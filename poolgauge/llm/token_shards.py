@@ -62,9 +62,9 @@ def read_token_shards(
     """Every stored document, or only those whose `doc_id` is in `wanted`.
 
     Gives `doc_id`, `start` (the tokens of all documents before it), `n_tokens`, and `token_bytes`:
-    the ids as little-endian unsigned 32-bit integers. Only the frames of the documents asked for are
-    fetched and decompressed. Unknown and null ids in `wanted` match nothing, and repeated ones count
-    once. A frame that fails its checksum fails the job.
+    the ids as little-endian unsigned 32-bit integers. Only the frames of the documents asked for
+    are fetched and decompressed. Unknown and null ids in `wanted` match nothing, and repeated ones
+    count once. A frame that fails its checksum fails the job.
     """
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     shards = read_manifest(spark, folder).withColumn("start", F.sum("n_tokens").over(before))

@@ -55,8 +55,8 @@ class ToxicityModel:
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a text is toxic, from the whole text and from nothing else.
 
-        Null, empty and wordless texts get the intercept's probability. A feature counts once however
-        often it occurs, so equal texts tie and repetition changes little.
+        Null, empty and wordless texts get the intercept's probability. A feature counts once
+        however often it occurs, so equal texts tie and repetition changes little.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
 
@@ -69,11 +69,11 @@ class ToxicityModel:
         """The scores of an Arrow array of texts."""
         # Most features have no weight. A table of low bits sieves them out before the search.
         sieve = np.zeros(_SIEVE_SLOTS, bool)
-        sieve[self.slots & _SIEVE_SLOTS - 1] = True
+        sieve[self.slots & (_SIEVE_SLOTS - 1)] = True
         logits = [np.zeros(0)]
         for part in slices(texts, SLICE_BYTES):
             found = hashed_features(part)
-            found = found.keep(sieve[found.values & _SIEVE_SLOTS - 1]).as_sets()
+            found = found.keep(sieve[found.values & (_SIEVE_SLOTS - 1)]).as_sets()
             places = self.slots.searchsorted(found.values).clip(max=len(self.slots) - 1)
             weights = self.weights[places] * (self.slots[places] == found.values)
             logits.append(np.bincount(found.row_numbers, weights, len(found)))
@@ -89,8 +89,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
-    At most `max_examples` ids are used, chosen by a hash, and the `max_weights` greatest weights are
-    kept. Labels with a null id or another value are ignored, and several labels of one id are
+    At most `max_examples` ids are used, chosen by a hash, and the `max_weights` greatest weights
+    are kept. Labels with a null id or another value are ignored, and several labels of one id are
     averaged. A null text is empty. Without examples every score is 0.5. Reruns agree.
     """
     chosen = step(

@@ -100,9 +100,9 @@ def read_warc(
 def index_pages(entries: DataFrame) -> DataFrame:
     """One row per response or revisit among `entries`, describing its full payload.
 
-    Gives `page_id`, `payload_bytes`, `payload_digest` (SHA-1 in hex), `record_type`, `refers_to` and
-    `url`. A revisit takes the payload's figures from the response that it refers to; they are null
-    if that response was lost.
+    Gives `page_id`, `payload_bytes`, `payload_digest` (SHA-1 in hex), `record_type`, `refers_to`
+    and `url`. A revisit takes the payload's figures from the response that it refers to; they are
+    null if that response was lost.
     """
     field = F.col("fields")
     records = step(
@@ -118,11 +118,10 @@ def index_pages(entries: DataFrame) -> DataFrame:
     ).rows
     responses = records.where("record_type = 'response'")
     inherited = ["payload_bytes", "payload_digest", "refers_to"]
-    originals = responses.withColumn("refers_to", F.col("page_id")).select("response_id", *inherited)
+    originals = responses.withColumn("refers_to", F.col("page_id"))
+    originals = originals.select("response_id", *inherited).dropDuplicates(["response_id"])
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
-    revisits = revisits.join(
-        reshuffled(originals.dropDuplicates(["response_id"])), "response_id", "left"
-    )
+    revisits = revisits.join(reshuffled(originals), "response_id", "left")
     return responses.unionByName(revisits).drop("response_id")
 
 

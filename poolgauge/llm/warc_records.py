@@ -54,7 +54,7 @@ class _Damaged(Exception):
 
 
 def compose_record(fields: Mapping[str, object], block: bytes, compress: bool = True) -> bytes:
-    """A record with `fields`, its length and its block digest. Fields that are None are left out."""
+    """A record with the `fields` that are not None, its length and its block digest."""
     digest = labelled_sha1(hashlib.sha1(block).digest())
     fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
