@@ -25,11 +25,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that match an earlier one, and the documents that this leaves blank."""
-    cleaned = drop_repeated_lines(docs)
-    untouched = F.size("removed_lines") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", n_chars).select(docs.columns)
+    text, untouched = F.col("text"), F.size("removed_lines") == 0
+    kept = drop_repeated_lines(_with_original(docs)).where(untouched | text.rlike(r"\S"))
+    n_chars = F.when(untouched, F.col("original.n_chars")).otherwise(F.length(text))
+    cleaned = F.col("original").withField("text", text).withField("n_chars", n_chars)
+    return kept.select(cleaned.alias("cleaned")).select("cleaned.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that each source has its share. A copy keeps its id."""
-    return repeat_copies(standard_mix(docs)).select(docs.columns)
+    return repeat_copies(standard_mix(_with_original(docs))).select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
 
 
+def _with_original(docs: DataFrame) -> DataFrame:
+    """Set each row aside as a struct, where no column that an operator adds can replace its own."""
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("line_dedup", remove_repeated_lines),
