@@ -150,7 +150,7 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def silences(spark: SparkSession, args: Arguments) -> None:
-    """Show the latest silences that a silent-pools stream has seen, even if its feed has stopped."""
+    """Show the latest silences seen by a silent-pools stream, even if its feed has stopped."""
     raised = alerts.SilentPools(spark, args.job).result(args.at)
     raised.orderBy(F.desc("last_heard_at"), "name").show(truncate=False)
 

@@ -35,7 +35,7 @@ def load_reports(
 def append_reports(
     lines: DataFrame, table: Table, quarantine: Table, start: str | None = None
 ) -> None:
-    """Add the valid `lines` to `table` and the bad ones to `quarantine`, leaving earlier rows alone.
+    """Add the valid `lines` to `table` and the bad ones to `quarantine`. Earlier rows stay.
 
     Every valid line is added, even if it repeats a stored row. A load is known by a checksum of its
     paths and lines, so retrying it after a stop, or running it twice, adds each line once.

@@ -158,12 +158,12 @@ def _steps(aliases: DataFrame, repeat_folders: bool) -> DataFrame:
     entered_top = (F.col("reference_index") % TOP_MODULUS == 0) & (F.count("parent") > 0)
     several_ways_in = entered_top | ~F.min("parent").eqNullSafe(F.max("parent"))
     places = reshuffled(
-        aliases.selectExpr(f"{roles} AS (reference_index, has_entries, parent)")
+        aliases.selectExpr(f"{roles} AS (reference_index, is_parent, parent)")
         .where(F.isnotnull("reference_index"))
         .groupBy("reference_index")
-        .agg(F.bool_or("has_entries").alias("has_entries"), several_ways_in.alias("several_ways_in"))
-        .where("has_entries")
-        .drop("has_entries")
+        .agg(F.bool_or("is_parent").alias("is_parent"), several_ways_in.alias("several_ways_in"))
+        .where("is_parent")
+        .drop("is_parent")
     )
     down = aliases.join(places, "reference_index").select(
         "parent_index", F.lit(True).alias("descends"), _level_name(), *places.columns

@@ -211,14 +211,14 @@ def _median_slope(tolerance: float) -> Callable[..., Column]:
     def larger_side(days: np.ndarray, used: np.ndarray, rise: int, run: int) -> int:
         # A pair is steeper than rise/run exactly when its later reading lies higher above a line
         # of that slope, so counting the steeper and the flatter pairs is counting inversions.
-        fits = np.abs(used.astype(float)).max() * run + np.abs(days).max() * abs(float(rise)) < 2**62
-        exact = np.int64 if fits else object
+        greatest = np.abs(used * float(run)).max() + np.abs(days * float(rise)).max()
+        exact = np.int64 if greatest < 2**62 else object
         heights = used.astype(exact) * run - days.astype(exact) * rise
         _, ranks, ties = np.unique(heights, return_inverse=True, return_counts=True)
         size, places, steeper = len(ranks), np.arange(len(ranks)), 0
         # As in a merge sort, a pair is counted in the block whose two halves part it.
         for level in range((size - 1).bit_length()):
-            block, later = places >> level + 1, (places >> level) % 2 == 1
+            block, later = places >> (level + 1), (places >> level) % 2 == 1
             keys = block * size + ranks
             lower = np.sort(keys[~later]).searchsorted(keys[later]) - (block[later] << level)
             steeper += int(lower.sum())

@@ -28,7 +28,9 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """A statement over the input tables that returns what `query` does, if there is one."""
-    source = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    source = resources.files(package) / f"{query.__name__}.sql"
     return with_shared_views(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

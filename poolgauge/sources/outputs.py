@@ -253,7 +253,9 @@ class Table:
         if self.max_changes and int(write.number) >= self.max_changes:
             self.compact()
 
-    def _all_changes(self, folder: str, partitions: Collection[Partition] | None = None) -> list[str]:
+    def _all_changes(
+        self, folder: str, partitions: Collection[Partition] | None = None
+    ) -> list[str]:
         values = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
         level = f"{self.partition_by}={values}/" if self.partition_by else ""
         found = Location(self.spark, folder).find(f"changes/{level}write=*")

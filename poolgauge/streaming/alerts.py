@@ -133,7 +133,8 @@ class SilentPools(StreamJob):
         # A message matters only to those that came at most `patience` before it.
         reach = [timedelta(days) for days in range(math.ceil(self.patience / timedelta(1)) + 1)]
         changed = {day - step for day in self.heard.partitions_in(batch) for step in reach}
-        moments = _once_per_moment(self.heard.read({day + step for day in changed for step in reach}))
+        needed = {day + step for day in changed for step in reach}
+        moments = _once_per_moment(self.heard.read(needed))
         time = F.col("last_heard_at")
         next_time = F.lead(time).over(Window.partitionBy("name").orderBy(time))
         unanswered = (

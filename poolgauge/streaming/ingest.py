@@ -66,8 +66,8 @@ class FeedIngest(StreamJob):
                 self.readings.replace(others.unionByName(originals), runs)
             self.readings.append(rows.where(is_new).hint("rebalance", "snap_id"))
         # Headers come from all messages, so a replay repairs a stop between the two writes.
-        headers = first_arrivals(messages, ["snap_id"])
-        self.history.snapshots.append(headers.join(self.history.snapshots.read(), "snap_id", "anti"))
+        headers, snapshots = first_arrivals(messages, ["snap_id"]), self.history.snapshots
+        snapshots.append(headers.join(snapshots.read(), "snap_id", "left_anti"))
 
 
 class ReportFileLoader(StreamJob):

@@ -43,7 +43,8 @@ class DailySnapshots(StreamJob):
         super().__init__(spark, folder)
         self.grace = grace
         days = schema_of(snap_day=DATE, snap_id=LONG, on_time_rows=LONG, late_rows=LONG)
-        self.days = self._folded_table("days", days, _fullest("snap_day", "on_time_rows + late_rows"))
+        newest = _fullest("snap_day", "on_time_rows + late_rows")
+        self.days = self._folded_table("days", days, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = day_of("snap_timestamp")
@@ -168,8 +169,8 @@ class FileGrowth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key, pool, size = ["snap_id", *FILE_KEY], F.col("group_number"), F.col("space_allocated")
-        runs, lowest, highest = batch.agg(F.collect_set("snap_id"), F.min(pool), F.max(pool)).first()
-        stored = self.sizes.read(runs).where(pool.between(lowest, highest))
+        runs, low, high = batch.agg(F.collect_set("snap_id"), F.min(pool), F.max(pool)).first()
+        stored = self.sizes.read(runs).where(pool.between(low, high))
         known = file_sizes(stored.join(batch, key, "left_semi")).select(*key, size.alias("known"))
         changed = file_sizes(batch).join(known, key, "left")
         with stage(changed.where(F.isnull("known") | (size > F.col("known")))) as grown:

@@ -60,8 +60,8 @@ def test_a_flat_forecast_uses_collected_and_loaded_readings_together(spark, run,
         run(f"backfill --reports {tmp_path}/2022.csv --history {history.folder}")
     assert history.pool_history.read().count() == 15 + 2
 
-    report = spark.read.parquet(run(f"forecast --flat --data {history.folder} --output {tmp_path}/f"))
-    days = [day for (day,) in listed(report, "s_timestamp")]
+    report = run(f"forecast --flat --data {history.folder} --output {tmp_path}/forecast")
+    days = [day for (day,) in listed(spark.read.parquet(report), "s_timestamp")]
     assert days[:5] == ["2021-01-01", "2022-01-01", "2023-01-29", "2023-02-08", "2023-02-28"]
 
 

@@ -1,4 +1,4 @@
-"""Series that are not simply one name: renamed pools, pools at several sites, and past forecasts."""
+"""Renamed pools, pools at several sites, and past forecasts, worked out by hand."""
 
 from datetime import date
 
@@ -35,8 +35,8 @@ def test_two_sites_each_have_their_own_pool_of_one_name(spark, tmp_path):
 
     def readings(*rows: tuple):
         dicts = [
-            pool(name, run, usable=usable) | dict(region="eu", host=host, snap_timestamp=at(DAYS[run]))
-            for host, name, run, usable in rows
+            dict(pool(name, run, usable=room), region="eu", host=host, snap_timestamp=at(DAYS[run]))
+            for host, name, run, room in rows
         ]
         return frame(spark, fleet.table.schema, dicts)
 
@@ -56,7 +56,8 @@ def test_two_sites_each_have_their_own_pool_of_one_name(spark, tmp_path):
 
 def test_past_fill_dates_move_and_are_held_against_the_day_the_pool_filled(spark):
     room = {1: 109, 2: 100, 4: 112, 5: -7, 6: 109}
-    rows = [pool("DATA", run, usable=usable) for run, usable in room.items()] + [pool("DATA", 3, 0, 0)]
+    rows = [pool("DATA", run, usable=usable) for run, usable in room.items()]
+    rows.append(pool("DATA", 3, total=0, usable=0))
     record = fill_date_track_record(daily_readings(pool_rows(spark, *rows), headers(spark, DAYS)))
     assert sorted(listed(record.drop("name"))) == [
         (date(2023, 1, 2), date(2023, 1, 12), None, date(2023, 1, 5), 7),

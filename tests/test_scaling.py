@@ -76,7 +76,8 @@ def test_filters_on_the_daily_reports_reach_the_scan(spark, small_estate, settin
     settings({"spark.sql.maxMetadataStringLength": "100000"})
     pools = reports.daily_pool_report(*pools_and_headers(spark, small_estate))
     assert "EqualTo(name,DATA)" in executed_plan(pools.where("diskgroup = 'DATA'"))
-    files = reports.daily_file_report(*files_and_headers(spark, small_estate), "file_type = 'TEMPFILE'")
+    stored = files_and_headers(spark, small_estate)
+    files = reports.daily_file_report(*stored, where="file_type = 'TEMPFILE'")
     assert "EqualTo(file_type,TEMPFILE)" in executed_plan(files)
 
 

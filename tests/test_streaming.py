@@ -178,7 +178,8 @@ def test_each_silence_of_a_pool_raises_one_alert(spark, folder, deliver):
     later = [message(6, 5, "2024-03-11 00:00"), message(7, 6, "2024-03-11 09:00")]
     after_the_feed_stopped = deliver(job, back, *later, stop_before=job.unanswered)
     silences = [("DATA", 6), ("FRA", 1), ("FRA", 4)]
-    assert sorted(listed(job.result(at("2024-03-11 09:00")), "name", "last_snap_id")) == silences[1:]
+    at_the_last_message = job.result(as_of=at("2024-03-11 09:00"))
+    assert sorted(listed(at_the_last_message, "name", "last_snap_id")) == silences[1:]
     assert sorted(listed(after_the_feed_stopped, "name", "last_snap_id")) == silences
 
 
