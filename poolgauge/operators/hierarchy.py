@@ -72,7 +72,7 @@ def folder_walks(
         "parent_index",
         F.array().cast("array<string>").alias("levels"),
         F.array().cast("array<long>").alias("ancestors"),
-        F.lit(False).alias("shared"),
+        F.col("several_ways_in").alias("shared"),
     )
     deepest = F.coalesce(F.max(F.size("levels")), F.lit(0))
     passes: list[DataFrame] = []
