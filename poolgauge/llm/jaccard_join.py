@@ -49,8 +49,9 @@ def similar_groups(
     compared whole, however long. No rows give no rows.
     """
     sizes, components = _components(documents, percent, shingle_words)
-    return sizes.rows.join(join_side(components.rows, components.count), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    linked = join_side(components.rows.selectExpr("node AS doc_id", "component"), components.count)
+    return sizes.rows.join(linked, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
@@ -60,10 +61,8 @@ def keep_one_per_group(
     """The rows whose id is the least of their group in `similar_groups`, or null."""
     sizes, components = _components(documents, percent, shingle_words)
     sizes.release()
-    later = components.rows.where("doc_id != component_id").select("doc_id")
-    marked, mark = attach(
-        documents, join_side(later, components.count), {"doc_id": F.col("doc_id")}
-    )
+    later = components.rows.where("node != component").select("node")
+    marked, mark = attach(documents, join_side(later, components.count), {"node": F.col("doc_id")})
     return marked.where(F.isnull(mark)).drop(mark)
 
 

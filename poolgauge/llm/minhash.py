@@ -93,8 +93,8 @@ class MinHash:
         release(buckets, candidates)
 
         known = join_side(classes.rows, classes.count)
-        classed, found = attach(documents, known, {"doc_id": F.col("doc_id")})
-        class_id = F.coalesce(F.col(found)["component_id"], "doc_id")
+        classed, found = attach(documents, known, {"node": F.col("doc_id")})
+        class_id = F.coalesce(F.col(found)["component"], "doc_id")
         return classed.withColumn("class_id", class_id).drop(found)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:

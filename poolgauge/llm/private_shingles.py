@@ -6,15 +6,15 @@ A lower bound is enough for that, so only half of the range of hashes is exchang
 blocks. A shingle leaves a batch once however many of its documents hold it, so none is a hot key.
 """
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from poolgauge.llm.arrays import Ragged, lengths_of, offsets_of, row_ranges
-from poolgauge.llm.shingles import scramble, shingle_sets
+from poolgauge.llm.arrays import lengths_of, offsets_of, row_ranges
+from poolgauge.llm.blocks import Batches, exchange, packed, unpacked
+from poolgauge.llm.shingles import shingle_sets
 from poolgauge.llm.steps import partitions_for
 from poolgauge.llm.workers import map_batches
 
@@ -25,26 +25,16 @@ _BATCH_BYTES = 16 << 20
 # The owner of a shingle that several documents hold. A document with this id is never ruled out.
 _SEVERAL = np.iinfo(np.int64).min
 
-_BLOCKS = "partition int, keys binary, values binary"
-
-Batches = Iterator[pa.RecordBatch]
-
 
 def count_private_shingles(documents: DataFrame, shingle_words: int) -> DataFrame:
     """For each `doc_id` with any, a lower bound `n_private` on the shingles that no other row has.
 
     `doc_id` must not be null.
     """
-    least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(least, partitions_for(documents, _TEXT_BYTES_PER_PARTITION))
-
-    def exchange(rows: DataFrame, make_blocks: Callable[..., Batches]) -> DataFrame:
-        blocks = map_batches(rows, partial(make_blocks, partitions=partitions), _BLOCKS)
-        return blocks.repartitionById(partitions, "partition")
-
-    texts = documents.select("doc_id", "text")
-    by_shingle = exchange(texts, partial(_claims, shingle_words=shingle_words))
-    by_owner = exchange(by_shingle, _uncontested)
+    partitions = partitions_for(documents, _TEXT_BYTES_PER_PARTITION)
+    claims = partial(_claims, shingle_words=shingle_words)
+    by_shingle = exchange(documents.select("doc_id", "text"), claims, 2, partitions)
+    by_owner = exchange(by_shingle, _uncontested, 2, partitions)
     return map_batches(by_owner, _totals, "doc_id long, n_private long")
 
 
@@ -57,17 +47,19 @@ def _claims(batches: Batches, shingle_words: int, partitions: int) -> Batches:
             lengths = np.concatenate([half.lengths for half in halves])
             owners = np.repeat(batch["doc_id"][start:stop].to_numpy().astype(np.int64), lengths)
             shingles = np.concatenate([half.values for half in halves])
-            yield _packed(*_settled(shingles, owners), partitions)
+            shingles, owners = _settled(shingles, owners)
+            yield packed(shingles, [shingles, owners], partitions)
 
 
 def _uncontested(blocks: Batches, partitions: int) -> Batches:
     """For each document, how many of this partition's shingles it alone claims."""
-    _, owners = _settled(*_unpacked(blocks))
-    yield _packed(*np.unique(owners[owners != _SEVERAL], return_counts=True), partitions)
+    _, owners = _settled(*unpacked(blocks, np.int64, np.int64))
+    owners, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
+    yield packed(owners, [owners, counts], partitions)
 
 
 def _totals(blocks: Batches) -> Batches:
-    owners, counts = _unpacked(blocks)
+    owners, counts = unpacked(blocks, np.int64, np.int64)
     owners, rows = np.unique(owners, return_inverse=True)
     totals = np.bincount(rows, counts).astype(np.int64)
     yield pa.record_batch([owners, totals], ["doc_id", "n_private"])
@@ -81,22 +73,3 @@ def _settled(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     fresh[1:-1] = shingles[1:] != shingles[:-1]
     firsts = np.flatnonzero(fresh[:-1])
     return shingles[firsts], np.where(fresh[firsts + 1], owners[order[firsts]], _SEVERAL)
-
-
-def _packed(keys: np.ndarray, values: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """One row for each partition that gets any of the keys."""
-    targets = (scramble(keys.view(np.uint64)) % partitions).astype(np.min_scalar_type(partitions))
-    order = np.argsort(targets, kind="stable")
-    counts = np.bincount(targets)
-    used = np.flatnonzero(counts)
-    blocks = (Ragged(column[order], offsets_of(counts[used])) for column in (keys, values))
-    columns = [used.astype(np.int32), *(block.to_binary() for block in blocks)]
-    return pa.record_batch(columns, ["partition", "keys", "values"])
-
-
-def _unpacked(blocks: Batches) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = bytearray(), bytearray()
-    for batch in blocks:
-        keys += Ragged.of_bytes(batch["keys"]).values.data
-        values += Ragged.of_bytes(batch["values"]).values.data
-    return np.frombuffer(keys, np.int64), np.frombuffer(values, np.int64)

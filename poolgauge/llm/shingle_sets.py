@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolgauge.llm.components import connected_components
 from poolgauge.llm.expressions import least_overlap, overlap_suffices
 from poolgauge.llm.shingles import shingle_sets
 from poolgauge.llm.steps import join_side, release, step
 from poolgauge.llm.workers import map_column
-from poolgauge.operators.graph import connected_groups
 from poolgauge.operators.skew import reshuffled
 from poolgauge.sources.scratch import Staged
 
@@ -48,7 +48,7 @@ class ShingleSets:
 
     @property
     def different(self) -> DataFrame:
-        """Each set once: `set_id`, `size`, `shingles`, and its representative's id and text hash."""
+        """Each set once: `set_id`, `size`, `shingles`, and its `doc_id` and `text_key`."""
         chosen = join_side(self._firsts.rows.select("set_id"), self._firsts.count)
         return self._all.rows.join(chosen, "set_id", "left_semi")
 
@@ -59,12 +59,9 @@ class ShingleSets:
         return self._all.rows.join(firsts, _DIGEST).select("doc_id", "representative_id")
 
     def components(self, links: DataFrame) -> Staged:
-        """The least `doc_id` that each document reaches over copies and `links`, if it has any."""
-        edges = links.select("doc_id", "other_id").union(self.membership).toDF("source", "target")
-        with step(connected_groups(edges)) as groups:
-            least = groups.groupBy("leader").agg(F.min("node").alias("component_id"))
-            named = groups.join(reshuffled(least), "leader")
-            return step(named.select(F.col("node").alias("doc_id"), "component_id"))
+        """The `connected_components` of the documents, over equal sets and over `links`."""
+        edges = links.select("doc_id", "other_id").union(self.membership)
+        return connected_components(edges.toDF("source", "target"))
 
     def release(self) -> None:
         """Free the space of the sets."""

@@ -4,13 +4,13 @@ Sets that share keys form a family, and a family's sets of about one size form a
 cut into *cells* of bounded weight, and a *tile* is two cells of neighbouring size bands that share
 a key. One task compares one tile at a time, so a family may be of any size.
 
-Components do not need every link. Large groups are therefore first compared in random handfuls,
+Components do not need every link. Large families are therefore first compared in random handfuls,
 which connects most of their sets into *cores*. Two sets of one core never meet in a tile again,
 so a family of near copies costs about as much as its size, not its square.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolgauge.llm.arrays import Ragged
+from poolgauge.llm.components import connected_components
 from poolgauge.llm.steps import join_side, release, step
 from poolgauge.llm.workers import map_groups
-from poolgauge.operators.graph import connected_groups
 from poolgauge.operators.skew import reshuffled
 from poolgauge.sources.scratch import Staged
 
 # A cell holds about so many shingles or so many sets, whichever is reached first.
 CELL_SHINGLES = 1 << 20
-CELL_SETS = 128
+CELL_SETS = 512
 
 _BITS_PER_SHINGLE = 4
+_BROAD_SHARE = 1 / 16
 
 # Bands are a little wider than similar sets can differ, so that rounding cannot skip one.
 _BAND_MARGIN = 1.05
@@ -39,30 +40,27 @@ _LINK_COLUMNS = ["source", "target", "doc_id", "other_id", "intersection_size",
 def find_links(sets: DataFrame, postings: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """The pairs of `sets` that share a key and have a Jaccard similarity of at least `percent`.
 
-    `postings` has a row per `key` and `set_id`, with the set's `size`, an `anchor` that is the same
-    for all holders of the key, and `may_lead`: whether the set can be the smaller one of a pair
+    `postings` has a row per `key` and `set_id`, with the set's `size`, the `anchor` that is
+    the key's least holder, and `may_lead`: whether the set can be the smaller one of a pair
     that first meets at this key. With `spanning`, pairs that are connected already are left out.
 
     A pair is given by set (`source`, `target`) and by document (`doc_id`, `other_id`).
     """
     postings = step(postings)
-    members = _grouped(
+    loose = step(
         postings.rows.groupBy("set_id", "size").agg(
-            F.mode("anchor", deterministic=True).alias("family"),
-            F.bool_or("may_lead").alias("may_lead"),
-            F.lit(None).cast("long").alias("core"),
-        ),
-        percent,
+            F.min("anchor").alias("family"), F.bool_or("may_lead").alias("may_lead")
+        )
     )
-    early = None
-    if spanning and members.metrics["large"]:
-        handfuls = _handfuls(_meetings(postings.rows, members))
-        early = step(_compare(sets, handfuls, percent, spanning)).rows
-        with members as loose:
-            members = _grouped(_with_cores(loose, early), percent)
-    links = step(_compare(sets, _tiles(_meetings(postings.rows, members)), percent, spanning)).rows
-    release(postings, members)
-    return links if early is None else links.union(early)
+    members, found = loose.rows.withColumn("core", F.lit(None).cast("long")), []
+    if spanning and (handfuls := step(_handfuls(loose.rows))).count:
+        found.append(step(_compare(sets, handfuls, percent, spanning)).rows)
+        members = _with_cores(loose.rows, found[0])
+    members = step(_grouped(members, percent))
+    places = step(_tiles(_meetings(postings.rows, members)))
+    found.append(step(_compare(sets, places, percent, spanning)).rows)
+    release(postings, loose, members, places)
+    return reduce(DataFrame.union, found)
 
 
 def compare_tile(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
@@ -97,12 +95,12 @@ def compare_tile(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
     return pa.table([*ends, overlaps, unions], _LINK_COLUMNS)
 
 
-def parity_bitmaps(sets: Ragged) -> np.ndarray:
+def parity_bitmaps(sets: Ragged, words: int | None = None) -> np.ndarray:
     """A row of 64-bit words per set, in which every hash flips one bit.
 
     Shared hashes flip the same bits, so two sets differ in at least as many hashes as bits.
     """
-    words = -(-int(sets.lengths.max()) * _BITS_PER_SHINGLE // 64)
+    words = words or -(-int(sets.lengths.max()) * _BITS_PER_SHINGLE // 64)
     bitmaps = np.zeros(len(sets) * words, np.uint64)
     bits = np.uint64(1) << (sets.values & 63).astype(np.uint64)
     np.bitwise_xor.at(bitmaps, sets.row_numbers * words + (sets.values >> 6) % words, bits)
@@ -113,39 +111,57 @@ def _overlap(smaller: np.ndarray, larger: np.ndarray) -> int:
     return np.count_nonzero(larger.take(larger.searchsorted(smaller), mode="clip") == smaller)
 
 
-def _grouped(members: DataFrame, percent: int) -> Staged:
-    """Give each set its size `band`, its `group`, and the number of `cells` in that group."""
+def _with_cells(members: DataFrame) -> DataFrame:
+    """Add the number of `sets` in each `group`, and the number of `cells` that they need."""
+    weight = F.greatest(F.count("*") / CELL_SETS, F.sum("size") / CELL_SHINGLES)
+    groups = members.groupBy("group").agg(F.count("*").alias("sets"), F.ceil(weight).alias("cells"))
+    return members.join(reshuffled(groups), "group")
+
+
+def _handfuls(members: DataFrame) -> DataFrame:
+    """Deal each large family into cells at random, twice over so that the cells overlap."""
+    large = _with_cells(members.withColumnRenamed("family", "group")).where("cells > 1")
+    dealt = large.withColumn("deal", F.explode(F.lit([0, 1])))
+    cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("set_id", "deal"), F.col("cells")))
+    return dealt.select("set_id", cell.alias("cell"), cell.alias("other_cell"))
+
+
+def _grouped(members: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log("size") / math.log(_BAND_MARGIN * 100 / percent))
     group = F.xxhash64(F.coalesce("core", "family"), F.isnull("core"), "band", "may_lead")
-    weight = F.greatest(F.count("*") / CELL_SETS, F.sum("size") / CELL_SHINGLES)
-    with step(members.withColumn("band", band).withColumn("group", group)) as placed:
-        cells = placed.groupBy("group").agg(F.ceil(weight).alias("cells"))
-        return step(placed.join(reshuffled(cells), "group"), large=F.count_if(F.col("cells") > 1))
+    return _with_cells(members.withColumn("band", band).withColumn("group", group))
 
 
 def _with_cores(members: DataFrame, links: DataFrame) -> DataFrame:
     """Name the components of `links` that would fill much of a cell. Smaller ones stay loose."""
-    with step(connected_groups(links).toDF("set_id", "core")) as connected:
-        large = connected.groupBy("core").count().where(F.col("count") > CELL_SETS // 4)
-        cores = step(connected.join(reshuffled(large), "core", "left_semi"))
-    loose = members.select("set_id", "size", "family", "may_lead")
-    return loose.join(join_side(cores.rows, cores.count), "set_id", "left")
+    connected = connected_components(links)
+    cores = connected.rows.where(F.col("size") > CELL_SETS // 8).select("node", "component")
+    return members.join(join_side(cores.toDF("set_id", "core"), connected.count), "set_id", "left")
 
 
 def _meetings(postings: DataFrame, members: Staged) -> DataFrame:
-    """Each set with every group, its own included, that may hold a partner for it."""
+    """Each set with every group, its own included, that may hold a partner for it.
+
+    A group meets another as a whole if many of its sets hold a key that the two share. Otherwise
+    only the holders of that key do, so a large group does not travel for the sake of a few sets.
+    """
     traits = ["group", "cells", "band", "may_lead", "core"]
-    placed = postings.select("key", "set_id").join(
-        join_side(members.rows.select("set_id", *traits), members.count), "set_id"
-    )
-    present = placed.select("key", *(F.col(name).alias(f"other_{name}") for name in traits))
-    return (
-        placed.join(reshuffled(present.distinct()), "key")
-        .where("abs(band - other_band) <= 1 AND (may_lead OR other_may_lead)")
-        .where("(core = other_core) IS NOT TRUE")
-        .select("set_id", "group", "cells", "other_group", "other_cells")
-        .distinct()
-    )
+    placed = postings.select("key", "set_id").join(join_side(members.rows, members.count), "set_id")
+    is_broad = (F.count("*") >= _BROAD_SHARE * F.max("sets")).alias("is_broad")
+    with step(placed.groupBy("key", *traits).agg(is_broad)) as present:
+        others = present.select("key", *(F.col(name).alias(f"other_{name}") for name in traits))
+        contacts = step(
+            present.join(others, "key")
+            .where("abs(band - other_band) <= 1 AND (may_lead OR other_may_lead)")
+            .where("(core = other_core) IS NOT TRUE")
+            .selectExpr("group", "if(is_broad, NULL, key) AS key", "other_group", "other_cells")
+            .distinct()
+        )
+    known = join_side(contacts.rows, contacts.count)
+    columns = ["set_id", "group", "cells", "other_group", "other_cells"]
+    whole_groups = members.rows.join(known.where("key IS NULL"), "group").select(columns)
+    holders = placed.join(known, ["group", "key"]).select(columns)
+    return whole_groups.union(holders).distinct()
 
 
 def _tiles(meetings: DataFrame) -> DataFrame:
@@ -159,17 +175,9 @@ def _tiles(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _handfuls(meetings: DataFrame) -> DataFrame:
-    """Deal two meeting groups into cells of their own, twice over so that the cells overlap."""
-    cells = F.greatest("cells", "other_cells")
-    part = F.pmod(F.xxhash64("set_id", "deal"), cells)
-    cell = F.xxhash64(*_unordered("group", "other_group"), "deal", part)
-    dealt = meetings.where(cells > 1).withColumn("deal", F.explode(F.lit([0, 1])))
-    return dealt.select("set_id", cell.alias("cell"), cell.alias("other_cell"))
-
-
-def _compare(sets: DataFrame, places: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    filled = places.join(sets.select("set_id", "doc_id", "size", "shingles"), "set_id")
+def _compare(sets: DataFrame, places: Staged, percent: int, spanning: bool) -> DataFrame:
+    contents = sets.select("set_id", "doc_id", "size", "shingles")
+    filled = contents.join(join_side(places.rows, places.count), "set_id")
     compare = partial(compare_tile, percent=percent, spanning=spanning)
     schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
     return map_groups(filled, _unordered("cell", "other_cell"), compare, schema)
