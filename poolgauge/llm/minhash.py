@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolgauge.functions import ColumnOrName
@@ -15,7 +15,7 @@ from poolgauge.llm.shingles import GOLDEN, SHINGLE_WORDS, SLICE_BYTES, scramble,
 from poolgauge.llm.steps import attach, join_side, release, step
 from poolgauge.llm.tiles import find_links
 from poolgauge.llm.workers import map_column_whole
-from poolgauge.operators.skew import reshuffled
+from poolgauge.sources.scratch import Staged
 
 # A bucket with more documents than this is searched by rare shingles rather than pair by pair.
 CROWDED_BUCKET = 16
@@ -77,7 +77,7 @@ class MinHash:
         texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         texts = texts.withColumn("text_key", F.xxhash64("text"))
         with step(texts.select("text_key", self._band_keys("text").alias("keys"))) as banded:
-            buckets = step(_shared_buckets(banded))
+            buckets = _shared_buckets(banded)
         candidates = step(buckets.rows.groupBy("text_key").agg(F.max("crowded").alias("crowded")))
 
         def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -86,8 +86,10 @@ class MinHash:
         sets = ShingleSets(among(texts, candidates.rows), self.shingle_words)
         in_crowds = rare_prefixes(among(sets.different, candidates.rows.where("crowded")), percent)
         in_buckets = sets.different.join(buckets.rows.where("NOT crowded"), "text_key")
-        in_buckets = in_buckets.withColumn("may_lead", F.lit(True)).select(in_crowds.columns)
-        links = find_links(sets.different, in_crowds.union(in_buckets), percent, spanning=True)
+        anchor = F.min("set_id").over(Window.partitionBy("key"))
+        in_buckets = in_buckets.withColumns({"anchor": anchor, "may_lead": F.lit(True)})
+        postings = in_crowds.union(in_buckets.select(in_crowds.columns))
+        links = find_links(sets.different, postings, percent, spanning=True)
         classes = sets.components(links)
         sets.release()
         release(buckets, candidates)
@@ -122,23 +124,14 @@ class MinHash:
         return F.transform(bands, lambda band, number: F.xxhash64(number, band))
 
 
-def _shared_buckets(banded: DataFrame) -> DataFrame:
+def _shared_buckets(banded: DataFrame) -> Staged:
     """Join the bands with themselves: each `text_key` with the bands that other rows have too."""
-    entries = (
-        banded.groupBy("text_key", "keys")
-        .agg(F.count("*").alias("copies"))
-        .select("text_key", "copies", F.explode("keys").alias("key"))
-    )
-    shared = (
-        entries.groupBy("key")
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.min("text_key").alias("anchor"),
-            (F.count("*") > CROWDED_BUCKET).alias("crowded"),
-        )
-        .where("rows > 1")
-    )
-    return entries.join(reshuffled(shared), "key").select("text_key", "key", "anchor", "crowded")
+    entries = banded.select("text_key", F.explode("keys").alias("key"))
+    shared = step(entries.groupBy("key").count().where("count > 1"))
+    with shared as buckets:
+        crowded = (F.col("count") > CROWDED_BUCKET).alias("crowded")
+        members = entries.join(join_side(buckets, shared.count), "key")
+        return step(members.select("text_key", "key", crowded).distinct())
 
 
 def _parts(fingerprint: Column, count: int, width: int) -> Column:
