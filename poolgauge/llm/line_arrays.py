@@ -1,0 +1,134 @@
+"""The candidate search of `line_dedup` in NumPy, for about half the CPU time of the native one.
+
+Tokens, order and filters are the same. Words are hashed without being copied, and postings are
+sorted by length within a word, so that the length filter ends a search instead of testing a pair.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poolgauge.llm.arrays import Ragged, spans
+from poolgauge.llm.blocks import Batches, exchange, packed, unpacked
+from poolgauge.llm.shingles import shingle_sets
+from poolgauge.llm.tiles import parity_bitmaps
+from poolgauge.llm.workers import map_batches, map_column
+
+# A token is a word's level of frequency, followed by so many bits of its hash.
+HASH_BITS = 26
+HIGHEST_LEVEL = 31
+
+# A task holds about two million postings. A word in over 2^19 lines is never gathered in one.
+_POSTINGS_PER_PARTITION = 1 << 21
+HOT_LEVEL = 19
+
+_POSTING = "size int, parity_0 long, parity_1 long, line_id long, position int, token int"
+_POSTING_NAMES = [column.split()[0] for column in _POSTING.split(",")]
+_POSTING_TYPES = (np.int32, np.int64, np.int64, np.int64, np.int32, np.int32)
+
+
+def hashed_words(line: Column) -> Column:
+    """A struct of the `size` of a line's set, its packed `hashes`, and two words of its bitmap."""
+
+    def hash_words(lines: pa.Array) -> Iterator[pa.Array]:
+        for sets in shingle_sets(lines, width=1):
+            hashes = Ragged((sets.values >> 32).astype(np.int32), sets.offsets).to_binary()
+            parities = parity_bitmaps(sets, words=2).view(np.int64).T
+            columns = [sets.lengths.astype(np.int32), hashes, *parities]
+            yield pa.StructArray.from_arrays(columns, ["size", "hashes", "parity_0", "parity_1"])
+
+    fields = "size int, hashes binary, parity_0 long, parity_1 long"
+    return map_column(F.lower(line), hash_words, fields)
+
+
+def likely_postings(lines: DataFrame, count: int, percent: int, slots: int) -> DataFrame:
+    """The prefix words of `lines` that pass the filters with another line, and all the hot ones.
+
+    `count` bounds the number of prefix words.
+    """
+    levels = lines.sparkSession.sparkContext.broadcast(_word_levels(lines, slots))
+    partitions, hot = count // _POSTINGS_PER_PARTITION, HOT_LEVEL << HASH_BITS
+    needed = lines.select("hashes", *_POSTING_NAMES[:4])
+    post = partial(_postings, levels=levels, percent=percent, hot=hot)
+    by_word = exchange(needed, post, len(_POSTING_TYPES), partitions)
+    return map_batches(by_word, partial(_contested, percent=percent, hot=hot), _POSTING)
+
+
+def _hashes(batch: pa.RecordBatch) -> Ragged:
+    data = Ragged.of_bytes(batch["hashes"])
+    return Ragged(data.values.view(np.int32), data.offsets // 4)
+
+
+def _word_levels(lines: DataFrame, slots: int) -> np.ndarray:
+    def count(batches: Batches, partitions: int) -> Batches:
+        counts = np.zeros(slots, np.int64)
+        for batch in batches:
+            np.add.at(counts, _hashes(batch).values & (slots - 1), 1)
+        used = np.flatnonzero(counts)
+        yield packed(used, [used, counts[used]], partitions)
+
+    def total(blocks: Batches) -> Batches:
+        counts = np.bincount(*unpacked(blocks, np.int64, np.int64))
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([used, np.log2(counts[used])], ["slot", "level"])
+
+    by_slot = exchange(lines.select("hashes"), count, columns=2, least_partitions=1)
+    found = map_batches(by_slot, total, "slot long, level double").toArrow()
+    levels = np.zeros(slots, np.uint8)
+    levels[found["slot"].to_numpy()] = np.minimum(found["level"].to_numpy(), HIGHEST_LEVEL)
+    return levels
+
+
+def _postings(
+    batches: Batches, levels: Broadcast, percent: int, hot: int, partitions: int
+) -> Batches:
+    for batch in batches:
+        hashes = _hashes(batch)
+        level = levels.value[hashes.values & (len(levels.value) - 1)].astype(np.int64)
+        tokens = level << HASH_BITS | hashes.values & ((1 << HASH_BITS) - 1)
+        rarest_first = np.sort(hashes.row_numbers << 32 | tokens).astype(np.int32)
+
+        sizes = hashes.lengths
+        prefixes = spans(np.zeros_like(sizes), sizes * (100 - percent) // 100 + 1)
+        rows, positions = prefixes.row_numbers, prefixes.values
+        tokens = rarest_first[hashes.offsets[rows] + positions]
+        of_line = [batch[name].to_numpy()[rows] for name in _POSTING_NAMES[:4]]
+        routes = np.where(tokens < hot, tokens, of_line[-1])
+        yield packed(routes, [*of_line, positions.astype(np.int32), tokens], partitions)
+
+
+def _contested(blocks: Batches, percent: int, hot: int) -> Batches:
+    """Each posting looks outwards among those of its word, until one passes or lengths differ."""
+    columns = unpacked(blocks, *_POSTING_TYPES)
+    keys = columns[-1].astype(np.int64) << 32 | columns[0]
+    order = np.argsort(keys)
+    columns, keys = [column[order] for column in columns], keys[order]
+    sizes, parity_0, parity_1, line_ids, positions, tokens = (c.astype(np.int64) for c in columns)
+    parity_0, parity_1 = parity_0.view(np.uint64), parity_1.view(np.uint64)
+    rests, most_differing = sizes - positions, sizes * (100 - percent) // percent
+
+    def pass_filters(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(parity_0[ones] ^ parity_0[others])
+        differing += np.bitwise_count(parity_1[ones] ^ parity_1[others])
+        close = np.flatnonzero(differing <= most_differing[ones])
+        ones, others = ones[close], others[close]
+        totals = sizes[ones] + sizes[others]
+        shared = np.minimum.reduce([(totals - differing[close]) // 2, rests[ones], rests[others]])
+        enough = shared * (100 + percent) >= totals * percent
+        return ones[enough & (line_ids[ones] != line_ids[others])]
+
+    places, contested = np.arange(len(keys)), tokens >= hot
+    shorter = places - keys.searchsorted(keys - sizes * (100 - percent) // 100)
+    longer = keys.searchsorted(keys + most_differing, "right") - 1 - places
+    for direction, reach in ((-1, shorter), (1, longer)):
+        reach[contested], looking, distance = 0, places, 1
+        while len(looking := looking[reach[looking] >= distance]):
+            found = pass_filters(looking, looking + direction * distance)
+            contested[found], reach[found] = True, 0
+            distance += 1
+    yield pa.record_batch([column[contested] for column in columns], _POSTING_NAMES)

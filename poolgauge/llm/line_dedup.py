@@ -3,7 +3,7 @@
 A line's set is its different lower-cased words. The join follows PPJoin (Xiao, Wang, Lin and Yu,
 2008): with each set ordered from rare words to common ones, two similar lines must share a word of
 their short prefixes, be of similar length, and have enough words left after the shared one. Lines
-that pass are verified on their whole sets. Only DataFrame functions are used.
+that pass are verified on their whole sets. By default only DataFrame functions are used.
 
 No group of similar lines is expanded into its pairs. Equal lines are folded first. Then a semi
 join, which stops at the first hit, finds the lines that have any candidate. Those are tried against
@@ -12,13 +12,14 @@ lines.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, eq, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolgauge.llm.expressions import least_overlap, let, overlap_suffices, require_percent, words
+from poolgauge.llm.line_arrays import HASH_BITS, HIGHEST_LEVEL, hashed_words, likely_postings
 from poolgauge.llm.steps import attach, join_side, release, step
 from poolgauge.operators.skew import first_per_key, reshuffled
 from poolgauge.sources.scratch import Staged
@@ -26,18 +27,21 @@ from poolgauge.sources.scratch import Staged
 # Words are counted in so many hashed slots, a power of two. This affects speed, not the result.
 RARITY_SLOTS = 1 << 18
 
-# A token is a word's level of frequency, followed by so many bits of its hash.
-_HASH_BITS = 26
-_HIGHEST_LEVEL = 31
-
 _PLACE = ["doc_rank", "text_key", "line_no"]
 _PARITY = ["parity_0", "parity_1"]
 _DIGEST = ["digest_high", "digest_low"]
 _POSTING = ["size", *_PARITY, "line_id", "position", "token"]
 
+# From lines to a stored summary of each, with its `line_id`, and the postings of their prefixes.
+Search = Callable[[DataFrame], tuple[Staged, DataFrame]]
+
 
 def drop_repeated_lines(
-    documents: DataFrame, percent: int = 75, min_words: int = 1, rarity_slots: int = RARITY_SLOTS
+    documents: DataFrame,
+    percent: int = 75,
+    min_words: int = 1,
+    rarity_slots: int = RARITY_SLOTS,
+    native: bool = True,
 ) -> DataFrame:
     """Remove from `text` each line whose Jaccard similarity to an earlier one reaches `percent`.
 
@@ -49,6 +53,8 @@ def drop_repeated_lines(
     Every row is kept, and no rows give no rows. A null text stays null and has no lines; a text
     that loses all its lines becomes empty. Null ids come last, and rows with one id are ordered by
     a hash of their text. Rows equal in both count as one document. Lines may be of any length.
+
+    Unless `native`, candidates are searched in NumPy, with the same result for less CPU time.
     """
     require_percent(percent)
     identity = {
@@ -56,7 +62,9 @@ def drop_repeated_lines(
         "text_key": F.xxhash64("text"),
     }
     texts = documents.select(*(value.alias(name) for name, value in identity.items()), "text")
-    removed = _later_lines(texts, percent, max(min_words, 1), rarity_slots)
+    min_words, search = max(min_words, 1), _search_natively if native else _search_with_arrays
+    search = partial(search, percent=percent, min_words=min_words, slots=rarity_slots)
+    removed = _later_lines(texts, percent, min_words, search)
 
     known = join_side(removed.rows, removed.metrics["lines"] or 0)
     marked, found = attach(documents, known, identity)
@@ -69,18 +77,17 @@ def drop_repeated_lines(
     return marked.withColumns(results).drop(found)
 
 
-def _later_lines(texts: DataFrame, percent: int, min_words: int, rarity_slots: int) -> Staged:
+def _later_lines(texts: DataFrame, percent: int, min_words: int, search: Search) -> Staged:
     """The `numbers` of the lines to remove, for each document that has any."""
     lines = texts.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    with step(_hashed(_with_copies_marked(lines, min_words))) as hashed:
-        summaries = step(_with_prefixes(hashed, percent, rarity_slots))
-
-    postings = step(_contested_postings(summaries.rows.where(F.col("size") >= min_words), percent))
+    summaries, postings = search(_with_copies_marked(lines, min_words))
+    postings = step(_contested(postings, percent))
     contested = join_side(postings.rows.select("line_id").distinct(), postings.count)
     places = step(summaries.rows.select("line_id", *_PLACE).join(contested, "line_id"))
     wanted = join_side(places.rows, places.count)
     contents = first_per_key(lines.join(wanted, _PLACE), ["line_id"], F.col("line_no"))
-    contents = step(contents.select("line_id", "line"))
+    hashes = F.transform(words(F.col("line"), lower=True), lambda word: F.xxhash64(word))
+    contents = step(contents.select("line_id", F.array_distinct(hashes).alias("words")))
     matched = _matched_lines(postings.rows.join(wanted, "line_id"), contents.rows, percent)
 
     copies = summaries.rows.where("is_copy").select(_PLACE)
@@ -91,6 +98,31 @@ def _later_lines(texts: DataFrame, percent: int, min_words: int, rarity_slots: i
     return removed
 
 
+def _search_natively(
+    lines: DataFrame, percent: int, min_words: int, slots: int
+) -> tuple[Staged, DataFrame]:
+    with step(_hashed(lines)) as hashed:
+        summaries = step(_with_prefixes(hashed, percent, slots))
+    compared = summaries.rows.where(F.col("size") >= min_words)
+    postings = compared.select("*", F.posexplode("prefix").alias("position", "token"))
+    return summaries, postings.select(_POSTING)
+
+
+def _search_with_arrays(
+    lines: DataFrame, percent: int, min_words: int, slots: int
+) -> tuple[Staged, DataFrame]:
+    hashed = lines.select(*_PLACE, "is_copy", hashed_words(_unless_copy()).alias("set"))
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    summaries = step(hashed.select(*_PLACE, "is_copy", "set.*", line_id), words=F.sum("size"))
+    compared = summaries.rows.where(F.col("size") >= min_words)
+    postings = summaries.count + (summaries.metrics["words"] or 0) * (100 - percent) // 100
+    return summaries, likely_postings(compared, postings, percent, slots)
+
+
+def _unless_copy() -> Column:
+    return F.when(F.col("is_copy"), "").otherwise(F.col("line"))
+
+
 def _word_set(line: Column) -> Column:
     return F.array_distinct(words(line, lower=True))
 
@@ -116,7 +148,7 @@ def _hashed(lines: DataFrame) -> DataFrame:
 
     Words that collide in 32 bits both stay, so they can only let more lines through the filters.
     """
-    different = _word_set(F.when(F.col("is_copy"), "").otherwise(F.col("line")))
+    different = _word_set(_unless_copy())
     # Negative hashes go to one half of the bitmap and the others to the other. Zero parts them.
     ordered, zero = F.col("ordered"), F.array_position("ordered", 0).cast("int")
     return (
@@ -146,7 +178,7 @@ def _with_prefixes(lines: DataFrame, percent: int, slots: int) -> DataFrame:
     def token(word_hash: Column) -> Column:
         # Spark sorts an array as plain numbers only if it knows that none is null.
         level = F.coalesce(F.get(levels, word_hash.bitwiseAND(slots - 1)), F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**HASH_BITS - 1))
 
     rarest_first = F.sort_array(F.transform("hashes", token))
     prefix = F.slice(rarest_first, 1, size - least_overlap(size, percent) + 1)
@@ -157,7 +189,7 @@ def _word_levels(lines: DataFrame, slots: int) -> Column:
     """For each slot, the logarithm of the number of lines that hold a word of that slot."""
     used = lines.select(F.explode("hashes").alias("word_hash"))
     counts = used.groupBy(F.col("word_hash").bitwiseAND(slots - 1).alias("slot")).count()
-    level = F.least(F.floor(F.log2("count")), F.lit(_HIGHEST_LEVEL))
+    level = F.least(F.floor(F.log2("count")), F.lit(HIGHEST_LEVEL))
     levels = bytearray(slots)
     for entry in counts.agg(F.collect_list(level * slots + F.col("slot"))).first()[0]:
         levels[entry % slots] = entry // slots
@@ -173,9 +205,8 @@ def _parity(tokens: Column) -> Column:
     )
 
 
-def _contested_postings(lines: DataFrame, percent: int) -> DataFrame:
+def _contested(postings: DataFrame, percent: int) -> DataFrame:
     """The prefix words at which a line passes the filters with some other line."""
-    postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).select(_POSTING)
     # Both sides are the same plan, so they share one shuffle.
     passes = _may_match(percent) & (F.col("own.line_id") != F.col("other.line_id"))
     return postings.alias("own").join(postings.alias("other"), passes, "left_semi")
@@ -196,15 +227,12 @@ def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> Da
         return candidates(postings, reshuffled(earliest), *alike)
 
     def verified(pairs: DataFrame) -> Staged:
-        def similar(sets: Column) -> Column:
-            overlap = F.size(F.array_intersect(sets[0], sets[1]))
-            return overlap_suffices(overlap, F.size(sets[0]), F.size(sets[1]), percent)
-
+        overlap = F.size(F.array_intersect("words", "other_words"))
         return step(
             pairs.distinct()
-            .join(contents.toDF("other_id", "other_line"), "other_id")
             .join(contents, "line_id")
-            .where(let(F.transform(F.array("line", "other_line"), _word_set), similar))
+            .join(contents.toDF("other_id", "other_words"), "other_id")
+            .where(overlap_suffices(overlap, F.size("words"), F.size("other_words"), percent))
             .select("line_id")
             .distinct()
         )

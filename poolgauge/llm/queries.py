@@ -40,7 +40,7 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that are 75% similar to an earlier line of the corpus."""
-    return drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+    return drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"), native=False)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
