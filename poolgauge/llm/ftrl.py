@@ -10,7 +10,7 @@ class Ftrl:
     """The learner. A coordinate's rate is `alpha / (beta + sqrt(sum of its squared gradients))`.
 
     A weight is exactly zero until its gradients add up to more than `l1` for each pass, so a
-    feature that only one or two examples have never enters the model.
+    feature that only one example has never enters the model.
     """
 
     alpha: float = 1.0

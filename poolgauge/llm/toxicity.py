@@ -52,6 +52,20 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "ToxicityModel":
+        """The model whose `slot` and `weight` are in `rows`, such as those of `to_rows`."""
+        table = rows.toArrow().sort_by("slot")
+        slots, weights = table["slot"].to_numpy(), table["weight"].to_numpy()
+        of_words = slots != _INTERCEPT
+        return cls(slots[of_words], weights[of_words], float(weights[~of_words].sum()))
+
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        """The model as a small table, to be stored for scoring later crawls."""
+        slots = np.append(self.slots, np.int32(_INTERCEPT))
+        weights = np.append(self.weights, self.intercept)
+        return spark.createDataFrame(pa.table({"slot": slots, "weight": weights}))
+
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a text is toxic, from the whole text and from nothing else.
 
@@ -115,10 +129,7 @@ def train_toxicity(
         mean = F.sum(F.col("weight").cast("decimal(28, 12)")).cast("double") / shards
         mixed = fitted.groupBy("slot").agg(mean.alias("weight"))
         by_weight = [F.col("slot") != _INTERCEPT, F.abs("weight").desc(), "slot"]
-        kept = mixed.orderBy(*by_weight).limit(max_weights).toArrow().sort_by("slot")
-    slots, weights = kept["slot"].to_numpy(), kept["weight"].to_numpy()
-    of_words = slots != _INTERCEPT
-    return ToxicityModel(slots[of_words], weights[of_words], float(weights[~of_words].sum()))
+        return ToxicityModel.from_rows(mixed.orderBy(*by_weight).limit(max_weights))
 
 
 def hashed_features(texts: pa.Array) -> Ragged:
@@ -143,7 +154,7 @@ def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
     texts = slices(shard["text"].combine_chunks(), SLICE_BYTES)
     parts = [hashed_features(part).as_sets() for part in texts]
 
-    # A feature of one example cannot outweigh the penalty, so only the others are numbered.
+    # A feature of one example cannot outweigh the usual penalty, so only others are numbered.
     ordered = np.concatenate([part.values for part in parts])
     ordered.sort()
     slots = np.append(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), np.int32(_INTERCEPT))

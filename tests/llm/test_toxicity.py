@@ -54,7 +54,8 @@ def test_word_order_is_learned_by_a_sparse_model_from_several_shards(spark, monk
 
     long = "filler " * 300_000
     unseen = [text(500, 0), text(501, 1), long, long + text(502, 1), None, "", " !"]
-    scores = [score for (score,) in listed(documents(spark, unseen), model.score("text"))]
+    stored = toxicity.ToxicityModel.from_rows(model.to_rows(spark))
+    scores = [score for (score,) in listed(documents(spark, unseen), stored.score("text"))]
     assert [round(score) for score in scores[:4]] == [0, 1, round(scores[4]), 1]
     assert scores[4] == scores[5] == scores[6]
 
