@@ -18,7 +18,8 @@ from poolgauge.llm.merge_tree import PairMerger
 from poolgauge.llm.pieces import SPLIT_PATTERN, encode_by_pieces, encode_whole
 from poolgauge.llm.workers import map_column, share_vocabulary
 
-_TOKENS_PER_SLICE = 1 << 19
+_BATCH_BYTES = 12 << 20
+_TOKENS_PER_SLICE = 1 << 18
 
 
 class ByteBpe:
@@ -35,11 +36,9 @@ class ByteBpe:
         ordinary text. The result depends on no other row or column.
         """
         rank_file, pattern = self._rank_file, self._pattern
-        in_batches = encode_by_pieces if pattern == SPLIT_PATTERN else encode_whole
 
         def bpe_encode(texts: pa.Array) -> Iterator[pa.Array]:
-            codec = _codec(rank_file.value, pattern)
-            return (ids.to_lists() for ids in in_batches(texts, codec.encode))
+            return _codec(rank_file.value, pattern).encode(texts)
 
         return map_column(text, bpe_encode, "array<int>")
 
@@ -52,10 +51,21 @@ class ByteBpe:
 
         def bpe_decode(ids: pa.Array) -> Iterator[pa.Array]:
             codec = _codec(rank_file.value, pattern)
-            return (codec.decode(part).to_binary() for part in slices(ids, _TOKENS_PER_SLICE))
+            return map(codec.decode, slices(ids, _TOKENS_PER_SLICE))
 
         return map_column(token_ids, bpe_decode, "binary")
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of a text's `token_ids` and what they are `decoded` to, from one worker."""
+        rank_file, pattern = self._rank_file, self._pattern
+
+        def bpe_round_trip(texts: pa.Array) -> Iterator[pa.Array]:
+            codec = _codec(rank_file.value, pattern)
+            for ids in codec.encode(texts):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+        return map_column(text, bpe_round_trip, "token_ids array<int>, decoded binary")
+
 
 def parse_ranks(rank_file: str) -> dict[bytes, int]:
     """The tokens in the text of a rank file, with their ranks."""
@@ -73,17 +83,22 @@ class _Codec:
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        matches = list(map(self._pattern.findall, texts.to_pylist()))
-        words = Ragged.of_bytes(pa.array(list(chain.from_iterable(matches)), pa.string()))
-        return self._merger.merge(words).concatenate_rows(offsets_of(list(map(len, matches))))
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        if self._pattern.pattern == SPLIT_PATTERN:
+            return map(Ragged.to_lists, encode_by_pieces(texts, self._merge_matches, _BATCH_BYTES))
+        return map(Ragged.to_lists, encode_whole(texts, self._merge_matches))
 
-    def decode(self, token_ids: pa.Array) -> Ragged:
+    def decode(self, token_ids: pa.Array) -> pa.Array:
         ids = Ragged.of_lists(token_ids)
         tokens = self._tokens.take(ids.values)
         if tokens.null_count:
             raise IndexError("a token id is not in the vocabulary")
-        return Ragged.of_bytes(tokens).concatenate_rows(ids.offsets)
+        return Ragged.of_bytes(tokens).concatenate_rows(ids.offsets).to_binary()
+
+    def _merge_matches(self, texts: pa.Array) -> Ragged:
+        matches = list(map(self._pattern.findall, texts.to_pylist()))
+        words = Ragged.of_bytes(pa.array(list(chain.from_iterable(matches)), pa.string()))
+        return self._merger.merge(words).concatenate_rows(offsets_of(list(map(len, matches))))
 
 
 @lru_cache(maxsize=1)

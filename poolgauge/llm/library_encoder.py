@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from poolgauge.llm.arrays import Ragged, lengths_of, offsets_of
 from poolgauge.llm.pieces import encode_by_pieces, encode_whole
 
+_BATCH_BYTES = 48 << 20
 _PIECES_PER_SEQUENCE = 256
 
 
@@ -37,7 +38,7 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The token ids of consecutive slices of `texts`, without added special tokens."""
         if self._by_pieces:
-            return encode_by_pieces(texts, self._encode_pieces)
+            return encode_by_pieces(texts, self._encode_pieces, _BATCH_BYTES)
         return encode_whole(texts, lambda part: _ids_of(self._encode(part.to_pylist())))
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:

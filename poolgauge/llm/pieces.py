@@ -15,8 +15,7 @@ from poolgauge.llm.arrays import Ragged, row_ranges, slices, translate
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Repeats are looked for within so much text, and so much is given to an encoder at a time.
-_BATCH_BYTES = 48 << 20
+# So much text is given to an encoder at a time.
 ENCODER_BYTES = 1 << 18
 
 _PIECES_PER_RESULT = 1 << 18
@@ -29,9 +28,12 @@ _OPENS_PIECE = bytes(byte in b" \n" for byte in range(256))
 Encoder = Callable[[pa.Array], Ragged]
 
 
-def encode_by_pieces(texts: pa.Array, encode: Encoder) -> Iterator[Ragged]:
-    """The token ids of consecutive slices of `texts`. `encode` must split by `SPLIT_PATTERN`."""
-    for batch in slices(texts, _BATCH_BYTES):
+def encode_by_pieces(texts: pa.Array, encode: Encoder, batch_bytes: int) -> Iterator[Ragged]:
+    """The token ids of consecutive slices of `texts`. `encode` must split by `SPLIT_PATTERN`.
+
+    Repeats are looked for within `batch_bytes` of text, which trades memory for time.
+    """
+    for batch in slices(texts, batch_bytes):
         pieces, first_pieces = _cut(Ragged.of_bytes(batch))
         different = slices(pieces.dictionary.cast(pa.string()), ENCODER_BYTES)
         parts = [encode(part).to_lists() for part in different]
@@ -49,10 +51,15 @@ def encode_whole(texts: pa.Array, encode: Encoder) -> Iterator[Ragged]:
 
 def _cut(text: Ragged) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of all texts in order, and the number of each text's first piece."""
-    opens = np.zeros(len(text.values) + 1, bool)
-    opens[1:-1] = translate(text.values[1:], _OPENS_PIECE, bool)
-    opens[1:-1] &= translate(text.values[:-1], _ENDS_NO_SPACE, bool)
-    opens[text.offsets] = True
-    cuts = np.flatnonzero(opens)
-    pieces = Ragged(text.values, cuts).to_binary()
-    return pieces.dictionary_encode(), np.searchsorted(cuts, text.offsets)
+    parts = []
+    for first, stop in row_ranges(text.offsets, ENCODER_BYTES):
+        offsets = text.offsets[first : stop + 1]
+        data = text.values[offsets[0] : offsets[-1]]
+        opens = np.zeros(len(data) + 1, bool)
+        opens[1:-1] = translate(data[1:], _OPENS_PIECE, bool)
+        opens[1:-1] &= translate(data[:-1], _ENDS_NO_SPACE, bool)
+        opens[offsets - offsets[0]] = True
+        parts.append((offsets[0] + np.flatnonzero(opens[:-1])).astype(np.int32))
+    cuts = np.concatenate([*parts, text.offsets[-1:]], dtype=np.int32)
+    pieces = Ragged(text.values, cuts).to_binary().dictionary_encode()
+    return pieces, np.searchsorted(cuts, text.offsets.astype(np.int32))

@@ -46,12 +46,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids and the bytes they decode to, as digests."""
     bpe = ByteBpe(spark, tokenizer_file(RANK_FILE))
-    encoded = read_documents(spark, folder).select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
+    trips = read_documents(spark, folder).select("doc_id", bpe.round_trip("text").alias("trip"))
+    ids = F.col("trip.token_ids")
+    return trips.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -23,6 +23,8 @@ def map_column(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from function(batch)
+            # A worker outlives its task, so what Arrow keeps for reuse would stay taken.
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(column)
