@@ -45,14 +45,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and record whether its ids decode to its text again."""
     bpe = ByteBpe(spark, tokenizer_file(RANK_FILE))
-    encoded = docs.withColumn("token_ids", bpe.encode("text"))
-    return encoded.select(
+    return docs.withColumn("trip", bpe.round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids") == text_or_empty().cast("binary")).alias("round_trip_exact"),
+        "trip.token_ids",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == text_or_empty().cast("binary")).alias("round_trip_exact"),
     )
 
 
