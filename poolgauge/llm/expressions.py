@@ -28,6 +28,13 @@ def words(text: Column, lower: bool = False) -> Column:
     return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
 
 
+def with_plain_spaces(text: Column) -> Column:
+    """`text` with a space for each character that separates words, except the line feed."""
+    rare = CONTROL_SPACES.replace("\n", "")
+    has_rare_space = reduce(or_, map(text.contains, rare))
+    return F.when(has_rare_space, F.regexp_replace(text, f"[{rare}]", " ")).otherwise(text)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once.
 

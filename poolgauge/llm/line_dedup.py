@@ -1,47 +1,36 @@
 """Removing every line that an earlier line of the corpus matches, by an exact set-similarity join.
 
-A line's set is its different lower-cased words. The join follows PPJoin (Xiao, Wang, Lin and Yu,
-2008): with each set ordered from rare words to common ones, two similar lines must share a word of
-their short prefixes, be of similar length, and have enough words left after the shared one. Lines
-that pass are verified on their whole sets. By default only DataFrame functions are used.
+A line's set is its different lower-cased words, ordered by `word_rarity`. Lines that pass the
+prefix, positional and length filters of `line_filters` are verified on their whole sets. Only
+DataFrame functions are used.
 
-No group of similar lines is expanded into its pairs. Equal lines are folded first. Then a semi
-join, which stops at the first hit, finds the lines that have any candidate. Those are tried against
-the earliest holders of their words, and only the few that remain are tried against all earlier
-lines.
+No group of similar lines is expanded into its pairs. Equal lines are folded first. Then semi joins
+find the lines that have any candidate. Those are tried against the earliest holders of their
+words, and only the few that remain are tried against all earlier lines.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
-from operator import and_, eq, sub
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolgauge.llm.expressions import least_overlap, let, overlap_suffices, require_percent, words
-from poolgauge.llm.line_arrays import HASH_BITS, HIGHEST_LEVEL, hashed_words, likely_postings
-from poolgauge.llm.steps import attach, join_side, release, step
+from poolgauge.llm.expressions import let, overlap_suffices, require_percent, with_plain_spaces
+from poolgauge.llm.line_filters import contested_postings, may_match, with_prefixes
+from poolgauge.llm.steps import attach, cached, join_side, release, step
+from poolgauge.llm.word_rarity import WordRarity
 from poolgauge.operators.skew import first_per_key, reshuffled
 from poolgauge.sources.scratch import Staged
 
 # Words are counted in so many hashed slots, a power of two. This affects speed, not the result.
 RARITY_SLOTS = 1 << 18
 
-_PLACE = ["doc_rank", "text_key", "line_no"]
-_PARITY = ["parity_0", "parity_1"]
+_DOCUMENT = ["doc_rank", "text_key"]
+_PLACE = [*_DOCUMENT, "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
-_POSTING = ["size", *_PARITY, "line_id", "position", "token"]
-
-# From lines to a stored summary of each, with its `line_id`, and the postings of their prefixes.
-Search = Callable[[DataFrame], tuple[Staged, DataFrame]]
 
 
 def drop_repeated_lines(
-    documents: DataFrame,
-    percent: int = 75,
-    min_words: int = 1,
-    rarity_slots: int = RARITY_SLOTS,
-    native: bool = True,
+    documents: DataFrame, percent: int = 75, min_words: int = 1, rarity_slots: int = RARITY_SLOTS
 ) -> DataFrame:
     """Remove from `text` each line whose Jaccard similarity to an earlier one reaches `percent`.
 
@@ -53,209 +42,107 @@ def drop_repeated_lines(
     Every row is kept, and no rows give no rows. A null text stays null and has no lines; a text
     that loses all its lines becomes empty. Null ids come last, and rows with one id are ordered by
     a hash of their text. Rows equal in both count as one document. Lines may be of any length.
-
-    Unless `native`, candidates are searched in NumPy, with the same result for less CPU time.
     """
     require_percent(percent)
     identity = {
         "doc_rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
         "text_key": F.xxhash64("text"),
     }
-    texts = documents.select(*(value.alias(name) for name, value in identity.items()), "text")
-    min_words, search = max(min_words, 1), _search_natively if native else _search_with_arrays
-    search = partial(search, percent=percent, min_words=min_words, slots=rarity_slots)
-    removed = _later_lines(texts, percent, min_words, search)
+    text = F.col("text")
+    lines = documents.select(
+        *(value.alias(name) for name, value in identity.items()),
+        F.split(with_plain_spaces(text), "\n").alias("lines"),
+    ).select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_no", "line"))
+    removed = _later_lines(lines, percent, max(min_words, 1), rarity_slots)
 
     known = join_side(removed.rows, removed.metrics["lines"] or 0)
     marked, found = attach(documents, known, identity)
-    numbers, lines = F.col(found)["numbers"], F.split("text", "\n")
+    numbers = F.col(found)["numbers"]
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     results = {
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
-        "text": F.when(numbers.isNull(), F.col("text")).otherwise(_without(lines, numbers)),
+        "text": F.when(numbers.isNull(), text).otherwise(_without(F.split(text, "\n"), numbers)),
     }
     return marked.withColumns(results).drop(found)
 
 
-def _later_lines(texts: DataFrame, percent: int, min_words: int, search: Search) -> Staged:
+def _later_lines(lines: DataFrame, percent: int, min_words: int, slots: int) -> Staged:
     """The `numbers` of the lines to remove, for each document that has any."""
-    lines = texts.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    summaries, postings = search(_with_copies_marked(lines, min_words))
-    postings = step(_contested(postings, percent))
+    summaries, rarity = _summarize(lines, percent, min_words, slots)
+    postings = contested_postings(summaries.rows, rarity, percent)
+
     contested = join_side(postings.rows.select("line_id").distinct(), postings.count)
     places = step(summaries.rows.select("line_id", *_PLACE).join(contested, "line_id"))
     wanted = join_side(places.rows, places.count)
     contents = first_per_key(lines.join(wanted, _PLACE), ["line_id"], F.col("line_no"))
-    hashes = F.transform(words(F.col("line"), lower=True), lambda word: F.xxhash64(word))
-    contents = step(contents.select("line_id", F.array_distinct(hashes).alias("words")))
+    contents = step(contents.select("line_id", _word_set(F.col("line")).alias("words")))
     matched = _matched_lines(postings.rows.join(wanted, "line_id"), contents.rows, percent)
 
-    copies = summaries.rows.where("is_copy").select(_PLACE)
-    later = copies.union(matched.join(wanted, "line_id").select(_PLACE))
+    similar = reduce(DataFrame.union, (found.rows for found in matched)).join(wanted, "line_id")
+    later = summaries.rows.where("is_copy").select(_PLACE).union(similar.select(_PLACE))
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-    removed = step(later.groupBy(*_PLACE[:2]).agg(numbers), lines=F.sum(F.size("numbers")))
-    release(summaries, postings, places, contents)
+    removed = step(later.groupBy(_DOCUMENT).agg(numbers), lines=F.sum(F.size("numbers")))
+    release(summaries, postings, places, contents, *matched)
     return removed
 
 
-def _search_natively(
+def _summarize(
     lines: DataFrame, percent: int, min_words: int, slots: int
-) -> tuple[Staged, DataFrame]:
-    with step(_hashed(lines)) as hashed:
-        summaries = step(_with_prefixes(hashed, percent, slots))
-    compared = summaries.rows.where(F.col("size") >= min_words)
-    postings = compared.select("*", F.posexplode("prefix").alias("position", "token"))
-    return summaries, postings.select(_POSTING)
-
-
-def _search_with_arrays(
-    lines: DataFrame, percent: int, min_words: int, slots: int
-) -> tuple[Staged, DataFrame]:
-    hashed = lines.select(*_PLACE, "is_copy", hashed_words(_unless_copy()).alias("set"))
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    summaries = step(hashed.select(*_PLACE, "is_copy", "set.*", line_id), words=F.sum("size"))
-    compared = summaries.rows.where(F.col("size") >= min_words)
-    postings = summaries.count + (summaries.metrics["words"] or 0) * (100 - percent) // 100
-    return summaries, likely_postings(compared, postings, percent, slots)
-
-
-def _unless_copy() -> Column:
-    return F.when(F.col("is_copy"), "").otherwise(F.col("line"))
-
-
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(words(line, lower=True))
-
-
-def _with_copies_marked(lines: DataFrame, min_words: int) -> DataFrame:
-    """Tell by a 128-bit hash whether a line that is long enough `is_copy` of an earlier one."""
-    line = F.col("line")
-    lines = lines.withColumns({half: F.xxhash64(F.lit(half), line) for half in _DIGEST})
-    repeats = step(
-        lines.groupBy(_DIGEST)
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"))
-        .where("lines > 1")
-        .drop("lines")
-    )
-    long_enough = line.rlike(r"\S") if min_words == 1 else F.size(_word_set(line)) >= min_words
-    is_copy = F.when(F.struct(*_PLACE) > F.col("first"), long_enough).otherwise(False)
-    known = join_side(repeats.rows, repeats.count)
-    return lines.join(known, _DIGEST, "left").withColumn("is_copy", is_copy)
-
-
-def _hashed(lines: DataFrame) -> DataFrame:
-    """The `hashes` of each line's different words, and their bitmap. A copy needs none.
-
-    Words that collide in 32 bits both stay, so they can only let more lines through the filters.
-    """
-    different = _word_set(_unless_copy())
-    # Negative hashes go to one half of the bitmap and the others to the other. Zero parts them.
-    ordered, zero = F.col("ordered"), F.array_position("ordered", 0).cast("int")
-    return (
-        lines.select(*_PLACE, "is_copy", different.alias("words"))
-        .select(
-            *_PLACE,
-            "is_copy",
-            F.size("words").alias("size"),
-            F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+) -> tuple[Staged, WordRarity]:
+    """Give each line that is long enough its prefix, unless it `is_copy` by a 128-bit hash."""
+    digest = (F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST)
+    with cached(lines.select(*_PLACE, *digest, _word_set(F.col("line")).alias("hashes"))) as hashed:
+        compared, place = hashed.where(F.size("hashes") >= min_words), F.struct(*_PLACE)
+        rarity = WordRarity.measure(compared, "hashes", slots)
+        repeats = step(
+            hashed.groupBy(_DIGEST)
+            .agg(F.min(place).alias("first"), F.count("*").alias("lines"))
+            .where("lines > 1")
+            .drop("lines")
         )
-        .withColumn("ordered", F.sort_array(F.concat("hashes", F.lit([0]))))
-        .withColumns(
-            {
-                "parity_0": _parity(F.slice(ordered, 1, zero)),
-                "parity_1": _parity(F.slice(ordered, zero, F.size(ordered))),
-                "line_id": F.monotonically_increasing_id(),
-            }
+        is_copy = F.coalesce(place > F.col("first"), F.lit(False))
+        needed = F.when(is_copy, F.array().cast("array<long>")).otherwise(F.col("hashes"))
+        marked = compared.join(join_side(repeats.rows, repeats.count), _DIGEST, "left").select(
+            *_PLACE, is_copy.alias("is_copy"), needed.alias("hashes")
         )
-        .drop("ordered")
-    )
+        with repeats:
+            return step(with_prefixes(marked, rarity, percent)), rarity
 
 
-def _with_prefixes(lines: DataFrame, percent: int, slots: int) -> DataFrame:
-    """Replace the `hashes` of each line by the `prefix` of its rarest ones."""
-    levels, size = _word_levels(lines, slots), F.col("size")
-
-    def token(word_hash: Column) -> Column:
-        # Spark sorts an array as plain numbers only if it knows that none is null.
-        level = F.coalesce(F.get(levels, word_hash.bitwiseAND(slots - 1)), F.lit(0))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**HASH_BITS - 1))
-
-    rarest_first = F.sort_array(F.transform("hashes", token))
-    prefix = F.slice(rarest_first, 1, size - least_overlap(size, percent) + 1)
-    return lines.withColumn("prefix", prefix).drop("hashes")
-
-
-def _word_levels(lines: DataFrame, slots: int) -> Column:
-    """For each slot, the logarithm of the number of lines that hold a word of that slot."""
-    used = lines.select(F.explode("hashes").alias("word_hash"))
-    counts = used.groupBy(F.col("word_hash").bitwiseAND(slots - 1).alias("slot")).count()
-    level = F.least(F.floor(F.log2("count")), F.lit(HIGHEST_LEVEL))
-    levels = bytearray(slots)
-    for entry in counts.agg(F.collect_list(level * slots + F.col("slot"))).first()[0]:
-        levels[entry % slots] = entry // slots
-    # A text is one literal, whereas an array would be sent to the JVM element by element.
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
-
-
-def _parity(tokens: Column) -> Column:
-    """A bitmap in which each token flips the bit that its low six bits name."""
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    return F.aggregate(
-        tokens, zero, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", one, token))
-    )
-
-
-def _contested(postings: DataFrame, percent: int) -> DataFrame:
-    """The prefix words at which a line passes the filters with some other line."""
-    # Both sides are the same plan, so they share one shuffle.
-    passes = _may_match(percent) & (F.col("own.line_id") != F.col("other.line_id"))
-    return postings.alias("own").join(postings.alias("other"), passes, "left_semi")
+def _word_set(line: Column) -> Column:
+    """The 64-bit hashes of a line's different words. Numbers compare far faster than strings."""
+    hashes = F.transform(F.split(F.lower(line), " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The `line_id` of each line that is verified to match an earlier one."""
-    postings = postings.select(*_POSTING, F.struct(*_PLACE).alias("place"))
+def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> list[Staged]:
+    """The `line_id` of each line that is verified to match an earlier one, in several steps."""
+    postings = postings.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
 
-    def candidates(later: DataFrame, earlier: DataFrame, *alike: str) -> DataFrame:
-        conditions = [_may_match(percent), F.col("other.place") < F.col("own.place")]
+    def verified(later: DataFrame, earlier: DataFrame, *alike: str) -> Staged:
+        conditions = [may_match(percent), F.col("other.place") < F.col("own.place")]
         conditions += [F.col(f"own.{name}") == F.col(f"other.{name}") for name in alike]
-        pairs = later.alias("own").join(earlier.alias("other"), conditions)
-        return pairs.select("own.line_id", F.col("other.line_id").alias("other_id"))
-
-    def with_earliest(*alike: str) -> DataFrame:
-        earliest = first_per_key(postings, ["token", *alike], F.col("place"))
-        return candidates(postings, reshuffled(earliest), *alike)
-
-    def verified(pairs: DataFrame) -> Staged:
-        overlap = F.size(F.array_intersect("words", "other_words"))
+        sets = F.col("later.words"), F.col("earlier.words")
         return step(
-            pairs.distinct()
-            .join(contents, "line_id")
-            .join(contents.toDF("other_id", "other_words"), "other_id")
-            .where(overlap_suffices(overlap, F.size("words"), F.size("other_words"), percent))
-            .select("line_id")
+            later.alias("own")
+            .join(earlier.alias("other"), conditions)
+            .select(F.col("own.line_id").alias("own_id"), F.col("other.line_id").alias("other_id"))
+            .distinct()
+            .join(contents.alias("earlier"), F.col("other_id") == F.col("earlier.line_id"))
+            .join(contents.alias("later"), F.col("own_id") == F.col("later.line_id"))
+            .where(overlap_suffices(F.size(F.array_intersect(*sets)), *map(F.size, sets), percent))
+            .select(F.col("own_id").alias("line_id"))
             .distinct()
         )
 
-    most = verified(with_earliest().union(with_earliest("size", "position")))
-    unmatched = postings.join(join_side(most.rows, most.count), "line_id", "left_anti")
-    return most.rows.union(verified(candidates(unmatched, postings)).rows)
-
-
-def _may_match(percent: int) -> Column:
-    """The prefix, bitmap, positional and length filters on the postings `own` and `other`."""
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"own.{name}"), F.col(f"other.{name}")
-
-    differing = (F.bit_count(own.bitwiseXOR(other)) for own, other in map(both, _PARITY))
-    most_shared = [
-        reduce(sub, differing, F.col("own.size").cast("double") + F.col("other.size")) * 0.5,
-        F.least(*map(sub, both("size"), both("position"))),
-        F.least(*both("size")),
-    ]
-    filters = (overlap_suffices(bound, *both("size"), percent) for bound in most_shared)
-    return reduce(and_, filters, eq(*both("token")))
+    matched, unmatched = [], postings
+    for alike in ([], ["size", "position"]):
+        earliest = first_per_key(unmatched, ["token", *alike], F.col("place"))
+        found = verified(unmatched, reshuffled(earliest), *alike)
+        unmatched = unmatched.join(join_side(found.rows, found.count), "line_id", "left_anti")
+        matched.append(found)
+    return [*matched, verified(unmatched, postings)]
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -1,8 +1,10 @@
 """Writing the steps of an operator to shared storage, and joining their results back."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,18 @@ def step(rows: DataFrame, **metrics: Column) -> Staged:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks, where long arrays cost far less than in Parquet.
+
+    The lineage stays, so the share of a lost executor is computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def release(*steps: Staged) -> None:
     """Free the space of steps that will not be read again."""
     for finished in steps:

@@ -1,22 +1,16 @@
 """Line dedup against a comparison of every line with every earlier one."""
 
 import random
-from functools import partial
 
 import pytest
 
-from poolgauge.llm import line_arrays, steps
+from poolgauge.llm import line_filters, steps
 from poolgauge.llm.line_dedup import drop_repeated_lines
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
 from tests.rows import bag, listed
 
 
-@pytest.fixture(params=[True, False], ids=["native", "arrays"])
-def dedup(request):
-    return partial(drop_repeated_lines, native=request.param)
-
-
 def by_brute_force(texts: list[str | None], percent: int, min_words: int) -> list[tuple]:
     earlier, results = [], []
     for text in texts:
@@ -32,25 +26,31 @@ def by_brute_force(texts: list[str | None], percent: int, min_words: int) -> lis
 
 
 @pytest.mark.parametrize(
-    ("percent", "min_words", "slots", "broadcast_rows"), [(75, 1, 4096, 10**6), (50, 3, 1, -1)]
+    ("percent", "min_words", "slots", "broadcasts", "hot_lines"),
+    [(75, 1, 4096, 10**6, 128), (50, 3, 1, -1, 10**6), (90, 1, 16, 10**6, 1)],
 )
-def test_equals_brute_force(spark, dedup, monkeypatch, percent, min_words, slots, broadcast_rows):
-    monkeypatch.setattr(steps, "MAX_BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(line_arrays, "HOT_LEVEL", 7)
+def test_equals_brute_force(spark, monkeypatch, percent, min_words, slots, broadcasts, hot_lines):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_ROWS", broadcasts)
+    monkeypatch.setattr(line_filters, "HOT_WORD_LINES", hot_lines)
     chance = random.Random(percent)
     lengths = [1, 2, 3, 4, 5, 7, 8, 12, 20, 30, 300]
     bases = [prose(seed, chance.choice(lengths), 20 + 30 * seed) for seed in range(40)] * 30
     lines = [edited(base, chance.randrange(2 + len(base) // 20), n) for n, base in enumerate(bases)]
     chance.shuffle(lines)
     texts = ["\n".join(lines[first : first + 6]) for first in range(0, len(lines), 6)]
+    # Lines just at 75% whose rarest words are their own, so they meet at the end of the prefix.
+    for size in (4, 8, 40):
+        for order in (1, -1):
+            own = [f"w{size}_{order}_{number}" for number in range(size)]
+            texts += [" ".join(own), " ".join(own[: size * 3 // 4])][::order]
     texts += [*corpus.ODD_TEXTS, *corpus.ODD_TEXTS, f"\n{lines[0].upper()}\n\n"]
 
-    cleaned = dedup(documents(spark, texts), percent, min_words, slots)
+    cleaned = drop_repeated_lines(documents(spark, texts), percent, min_words, slots)
     results = listed(cleaned.orderBy("doc_id"), "text", "n_lines", "removed_lines")
     assert results == by_brute_force(texts, percent, min_words)
 
 
-def test_ties_chains_long_texts_and_odd_ids(spark, dedup):
+def test_ties_chains_long_texts_and_odd_ids(spark):
     long = prose(1, 100_000, 10**6)
     rows = [
         (None, "a b c"),
@@ -59,7 +59,7 @@ def test_ties_chains_long_texts_and_odd_ids(spark, dedup):
         (3, long),
         (4, edited(long, 100, 0) + "\nand this" * 30_000),
     ]
-    cleaned = dedup(corpus.with_clashing_columns(documents(spark, rows)))
+    cleaned = drop_repeated_lines(corpus.with_clashing_columns(documents(spark, rows)))
     assert bag(cleaned, "doc_id", "text", "line") == {
         (None, "", "mine"): 1,
         (1, "a b c\nx b c", "mine"): 1,
@@ -69,11 +69,11 @@ def test_ties_chains_long_texts_and_odd_ids(spark, dedup):
     }
 
 
-def test_of_two_rows_with_one_id_exactly_one_keeps_a_shared_line(spark, dedup):
+def test_of_two_rows_with_one_id_exactly_one_keeps_a_shared_line(spark):
     rows = documents(spark, [(1, "shared\none"), (1, "shared\ntwo")])
-    removed = listed(dedup(rows, rarity_slots=16), "removed_lines")
+    removed = listed(drop_repeated_lines(rows, rarity_slots=16), "removed_lines")
     assert sorted(removed) == [([],), ([0],)]
 
 
-def test_no_rows_give_no_rows(spark, dedup):
-    assert dedup(documents(spark, []), rarity_slots=16).collect() == []
+def test_no_rows_give_no_rows(spark):
+    assert drop_repeated_lines(documents(spark, []), rarity_slots=16).collect() == []
