@@ -16,8 +16,8 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def words(text: Column, lower: bool = False) -> Column:
-    """The runs of characters between ASCII white space, lower-cased if asked."""
+def words(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
     # Splitting at one fixed character needs no regular expression, which halves the cost.
     has_rare_space = reduce(or_, map(text.contains, CONTROL_SPACES.replace("\n", "")))
     spaced = (
@@ -25,7 +25,7 @@ def words(text: Column, lower: bool = False) -> Column:
         .when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" ")))
         .otherwise(text)
     )
-    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def with_plain_spaces(text: Column) -> Column:
