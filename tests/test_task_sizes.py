@@ -6,6 +6,7 @@ import pytest
 
 from poolgauge import task_sizes
 from poolgauge.jobs import exports
+from poolgauge.sources.csv_files import read_headed_records, write_csv
 from tests import rows
 
 PARTITIONS, SPLIT = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
@@ -40,3 +41,14 @@ def test_a_publication_leaves_no_sorted_rows_on_the_executors(spark, files, tmp_
     paths = exports.publish_reports(pools, files, runs, str(tmp_path))
     assert sum(file.stat().st_size for file in shuffle_files() - before) < 5000
     assert spark.read.csv(paths["daily_file"], header=True).count() == 1500
+
+
+@pytest.mark.parametrize("last, searches", [('"a\rb"', 0), ('"a\nb"', 1)])
+def test_a_report_is_cut_into_records_once(spark, tmp_path, capsys, last, searches):
+    lines = ["", "head", " pad ", last, ""]
+    records = rows.frame(spark, "line string", zip(lines)).coalesce(1)
+    read_back = read_headed_records(spark, write_csv(records, f"{tmp_path}/out", "head", 3))
+    assert sorted(rows.listed(read_back)) == [("head", line) for line in sorted(lines)]
+    read_back.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("regexp_extract_all("), plan.count("split(")) == (searches, 1 - searches)
