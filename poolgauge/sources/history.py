@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolgauge import schemas
 from poolgauge.session import run_together
+from poolgauge.sources.layout import Layout
 from poolgauge.sources.outputs import Table
+from poolgauge.task_sizes import small_tasks
 
 
 class History:
@@ -63,20 +65,24 @@ class History:
     def append_runs(self, snapshots: DataFrame, pools: DataFrame, files: DataFrame) -> list[int]:
         """Add the runs of `snapshots` that are not stored yet, all at once, and return their ids.
 
-        Rows without one of these headers are left out, so a repeated delivery adds nothing.
+        Rows without one of these headers are left out, so a repeated delivery adds nothing. The
+        rows are shuffled only if each run would otherwise be stored in many small files.
         """
         fresh = snapshots.join(self.snapshots.read(), "snap_id", "left_anti")
 
         def store(table: Table, rows: DataFrame) -> None:
-            of_runs = rows.join(fresh, "snap_id", "left_semi")
-            table.replace(of_runs.hint("rebalance", "snap_id"), runs)
+            of_runs = rows.where(f"snap_id IN ({', '.join(map(str, runs))})")
+            if Layout.of(of_runs, "snap_id").scattered:
+                of_runs = of_runs.hint("rebalance", "snap_id")
+            table.replace(of_runs, runs)
 
         if runs := self.pool_snapshots.partitions_in(fresh):
-            run_together(
-                self.spark,
-                partial(store, self.pool_snapshots, pools),
-                partial(store, self.file_snapshots, files),
-            )
+            with small_tasks(self.spark):
+                run_together(
+                    self.spark,
+                    partial(store, self.pool_snapshots, pools),
+                    partial(store, self.file_snapshots, files),
+                )
             self.snapshots.append(fresh)
         return runs
 

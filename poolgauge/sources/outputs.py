@@ -32,6 +32,8 @@ from pyspark.sql.types import StructType
 
 from poolgauge.schemas import conformed
 from poolgauge.sources.filesystem import Location
+from poolgauge.sources.layout import Layout
+from poolgauge.task_sizes import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,9 @@ FULL, LINK, APPEND, REPLACE = "full", "link", "append", "replace"
 # So many superseded copies stay, for the readers that may still be using them.
 RETAINED_COPIES = 1
 
+# A compaction without a shuffle gathers about so many rows in each file.
+ROWS_PER_FILE = 1_500_000
+
 Partition = int | date
 
 # The generation folders and the changes that this process made. Nothing else is ever removed.
@@ -176,8 +181,21 @@ class Table:
 
     def compact(self, retain: int = RETAINED_COPIES) -> None:
         """Fold all changes into a full write of few files, keeping `retain` superseded copies."""
-        if self._current().changes:
+        if not self._current().changes:
+            return
+        if not self.partition_by:
             self.overwrite(self.read().hint("rebalance"), retain)
+            return
+        with small_tasks(self.spark):
+            rows = self.read()
+            layout = Layout.of(rows, self.partition_by)
+            if layout.scattered:
+                self.overwrite(rows, retain)
+                return
+            # Each partition's rows lie together already, so whole files can be joined as they are.
+            gathered = rows.coalesce(layout.rows // ROWS_PER_FILE + 1)
+            with self._new_generation(FULL, retain) as folder:
+                gathered.sortWithinPartitions(self.partition_by).write.parquet(f"{folder}/rows")
 
     def superseded(self) -> list[str]:
         """What is left of overwritten, replaced and failed writes, for housekeeping to delete."""

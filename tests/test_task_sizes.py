@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from poolgauge import task_sizes
 from poolgauge.jobs import exports
+from poolgauge.jobs.upkeep import compact_history
 from poolgauge.sources.csv_files import read_headed_records, write_csv
+from poolgauge.sources.history import History
 from tests import rows
 
 PARTITIONS, SPLIT = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
@@ -52,3 +55,36 @@ def test_a_report_is_cut_into_records_once(spark, tmp_path, capsys, last, search
     read_back.explain()
     plan = capsys.readouterr().out
     assert (plan.count("regexp_extract_all("), plan.count("split(")) == (searches, 1 - searches)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of each Parquet write from now on, after its path."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        writer._df.explain()
+        plans.append((path, capsys.readouterr().out))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_runs_that_lie_together_are_stored_and_compacted_without_a_shuffle(
+    spark, files, tmp_path, written_plans
+):
+    history, (pools, runs) = History(spark, str(tmp_path)), rows.five_pools(spark)
+    history.append_runs(runs, pools, files)
+    compact_history(history)
+    plans = [plan for path, plan in written_plans if "/file_snapshots/" in path]
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+    stored = history.file_snapshots.read()
+    assert (rows.bag(stored), len(stored.inputFiles())) == (rows.bag(files), 1)
+
+
+def test_scattered_runs_are_still_stored_in_one_file_each(spark, files, tmp_path):
+    history, (pools, runs) = History(spark, str(tmp_path)), rows.five_pools(spark)
+    history.append_runs(runs, pools, files.repartition(8).localCheckpoint())
+    stored = history.file_snapshots.read()
+    assert (rows.bag(stored), len(stored.inputFiles())) == (rows.bag(files), 4)
