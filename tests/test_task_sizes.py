@@ -88,3 +88,13 @@ def test_scattered_runs_are_still_stored_in_one_file_each(spark, files, tmp_path
     history.append_runs(runs, pools, files.repartition(8).localCheckpoint())
     stored = history.file_snapshots.read()
     assert (rows.bag(stored), len(stored.inputFiles())) == (rows.bag(files), 4)
+
+
+def test_the_file_export_is_sorted_in_as_many_tasks_as_its_rows_need(
+    spark, files, settings, tmp_path, monkeypatch
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 100)
+    path = exports.export_daily_file_csv(files, rows.five_pools(spark)[1], f"{tmp_path}/out")
+    records = [len(file.read_text().splitlines()) - 1 for file in Path(path).glob("part-*")]
+    assert sum(records) == 1500 and max(records) <= 100
