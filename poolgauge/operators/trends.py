@@ -15,6 +15,7 @@ from poolgauge.functions.regression import fit_line, line_at
 from poolgauge.functions.sizes import zero_if_under
 from poolgauge.functions.times import add_months_to_day
 from poolgauge.operators.forecast import HORIZON_MONTHS
+from poolgauge.task_sizes import tasks_for
 
 
 def rolling_trend(readings: DataFrame, days: int = 30) -> DataFrame:
@@ -190,8 +191,10 @@ def _with_day_number(readings: DataFrame) -> DataFrame:
 
 
 def _by_pool(readings: DataFrame) -> DataFrame:
-    # Shuffling first keeps every derived column out of the shuffle.
-    return _with_day_number(readings.repartition("name"))
+    # Shuffling first keeps every derived column out of the shuffle. Its bytes then say too little
+    # about what the windows after it hold, so the tasks are sized by rows.
+    tasks = tasks_for(readings.sparkSession, readings.count())
+    return _with_day_number(readings.repartition(tasks, "name"))
 
 
 def _running_fit(side: WindowSpec) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from poolgauge import task_sizes
 from poolgauge.jobs import exports
 from poolgauge.jobs.upkeep import compact_history
+from poolgauge.operators.trends import trend_change_point
 from poolgauge.sources.csv_files import read_headed_records, write_csv
 from poolgauge.sources.history import History
 from tests import rows
@@ -98,3 +99,11 @@ def test_the_file_export_is_sorted_in_as_many_tasks_as_its_rows_need(
     path = exports.export_daily_file_csv(files, rows.five_pools(spark)[1], f"{tmp_path}/out")
     records = [len(file.read_text().splitlines()) - 1 for file in Path(path).glob("part-*")]
     assert sum(records) == 1500 and max(records) <= 100
+
+
+def test_change_points_are_found_in_as_many_tasks_as_the_readings_need(spark, monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 30)
+    names = [f"pool{number}" for number in range(spark.sparkContext.defaultParallelism + 3)]
+    found = trend_change_point(rows.daily_use(spark, **dict.fromkeys(names, range(30))))
+    assert found.rdd.getNumPartitions() == len(names)
+    assert rows.bag(found, "name", "readings") == {(name, 30): 1 for name in names}
