@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from poolgauge.functions.sizes import space_used
 from poolgauge.functions.times import day_of
 from poolgauge.operators.feed import ARRIVAL_ORDER, newest_readings, placeable
-from poolgauge.operators.file_states import file_sizes, identified, of_growth_types
+from poolgauge.operators.file_states import greatest_size, identified, of_growth_types
 from poolgauge.operators.forecast import linear_trend
 from poolgauge.operators.skew import first_per_key
 from poolgauge.schemas import (
@@ -28,6 +28,7 @@ from poolgauge.schemas import (
 )
 from poolgauge.sources.scratch import stage
 from poolgauge.streaming.job import StreamJob
+from poolgauge.task_sizes import ROWS_PER_TASK, small_tasks
 
 
 class DailySnapshots(StreamJob):
@@ -165,15 +166,29 @@ class FileGrowth(StreamJob):
         self.totals = self._folded_table("totals", totals, _summed_per_pool)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(of_growth_types(stream))
+        return identified(of_growth_types(stream)).select(self.sizes.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key, pool, size = ["snap_id", *FILE_KEY], F.col("group_number"), F.col("space_allocated")
-        runs, low, high = batch.agg(F.collect_set("snap_id"), F.min(pool), F.max(pool)).first()
+        extent = F.count("*"), F.collect_set("snap_id"), F.min(pool), F.max(pool)
+        rows, runs, low, high = batch.agg(*extent).first()
         stored = self.sizes.read(runs).where(pool.between(low, high))
-        known = file_sizes(stored.join(batch, key, "left_semi")).select(*key, size.alias("known"))
-        changed = file_sizes(batch).join(known, key, "left")
-        with stage(changed.where(F.isnull("known") | (size > F.col("known")))) as grown:
+        if rows <= ROWS_PER_TASK:
+            stored = stored.join(batch, key, "left_semi")
+        # New and stored sizes meet in one aggregation, which needs one shuffle and no sort.
+        changed = (
+            batch.withColumn("arrived", F.lit(True))
+            .unionByName(stored.select(*key, size.alias("known")), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(
+                greatest_size().alias("space_allocated"),
+                F.max("known").alias("known"),
+                F.bool_or("arrived").alias("arrived"),
+            )
+            .where(F.col("arrived") & (F.isnull("known") | (size > F.col("known"))))
+            .drop("arrived")
+        )
+        with small_tasks(batch.sparkSession, rows), stage(changed) as grown:
             added = {
                 "files": F.isnull("known").cast("long"),
                 "space_allocated": size - F.coalesce("known", F.lit(0)),

@@ -224,6 +224,19 @@ def test_a_file_counts_once_across_batches(spark, folder, deliver):
     assert listed(after_its_header.result()) == [(3, 1, None, 1, 10)]
 
 
+def test_a_large_batch_keeps_no_text_and_adds_only_what_grew(
+    spark, folder, inbox, deliver, monkeypatch
+):
+    job = reports.FileGrowth(spark, folder, headers(spark, {1: None}))
+    assert {kind for _, kind in job.prepare(job.watch(str(inbox))).dtypes} == {"bigint"}
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 1)
+    for sizes in ({1: 10, 2: 20, 3: -30, 4: None}, {1: 15, 2: 5, 4: None, 5: 100}):
+        files = (stored_file(1, number, space) for number, space in sizes.items())
+        totals = deliver(job, *files, schema=FILE_SNAPSHOTS)
+    assert listed(totals) == [(1, 1, None, 5, 105)]
+    assert job.sizes.read().count() == 6
+
+
 def test_no_report_file_is_loaded_twice(spark, folder, inbox, deliver):
     job, line = ingest.ReportFileLoader(spark, folder), "DATA,2023-01-01 06:00:00,1,2,3,4\r\n"
     (inbox / "a.csv").write_text(f"{POOL_REPORT_HEADER}\n\n{line}{line}")
