@@ -20,13 +20,14 @@ from poolgauge.operators.graph import connected_groups
 from poolgauge.operators.readings import at_daily_runs, dated_daily_runs
 from poolgauge.operators.skew import rank_descending, reshuffled
 from poolgauge.sources.scratch import stage
+from poolgauge.task_sizes import small_tasks
 
 
 def growth_by_file_type(
     files: DataFrame, snapshots: DataFrame, types: Sequence[str] = GROWTH_FILE_TYPES
 ) -> DataFrame:
     """Daily files and space per database for the types that drive growth, each file once."""
-    return (
+    growth = (
         _daily_files(of_growth_types(files, types), snapshots)
         .groupBy("snap_day", _database(), "file_type")
         .agg(
@@ -35,6 +36,7 @@ def growth_by_file_type(
             F.sum("space_allocated").alias("space_allocated"),
         )
     )
+    return _staged(growth, files)
 
 
 def database_forecast(
@@ -42,7 +44,7 @@ def database_forecast(
 ) -> DataFrame:
     """Project the space of each database's growth file types past its last day."""
     forecast_day = add_months_to_day("last_day", F.col("months"))
-    return (
+    forecast = (
         _daily_files(of_growth_types(files), snapshots)
         .groupBy(_database(), "snap_day")
         .agg(_total_space())
@@ -61,15 +63,17 @@ def database_forecast(
             line_at("line", F.unix_date(forecast_day)).alias("forecast_bytes"),
         )
     )
+    return _staged(forecast, files)
 
 
 def database_pool_shares(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each database's share of, and rank in, each pool at the latest run that recorded files."""
-    databases = stage(
+    databases = _staged(
         one_row_per_file(at_latest_file_run(files, snapshots))
         .groupBy("group_number", _database())
-        .agg(F.count("*").alias("files"), _total_space())
-    ).rows
+        .agg(F.count("*").alias("files"), _total_space()),
+        files,
+    )
     pools = databases.groupBy("group_number").agg(F.sum("space_allocated").alias("pool_space"))
     return (
         rank_descending(databases, "group_number", "space_allocated", "space_rank")
@@ -100,7 +104,7 @@ def database_byte_days(files: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.least("held_until", F.last_day("month_start")), F.greatest("snap_day", "month_start")
     )
     byte_days = F.col("space_allocated").cast("decimal(19,0)") * days_held
-    return (
+    charges = (
         states.withColumn("month_start", F.explode(months))
         .groupBy("db_name", "month_start")
         .agg(
@@ -109,6 +113,7 @@ def database_byte_days(files: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.max("space_allocated").alias("peak_bytes"),
         )
     )
+    return _staged(charges, files)
 
 
 def shared_pool_groups(files: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -145,6 +150,12 @@ def shared_pool_groups(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _staged(summary: DataFrame, files: DataFrame) -> DataFrame:
+    """Compute a summary of `files` in small tasks, since each sorts all the paths that it reads."""
+    with small_tasks(files.sparkSession, files.count()):
+        return stage(summary).rows
+
+
 def _daily_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     return one_row_per_file(at_daily_runs(files, dated_daily_runs(snapshots)))
 

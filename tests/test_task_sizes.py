@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from poolgauge import task_sizes
 from poolgauge.jobs import exports
 from poolgauge.jobs.upkeep import compact_history
+from poolgauge.operators.databases import database_byte_days, growth_by_file_type
 from poolgauge.operators.trends import trend_change_point
 from poolgauge.sources.csv_files import read_headed_records, write_csv
 from poolgauge.sources.history import History
@@ -107,3 +108,20 @@ def test_change_points_are_found_in_as_many_tasks_as_the_readings_need(spark, mo
     found = trend_change_point(rows.daily_use(spark, **dict.fromkeys(names, range(30))))
     assert found.rdd.getNumPartitions() == len(names)
     assert rows.bag(found, "name", "readings") == {(name, 30): 1 for name in names}
+
+
+@pytest.mark.parametrize(
+    "summary, column, sizes",
+    [
+        (database_byte_days, "byte_days", [3 * 5000, 28 * 5000]),
+        (growth_by_file_type, "space_allocated", [5000] * 3),
+    ],
+)
+def test_databases_are_summed_in_as_many_tasks_as_their_files_need(
+    spark, files, monkeypatch, written_plans, summary, column, sizes
+):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 8)
+    found = summary(files, rows.five_pools(spark)[1])
+    assert sorted(size for (size,) in rows.listed(found, column)) == sizes
+    [(_, plan)] = written_plans
+    assert ", 250), ENSURE_REQUIREMENTS" in plan
