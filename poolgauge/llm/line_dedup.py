@@ -51,7 +51,7 @@ def drop_repeated_lines(
     text = F.col("text")
     lines = documents.select(
         *(value.alias(name) for name, value in identity.items()),
-        F.split(with_plain_spaces(text), "\n").alias("lines"),
+        F.split(text, "\n").alias("lines"),
     ).select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_no", "line"))
     removed = _later_lines(lines, percent, max(min_words, 1), rarity_slots)
 
@@ -76,7 +76,7 @@ def _later_lines(lines: DataFrame, percent: int, min_words: int, slots: int) ->
     places = step(summaries.rows.select("line_id", *_PLACE).join(contested, "line_id"))
     wanted = join_side(places.rows, places.count)
     contents = first_per_key(lines.join(wanted, _PLACE), ["line_id"], F.col("line_no"))
-    contents = step(contents.select("line_id", _word_set(F.col("line")).alias("words")))
+    contents = step(contents.select("line_id", _word_set(F.col("line")).alias("words")), plain=True)
     matched = _matched_lines(postings.rows.join(wanted, "line_id"), contents.rows, percent)
 
     similar = reduce(DataFrame.union, (found.rows for found in matched)).join(wanted, "line_id")
@@ -92,27 +92,34 @@ def _summarize(
 ) -> tuple[Staged, WordRarity]:
     """Give each line that is long enough its prefix, unless it `is_copy` by a 128-bit hash."""
     digest = (F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST)
-    with cached(lines.select(*_PLACE, *digest, _word_set(F.col("line")).alias("hashes"))) as hashed:
-        compared, place = hashed.where(F.size("hashes") >= min_words), F.struct(*_PLACE)
+    # As columns of their own, the cache would try in vain to build dictionaries of these hashes.
+    keys = F.struct(*_PLACE, *digest).alias("keys")
+    with cached(lines.select(keys, _word_set(F.col("line")).alias("hashes"))) as stored:
+        hashed = stored.select("keys.*", "hashes")
+        compared = hashed.where(F.size("hashes") >= min_words)
         rarity = WordRarity.measure(compared, "hashes", slots)
+        # A key of one number is sorted by radix. The digest's other half is compared afterwards.
+        own, first = F.struct(*_PLACE, "digest_low"), F.col("first")
         repeats = step(
-            hashed.groupBy(_DIGEST)
-            .agg(F.min(place).alias("first"), F.count("*").alias("lines"))
+            hashed.groupBy("digest_high")
+            .agg(F.min(own).alias("first"), F.count("*").alias("lines"))
             .where("lines > 1")
             .drop("lines")
         )
-        is_copy = F.coalesce(place > F.col("first"), F.lit(False))
+        is_copy = first["digest_low"].eqNullSafe(F.col("digest_low")) & (own > first)
         needed = F.when(is_copy, F.array().cast("array<long>")).otherwise(F.col("hashes"))
-        marked = compared.join(join_side(repeats.rows, repeats.count), _DIGEST, "left").select(
+        firsts = join_side(repeats.rows, repeats.count)
+        marked = compared.join(firsts, "digest_high", "left").select(
             *_PLACE, is_copy.alias("is_copy"), needed.alias("hashes")
         )
         with repeats:
-            return step(with_prefixes(marked, rarity, percent)), rarity
+            return step(with_prefixes(marked, rarity, percent), plain=True), rarity
 
 
 def _word_set(line: Column) -> Column:
     """The 64-bit hashes of a line's different words. Numbers compare far faster than strings."""
-    hashes = F.transform(F.split(F.lower(line), " "), lambda word: F.xxhash64(word))
+    words = F.split(F.lower(with_plain_spaces(line)), " ")
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 

@@ -35,7 +35,8 @@ def with_prefixes(lines: DataFrame, rarity: WordRarity, percent: int) -> DataFra
     """
     # Separators are sorted in with the tokens to mark which of them go to which bitmap.
     separators, ordered = rarity.separators(len(_PARITY)), F.col("ordered")
-    rarest_first = F.sort_array(F.concat(rarity.tokens(F.col("hashes")), F.lit(separators)))
+    tokens = rarity.tokens(F.col("hashes"), F.col("levels"))
+    rarest_first = F.sort_array(F.concat(tokens, F.lit(separators)))
     marks = [F.array_position(ordered, separator).cast("int") for separator in separators]
     bounds = pairwise([F.lit(1), *marks, F.size(ordered) + 1])
     parts = [F.slice(ordered, start, end - start) for start, end in bounds]
@@ -49,11 +50,15 @@ def with_prefixes(lines: DataFrame, rarity: WordRarity, percent: int) -> DataFra
         "tail": F.slice(rarest, head_size + 1, prefix_size - head_size),
         **dict(zip(_PARITY, parts)),
     }
+    # With `hashes` and `levels` used once, Spark inlines them. Else each row would copy the levels.
+    others = [name for name in lines.columns if name != "hashes"]
     return (
-        lines.withColumns({"size": F.size("hashes"), "ordered": rarest_first})
+        lines.withColumn("levels", rarity.levels(lines.sparkSession))
+        .select(*others, rarest_first.alias("ordered"))
+        .withColumn("size", F.size(ordered) - len(separators))
         .withColumns(pieces)
         .withColumns({name: _parity(F.col(name)) for name in _PARITY})
-        .drop("hashes", "ordered")
+        .drop("ordered")
     )
 
 
@@ -67,8 +72,10 @@ def contested_postings(lines: DataFrame, rarity: WordRarity, percent: int) -> St
         for tokens in ("head", "tail")
     )
     position, head_size = F.col("position"), _head_size(F.col("size"), percent)
-    heads = heads.select(_POSTING)
-    tails = tails.withColumn("position", head_size + position).select(_POSTING)
+    # No field is null. Unless Spark knows that, it tests each of them for every pair.
+    never_null = {name: F.coalesce(name, F.lit(0)) for name in ("size", "line_id", *_PARITY)}
+    heads = heads.withColumns(never_null).select(_POSTING)
+    tails = tails.withColumns({**never_null, "position": head_size + position}).select(_POSTING)
     is_hot = F.col("token") >= rarity.first_token(HOT_WORD_LINES)
     hot, heads, tails = heads.union(tails).where(is_hot), heads.where(~is_hot), tails.where(~is_hot)
     passes = may_match(percent) & (F.col("own.line_id") != F.col("other.line_id"))
@@ -79,10 +86,10 @@ def contested_postings(lines: DataFrame, rarity: WordRarity, percent: int) -> St
     # All three uses of the heads are the same plan, so they share one shuffle.
     in_tail = position >= head_size
     facing_a_head = with_partner(heads, heads).union(with_partner(tails, heads))
-    found = step(facing_a_head, tails=F.count_if(in_tail))
+    found = step(facing_a_head, plain=True, tails=F.count_if(in_tail))
     with found:
         found_tails = join_side(found.rows.where(in_tail), found.metrics["tails"] or 0)
-        return step(found.rows.union(with_partner(heads, found_tails)).union(hot))
+        return step(found.rows.union(with_partner(heads, found_tails)).union(hot), plain=True)
 
 
 def may_match(percent: int) -> Column:
@@ -91,9 +98,15 @@ def may_match(percent: int) -> Column:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"own.{name}"), F.col(f"other.{name}")
 
-    flipped = (own.bitwiseXOR(other) for own, other in map(both, _PARITY))
-    differing, sizes = reduce(add, map(F.bit_count, flipped)), both("size")
-    few_differ = differing * (100 + percent) <= add(*sizes).cast("long") * (100 - percent)
+    def few_set(*bitmaps: Column) -> Column:
+        differing = reduce(add, (F.bit_count(bits).cast("double") for bits in bitmaps))
+        return differing * (100 + percent) <= add(*sizes) * (100 - percent)
+
+    # Doubles are exact at these sizes, whereas each sum of integers is checked for overflow.
+    sizes = [size.cast("double") for size in both("size")]
+    flipped = [own.bitwiseXOR(other) for own, other in map(both, _PARITY)]
+    # Laid over each other the bitmaps have no more bits, and that one count rejects most pairs.
+    few_differ = few_set(reduce(Column.bitwiseOR, flipped)) & few_set(*flipped)
     most_shared = [F.least(*map(sub, sizes, both("position"))), F.least(*sizes)]
     enough_left = (overlap_suffices(bound, *sizes, percent) for bound in most_shared)
     return reduce(and_, enough_left, eq(*both("token")) & few_differ)

@@ -16,7 +16,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def step(rows: DataFrame, **metrics: Column) -> Staged:
+def step(rows: DataFrame, plain: bool = False, **metrics: Column) -> Staged:
     """Write `rows` under `spark.checkpoint.dir`, and have Spark free the shuffles behind them.
 
     Otherwise shuffle files stay until a garbage collection, and those of all steps add up.
@@ -25,7 +25,7 @@ def step(rows: DataFrame, **metrics: Column) -> Staged:
     earlier = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows, **metrics)
+        return stage(rows, plain, **metrics)
     finally:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 

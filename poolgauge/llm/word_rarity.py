@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from itertools import accumulate
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -20,6 +22,9 @@ _LEVELS_PER_DOUBLING = 4
 _LEVEL_SHIFT = 25
 _HASH_BITS = 24
 
+# Slots are counted four to a group, which makes the tasks' hash maps far smaller and faster.
+_GROUP_BITS = 2
+
 
 @dataclass(frozen=True)
 class WordRarity:
@@ -32,21 +37,37 @@ class WordRarity:
         """Count the 64-bit word `hashes` of all rows. At most `slots` numbers are collected."""
         if slots < 1 or slots & (slots - 1):
             raise ValueError(f"the number of slots must be a power of two, not {slots}")
-        used = rows.select(F.explode(hashes).alias("word"))
-        totals = used.groupBy(F.col("word").bitwiseAND(slots - 1).alias("slot")).count()
-        counts = [0] * slots
-        for entry in totals.agg(F.collect_list(F.col("count") * slots + F.col("slot"))).first()[0]:
-            counts[entry % slots] = entry // slots
-        return cls(counts)
-
-    def tokens(self, hashes: Column) -> Column:
-        """The token of each of the `hashes`. Different words may get the same one."""
-        # A text is one literal, whereas an array would be sent to the JVM element by element.
-        listed = ",".join(str(_level(count)) for count in self.counts)
-        levels = F.split(F.lit(listed), ",").cast("array<long>")
+        slot, members = F.col("word").bitwiseAND(slots - 1), range(1 << _GROUP_BITS)
+        used = rows.select(F.explode(hashes).alias("word")).select(
+            F.shiftright(slot, _GROUP_BITS).alias("group"),
+            F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(members[-1])).alias("member"),
+        )
+        uses = (F.shiftright("member", member).bitwiseAND(1).cast("double") for member in members)
+        groups, *totals = used.groupBy("group").agg(*map(F.sum, uses)).toArrow().columns
+        counts = np.zeros((-(-slots // len(members)), len(members)), np.int64)
+        counts[groups.to_numpy()] = np.column_stack(totals)
+        return cls(counts.ravel()[:slots].tolist())
+
+    def levels(self, spark: SparkSession) -> Column:
+        """The level of each slot, at its place in a token, as a scalar subquery.
+
+        Spark prints a literal in every description of a plan, which for many slots fills its heap.
+        The value of a subquery reaches the tasks without being printed.
+        """
+        levels = pa.array([list(map(self.first_token, self.counts))], pa.list_(pa.int64()))
+        return spark.createDataFrame(pa.table({"levels": levels})).scalar()
+
+    def tokens(self, hashes: Column, levels: Column | None = None) -> Column:
+        """The token of each of the `hashes`. Different words may get the same one.
+
+        Unless the slots are few, select `self.levels` as a column first and pass that column. A
+        subquery cannot be written inside a lambda.
+        """
+        if levels is None:
+            levels = F.lit(list(map(self.first_token, self.counts)))
 
         def token(word: Column) -> Column:
-            level = F.shiftleft(levels[word.bitwiseAND(len(self.counts) - 1)], _LEVEL_SHIFT)
+            level = levels[word.bitwiseAND(len(self.counts) - 1)]
             bits = F.shiftrightunsigned(word, 64 - _HASH_BITS)
             # Spark sorts an array as plain numbers only if it knows that none is null.
             return F.coalesce(level.bitwiseOR(bits), F.lit(0))

@@ -61,13 +61,19 @@ class Staged:
         self.release()
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Write `rows` to scratch space, counting them and computing `metrics` on the way."""
+def stage(rows: DataFrame, plain: bool = False, **metrics: Column) -> Staged:
+    """Write `rows` to scratch space, counting them and computing `metrics` on the way.
+
+    `plain` leaves out Parquet's dictionaries, which only cost time where the values are hashes.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     seen = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(seen, F.count(F.lit(1)).alias("rows"), *measures).write.parquet(folder)
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *measures).write
+    if plain:
+        writer = writer.option("parquet.enable.dictionary", False)
+    writer.parquet(folder)
     measured = seen.get
     count = measured.pop("rows")
     return Staged(spark.read.schema(rows.schema).parquet(folder), count, measured, folder)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from poolgauge.llm import line_filters, steps
 from poolgauge.llm.line_dedup import drop_repeated_lines
@@ -77,3 +78,18 @@ def test_of_two_rows_with_one_id_exactly_one_keeps_a_shared_line(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, []), rarity_slots=16).collect() == []
+
+
+def test_the_order_of_words_is_copied_into_no_plan_and_no_row(spark, monkeypatch, capsys):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    cleaned = drop_repeated_lines(documents(spark, ["a b c\nc b a d"]))
+    assert listed(cleaned, "text") == [("a b c",)]
+    assert max(map(len, plans)) < 100_000
+    assert not any(" AS levels" in plan for plan in plans)

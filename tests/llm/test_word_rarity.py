@@ -25,3 +25,11 @@ def test_tokens_ascend_with_use_and_separators_lie_between_them(spark):
 def test_slots_must_be_a_power_of_two(spark, slots):
     with pytest.raises(ValueError, match="power of two"):
         WordRarity.measure(spark.range(0).select(F.array("id").alias("hashes")), "hashes", slots)
+
+
+@pytest.mark.parametrize("slots", [1, 2, 64])
+def test_every_use_is_counted_in_its_slot(spark, slots):
+    hashes = [number**3 for number in range(-70, 50)]
+    rows = spark.createDataFrame([(hashes,)], "hashes array<long>")
+    expected = [sum(word % slots == slot for word in hashes) for slot in range(slots)]
+    assert WordRarity.measure(rows, "hashes", slots).counts == expected
