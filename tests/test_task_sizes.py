@@ -102,6 +102,21 @@ def test_the_file_export_is_sorted_in_as_many_tasks_as_its_rows_need(
     assert sum(records) == 1500 and max(records) <= 100
 
 
+def test_the_file_export_puts_like_rows_together_before_its_shuffle(
+    spark, files, tmp_path, monkeypatch, capsys
+):
+    write = DataFrameWriter.text
+
+    def explain_and_write(writer, path, **options):
+        writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", explain_and_write)
+    exports.export_daily_file_csv(files, rows.five_pools(spark)[1], f"{tmp_path}/out")
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange rangepartitioning")
+    assert "Sort [db_name" in after_shuffle and "Sort [db_name" in before_shuffle
+
+
 def test_change_points_are_found_in_as_many_tasks_as_the_readings_need(spark, monkeypatch):
     monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 30)
     names = [f"pool{number}" for number in range(spark.sparkContext.defaultParallelism + 3)]
