@@ -70,7 +70,8 @@ def snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def nightly(spark: SparkSession, args: Arguments) -> None:
     """Take a snapshot, then publish the reports and print their folders. Safe to run again."""
-    digest = run_nightly(Tables(spark, args.sources).live, args.history, args.output, args.at)
+    live = Tables(spark, args.sources).live
+    digest = run_nightly(live, args.history, args.output, args.at, compressed=not args.plain)
     digest_path = publish_files(digest, f"{args.output}/digest", "parquet")
     print(*exports.report_paths(args.output).values(), digest_path, sep="\n")
 
@@ -212,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(nightly, "--sources", "--history", "--output")
     options.add_argument("--at", type=time, required=True, help="the run's time, also on a retry")
+    options.add_argument("--plain", action="store_true", help="write .csv files, not .csv.gz")
 
     options = command(forecast, "--data", "--output")
     options.add_argument("--months", type=int, nargs="+", default=HORIZON_MONTHS, help="horizons")

@@ -15,19 +15,26 @@ from poolgauge.sources.tables import LiveSources
 
 
 def run_nightly(
-    live: LiveSources, history_folder: str, output_folder: str, at: datetime
+    live: LiveSources,
+    history_folder: str,
+    output_folder: str,
+    at: datetime,
+    compressed: bool = True,
 ) -> DataFrame:
     """Take the snapshot for `at`, publish all outputs from the history, and return the digest.
 
     `at` identifies the run. Calling again with the same time and folders, after a stop at any
     point, finishes the outputs and takes no second snapshot. `exports.report_paths` tells where
     the outputs lie.
+
+    Every run writes out the whole history again, and as plain text that is many times its stored
+    size. So the CSV files are gzipped, unless `compressed` is off.
     """
     history = History(live.pools.sparkSession, history_folder)
     snap_id = _snapshot_once(history, live, output_folder, at)
     snapshots = history.snapshots.read()
     pools, files = history.pool_snapshots.read(), history.file_snapshots.read()
-    exports.publish_reports(pools, files, snapshots, output_folder)
+    exports.publish_reports(pools, files, snapshots, output_folder, compressed=compressed)
     return run_digest(history.pools(), snap_id)
 
 

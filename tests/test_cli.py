@@ -11,7 +11,7 @@ from poolgauge.sources.history import History
 from poolgauge.sources.tables import Tables
 from poolgauge.streaming.reports import LatestPoolState
 from tests.faults import as_a_new_process
-from tests.rows import five_pools, listed
+from tests.rows import five_pools, listed, live_sources
 
 
 @pytest.fixture
@@ -41,6 +41,21 @@ def test_continuing_an_archive_from_snapshot_to_reloaded_export(spark, run, smal
         assert spark.read.parquet(report).first().max_timestamp == "2030-03-01"
 
 
+@pytest.mark.parametrize("option, ending", [("", "csv.gz"), ("--plain", "csv")])
+def test_the_nightly_pool_report_loads_in_either_form(spark, run, tmp_path, option, ending):
+    live, (pools, runs) = live_sources(spark), five_pools(spark)
+    for name, rows in {"pool": live.pools, "file": live.files, "alias": live.aliases}.items():
+        rows.write.parquet(f"{tmp_path}/live/src_{name}.parquet")
+    history = History(spark, f"{tmp_path}/history").create().load(runs, pools)
+    folders = f"--sources {tmp_path}/live --history {history.folder} --output {tmp_path}/out"
+    run(f"nightly {folders} --at 2023-03-12T02:30 {option}")
+    assert {file.name.partition(".")[2] for file in tmp_path.glob("out/*.csv/part-*")} == {ending}
+
+    run(f"load --reports {tmp_path}/out/daily_pool.csv --history {history.folder}")
+    assert history.pool_history.read().count() == 11 + 1
+    assert spark.read.parquet(f"{history.folder}/rejected_lines").isEmpty()
+
+
 def test_a_query_is_published_in_the_chosen_format(run, small_estate, tmp_path):
     line = f"query growth_rate --data {small_estate} --output {tmp_path}/rates --format csv"
     run(line)

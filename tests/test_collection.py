@@ -1,12 +1,13 @@
 """The history tables, snapshots and the nightly run, including stops and restarts."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from poolgauge.jobs import collect, upkeep
+from poolgauge.jobs import collect, exports, upkeep
 from poolgauge.jobs.nightly import run_nightly
 from poolgauge.operators.reports import daily_pool_report
 from poolgauge.sources.csv_files import read_csv_records
@@ -134,6 +135,30 @@ def test_a_restarted_nightly_run_finishes_without_a_second_snapshot(spark, histo
     assert bag(forecast, "name", "max_timestamp") == {("DATA", "2024-03-12"): 8}
 
 
+def test_the_nightly_reports_hold_the_plain_text_in_a_fraction_of_the_room(spark, tmp_path):
+    def parts(folder: str, pattern: str) -> list[bytes]:
+        return [file.read_bytes() for file in sorted(Path(folder).glob(pattern))]
+
+    def room(folder: str) -> int:
+        return sum(map(len, parts(f"{tmp_path}/{folder}", "*/part-*")))
+
+    pools, runs = five_pools(spark)
+    stored = [stored_file(run, number) for run in range(1, 5) for number in range(500)]
+    files = file_rows(spark, *stored, stored_file(1, 500, full_path='+DATA/two\n"lines", é'))
+    history = History(spark, f"{tmp_path}/history").load(runs, pools, files)
+    run_nightly(live_sources(spark), history.folder, f"{tmp_path}/night", NIGHT)
+    tables = Tables(spark, history.folder)
+    plain = exports.publish_reports(
+        tables.pool_snapshots, tables.file_snapshots, tables.snapshots, f"{tmp_path}/plain"
+    )
+
+    assert room("night") < room("plain") / 5
+    for report, folder in exports.report_paths(f"{tmp_path}/night").items():
+        texts = [gzip.decompress(part) for part in parts(folder, "part-*.csv.gz")]
+        assert texts and all(texts) and texts == parts(plain[report], "part-*.csv")
+        assert bag(read_csv_records(spark, folder)) == bag(read_csv_records(spark, plain[report]))
+
+
 def test_thinning_keeps_the_daily_reports_and_appears_all_at_once(spark, history, tmp_path):
     source, target = Tables(spark, history.folder), History(spark, f"{tmp_path}/thin")
     tables = source.snapshots, source.pool_snapshots, source.file_snapshots
