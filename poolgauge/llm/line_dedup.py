@@ -4,9 +4,9 @@ A line's set is its different lower-cased words, ordered by `word_rarity`. Lines
 prefix, positional and length filters of `line_filters` are verified on their whole sets. Only
 DataFrame functions are used.
 
-No group of similar lines is expanded into its pairs. Equal lines are folded first. Then semi joins
-find the lines that have any candidate. Those are tried against the earliest holders of their
-words, and only the few that remain are tried against all earlier lines.
+No large group of similar lines is expanded into its pairs. Equal lines are folded first. Then semi
+joins find the lines that have any candidate. Where many of those share a word, they are tried
+against its earliest holders, and only the lines that remain are tried against all earlier lines.
 """
 
 from functools import reduce
@@ -24,6 +24,9 @@ from poolgauge.sources.scratch import Staged
 # Words are counted in so many hashed slots, a power of two. This affects speed, not the result.
 RARITY_SLOTS = 1 << 18
 
+# The lines that share a word are paired directly up to this many. This too affects only speed.
+CROWDED_WORD_LINES = 8
+
 _DOCUMENT = ["doc_rank", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
@@ -49,11 +52,8 @@ def drop_repeated_lines(
         "text_key": F.xxhash64("text"),
     }
     text = F.col("text")
-    lines = documents.select(
-        *(value.alias(name) for name, value in identity.items()),
-        F.split(text, "\n").alias("lines"),
-    ).select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_no", "line"))
-    removed = _later_lines(lines, percent, max(min_words, 1), rarity_slots)
+    texts = documents.select(*(value.alias(name) for name, value in identity.items()), text)
+    removed = _later_lines(texts, percent, max(min_words, 1), rarity_slots)
 
     known = join_side(removed.rows, removed.metrics["lines"] or 0)
     marked, found = attach(documents, known, identity)
@@ -67,26 +67,32 @@ def drop_repeated_lines(
     return marked.withColumns(results).drop(found)
 
 
-def _later_lines(lines: DataFrame, percent: int, min_words: int, slots: int) -> Staged:
+def _later_lines(texts: DataFrame, percent: int, min_words: int, slots: int) -> Staged:
     """The `numbers` of the lines to remove, for each document that has any."""
-    summaries, rarity = _summarize(lines, percent, min_words, slots)
+    summaries, rarity = _summarize(_lines(texts), percent, min_words, slots)
     postings = contested_postings(summaries.rows, rarity, percent)
 
     contested = join_side(postings.rows.select("line_id").distinct(), postings.count)
     places = step(summaries.rows.select("line_id", *_PLACE).join(contested, "line_id"))
     wanted = join_side(places.rows, places.count)
-    contents = first_per_key(lines.join(wanted, _PLACE), ["line_id"], F.col("line_no"))
-    contents = step(contents.select("line_id", _word_set(F.col("line")).alias("words")), plain=True)
-    matched = _matched_lines(postings.rows.join(wanted, "line_id"), contents.rows, percent)
+    holders = texts.join(wanted, "doc_rank", "left_semi")
+    contents = first_per_key(_lines(holders).join(wanted, _PLACE), ["line_id"], F.col("line_no"))
+    with cached(contents.select("line_id", _word_set(F.col("line")).alias("words"))) as sets:
+        matched = _matched_lines(postings.rows, wanted, sets, percent)
 
     similar = reduce(DataFrame.union, (found.rows for found in matched)).join(wanted, "line_id")
     later = summaries.rows.where("is_copy").select(_PLACE).union(similar.select(_PLACE))
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
     removed = step(later.groupBy(_DOCUMENT).agg(numbers), lines=F.sum(F.size("numbers")))
-    release(summaries, postings, places, contents, *matched)
+    release(summaries, postings, places, *matched)
     return removed
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    split = texts.select(*_DOCUMENT, F.split("text", "\n").alias("lines"))
+    return split.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_no", "line"))
+
+
 def _summarize(
     lines: DataFrame, percent: int, min_words: int, slots: int
 ) -> tuple[Staged, WordRarity]:
@@ -123,9 +129,14 @@ def _word_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> list[Staged]:
+def _matched_lines(
+    postings: DataFrame, places: DataFrame, contents: DataFrame, percent: int
+) -> list[Staged]:
     """The `line_id` of each line that is verified to match an earlier one, in several steps."""
-    postings = postings.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
+    tokens = step(postings.groupBy("token").count().where(F.col("count") > CROWDED_WORD_LINES))
+    postings = postings.join(places, "line_id").withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
+    in_crowds = postings.join(join_side(tokens.rows, tokens.count), "token", "left_semi")
+    crowded, matched = step(in_crowds, plain=True), []
 
     def verified(later: DataFrame, earlier: DataFrame, *alike: str) -> Staged:
         conditions = [may_match(percent), F.col("other.place") < F.col("own.place")]
@@ -143,13 +154,17 @@ def _matched_lines(postings: DataFrame, contents: DataFrame, percent: int) -> li
             .distinct()
         )
 
-    matched, unmatched = [], postings
-    for alike in ([], ["size", "position"]):
-        earliest = first_per_key(unmatched, ["token", *alike], F.col("place"))
-        found = verified(unmatched, reshuffled(earliest), *alike)
-        unmatched = unmatched.join(join_side(found.rows, found.count), "line_id", "left_anti")
-        matched.append(found)
-    return [*matched, verified(unmatched, postings)]
+    def unmatched(rows: DataFrame) -> DataFrame:
+        for found in matched:
+            rows = rows.join(join_side(found.rows, found.count), "line_id", "left_anti")
+        return rows
+
+    if crowded.count:
+        for alike in ([], ["size", "position"]):
+            earliest = first_per_key(unmatched(crowded.rows), ["token", *alike], F.col("place"))
+            matched.append(verified(unmatched(crowded.rows), reshuffled(earliest), *alike))
+    release(tokens, crowded)
+    return [*matched, verified(unmatched(postings), postings)]
 
 
 def _without(lines: Column, numbers: Column) -> Column:

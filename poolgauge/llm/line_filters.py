@@ -29,9 +29,10 @@ _POSTING = ["size", "line_id", *_PARITY, "position", "token"]
 
 
 def with_prefixes(lines: DataFrame, rarity: WordRarity, percent: int) -> DataFrame:
-    """Replace each line's `hashes` by their `size`, their bitmaps, and a `head` and `tail`.
+    """Replace each line's `hashes` by their `size`, their bitmaps, and their `prefix`.
 
-    Also adds a `line_id`, which is stable only once the result has been written.
+    Also adds a `line_id`, which is stable only once the result has been written. The few prefixes
+    with a hot word are repeated as `hot_prefix`, so that they are found without reading the others.
     """
     # Separators are sorted in with the tokens to mark which of them go to which bitmap.
     separators, ordered = rarity.separators(len(_PARITY)), F.col("ordered")
@@ -41,13 +42,12 @@ def with_prefixes(lines: DataFrame, rarity: WordRarity, percent: int) -> DataFra
     bounds = pairwise([F.lit(1), *marks, F.size(ordered) + 1])
     parts = [F.slice(ordered, start, end - start) for start, end in bounds]
 
-    size = F.col("size")
-    prefix_size, head_size = size - least_overlap(size, percent) + 1, _head_size(size, percent)
+    size, prefix = F.col("size"), F.col("prefix")
+    prefix_size = size - least_overlap(size, percent) + 1
     rarest = reduce(F.array_remove, separators, F.slice(ordered, 1, prefix_size + len(separators)))
     pieces = {
         "line_id": F.monotonically_increasing_id(),
-        "head": F.slice(rarest, 1, head_size),
-        "tail": F.slice(rarest, head_size + 1, prefix_size - head_size),
+        "prefix": F.slice(rarest, 1, prefix_size),
         **dict(zip(_PARITY, parts)),
     }
     # With `hashes` and `levels` used once, Spark inlines them. Else each row would copy the levels.
@@ -58,6 +58,7 @@ def with_prefixes(lines: DataFrame, rarity: WordRarity, percent: int) -> DataFra
         .withColumn("size", F.size(ordered) - len(separators))
         .withColumns(pieces)
         .withColumns({name: _parity(F.col(name)) for name in _PARITY})
+        .withColumn("hot_prefix", F.when(_is_hot(F.array_max(prefix), rarity), prefix))
         .drop("ordered")
     )
 
@@ -67,29 +68,24 @@ def contested_postings(lines: DataFrame, rarity: WordRarity, percent: int) -> St
 
     Semi joins stop at the first hit, so a family of similar lines is not expanded into pairs.
     """
-    heads, tails = (
-        lines.select("*", F.posexplode(tokens).alias("position", "token"))
-        for tokens in ("head", "tail")
-    )
-    position, head_size = F.col("position"), _head_size(F.col("size"), percent)
-    # No field is null. Unless Spark knows that, it tests each of them for every pair.
-    never_null = {name: F.coalesce(name, F.lit(0)) for name in ("size", "line_id", *_PARITY)}
-    heads = heads.withColumns(never_null).select(_POSTING)
-    tails = tails.withColumns({**never_null, "position": head_size + position}).select(_POSTING)
-    is_hot = F.col("token") >= rarity.first_token(HOT_WORD_LINES)
-    hot, heads, tails = heads.union(tails).where(is_hot), heads.where(~is_hot), tails.where(~is_hot)
+    is_hot = _is_hot(F.col("token"), rarity)
+    hot = _postings(lines, "hot_prefix").where(is_hot)
+    rare = _postings(lines, "prefix").where(~is_hot)
+    in_head = _in_head(percent)
     passes = may_match(percent) & (F.col("own.line_id") != F.col("other.line_id"))
 
     def with_partner(postings: DataFrame, partners: DataFrame) -> DataFrame:
         return postings.alias("own").join(partners.alias("other"), passes, "left_semi")
 
-    # All three uses of the heads are the same plan, so they share one shuffle.
-    in_tail = position >= head_size
-    facing_a_head = with_partner(heads, heads).union(with_partner(tails, heads))
-    found = step(facing_a_head, plain=True, tails=F.count_if(in_tail))
+    # Both sides read one shuffle. Spark would move the filter for heads and the join below it, and
+    # so shuffle twice, but it moves nothing across a condition on the partition.
+    by_word = rare.repartition("token").where(F.spark_partition_id() >= 0)
+    facing_a_head = with_partner(by_word, by_word.where(in_head))
+    found = step(facing_a_head, plain=True, tails=F.count_if(~in_head))
     with found:
-        found_tails = join_side(found.rows.where(in_tail), found.metrics["tails"] or 0)
-        return step(found.rows.union(with_partner(heads, found_tails)).union(hot), plain=True)
+        found_tails = join_side(found.rows.where(~in_head), found.metrics["tails"] or 0)
+        facing_a_tail = with_partner(rare.where(in_head), found_tails)
+        return step(found.rows.union(facing_a_tail).union(hot), plain=True)
 
 
 def may_match(percent: int) -> Column:
@@ -112,9 +108,20 @@ def may_match(percent: int) -> Column:
     return reduce(and_, enough_left, eq(*both("token")) & few_differ)
 
 
-def _head_size(size: Column, percent: int) -> Column:
-    """One more than the words of a line that a similar one of no lesser size may lack."""
-    return F.floor(size.cast("long") * (100 - percent) / (100 + percent)).cast("int") + 1
+def _postings(lines: DataFrame, prefix: str) -> DataFrame:
+    # No field is null. Unless Spark knows that, it tests each of them for every pair.
+    never_null = (F.coalesce(name, F.lit(0)).alias(name) for name in _POSTING)
+    return lines.select("*", F.posexplode(prefix).alias("position", "token")).select(*never_null)
+
+
+def _is_hot(token: Column, rarity: WordRarity) -> Column:
+    return token >= rarity.first_token(HOT_WORD_LINES)
+
+
+def _in_head(percent: int) -> Column:
+    """Whether a similar line of no lesser size may lack all the words before this posting."""
+    position, size = F.col("position").cast("double"), F.col("size").cast("double")
+    return position * (100 + percent) <= size * (100 - percent)
 
 
 def _parity(tokens: Column) -> Column:

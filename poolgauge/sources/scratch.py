@@ -21,6 +21,12 @@ from poolgauge.sources.filesystem import Location
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 # The folders that this process made. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
@@ -64,7 +70,7 @@ class Staged:
 def stage(rows: DataFrame, plain: bool = False, **metrics: Column) -> Staged:
     """Write `rows` to scratch space, counting them and computing `metrics` on the way.
 
-    `plain` leaves out Parquet's dictionaries, which only cost time where the values are hashes.
+    `plain` leaves out Parquet's dictionaries and statistics, which for hashes only cost time.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
@@ -72,7 +78,7 @@ def stage(rows: DataFrame, plain: bool = False, **metrics: Column) -> Staged:
     measures = [metric.alias(name) for name, metric in metrics.items()]
     writer = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *measures).write
     if plain:
-        writer = writer.option("parquet.enable.dictionary", False)
+        writer = writer.options(**_PLAIN_PARQUET)
     writer.parquet(folder)
     measured = seen.get
     count = measured.pop("rows")

@@ -93,3 +93,39 @@ def test_the_order_of_words_is_copied_into_no_plan_and_no_row(spark, monkeypatch
     assert listed(cleaned, "text") == [("a b c",)]
     assert max(map(len, plans)) < 100_000
     assert not any(" AS levels" in plan for plan in plans)
+
+
+@pytest.fixture
+def final_plans(monkeypatch, capsys, settings) -> list[str]:
+    """The plan by which each step was computed, with no joins broadcast unasked."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, stage = [], steps.stage
+
+    def explain_and_stage(rows, *arguments, **metrics):
+        rows.collect()
+        rows.explain()
+        plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+        return stage(rows, *arguments, **metrics)
+
+    monkeypatch.setattr(steps, "stage", explain_and_stage)
+    return plans
+
+
+def test_few_similar_lines_take_one_search_and_one_verification(spark, final_plans):
+    texts = ["a b c d e f g h", "a b c d e f g x", "a b c d e f"]
+    cleaned = drop_repeated_lines(documents(spark, texts), rarity_slots=16)
+    assert listed(cleaned.orderBy("doc_id"), "text") == [(texts[0],), ("",), ("",)]
+    search = next(plan for plan in final_plans if "bit_count" in plan)
+    assert (search.count("SortMergeJoin"), search.count("- Exchange")) == (1, 1)
+    assert sum("array_intersect" in plan for plan in final_plans) == 1
+
+
+def test_groups_on_both_sides_of_the_crowding_limit_equal_brute_force(spark):
+    texts = [
+        edited(prose(members, 24), member % 5, member)
+        for members in (2, 8, 9, 40)
+        for member in range(members)
+    ]
+    cleaned = drop_repeated_lines(documents(spark, texts), rarity_slots=4096)
+    results = listed(cleaned.orderBy("doc_id"), "text", "n_lines", "removed_lines")
+    assert results == by_brute_force(texts, 75, 1)
